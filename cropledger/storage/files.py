@@ -13,6 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as Spark's file sources report it."""
     file_system, hadoop_path = _locate(spark, path)

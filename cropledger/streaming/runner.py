@@ -1,7 +1,6 @@
 """Reading a table as a stream, and applying each batch to a store exactly once."""
 
 import math
-import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,9 +12,11 @@ from cropledger.sources.tables import table_path
 from cropledger.storage import files
 from cropledger.storage.store import TableStore, Transaction
 
-MIN_BATCHES = 3
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 _SLICE_BYTES = 16 << 20
+# By default the file source ignores files that are a week older than the newest it has seen.
+_NO_AGE_LIMIT = "36500d"
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -30,28 +31,26 @@ def table_stream(
 ) -> DataFrame:
     """Stream one of the archive's tables, reduced by the filter or projection ``narrow``.
 
-    A backlog is worked off in several batches, so that a stop loses little. A table of many files
-    is read in place. A file is the least that a batch can take, so a table of very few is first
-    cut by ``landed_at`` into slices, which are kept beside the store's checkpoint.
+    A backlog is worked off in several batches, so that a stop loses little. A table that is a
+    folder is read in place as files are added. A file is the least that a batch can take, so a table
+    that is one file is first cut by ``landed_at`` into slices, kept beside the store's checkpoint.
     """
-    spark, table = archive.spark, archive.table(name)
-    paths = table.inputFiles()
+    spark, table, path = archive.spark, archive.table(name), table_path(archive.folder, name)
 
-    def read(schema_of: DataFrame, path: str, file_count: int) -> DataFrame:
-        per_batch = min(file_count // MIN_BATCHES, MAX_FILES_PER_BATCH)
-        reader = spark.readStream.schema(schema_of.schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(path)
+    def read(like: DataFrame, folder: str, file_count: int) -> DataFrame:
+        per_batch = min(max(file_count // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+        reader = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", per_batch)
+        return reader.option("maxFileAge", _NO_AGE_LIMIT).parquet(folder)
 
-    if len(paths) >= MIN_BATCHES:
-        return narrow(read(table, table_path(archive.folder, name), len(paths)))
+    if files.is_folder(spark, path):
+        return narrow(read(table, path, len(table.inputFiles())))
 
-    rows = narrow(table)
-    sizes = {path: files.size_of(spark, path) for path in sorted(paths)}
-    slice_count = MIN_BATCHES * max(1, math.ceil(sum(sizes.values()) / MIN_BATCHES / _SLICE_BYTES))
+    rows, size = narrow(table), files.size_of(spark, *table.inputFiles())
+    slice_count = BACKLOG_BATCHES * math.ceil(size / BACKLOG_BATCHES / _SLICE_BYTES)
     inbox = f"{store.path}/stream/{name}"
-    folder = f"{inbox}/{zlib.crc32(repr(sizes).encode()):08x}"
-    if not files.exists(spark, f"{folder}/_SUCCESS"):
-        rows.repartitionByRange(slice_count, "landed_at").write.mode("append").parquet(folder)
+    if not files.exists(spark, f"{inbox}/{size}/_SUCCESS"):
+        slices = rows.repartitionByRange(slice_count, "landed_at")
+        slices.write.mode("append").parquet(f"{inbox}/{size}")
     return read(rows, f"{inbox}/*", slice_count)
 
 
