@@ -1,6 +1,5 @@
 """A folder of stored tables, and the views of it that most jobs start from."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +10,8 @@ from cropledger.datasets import INDICATOR_PRICES, RETAIL_PRICES
 from cropledger.keys import SHEET
 from cropledger.operators.facts import facts, latest_facts
 from cropledger.operators.population import locations, with_composites
-from cropledger.operators.sheets import classify_rows, distinct_rows, figures
+from cropledger.operators.sheets import figures
+from cropledger.operators.structure import classify_stored_rows
 from cropledger.sources.tables import Lookups, read_table
 
 # Joins make Spark add these conditions to one branch of a plan but not to another. Stating them at
@@ -21,11 +21,9 @@ _HAS_KEYS = " AND ".join(f"{key} IS NOT NULL" for key in SHEET)
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables ``<folder>/<name>.parquet``. Every view is a lazy plan.
+    """The tables ``<folder>/<name>.parquet``.
 
-    Views take the names of the datasets to read, and read all if given none. The few sheets that a
-    release holds for named datasets are partitioned together; otherwise each report goes its own
-    way, because a release may hold any number of them.
+    Views take the names of the datasets to read, and read all if given none.
     """
 
     spark: SparkSession
@@ -47,19 +45,16 @@ class Archive:
         rows = self.table("report_rows").filter(_HAS_KEYS)
         return rows.filter(F.col("dataset").isin(*datasets)) if datasets else rows
 
-    def _classified(self, datasets: Sequence[str], layouts: DataFrame | None) -> DataFrame:
-        return classify_rows(distinct_rows(self.rows(*datasets)), layouts, by_release=bool(datasets))
-
     def sheets(self, *datasets: str) -> DataFrame:
         """The classified rows of the current sheets."""
-        return self._classified(datasets, self.layouts)
+        return classify_stored_rows(self.rows(*datasets), self.layouts)
 
     def indicator_sheets(self) -> DataFrame:
         return self.sheets(INDICATOR_PRICES)
 
     def retail_sheets(self) -> DataFrame:
         """The retail price sheets, which are always read without a layout."""
-        return self._classified([RETAIL_PRICES], None)
+        return classify_stored_rows(self.rows(RETAIL_PRICES), None)
 
     def figures(self, *datasets: str) -> DataFrame:
         return figures(self.sheets(*datasets))

@@ -1,8 +1,11 @@
 """Decisions about how to run a plan that depend on the size of its input."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,22 +22,33 @@ _MAX_FILES_TO_MEASURE = 256
 T = TypeVar("T")
 
 
-def _exceeds(spark: SparkSession, paths: Sequence[str], limit_bytes: int) -> bool:
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files that ``rows`` comes from; infinite if they are too many to measure."""
+    paths = rows.inputFiles()
     if len(paths) > _MAX_FILES_TO_MEASURE:
-        return True
-    return sum(files.size_of(spark, path) for path in paths) > limit_bytes
+        return math.inf
+    return sum(files.size_of(rows.sparkSession, path) for path in paths)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if the files that it comes from are small.
+    """Mark a join side for broadcast if it comes from files and they are small.
 
     Otherwise the join is left to Spark, which shuffles it and splits skewed partitions. Use this
     only where the side is not much larger than its sources.
     """
-    paths = lookup.inputFiles()
-    if paths and not _exceeds(lookup.sparkSession, paths, BROADCAST_LIMIT_BYTES):
-        return F.broadcast(lookup)
-    return lookup
+    return F.broadcast(lookup) if 0 < input_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+
+
+def only_matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows which agree with a row of ``keys`` in all its columns.
+
+    The range of each key column is looked up now and pushed to the scan. When the keys are the few
+    recent releases of a long history, Parquet's statistics then skip nearly all of that history.
+    """
+    bounds = keys.selectExpr(*[f"array(min({key}), max({key}))" for key in keys.columns]).first()
+    in_range = reduce(and_, [F.col(key).between(*bound) for key, bound in zip(keys.columns, bounds)])
+    wanted = broadcast_if_small(keys)
+    return lambda rows: rows.filter(in_range).join(wanted, keys.columns, "left_semi")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,10 +57,15 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes partitions by the bytes that enter them, and would hand a small input
     to a single core however much it grows. Small inputs therefore get one partition per core.
     """
-    spark = rows.sparkSession
-    if _exceeds(spark, rows.inputFiles(), ONE_WAVE_LIMIT_BYTES):
+    if input_bytes(rows) > ONE_WAVE_LIMIT_BYTES:
         return rows.repartition(*keys)
-    return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``spread``, keeping one row per key. In a large input, copies collapse on the map side."""
+    is_large = input_bytes(rows) > ONE_WAVE_LIMIT_BYTES
+    return (rows if is_large else spread(rows, keys)).dropDuplicates(list(keys))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from cropledger.keys import FACT_KEY, REPORT
 from cropledger.operators import apportion
 from cropledger.operators.proportional import fill_proportionally
 from cropledger.operators.series import interpolate
-from cropledger.operators.sheets import sheet_position
+from cropledger.operators.sheets import SHEET_POSITION
 
 
 def pooled_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,11 +22,11 @@ def yearly_pair_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set a combined pair's countries side by side per year, to show how stable their split is."""
     archive = Archive(spark, tables_dir)
     return (
-        apportion.separate_years(archive.facts(*MEMBER_TRADE), archive.table("combined_series"))
+        apportion.pair_rows(archive.facts(*MEMBER_TRADE), archive.table("combined_series"))
         .groupBy(*REPORT, "section", "combined_name", F.col("period_year").alias("calendar_year"))
         .agg(
-            F.expr("max(if(side = 1, amount, NULL)) AS first_amount"),
-            F.expr("max(if(side = 2, amount, NULL)) AS second_amount"),
+            F.expr("max(if(part = 'first', amount, NULL)) AS first_amount"),
+            F.expr("max(if(part = 'second', amount, NULL)) AS second_amount"),
         )
         .filter("first_amount IS NOT NULL")
         .withColumn("pair_total", F.expr("first_amount + second_amount"))
@@ -59,9 +59,7 @@ def patch_missing_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     older_releases = (
         Window.partitionBy(*FACT_KEY).orderBy("release_id").rangeBetween(Window.unboundedPreceding, -1)
     )
-    reported = F.when(
-        F.col("amount").isNotNull(), F.struct("release_id", sheet_position().alias("position"), "amount")
-    )
+    reported = F.expr(f"if(amount IS NULL, NULL, struct(release_id, {SHEET_POSITION}, amount))")
     return (
         Archive(spark, tables_dir)
         .figures()

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from cropledger import datasets
 from cropledger.archive import Archive
-from cropledger.execution import run_together
+from cropledger.execution import only_matching, run_together
 from cropledger.keys import FACT_KEY, RELEASE
 from cropledger.operators.facts import facts, latest_facts, newer_than_stored
 from cropledger.operators.population import COUNTS
-from cropledger.operators.releases import complete_releases, of_releases
-from cropledger.operators.sheets import classify_rows, distinct_rows, figures
+from cropledger.operators.releases import complete_releases
+from cropledger.operators.sheets import claimed, figures
+from cropledger.operators.structure import classify_rows, classify_stored_rows
 from cropledger.plans import published
 from cropledger.sources import workbooks
 from cropledger.sources.csv_files import parse_population_files, population_records
@@ -42,8 +43,8 @@ def _write_published(
     archive: Archive, releases: DataFrame, write: Callable[[str, DataFrame], object]
 ) -> None:
     """Call ``write`` with the name and rows of each published table for ``releases`` alone."""
-    rows = distinct_rows(of_releases(archive.rows(), releases))
-    sheets = classify_rows(rows, archive.layouts, by_release=True)
+    rows = archive.rows().transform(only_matching(releases.select(*RELEASE)))
+    sheets = classify_stored_rows(rows, archive.layouts)
     population, lookups = archive.population(), archive.lookups
 
     def build(name: str) -> None:
@@ -152,7 +153,7 @@ def upsert_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str
     if LATEST_FIGURES not in store.tables:
         with store.transaction() as change:
             change.replace(LATEST_FIGURES, archive.latest_facts().withColumn("action", F.lit("kept")))
-    books = workbooks.claimed_workbooks(archive.table("workbook_files"), archive.layouts)
+    books = claimed(workbooks.workbooks_among(archive.table("workbook_files")), archive.layouts)
     decoded = workbooks.decode_workbooks(books.filter(F.col("dataset") != datasets.INDICATOR_PRICES))
     sheets = classify_rows(workbooks.sheet_rows(decoded), archive.layouts)
     merge_latest_figures(store, latest_facts(facts(figures(sheets))))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cropledger.archive import Archive
 from cropledger.execution import broadcast_if_small, cached
+from cropledger.functions.text import dataset_name, is_workbook_name
 from cropledger.keys import FILE, REPORT
-from cropledger.operators.sheets import distinct_rows, positioned_cells, unclaimed_sheets
+from cropledger.operators.sheets import positioned_cells, unclaimed
+from cropledger.operators.structure import classify_stored_rows
 from cropledger.sources import workbooks
 from cropledger.sources.csv_files import parse_population_files, population_records
 from cropledger.sources.landing import read_population_files, read_workbook_files
@@ -59,15 +61,19 @@ def ingest_population_csv(spark: SparkSession, tables_dir: str, output_dir: str
 def workbook_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the landed files, the dataset that each name gives, and whether a build uses it."""
     archive = Archive(spark, tables_dir)
-    files = archive.table("workbook_files")
-    outcomes = workbooks.outcomes(workbooks.decode_workbooks(workbooks.workbooks_among(files)))
-    current = F.max(F.expr("if(problem IS NULL, file_name, NULL)")).over(Window.partitionBy(*REPORT))
-    claimed = broadcast_if_small(archive.layouts.selectExpr("dataset", "true AS has_layout"))
-    books = outcomes.withColumn("current_file", current).join(claimed, "dataset", "left")
+    is_workbook = is_workbook_name(F.col("file_name"))
+    files = archive.table("workbook_files").select(
+        *FILE,
+        F.when(is_workbook, dataset_name("file_name")).alias("dataset"),
+        F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        F.when(is_workbook, F.col("file_bytes")).otherwise(b"").alias("file_bytes"),
+    )
+    current = F.expr("max(if(problem IS NULL, file_name, NULL))").over(Window.partitionBy(*REPORT))
+    layouts = broadcast_if_small(archive.layouts.selectExpr("dataset", "true AS has_layout"))
     return (
-        files.selectExpr(*FILE, "CAST(length(file_bytes) AS bigint) AS size_bytes")
-        .distinct()
-        .join(books, list(FILE), "left")
+        workbooks.check_workbooks(files)
+        .withColumn("current_file", current)
+        .join(layouts, "dataset", "left")
         .selectExpr(
             *FILE,
             *("dataset", "size_bytes"),
@@ -85,5 +91,5 @@ def export_unclaimed_sheets(spark: SparkSession, tables_dir: str, output_dir: st
     archive = Archive(spark, tables_dir)
     with TableStore(spark, output_dir, "csv").transaction() as change:
         folder = change.replace_folder("unclaimed_sheets")
-        write_raw_sheets(unclaimed_sheets(distinct_rows(archive.rows()), archive.layouts), folder)
+        write_raw_sheets(classify_stored_rows(unclaimed(archive.rows(), archive.layouts), None), folder)
     return positioned_cells(read_raw_sheets(spark, folder), *REPORT)

@@ -127,6 +127,10 @@ def indicator_correlations(spark: SparkSession, tables_dir: str, min_months: int
     formed and summed inside the task that holds the sheet, so none is ever shuffled.
     """
     quote = F.struct("indicator_name", "price_cents", "log_return")
+    both_vary = F.expr("min(a.log_return) < max(a.log_return) AND min(b.log_return) < max(b.log_return)")
+    correlation = F.try_divide(
+        F.covar_pop("a.log_return", "b.log_return"), F.stddev_pop("a.log_return") * F.stddev_pop("b.log_return")
+    )
     return (
         with_previous_month(_quotes(spark, tables_dir))
         .filter("previous_cents IS NOT NULL")
@@ -141,10 +145,7 @@ def indicator_correlations(spark: SparkSession, tables_dir: str, min_months: int
         )
         .agg(
             F.count("*").alias("month_count"),
-            F.try_divide(
-                F.covar_pop("a.log_return", "b.log_return"),
-                F.stddev_pop("a.log_return") * F.stddev_pop("b.log_return"),
-            ).alias("correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
             F.expr("avg(a.price_cents / b.price_cents) AS mean_price_ratio"),
         )
         .filter(F.col("month_count") >= min_months)

@@ -7,7 +7,7 @@ from cropledger.archive import Archive
 from cropledger.datasets import INDICATOR_PRICES
 from cropledger.functions.text import row_label
 from cropledger.keys import FACT_KEY, FILE
-from cropledger.operators.sheets import HEADER_ROW
+from cropledger.operators.structure import HEADER_ROW
 from cropledger.storage.store import publish
 
 ALL_YEARS = -1

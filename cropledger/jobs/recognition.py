@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.archive import Archive
-from cropledger.execution import broadcast_if_small
 from cropledger.functions.text import row_label
 from cropledger.keys import FILE, REPORT, SHEET
 from cropledger.operators.layouts import audit_layouts, propose_layouts
-from cropledger.operators.learning import classify_tokens
-from cropledger.operators.sheets import HEADER_ROW, current_sheets
+from cropledger.operators.learning import classify_documents
+from cropledger.operators.sheets import current_sheets, unclaimed
+from cropledger.operators.structure import HEADER_ROW
 from cropledger.sources import workbooks
 
 
@@ -22,10 +22,9 @@ def infer_sheet_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     archive = Archive(spark, tables_dir)
     current = current_sheets(archive.rows())
-    claimed = broadcast_if_small(archive.layouts.select("dataset"))
     misfits = audit_layouts(archive.sheets()).filter("NOT is_valid")
     wanted = (
-        current.join(claimed, "dataset", "left_anti")
+        unclaimed(current, archive.layouts)
         .withColumn("reason", F.lit("no_layout"))
         .unionByName(
             current.join(misfits, list(REPORT), "left_semi").withColumn("reason", F.lit("misfit"))
@@ -38,22 +37,19 @@ def infer_sheet_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sheet_tokens(rows: DataFrame) -> DataFrame:
-    """One row per sheet with the set of ``tokens`` that describe it.
+    """One row per ``token`` that describes a sheet.
 
     These are the words of its titles, the shape of its first headers, and its row labels. Digits
-    are masked, so that the years a sheet covers say nothing. Labels are hashed, as some are long.
+    are masked, so that the years a sheet covers say nothing.
     """
     label = F.lower(row_label())
     words = F.regexp_extract_all(label, F.lit(r"\p{L}+"), 0)
     shapes = F.expr("transform(slice(cells, 2, 2), (cell, at) -> at || ':' || mask(cell, 'x', 'x', '9'))")
-    whole_label = F.array(F.md5(F.regexp_replace(label, "[0-9]", "9")))
+    whole_label = F.array(F.translate(label, "012345678", "999999999"))
     # A header that has slipped down one row still counts as one.
-    tokens = F.when(F.col("row_no") <= HEADER_ROW + 1, F.flatten(F.array_compact(F.array(words, shapes))))
-    return (
-        rows.select(*SHEET, F.explode_outer(tokens.otherwise(whole_label)).alias("token"))
-        .groupBy(*SHEET)
-        .agg(F.collect_set("token").alias("tokens"))
-    )
+    is_heading = F.col("row_no") <= HEADER_ROW + 1
+    tokens = F.when(is_heading, F.flatten(F.array_compact(F.array(words, shapes)))).otherwise(whole_label)
+    return rows.select(*SHEET, F.explode_outer(tokens).alias("token"))
 
 
 def sheet_dataset_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +63,7 @@ def sheet_dataset_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = workbooks.decode_workbooks(workbooks.workbooks_among(archive.table("workbook_files")))
     known = current.selectExpr("dataset", "true AS is_known").distinct()
     return (
-        classify_tokens(training, _sheet_tokens(workbooks.sheet_rows(decoded)), "dataset")
+        classify_documents(training, _sheet_tokens(workbooks.sheet_rows(decoded)), SHEET, "dataset")
         .join(known, "dataset", "left")
         .selectExpr(
             *FILE,

@@ -12,14 +12,8 @@ from cropledger.keys import FACT_KEY, REPORT, SERIES, SHEET
 from cropledger.operators.consensus import source_weights
 from cropledger.operators.facts import facts, latest_facts
 from cropledger.operators.releases import beside_previous_release, previous_releases
-from cropledger.operators.sheets import (
-    classify_rows,
-    current_sheets,
-    distinct_rows,
-    entries,
-    figures,
-    sheet_position,
-)
+from cropledger.operators.sheets import SHEET_POSITION, current_sheets, entries, figures
+from cropledger.operators.structure import classify_stored_rows
 from cropledger.storage.scratch import materialize
 from cropledger.storage.store import publish
 
@@ -69,7 +63,7 @@ def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = previous_releases(archive.rows().select(*REPORT).distinct())
     paired = spread(beside_previous_release(entries(archive.sheets()), links), REPORT)
     old_amount, new_amount = (
-        F.max_by("amount", F.when(F.expr(f"{side} AND amount IS NOT NULL"), sheet_position()))
+        F.expr(f"max_by(amount, if({side} AND amount IS NOT NULL, {SHEET_POSITION}, NULL))")
         for side in ("NOT is_new", "is_new")
     )
     return (
@@ -133,7 +127,7 @@ def figures_as_of(spark: SparkSession, tables_dir: str, dates: Sequence[date] =
         .groupBy("as_of", *REPORT)
         .agg(F.max("file_name").alias("file_name"))
     )
-    sheets = classify_rows(distinct_rows(rows), archive.layouts, keep_superseded=True)
+    sheets = classify_stored_rows(rows, archive.layouts, keep_superseded=True)
     known = facts(figures(sheets), by=SHEET).join(current_then, list(SHEET))
     return latest_facts(known, by=["as_of"])
 

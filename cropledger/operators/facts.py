@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.keys import FACT_KEY, REPORT
-from cropledger.operators.sheets import sheet_position
+from cropledger.operators.sheets import SHEET_POSITION
 
 
 def last_in_sheet_order(
-    cells: DataFrame, keys: Sequence[Column | str], value: str, usable: Column
+    cells: DataFrame, keys: Sequence[Column | str], value: str, usable: str
 ) -> DataFrame:
     """Per ``keys``, the ``value`` of the last ``usable`` cell; keys without one give no row.
 
     The condition is part of the aggregate, because as a filter it would parse each cell twice.
     """
-    last = F.max_by(value, F.when(usable, sheet_position()))
-    return cells.groupBy(*keys).agg(last.alias(value)).filter(f"{value} IS NOT NULL")
+    last = F.expr(f"max_by({value}, if({usable}, {SHEET_POSITION}, NULL)) AS {value}")
+    return cells.groupBy(*keys).agg(last).filter(f"{value} IS NOT NULL")
 
 
 def facts(figures: DataFrame, by: Sequence[str] = REPORT) -> DataFrame:
@@ -27,7 +27,7 @@ def facts(figures: DataFrame, by: Sequence[str] = REPORT) -> DataFrame:
     """
     keys = [*by, F.expr("coalesce(section, '') AS section"), "country", "period_year"]
     named = figures.filter("country != ''")
-    return last_in_sheet_order(named, keys, "amount", F.expr("amount IS NOT NULL"))
+    return last_in_sheet_order(named, keys, "amount", "amount IS NOT NULL")
 
 
 def latest_facts(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -46,19 +46,24 @@ def cluster(
     return model.transform(points).select(*points.columns, "segment")
 
 
-def classify_tokens(training: DataFrame, unknown: DataFrame, label: str) -> DataFrame:
-    """Add to ``unknown`` the ``predicted`` value of ``label``, by naive Bayes over ``tokens``.
+def _as_vectors(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per document. Hashing comes first, which bounds the set however long the document is."""
+    buckets = F.collect_set(F.pmod(F.xxhash64("token"), F.lit(_HASHED_FEATURES)).cast("string"))
+    hashing = HashingTF(inputCol="buckets", outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hashing.transform(tokens.groupBy(*keys).agg(buckets.alias("buckets")))
 
-    Tokens are hashed, so the model's size doesn't depend on the vocabulary. Without any training
-    rows the prediction is null.
+
+def classify_documents(training: DataFrame, unknown: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """The ``keys`` of each ``unknown`` document with the ``predicted`` label, by naive Bayes.
+
+    Both inputs have a row per ``token`` of a document, and ``label`` is one of the ``keys``. The
+    model's size doesn't depend on the vocabulary. With nothing to train on, predictions are null.
     """
-    training = materialize(training.select(F.col(label).alias("class_name"), "tokens"))
-    if training.isEmpty():
-        return unknown.withColumn("predicted", F.lit(None).cast("string"))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
-    classes = StringIndexer(inputCol="class_name", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=0.01).fit(hashing.transform(classes.transform(training)))
+    examples = materialize(_as_vectors(training, keys).select(F.col(label).alias("class_name"), "features"))
+    documents = _as_vectors(unknown, keys)
+    if examples.isEmpty():
+        return documents.select(*keys, F.lit(None).cast("string").alias("predicted"))
+    classes = StringIndexer(inputCol="class_name", outputCol="label").fit(examples)
+    model = NaiveBayes(smoothing=0.01).fit(classes.transform(examples))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    return names.transform(model.transform(hashing.transform(unknown))).select(
-        *unknown.columns, "predicted"
-    )
+    return names.transform(model.transform(documents)).select(*keys, "predicted")

@@ -1,49 +1,62 @@
 """Putting measures side by side and filling their gaps."""
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def align_measures(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Column],
-    values: Sequence[Column | str],
-    how: Literal["left", "full"],
+def attach_measures(
+    rows: DataFrame, keys: Sequence[str], base: str, measures: Mapping[str, str], value: str
 ) -> DataFrame:
-    """Join the measures of one long table to each other.
+    """Left-join some rows of a long table to others of the same table.
 
-    ``measures`` maps each measure's name to the condition that picks its rows. The result has the
-    ``keys`` and, per measure, a struct of ``values`` that is null where the measure is absent.
-    Null keys match each other and repeated keys multiply rows. With ``left``, keys that the first
-    measure lacks are lost; with ``full``, none are.
+    ``base`` is the SQL condition for the rows to keep. ``measures`` maps the name of each new column
+    to the condition for the rows that supply it, as the SQL expression ``value``. Null keys match
+    each other, repeated keys multiply rows, and a measure that is absent is null.
 
-    One grouping does the work of the whole chain of joins: the input is read once, and isn't
-    shuffled at all if it is partitioned by some of the ``keys``. A group holds only the repeats of
-    one key, each of which is at least one output row.
+    One window does the work of a whole chain of joins: the input is read and sorted once, and isn't
+    shuffled if it is partitioned by some of the ``keys``. The frame gives the supplying rows nothing
+    and each base row exactly its matches, so the work is no greater than the output.
     """
-    value = F.struct(*values)
-    aligned = rows.groupBy(*keys).agg(
-        *[F.collect_list(F.when(picked, value)).alias(name) for name, picked in measures.items()]
+    matches = (
+        f"PARTITION BY {', '.join(keys)} ORDER BY CAST({base} AS int) "
+        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    for position, name in enumerate(measures):
-        is_required = how == "left" and position == 0
-        aligned = aligned.withColumn(name, F.explode(name) if is_required else F.explode_outer(name))
-    return aligned
+    attached = rows.selectExpr(
+        "*",
+        *[
+            f"collect_list(if({supplies}, struct({value} AS value), NULL)) OVER ({matches}) AS {name}"
+            for name, supplies in measures.items()
+        ],
+    ).filter(base)
+    for name in measures:
+        attached = attached.withColumn(name, F.explode_outer(f"{name}.value"))
+    return attached
 
 
-def patch_missing(
-    rows: DataFrame, estimates: DataFrame, keys: Sequence[str], value: str = "amount"
-) -> DataFrame:
-    """Fill null values from the ``estimate`` with the same keys. Adds no key; 0 is a value."""
-    return (
-        rows.join(estimates.select(*keys, "estimate"), list(keys), "left")
-        .withColumn(value, F.coalesce(value, "estimate"))
-        .drop("estimate")
+def pair_measures(rows: DataFrame, keys: Sequence[str], is_first: str, value: str) -> DataFrame:
+    """Full-join the rows for which ``is_first`` holds to the others, as ``attach_measures`` would.
+
+    The result has the ``keys``, and each side's ``value`` as ``first`` and ``second``.
+    """
+    has_first = f"bool_or({is_first}) OVER (PARTITION BY {', '.join(keys)})"
+    marked = rows.selectExpr("*", f"{is_first} OR NOT {has_first} AS is_base")
+    return attach_measures(marked, keys, "is_base", {"partner": "NOT is_base"}, value).selectExpr(
+        *keys, f"if({is_first}, {value}, NULL) AS first", f"if({is_first}, partner, {value}) AS second"
+    )
+
+
+def patch_missing(amounts: DataFrame, estimates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` and ``amount``, with nulls filled from the ``estimate`` that has the same keys.
+
+    No key is added, and 0 is a value like any other.
+    """
+    both = amounts.selectExpr(*keys, "amount", "true AS is_reported").union(
+        estimates.selectExpr(*keys, "estimate", "false")
     )
+    matched = attach_measures(both, keys, "is_reported", {"estimate": "NOT is_reported"}, "amount")
+    return matched.selectExpr(*keys, "coalesce(amount, estimate) AS amount")
 
 
 def with_subtotal_labels(rows: DataFrame, *dimensions: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cropledger.datasets import INDICATOR_PRICES, RETAIL_PRICES
 from cropledger.functions.text import snake_name, strip
 from cropledger.keys import INDICATOR, RELEASE, REPORT
 from cropledger.operators.facts import last_in_sheet_order
-from cropledger.operators.measures import align_measures
+from cropledger.operators.measures import attach_measures
 from cropledger.operators.sheets import holds_number, unpivot, unpivot_years
 
 MONTHS = (
@@ -25,25 +25,20 @@ _INDICATOR_YEAR = (*INDICATOR, "calendar_year")
 def indicator_cells(sheets: DataFrame) -> DataFrame:
     """One row per indicator and year or month row, with its ``calendar_year`` and ``amount``."""
     body = sheets.filter(f"dataset = '{INDICATOR_PRICES}' AND row_role IN ('year', 'month')")
-    return unpivot(body.withColumn("first_cell", F.get("cells", 0)), "header", "heading").select(
+    return unpivot(body.withColumn("first_cell", F.get("cells", 0)), "header_names", "indicator_name").selectExpr(
         *REPORT,
         *("row_no", "col_no", "row_role", "label", "first_cell", "cell_text", "amount"),
-        F.col("block_year").alias("calendar_year"),
-        snake_name("heading").alias("indicator_name"),
+        "block_year AS calendar_year",
+        "indicator_name",
     )
 
 
 def months_with_annual_price(sheets: DataFrame) -> DataFrame:
     """Each month cell (``month_cents``) beside each cell of its year row (``annual_cents``)."""
-    measures = {role: F.col("row_role") == role for role in ("month", "year")}
-    aligned = align_measures(
-        indicator_cells(sheets), _INDICATOR_YEAR, measures, ["first_cell", "amount"], "left"
-    )
-    return aligned.selectExpr(
-        *_INDICATOR_YEAR,
-        "month.first_cell AS calendar_month",
-        "month.amount AS month_cents",
-        "year.amount AS annual_cents",
+    annual = {"annual_cents": "row_role = 'year'"}
+    months = attach_measures(indicator_cells(sheets), _INDICATOR_YEAR, "row_role = 'month'", annual, "amount")
+    return months.selectExpr(
+        *_INDICATOR_YEAR, "first_cell AS calendar_month", "amount AS month_cents", "annual_cents"
     )
 
 
@@ -68,7 +63,7 @@ def annual_prices(sheets: DataFrame, *, require_january: bool = False) -> DataFr
         has_january = F.expr("bool_or(row_role = 'month')").over(year)
         sheets = _years_and_januaries(sheets).withColumn("dated", has_january).filter("dated")
     cells = indicator_cells(sheets.filter("row_role = 'year'"))
-    last = last_in_sheet_order(cells, _INDICATOR_YEAR, "amount", F.expr("amount > 0"))
+    last = last_in_sheet_order(cells, _INDICATOR_YEAR, "amount", "amount > 0")
     return last.withColumnRenamed("amount", "annual_cents")
 
 
@@ -77,7 +72,7 @@ def quotes(sheets: DataFrame) -> DataFrame:
     month_rows = sheets.filter(F.col("label").isin(*MONTHS)).filter("block_year IS NOT NULL")
     month_no = F.array_position(F.lit(list(MONTHS)), F.col("label")).cast("int").alias("month_no")
     last = last_in_sheet_order(
-        indicator_cells(month_rows), [*_INDICATOR_YEAR, month_no], "amount", F.expr("amount > 0")
+        indicator_cells(month_rows), [*_INDICATOR_YEAR, month_no], "amount", "amount > 0"
     )
     return last.withColumnRenamed("amount", "price_cents")
 
@@ -139,5 +134,5 @@ def retail_prices(sheets: DataFrame) -> DataFrame:
         retail_cells(sheets),
         [*RELEASE, "country", "calendar_year"],
         "retail_dollars_per_lb",
-        F.expr("retail_dollars_per_lb > 0"),
+        "retail_dollars_per_lb > 0",
     )

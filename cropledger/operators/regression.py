@@ -63,13 +63,15 @@ def within_group_moments(
 
     Solving these gives the slopes of a fit with one intercept per group, with no dummy columns.
     """
-    column = {"a": a, "b": b, "y": y}
+    # Merging partial results leaves rounding noise where a constant should give exactly 0.
+    moments = [
+        F.expr(f"if(min({p}) < max({p}) AND min({q}) < max({q}), covar_pop({p}, {q}), 0D) AS `{p}{q}`")
+        for p, q in MOMENTS
+    ]
     return (
-        rows.groupBy(*keys, group)
-        .agg(
-            F.count("*").alias("points"),
-            *[F.covar_pop(column[p], column[q]).alias(p + q) for p, q in MOMENTS],
-        )
+        rows.withColumns({"a": a, "b": b, "y": y})
+        .groupBy(*keys, group)
+        .agg(F.count("*").alias("points"), *moments)
         .groupBy(*keys)
         .agg(
             F.sum("points").alias("point_count"),

@@ -1,46 +1,15 @@
-"""Recovering the structure that a sheet expresses through the position of its rows.
+"""From classified sheet rows to their cells."""
 
-A sheet is a title, a header, a body in which marker rows head sections, and a footer. The header
-stays data, an array beside each row, so the schema is fixed and a new year only adds rows.
-
-``classify_rows`` shuffles whole sheet rows to their report. Every later step that keeps the report
-in its keys (unpivoting, choosing facts, windows over a series) runs where the rows already are,
-so the far more numerous cells never cross the network. A worksheet holds at most 1,048,576 rows,
-which bounds the work per group however large a publisher grows.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.datasets import INDICATOR_PRICES
-from cropledger.execution import broadcast_if_small, spread
-from cropledger.functions.text import number_of, row_label, year_of
-from cropledger.keys import RELEASE, REPORT, SHEET
-
-HEADER_ROW = 4
-
-_ROLE_BY_CONTENT = f"""
-    CASE WHEN NOT exists(cells, cell -> cell IS NOT NULL) THEN 'blank'
-         WHEN row_no < {HEADER_ROW} THEN 'preamble'
-         WHEN row_no = {HEADER_ROW} THEN 'header'
-         WHEN row_no > last_row THEN 'footer'
-         WHEN dataset = '{INDICATOR_PRICES}' THEN if(block_year IS NULL, 'month', 'year')
-         WHEN array_contains(markers, label) THEN 'marker'
-         WHEN array_contains(drop_labels, label) THEN 'dropped'
-         ELSE 'entry' END"""
-
-_ROLE_BY_POSITION = f"""
-    if(last_row IS NULL AND row_no > {HEADER_ROW} AND row_role != 'blank'
-           AND next_file IS DISTINCT FROM file_name,
-       'footer', row_role)"""
-
+from cropledger.execution import broadcast_if_small
+from cropledger.functions.text import number_of
+from cropledger.keys import REPORT
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Stored report rows without their replays.
-
-    Copies collapse before they are shuffled, so a row replayed any number of times is no hot key.
-    """
-    return rows.select(*SHEET, "row_no", "cells").distinct()
+# A cell's place in sheet order, down each column from the left, as one sortable number.
+SHEET_POSITION = "shiftleft(CAST(col_no AS bigint), 40) + row_no"
 
 
 def current_sheets(rows: DataFrame) -> DataFrame:
@@ -48,93 +17,14 @@ def current_sheets(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*REPORT).agg(F.max("file_name").alias("file_name"))
 
 
-def _with_layout(rows: DataFrame, layouts: DataFrame | None) -> DataFrame:
-    if layouts is None:
-        return rows.selectExpr(
-            "*",
-            "false AS has_layout",
-            "CAST(NULL AS int) AS last_row",
-            "CAST(NULL AS array<string>) AS markers",
-            "CAST(NULL AS array<string>) AS drop_labels",
-        )
-    rules = layouts.selectExpr("dataset", "true AS has_layout", "last_row", "markers", "drop_labels")
-    return rows.join(broadcast_if_small(rules), "dataset", "left")
-
-
-def classify_rows(
-    rows: DataFrame,
-    layouts: DataFrame | None,
-    *,
-    by_release: bool = False,
-    keep_superseded: bool = False,
-) -> DataFrame:
-    """Give each of the distinct report ``rows`` its role and what it inherits from rows above.
-
-    The result has the sheet's keys, ``row_no``, ``cells`` and:
-
-    - ``label``: the stripped first cell.
-    - ``row_role``: blank, preamble, header, footer, year, month, marker, dropped or entry. Without
-      a fixed ``last_row`` in the layout, the sheet's very last row is its footer.
-    - ``section`` and ``marker_row``: the label and number of the nearest marker at or above.
-    - ``block_year``: in an indicator sheet, the year of the nearest year row at or above.
-    - ``header`` and ``header_years``: the header's cells and the year that each starts with.
-    - ``has_layout``: true if ``layouts`` claims the dataset.
-
-    Only the current sheet of each report is kept, unless ``keep_superseded`` is set. Set
-    ``by_release`` when a few datasets are to be lined up afterwards: they are then partitioned
-    together, which saves that step its shuffle. Filters on ``dataset`` applied to the result
-    reach the scan.
-    """
-    described = (
-        _with_layout(rows, layouts)
-        .withColumns({"label": row_label(), "block_year": year_of(F.get("cells", 0))})
-        .select(
-            *SHEET,
-            *("has_layout", "last_row", "row_no", "cells", "label", "block_year"),
-            F.expr(_ROLE_BY_CONTENT).alias("row_role"),
-            F.when(F.col("row_no") == HEADER_ROW, F.transform("cells", year_of)).alias("years"),
-        )
-    )
-    group = SHEET if keep_superseded else REPORT
-    # The current sheet sorts first, so nothing is carried into it from a superseded one.
-    downwards = Window.partitionBy(*group, "has_layout").orderBy(F.desc("file_name"), "row_no")
-    so_far = downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def fill_down(role: str, column: str) -> Column:
-        return F.expr(f"last(if(row_role = '{role}', {column}, NULL), true)").over(so_far)
-
-    return (
-        spread(described, RELEASE if by_release else group)
-        .withColumns(
-            {
-                "current_file": F.first("file_name").over(so_far),
-                "next_file": F.lead("file_name").over(downwards),
-                "header": fill_down("header", "cells"),
-                "header_years": fill_down("header", "years"),
-                "section": fill_down("marker", "label"),
-                "marker_row": fill_down("marker", "row_no"),
-                "block_year": fill_down("year", "block_year"),
-            }
-        )
-        .filter("file_name = current_file")
-        .select(
-            *SHEET,
-            *("has_layout", "row_no", "cells", "label"),
-            F.expr(_ROLE_BY_POSITION).alias("row_role"),
-            *("section", "marker_row", "block_year", "header", "header_years"),
-        )
-    )
-
-
-def unclaimed_sheets(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The classified rows of the current sheets whose dataset has no layout."""
-    claimed = broadcast_if_small(layouts.select("dataset"))
-    return classify_rows(rows.join(claimed, "dataset", "left_anti"), None)
+def claimed(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows whose ``dataset`` has a layout."""
+    return rows.join(broadcast_if_small(layouts), "dataset", "left_semi")
 
 
-def sheet_position() -> Column:
-    """A cell's place in sheet order, down each column from the left, as one sortable number."""
-    return F.expr("shiftleft(CAST(col_no AS bigint), 40) + row_no")
+def unclaimed(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows whose ``dataset`` has no layout."""
+    return rows.join(broadcast_if_small(layouts), "dataset", "left_anti")
 
 
 def holds_number(cells: Column | None = None) -> Column:
@@ -172,8 +62,8 @@ def unpivot_years(sheets: DataFrame) -> DataFrame:
 
 def year_by_country(sheets: DataFrame, *datasets: str) -> DataFrame:
     """The classified rows of sheets laid out as countries by years: of ``datasets``, or all."""
-    claimed = sheets.filter(f"has_layout AND dataset != '{INDICATOR_PRICES}'")
-    return claimed.filter(F.col("dataset").isin(*datasets)) if datasets else claimed
+    tabular = sheets.filter(f"has_layout AND dataset != '{INDICATOR_PRICES}'")
+    return tabular.filter(F.col("dataset").isin(*datasets)) if datasets else tabular
 
 
 def entries(sheets: DataFrame, *datasets: str) -> DataFrame:

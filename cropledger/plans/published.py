@@ -9,7 +9,7 @@ from cropledger import datasets
 from cropledger.functions.numbers import MASS_UNITS, mass_columns, price_columns
 from cropledger.keys import INDICATOR, RELEASE
 from cropledger.operators import ledger
-from cropledger.operators.measures import align_measures
+from cropledger.operators.measures import attach_measures, pair_measures
 from cropledger.operators.population import (
     COUNTS,
     IMPORTERS,
@@ -18,7 +18,8 @@ from cropledger.operators.population import (
     resolve_aliases,
 )
 from cropledger.operators.prices import january_benchmarks
-from cropledger.operators.sheets import figures, sheet_position
+from cropledger.operators.sheets import SHEET_POSITION, figures
+from cropledger.operators.structure import Skew
 from cropledger.plans import interim
 from cropledger.sources.tables import Lookups
 
@@ -30,17 +31,20 @@ def stock_ledger(sheets: DataFrame, units: Sequence[str] = ("1k_bags",)) -> Data
 
     Flows of a country and crop year that the opening stocks don't list are left out.
     """
-    aligned = align_measures(
+    suppliers = {name: f"dataset = '{dataset}'" for name, dataset in datasets.LEDGER_INPUTS.items()}
+    is_opening_stock = suppliers.pop("openstock")
+    figure = f"struct({SHEET_POSITION} AS position, amount)"
+    aligned = attach_measures(
         figures(sheets, *datasets.CROP_YEAR),
-        [*RELEASE, "country", "section", "period_year", "header_text"],
-        {name: F.col("dataset") == dataset for name, dataset in datasets.LEDGER_INPUTS.items()},
-        [sheet_position().alias("position"), "amount"],
-        "left",
-    )
+        [*RELEASE, "country", "section", "header_text"],
+        is_opening_stock,
+        suppliers,
+        figure,
+    ).withColumn("openstock", F.expr(figure))
     flows = aligned.select(
         *RELEASE,
         *interim.crop_year_columns(),
-        *[F.col(f"{name}.position").alias(f"{name}_position") for name in ledger.INPUTS],
+        *[F.expr(f"{name}.position AS {name}_position") for name in ledger.INPUTS],
         *[
             column
             for name in ledger.INPUTS
@@ -59,13 +63,10 @@ def stock_ledger(sheets: DataFrame, units: Sequence[str] = ("1k_bags",)) -> Data
 def trade_flows(sheets: DataFrame, lookups: Lookups) -> DataFrame:
     """Imports beside re-exports for members and non-members; a side that is absent is null."""
     amounts = interim.member_trade(sheets, lookups).unionByName(interim.non_member_trade(sheets))
-    is_import = F.col("dataset").isin(datasets.IMPORTS, datasets.NON_MEMBER_IMPORTS)
+    is_import = f"dataset IN ('{datasets.IMPORTS}', '{datasets.NON_MEMBER_IMPORTS}')"
     keys = [*RELEASE, *interim.TRADE_KEYS]
-    measures = {"imports": is_import, "re_exports": ~is_import}
-    return align_measures(amounts, keys, measures, ["amount_1k_bags"], "full").select(
-        *keys,
-        *mass_columns("imports", F.col("imports.amount_1k_bags")),
-        *mass_columns("re_exports", F.col("re_exports.amount_1k_bags")),
+    return pair_measures(amounts, keys, is_import, "amount_1k_bags").select(
+        *keys, *mass_columns("imports", F.col("first")), *mass_columns("re_exports", F.col("second"))
     )
 
 
@@ -77,21 +78,26 @@ def _with_calendar_population(
 
 
 def producer_cropyear(sheets: DataFrame, population: DataFrame, lookups: Lookups) -> DataFrame:
-    """The stock ledger in three units, with the population at each year's start, middle and end.
-
-    Each release's rows stand together, in order of country and year.
-    """
+    """The stock ledger in three units, with the population at each year's start, middle and end."""
     balances = stock_ledger(sheets, MASS_UNITS)
     rows = resolve_aliases(balances, lookups.country_aliases, PRODUCERS)
     at_start = {"population_boy": "population_beg", "population_mid": "population_mid"}
     at_end = {"population_boy": "population_end"}
     rows = attach_population(rows, population, "crop_year_beg", at_start)
     rows = attach_population(rows, population, "crop_year_end", at_end)
-    return (
-        rows.select(*balances.columns, *at_start.values(), *at_end.values())
-        .repartition(*RELEASE)
-        .sortWithinPartitions(*RELEASE, F.asc_nulls_last("country"), "crop_year_beg")
-    )
+    return rows.select(*balances.columns, *at_start.values(), *at_end.values())
+
+
+def in_ledger_order(table: DataFrame, skew: Skew) -> DataFrame:
+    """Put each release's rows together, in order of country and year.
+
+    A release normally lies in one partition already and is sorted there. An oversized one takes a
+    sort by ranges, which spreads it over consecutive files.
+    """
+    order = [*RELEASE, F.asc_nulls_last("country"), "crop_year_beg"]
+    if skew is Skew.OVERSIZED:
+        return table.orderBy(*order)
+    return table.repartition(*RELEASE).sortWithinPartitions(*order)
 
 
 def exports_calyear(sheets: DataFrame, population: DataFrame, lookups: Lookups) -> DataFrame:

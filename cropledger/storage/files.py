@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -26,8 +26,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def size_of(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by ``DataFrame.inputFiles``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, hadoop_path = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
     return file_system.getFileStatus(hadoop_path).getLen()
 
 

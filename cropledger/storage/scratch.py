@@ -20,7 +20,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return f"file:{_process_folder().name}"
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
 

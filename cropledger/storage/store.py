@@ -29,6 +29,7 @@ from cropledger.storage.scratch import scratch_folder
 # RFC 4180, with white space kept. Null is an empty field and empty text is a quoted one.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -40,8 +41,9 @@ _READ_OPTIONS = {
     "csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "nullValue": "\0null\0"},
 }
 
-# A table that has been patched this often is rewritten, so that reading it stays cheap.
-MAX_PATCHES = 32
+# A table that has been patched or added to this often is rewritten, so that reading stays cheap.
+MAX_PATCHES = 64
+MAX_VERSIONS = 1024
 
 _VERSION = "version"
 _REPLACED = ".replaced"
@@ -203,16 +205,11 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table."""
-        old = self.store._tables.get(name)
-        written = self.replace(name, rows)
-        if old:
-            versions = [*old.versions, self.version]
-            self.changed[name] = _Table(old.schema, versions, old.key, old.patches)
-        return written
+        return self._extend(name, rows, [], {})
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same ``key``."""
-        return self._patch(name, rows, list(key), name)
+        return self._extend(name, rows, list(key), {self.version: name})
 
     def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Add ``rows`` in place of all stored rows that match a row of ``groups``.
@@ -221,17 +218,16 @@ class Transaction:
         """
         if name in self.store._tables:
             self.store._write(name + _REPLACED, self.version, groups)
-        return self._patch(name, rows, groups.columns, name + _REPLACED)
+        return self._extend(name, rows, groups.columns, {self.version: name + _REPLACED})
 
-    def _patch(self, name: str, rows: DataFrame, key: list[str], key_source: str) -> DataFrame:
+    def _extend(self, name: str, rows: DataFrame, key: list[str], patch: dict[str, str]) -> DataFrame:
         old = self.store._tables.get(name)
-        if old and old.key and old.key != key:
+        if old and old.key and key and old.key != key:
             raise ValueError(f"{name} is patched by {old.key}, not by {key}")
         written = self.replace(name, rows)
         if old:
-            patches = old.patches | {self.version: key_source}
-            table = _Table(old.schema, [*old.versions, self.version], key, patches)
-            if len(patches) >= MAX_PATCHES:
+            table = _Table(old.schema, [*old.versions, self.version], old.key or key, old.patches | patch)
+            if len(table.patches) >= MAX_PATCHES or len(table.versions) >= MAX_VERSIONS:
                 whole = f"{self.version}-whole"
                 self.store._write(name, whole, self.store._rows(name, table))
                 table = _Table(old.schema, [whole])

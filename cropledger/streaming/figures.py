@@ -9,7 +9,8 @@ from cropledger.datasets import INDICATOR_PRICES
 from cropledger.execution import cached
 from cropledger.keys import FACT_KEY, FILE, SHEET
 from cropledger.operators.facts import facts, newer_than_stored
-from cropledger.operators.sheets import classify_rows, figures
+from cropledger.operators.sheets import claimed, figures
+from cropledger.operators.structure import classify_rows
 from cropledger.sources import workbooks
 from cropledger.storage.store import TableStore, Transaction
 from cropledger.streaming.runner import apply_batches, table_stream
@@ -62,7 +63,7 @@ def keep_latest_figures(
     """
 
     def upsert_newer(batch: DataFrame, change: Transaction) -> None:
-        books = workbooks.claimed_workbooks(batch, layouts).filter(f"dataset != '{INDICATOR_PRICES}'")
+        books = claimed(workbooks.workbooks_among(batch), layouts).filter(f"dataset != '{INDICATOR_PRICES}'")
         incoming = (
             facts(_figures_of_each(workbooks.decode_workbooks(books), layouts), by=SHEET)
             .groupBy(*FACT_KEY)

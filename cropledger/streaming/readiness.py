@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.archive import Archive
 from cropledger.keys import RELEASE
+from cropledger.operators.sheets import claimed
 from cropledger.sources import workbooks
 from cropledger.sources.csv_files import check_population_headers
 from cropledger.storage.store import TableStore, Transaction
@@ -18,8 +19,8 @@ ANNOUNCEMENTS = "announcements"
 
 def _landings(files: DataFrame, layouts: DataFrame) -> DataFrame:
     """When each release first got any file (a null ``input``) and each of its needed inputs."""
-    books = workbooks.claimed_workbooks(files.filter("file_bytes IS NOT NULL"), layouts)
-    sheets = workbooks.outcomes(workbooks.decode_workbooks(books)).filter("problem IS NULL")
+    books = claimed(workbooks.workbooks_among(files.filter("file_bytes IS NOT NULL")), layouts)
+    sheets = workbooks.check_workbooks(books).filter("problem IS NULL")
     populations = check_population_headers(files.filter("csv_text IS NOT NULL")).filter("problem IS NULL")
     return (
         sheets.selectExpr(*RELEASE, "'workbook ' || dataset AS input", "landed_at")

@@ -16,7 +16,8 @@ from cropledger.archive import Archive
 from cropledger.keys import RELEASE, SHEET
 from cropledger.operators.facts import facts
 from cropledger.operators.prices import annual_prices, attach_annual_price
-from cropledger.operators.sheets import classify_rows, distinct_rows, figures
+from cropledger.operators.sheets import figures
+from cropledger.operators.structure import classify_stored_rows
 from cropledger.plans.published import stock_ledger
 from cropledger.sources import workbooks
 from cropledger.storage.store import TableStore, Transaction
@@ -35,8 +36,7 @@ def _rebuild_touched(
     build: Callable[[DataFrame], DataFrame],
 ) -> None:
     touched, so_far = accumulate(change, SHEET_ROWS, rows.select(*SHEET, "row_no", "cells"), RELEASE)
-    sheets = classify_rows(distinct_rows(so_far), layouts, by_release=True)
-    change.replace_groups(table, build(sheets), touched)
+    change.replace_groups(table, build(classify_stored_rows(so_far, layouts)), touched)
 
 
 def _crop_rows(rows: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ class _Maker:
             if label == "Gur" and self.chance(0.4):
                 return [label, *["0.1"] * len(header)]
             cells = [self.cell(dataset, label, str(period)[:4]) for period in header[1:]]
-            padded = label and self.random.choice(["", "  ", "\xa0", "\t　"]) + label
+            padded = label and self.random.choice(["", "  ", "\xa0", "\t\N{IDEOGRAPHIC SPACE}"]) + label
             return [padded, *cells[: self.random.choice([None] * 7 + [4])]]
 
         body = [row("Stray")] if self.chance(0.4) else []
