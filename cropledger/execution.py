@@ -1,6 +1,7 @@
-"""Decisions about how to run a plan that depend on the size of its input."""
+"""How plans are run: what is broadcast, how rows are partitioned, and what runs side by side."""
 
 import math
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ from functools import reduce
 from operator import and_
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +78,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def ship_with_tasks(*functions: Callable) -> None:
+    """Send the functions' code along with each task, so executors need no copy of the package."""
+    for function in functions:
+        cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the idle cores of another.
 

@@ -7,9 +7,11 @@ from cropledger.archive import Archive
 from cropledger.datasets import MEMBER_TRADE
 from cropledger.keys import FACT_KEY, REPORT
 from cropledger.operators import apportion
-from cropledger.operators.proportional import fill_proportionally
+from cropledger.operators.facts import facts
+from cropledger.operators.proportional import fill_by_joins, fill_by_release
 from cropledger.operators.series import interpolate
-from cropledger.operators.sheets import SHEET_POSITION
+from cropledger.operators.sheets import SHEET_POSITION, figures
+from cropledger.operators.structure import Skew, classify_stored_rows, measure_skew, split_off_oversized
 
 
 def pooled_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,11 +39,11 @@ def yearly_pair_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_combined_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the two estimates made from each combined figure, and whether each fills a gap."""
     archive = Archive(spark, tables_dir)
-    figures = archive.figures(*MEMBER_TRADE)
+    trade = archive.figures(*MEMBER_TRADE)
     key = [*REPORT, "country", "period_year"]
-    gaps = figures.filter("amount IS NULL").selectExpr(*key, "true AS is_gap").distinct()
+    gaps = trade.filter("amount IS NULL").selectExpr(*key, "true AS is_gap").distinct()
     return (
-        apportion.split_by_share(figures, archive.table("combined_series"))
+        apportion.split_by_share(trade, archive.table("combined_series"))
         .join(gaps, key, "left")
         .selectExpr(
             *REPORT,
@@ -80,5 +82,22 @@ def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def proportional_gap_fill(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
-    """Estimate every gap of a sheet from the country's size and the year's level."""
-    return fill_proportionally(Archive(spark, tables_dir).facts(), iterations)
+    """Estimate every gap of a sheet from the country's size and the year's level.
+
+    Each release is fitted inside one task, except those that are too large for it.
+    """
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed")
+    archive = Archive(spark, tables_dir)
+    rows = archive.rows()
+
+    def facts_of(part: DataFrame, skew: Skew) -> DataFrame:
+        return facts(figures(classify_stored_rows(part, archive.layouts, skew=skew)))
+
+    skew = measure_skew(rows)
+    if skew is not Skew.OVERSIZED:
+        return fill_by_release(facts_of(rows, skew), iterations)
+    usual, oversized = split_off_oversized(rows)
+    return fill_by_release(facts_of(usual, Skew.REPLAYS), iterations).union(
+        fill_by_joins(facts_of(oversized, skew), iterations)
+    )

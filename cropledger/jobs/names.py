@@ -1,12 +1,16 @@
 """Keeping up the lists that reconcile country names."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.archive import Archive
+from cropledger.datasets import MEMBER_TRADE
 from cropledger.execution import broadcast_if_small
 from cropledger.operators.graph import connected_components
 from cropledger.operators.population import alias_set_of, resolve_aliases
+from cropledger.operators.sheets import entries, holds_number
 from cropledger.operators.spelling import near_matches, one_edit_links, text_id
 from cropledger.storage.scratch import materialize
 
@@ -36,6 +40,37 @@ def unmatched_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lookup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the names for which the hand-kept lookups do nothing, too little or too much.
+
+    A misspelt member makes a former state too small, an importer without a region drops out of
+    regional totals, and a name that two locations share multiplies rows. No build fails for any
+    of these.
+    """
+    archive = Archive(spark, tables_dir)
+    lookups, population = archive.lookups, archive.population()
+    country_rows = entries(archive.sheets()).filter("label != ''").filter(holds_number())
+    reported = materialize(country_rows.select("dataset", "label").distinct())
+    importers = reported.filter(F.col("dataset").isin(*MEMBER_TRADE)).select("label")
+    aliases, regions = lookups.country_aliases, lookups.country_regions.select("country")
+    pair_names = lookups.combined_series.selectExpr("explode(array(combined_name, first_country, second_country))")
+    findings = {
+        "alias_never_reported": aliases.select("alias_set", "country")
+        .subtract(reported.select(alias_set_of(F.col("dataset")), "label"))
+        .select("country"),
+        "alias_target_unknown": aliases.select("country_pop").subtract(population.select("country")),
+        "composite_member_unknown": lookups.composite_members.select("member_name").subtract(
+            archive.locations().select("country")
+        ),
+        "importer_without_region": importers.subtract(regions),
+        "region_never_reported": regions.subtract(importers),
+        "pair_name_never_reported": pair_names.subtract(importers),
+        "population_name_ambiguous": population.groupBy("country", "year").count().filter("count > 1").select("country"),
+    }
+    labelled = [names.toDF("name").select(F.lit(finding).alias("finding"), "name") for finding, names in findings.items()]
+    return reduce(DataFrame.union, labelled).distinct()
+
+
 def _name_counts(archive: Archive) -> DataFrame:
     return archive.facts().groupBy(F.col("country").alias("name")).agg(F.expr("count(*) AS fact_count"))
 

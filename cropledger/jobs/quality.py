@@ -11,7 +11,8 @@ from cropledger.keys import RELEASE, REPORT, SERIES, SHEET
 from cropledger.operators.layouts import audit_layouts
 from cropledger.operators.releases import row_block, row_mask, with_missing_datasets
 from cropledger.operators.series import with_previous_fact
-from cropledger.operators.sheets import unpivot, unpivot_years, year_by_country
+from cropledger.operators.sheets import entries, unpivot, unpivot_years, year_by_country
+from cropledger.plans.published import stock_ledger
 from cropledger.storage.store import TableStore, publish
 
 GRAND_TOTAL = "Total"
@@ -164,6 +165,45 @@ def ledger_dropped_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incomplete_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the ledger rows whose closing stock is 0 only because an input is missing.
+
+    The published ledger doesn't tell these from stocks that ran out, and it books the whole of the
+    next opening stock as an adjustment.
+    """
+    missing = ", ".join(f"if({name}_1k_bags IS NULL, '{name}', NULL)" for name in datasets.LEDGER_INPUTS)
+    return (
+        stock_ledger(Archive(spark, tables_dir).sheets(*datasets.CROP_YEAR))
+        .selectExpr(
+            *RELEASE,
+            *("country", "harvest_group", "crop_year"),
+            f"concat_ws(',', {missing}) AS missing_inputs",
+            "stock_adj_1k_bags",
+        )
+        .filter("missing_inputs != ''")
+    )
+
+
+def harvest_group_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find producers whose flows stand under a harvest group in which they have no opening stocks.
+
+    This is the usual reason for flows that the ledger drops: a marker row is missing or misspelt.
+    """
+    producer = [*RELEASE, "country"]
+    sections = (
+        entries(Archive(spark, tables_dir).sheets(*datasets.CROP_YEAR))
+        .filter("label != ''")
+        .selectExpr(*REPORT, "label AS country", "coalesce(section, '') AS section")
+        .distinct()
+    )
+    stock_section = F.when(F.col("dataset") == datasets.OPENING_STOCKS, F.col("section"))
+    return (
+        sections.withColumn("stocked", F.collect_set(stock_section).over(Window.partitionBy(*producer)))
+        .filter("size(stocked) > 0 AND NOT array_contains(stocked, section)")
+        .selectExpr(*sections.columns, "array_min(stocked) AS stock_section")
+    )
+
+
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile how completely each country's series is reported."""
     return (

@@ -84,6 +84,33 @@ def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def revision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show per publisher and dataset how far first figures are from what it reported last.
+
+    This tells how much to trust a figure that is new. ``mean_log_change`` is the bias of first
+    reports and ``mean_abs_log_change`` their error, over restated figures that are positive both times.
+    """
+    change = "if(first_amount > 0 AND last_amount > 0, ln(last_amount) - ln(first_amount), NULL)"
+    return (
+        Archive(spark, tables_dir)
+        .facts()
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.count("*").alias("reports"),
+            F.min_by("amount", "release_id").alias("first_amount"),
+            F.max_by("amount", "release_id").alias("last_amount"),
+        )
+        .filter("reports > 1")
+        .groupBy("publisher_id", "dataset")
+        .agg(
+            F.count("*").alias("restated_figures"),
+            F.expr("count_if(first_amount != last_amount) AS revised_figures"),
+            F.expr(f"avg({change}) AS mean_log_change"),
+            F.expr(f"avg(abs({change})) AS mean_abs_log_change"),
+        )
+    )
+
+
 def changed_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell which republished sheets really changed, so that the others need no rebuild."""
     rows = Archive(spark, tables_dir).rows()

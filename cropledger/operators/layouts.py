@@ -1,6 +1,8 @@
 """Testing sheets against their layout, and reading a layout off a sheet."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +10,13 @@ from pyspark.sql import functions as F
 from cropledger.functions.text import number_of, row_label
 from cropledger.keys import REPORT
 from cropledger.operators.sheets import holds_number, year_by_country
+from cropledger.storage.scratch import materialize
 
 _PERIOD_HEADER = r"\A(19|20)[0-9]{2}(\.0|/[0-9]{2,4})?\*?\z"
 _TOTAL_LABEL = r"(?i)\A(grand |sub-?|world )?totals?\z"
+# How many rows an aggregate inside a section may cover, and how far a sum may be off.
+_AGGREGATE_SIZES = range(2, 6)
+_SUM_TOLERANCE = 1e-4
 
 
 def audit_layouts(sheets: DataFrame) -> DataFrame:
@@ -58,59 +64,54 @@ def _row_profiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _adds_up(parts: Column, tolerance: float) -> Column:
-    """Whether the row's sum is that of ``parts``, but for a relative ``tolerance``."""
+def _with_body(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find each sheet's header and body, and number the body's blocks, which blank rows divide.
+
+    The header is the first row with the most cells that look like periods. The body ends at the
+    last row with a number. Rows outside it have a null ``block_no``.
+    """
+    sheet = Window.partitionBy(*keys)
+    header = F.expr("max(if(periods > 0, struct(periods, -row_no AS above), NULL))").over(sheet)
+    in_body = F.expr("row_no > header_row AND row_no <= last_body_row AND label != ''")
+    rows_outside = F.col("row_no") - F.count_if(in_body).over(sheet.orderBy("row_no"))
+    return profiles.withColumns(
+        {
+            "header_row": -header["above"],
+            "year_columns": F.coalesce(header["periods"], F.lit(0)),
+            "last_body_row": F.expr("max(if(row_sum IS NULL, NULL, row_no))").over(sheet),
+        }
+    ).withColumn("block_no", F.when(in_body, rows_outside))
+
+
+def _is_sum_of(parts: Column) -> Column:
     row_sum = F.col("row_sum")
-    return F.coalesce((row_sum != 0) & (F.abs(row_sum - parts) <= tolerance * F.abs(row_sum)), F.lit(False))
+    return F.coalesce(F.abs(row_sum - parts) < _SUM_TOLERANCE * F.abs(row_sum), F.lit(False))
 
 
-def _row_evidence(rows: DataFrame, keys: Sequence[str], tolerance: float = 1e-4) -> DataFrame:
-    """What each body row of the given sheets looks like, judged without any layout.
+def _with_apparent_roles(body: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``looks_like``: a ``marker``, a ``total`` or, for a plain row, null.
 
-    The header is the first row with the most cells that look like periods, and the body ends at the
-    last row with a number. Blank rows divide the body into blocks. A row ``heads`` its block if it
-    comes first and has either no numbers or the sum of the others. It ``totals`` if it says so, or
-    if it stands inside a block and is the sum of the few rows below it.
+    A total says that it is one, or stands inside a block and is the sum of the few rows below it. A
+    row heads its block if it comes first and has either no numbers or the sum of the block's plain
+    rows. Several heads are markers; a lone one divides nothing, so it is just another total.
     """
-    sheet = Window.partitionBy(*keys)
     block = Window.partitionBy(*keys, "block_no").orderBy("row_no")
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    header = F.expr("max(if(periods > 0, struct(periods, -row_no AS above), NULL))").over(sheet)
-    body = (
-        _row_profiles(rows, keys)
-        .withColumns(
-            {
-                "header_row": -header["above"],
-                "year_columns": F.coalesce(header["periods"], F.lit(0)),
-                "last_body_row": F.expr("max(if(row_sum IS NULL, NULL, row_no))").over(sheet),
-            }
-        )
-        .withColumn(
-            "in_body",
-            F.expr("coalesce(row_no > header_row AND row_no <= last_body_row AND label != '', false)"),
-        )
+    is_first = F.row_number().over(block) == 1
+    sums_next_rows = reduce(
+        or_, [_is_sum_of(F.sum("row_sum").over(block.rowsBetween(1, count))) for count in _AGGREGATE_SIZES]
+    )
+    rest = F.expr("sum(if(is_total, NULL, row_sum))").over(whole_block) - F.col("row_sum")
+    heads = is_first & (F.count("*").over(whole_block) > 1) & (F.col("row_sum").isNull() | _is_sum_of(rest))
+    return (
+        body.withColumn("is_total", F.col("label").rlike(_TOTAL_LABEL) | (~is_first & sums_next_rows))
+        .withColumn("heads", F.expr("block_no IS NOT NULL AND NOT is_total") & heads)
+        .withColumn("head_count", F.count_if("heads").over(Window.partitionBy(*keys)))
         .withColumn(
-            "block_no",
-            F.when(
-                F.col("in_body"),
-                F.col("row_no") - F.count_if("in_body").over(sheet.orderBy("row_no")),
-            ),
+            "looks_like",
+            F.expr("CASE WHEN heads AND head_count > 1 THEN 'marker' WHEN heads OR is_total THEN 'total' END"),
         )
     )
-    is_first = F.row_number().over(block) == 1
-    rest = F.sum("row_sum").over(whole_block) - F.col("row_sum")
-    has_rest = F.lead("row_no").over(block).isNotNull()
-    heads = is_first & has_rest & (F.col("row_sum").isNull() | _adds_up(rest, tolerance))
-    totals = F.col("label").rlike(_TOTAL_LABEL)
-    for count in range(2, 6):
-        below = F.sum("row_sum").over(block.rowsBetween(1, count))
-        totals = totals | (~heads & _adds_up(below, tolerance))
-    return body.select(
-        *keys,
-        *("header_row", "year_columns", "last_body_row", "row_no", "label", "in_body"),
-        (F.col("in_body") & heads).alias("heads"),
-        (F.col("in_body") & totals).alias("totals"),
-    )
 
 
 def propose_layouts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,21 +120,19 @@ def propose_layouts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A typo can keep a subtotal from adding up and a chance sum can make a country look like one, so
     a label gets the role that it shows in at least a third of its dataset's sheets.
     """
-    evidence = _row_evidence(rows, keys)
-    votes = (
-        evidence.filter("in_body")
-        .groupBy("dataset", "label")
-        .agg(
-            F.expr("3 * count_if(heads OR totals) >= count(*) AS is_structure"),
-            F.expr("count_if(heads) > count_if(totals) AS is_marker"),
-        )
-        .filter("is_structure")
+    evidence = _with_apparent_roles(_with_body(_row_profiles(rows, keys), keys), keys)
+    layout = [*keys, "header_row", "year_columns", "last_body_row"]
+    labels = materialize(evidence.selectExpr(*layout, "if(block_no IS NULL, NULL, label) AS label", "looks_like"))
+    roles = (
+        labels.groupBy("dataset", "label")
+        .agg(F.expr("if(3 * count(looks_like) >= count(*), mode(looks_like, true), NULL) AS role"))
+        .filter("role IS NOT NULL")
     )
     return (
-        evidence.join(votes, ["dataset", "label"], "left")
-        .groupBy(*keys, "header_row", "year_columns", "last_body_row")
+        labels.join(roles, ["dataset", "label"], "left")
+        .groupBy(*layout)
         .agg(
-            F.expr("sort_array(collect_set(if(in_body AND is_marker, label, NULL))) AS markers"),
-            F.expr("sort_array(collect_set(if(in_body AND NOT is_marker, label, NULL))) AS drop_labels"),
+            F.expr("sort_array(collect_set(if(role = 'marker', label, NULL))) AS markers"),
+            F.expr("sort_array(collect_set(if(role = 'total', label, NULL))) AS drop_labels"),
         )
     )

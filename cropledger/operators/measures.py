@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _window(keys: Sequence[str], base: str, until: str) -> str:
+    """A window over each key in which the rows that meet ``base`` come last."""
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY CAST({base} AS int)"
+    return f"OVER ({order} RANGE BETWEEN UNBOUNDED PRECEDING AND {until})"
+
+
 def attach_measures(
     rows: DataFrame, keys: Sequence[str], base: str, measures: Mapping[str, str], value: str
 ) -> DataFrame:
@@ -19,14 +25,11 @@ def attach_measures(
     shuffled if it is partitioned by some of the ``keys``. The frame gives the supplying rows nothing
     and each base row exactly its matches, so the work is no greater than the output.
     """
-    matches = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY CAST({base} AS int) "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    matches = _window(keys, base, "1 PRECEDING")
     attached = rows.selectExpr(
         "*",
         *[
-            f"collect_list(if({supplies}, struct({value} AS value), NULL)) OVER ({matches}) AS {name}"
+            f"collect_list(if({supplies}, struct({value} AS value), NULL)) {matches} AS {name}"
             for name, supplies in measures.items()
         ],
     ).filter(base)
@@ -40,10 +43,17 @@ def pair_measures(rows: DataFrame, keys: Sequence[str], is_first: str, value: st
 
     The result has the ``keys``, and each side's ``value`` as ``first`` and ``second``.
     """
-    has_first = f"bool_or({is_first}) OVER (PARTITION BY {', '.join(keys)})"
-    marked = rows.selectExpr("*", f"{is_first} OR NOT {has_first} AS is_base")
-    return attach_measures(marked, keys, "is_base", {"partner": "NOT is_base"}, value).selectExpr(
-        *keys, f"if({is_first}, {value}, NULL) AS first", f"if({is_first}, partner, {value}) AS second"
+    return (
+        rows.selectExpr(
+            *keys,
+            f"{is_first} AS is_first",
+            f"{value} AS own",
+            f"bool_or({is_first}) {_window(keys, is_first, 'UNBOUNDED FOLLOWING')} AS has_first",
+            f"collect_list(struct({value} AS value)) {_window(keys, is_first, '1 PRECEDING')} AS partners",
+        )
+        .filter("is_first OR NOT has_first")
+        .withColumn("partner", F.explode_outer("partners.value"))
+        .selectExpr(*keys, "if(is_first, own, NULL) AS first", "if(is_first, partner, own) AS second")
     )
 
 

@@ -1,65 +1,79 @@
-"""Estimating a sheet's gaps as the size of the series times the level of the year."""
+"""Estimating a sheet's gaps as the size of the series times the level of the year.
 
-from functools import partial
+Sizes and levels are fitted in turn to a report's positive facts, starting from levels of 1
+(iterative proportional fitting). A gap is a series and a year that both have a factor, but no fact
+of any sign. Both functions here give the same rows: ``period_year`` and ``estimate`` per gap.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.keys import REPORT, SERIES
-from cropledger.sources.decoding import ship_with_tasks
+from cropledger.execution import broadcast_if_small, ship_with_tasks
+from cropledger.keys import RELEASE, REPORT, SERIES
+from cropledger.storage.scratch import materialize
 
+_YEAR = (*REPORT, "period_year")
 
-def _fit_report(series: pa.Table, iterations: int) -> pa.Table:
-    """Fit one report, given as one row per series with its ``years`` and positive ``amounts``."""
-    amounts = series["amounts"].combine_chunks()
-    row = amounts.value_parent_indices().to_numpy()
-    values = amounts.flatten().to_numpy()
-    years, column = np.unique(series["years"].combine_chunks().flatten(), return_inverse=True)
-    row_totals, column_totals = np.bincount(row, values), np.bincount(column, values)
-    levels = np.ones(len(years))
+
+def _fit_report(
+    series: np.ndarray, years: np.ndarray, amounts: np.ndarray, iterations: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each gap: the position of some fact of its series, its year and its estimate."""
+    _, some_fact, row = np.unique(series, return_index=True, return_inverse=True)
+    years, column = np.unique(years, return_inverse=True)
+    reported = np.full((len(some_fact), len(years)), np.nan)
+    reported[row, column] = amounts
+    rows, columns = (reported > 0).any(axis=1), (reported > 0).any(axis=0)
+    reported = reported[rows][:, columns]
+
+    counted = (reported > 0).astype(float)
+    positive = np.where(reported > 0, reported, 0.0)
+    series_totals, year_totals = positive.sum(axis=1), positive.sum(axis=0)
+    sizes, levels = np.ones_like(series_totals), np.ones_like(year_totals)
     for _ in range(iterations):
-        sizes = row_totals / np.bincount(row, levels[column])
-        levels = column_totals / np.bincount(column, sizes[row])
+        sizes = series_totals / counted.dot(levels)
+        levels = year_totals / sizes.dot(counted)
+    gap_row, gap_column = np.nonzero(np.isnan(reported))
+    return some_fact[rows][gap_row], years[columns][gap_column], sizes[gap_row] * levels[gap_column]
 
-    reported = series["reported_years"].combine_chunks()
-    reported_row = reported.value_parent_indices().to_numpy()
-    reported_year = reported.flatten().to_numpy()
-    fitted = np.isin(reported_year, years)
-    is_gap = np.ones((len(series), len(years)), dtype=bool)
-    is_gap[reported_row[fitted], np.searchsorted(years, reported_year[fitted])] = False
-    gap_row, gap_column = np.nonzero(is_gap)
-    return (
-        series.select(SERIES)
-        .take(gap_row)
-        .append_column("period_year", pa.array(years[gap_column], pa.int32()))
-        .append_column("estimate", pa.array(sizes[gap_row] * levels[gap_column], pa.float64()))
+
+def _fit_release(facts: pa.Table, iterations: int) -> pa.Table:
+    dataset, section, country = (
+        facts[name].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+        for name in ("dataset", "section", "country")
     )
+    series = section * len(facts) + country
+    years, amounts = facts["period_year"].to_numpy(), facts["amount"].to_numpy()
+    gaps = []
+    for report in (np.flatnonzero(dataset == code) for code in np.unique(dataset)):
+        some_fact, year, estimate = _fit_report(series[report], years[report], amounts[report], iterations)
+        gaps.append((report[some_fact], year, estimate))
+    some_fact, year, estimate = map(np.concatenate, zip(*gaps))
+    keys = facts.select(SERIES).take(some_fact)
+    return keys.append_column("period_year", pa.array(year)).append_column("estimate", pa.array(estimate))
 
 
-def fill_proportionally(facts: DataFrame, iterations: int) -> DataFrame:
-    """An ``estimate`` for each year of a report in which one of its series has no fact.
+def fill_by_release(facts: DataFrame, iterations: int) -> DataFrame:
+    """Fit each release in the task that holds its facts. No release may be too large for that."""
+    schema = facts.selectExpr(*SERIES, "period_year", "amount AS estimate").schema
+    ship_with_tasks(_fit_release)
+    return facts.groupBy(*RELEASE).applyInArrow(lambda release: _fit_release(release, iterations), schema)
 
-    Sizes and levels are fitted in turn to the positive facts (iterative proportional fitting).
-    Reports are independent and no larger than a worksheet, so each is fitted inside one task, where
-    its facts already are. Iterating with joins would shuffle all facts twice per iteration.
-    """
-    if iterations < 1:
-        raise ValueError("At least one iteration is needed")
-    series = (
-        facts.groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("period_year", "amount")).alias("points"))
-        .withColumn("positive", F.expr("filter(points, point -> point.amount > 0)"))
-        .selectExpr(
-            *SERIES,
-            "positive.period_year AS years",
-            "positive.amount AS amounts",
-            "points.period_year AS reported_years",
-        )
-        .filter("size(years) > 0")
+
+def fill_by_joins(facts: DataFrame, iterations: int) -> DataFrame:
+    """Fit reports of any size, at the price of two passes over all facts per iteration."""
+    facts = materialize(facts)
+    positive = facts.filter("amount > 0")
+    weighted = positive.withColumn("level", F.lit(1.0))
+    for _ in range(iterations):
+        sizes = materialize(weighted.groupBy(*SERIES).agg(F.expr("sum(amount) / sum(level) AS size")))
+        weighted = positive.join(broadcast_if_small(sizes), list(SERIES))
+        levels = materialize(weighted.groupBy(*_YEAR).agg(F.expr("sum(amount) / sum(size) AS level")))
+        weighted = positive.join(broadcast_if_small(levels), list(_YEAR))
+    return (
+        sizes.join(levels, list(REPORT))
+        .join(facts, [*SERIES, "period_year"], "left_anti")
+        .selectExpr(*SERIES, "period_year", "size * level AS estimate")
     )
-    schema = facts.selectExpr(*SERIES, "period_year", "amount AS estimate").schema
-    fit = partial(_fit_report, iterations=iterations)
-    ship_with_tasks(_fit_report)
-    return series.groupBy(*REPORT).applyInArrow(lambda report: fit(report), schema)

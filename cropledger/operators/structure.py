@@ -171,18 +171,29 @@ class Skew(Enum):
     OVERSIZED = auto()
 
 
-def measure_skew(rows: DataFrame) -> Skew:
-    """Count the report rows of each release. This reads only their keys, never a cell."""
-    if input_bytes(rows) <= UNCOUNTED_BYTES:
-        return Skew.NONE
-    stored, distinct = (
+def _release_sizes(rows: DataFrame) -> DataFrame:
+    """Per release, its ``stored`` rows and a bound on the distinct ones. This never reads a cell."""
+    return (
         rows.groupBy(*SHEET)
         .agg(F.expr("count(*) AS stored"), F.expr("max(row_no) - min(row_no) + 1 AS span"))
         .groupBy(*RELEASE)
         .agg(F.expr("sum(stored) AS stored"), F.expr("sum(least(stored, span)) AS at_most_distinct"))
-        .selectExpr("nvl(max(stored), 0)", "nvl(max(at_most_distinct), 0)")
-        .first()
     )
+
+
+def split_off_oversized(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the releases that fit in a task once their replays are gone, and the others."""
+    too_large = _release_sizes(rows).filter(F.col("at_most_distinct") > MAX_RELEASE_ROWS)
+    oversized = broadcast_if_small(materialize(too_large))
+    return rows.join(oversized, list(RELEASE), "left_anti"), rows.join(oversized, list(RELEASE), "left_semi")
+
+
+def measure_skew(rows: DataFrame) -> Skew:
+    """Count the report rows of each release, unless all of them together are few."""
+    if input_bytes(rows) <= UNCOUNTED_BYTES:
+        return Skew.NONE
+    largest = _release_sizes(rows).selectExpr("nvl(max(stored), 0)", "nvl(max(at_most_distinct), 0)")
+    stored, distinct = largest.first()
     if distinct > MAX_RELEASE_ROWS:
         return Skew.OVERSIZED
     return Skew.REPLAYS if stored > MAX_RELEASE_ROWS else Skew.NONE

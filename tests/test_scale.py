@@ -115,3 +115,15 @@ def test_paths_for_large_input_give_the_same_rows(spark, awkward, as_if_large, m
     monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", max_release_rows)
     monkeypatch.setattr(structure, "BLOCK_ROWS", 5)
     Sql(awkward.folder).assert_matches(all_jobs()[name](spark, awkward.folder), plain_sql.statements()[name])
+
+
+def test_gaps_of_oversized_releases_are_fitted_by_joins(spark, awkward, monkeypatch):
+    fill = all_jobs()["proportional_gap_fill"]
+    expected = fill(spark, awkward.folder, iterations=3).collect()
+    ((median_rows,),) = Sql(awkward.folder).rows(
+        "SELECT median(n) FROM (SELECT count(*) AS n FROM report_rows GROUP BY publisher_id, release_id)"
+    )
+    monkeypatch.setattr(structure, "UNCOUNTED_BYTES", 0)
+    monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", median_rows)
+    assert not any(part.isEmpty() for part in structure.split_off_oversized(Archive(spark, awkward.folder).rows()))
+    assert_same_rows(fill(spark, awkward.folder, iterations=3), expected)
