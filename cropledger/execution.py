@@ -16,28 +16,43 @@ from pyspark.sql import functions as F
 from cropledger.storage import files
 
 BROADCAST_LIMIT_BYTES = 8 << 20
+BROADCAST_LIMIT_ROWS = 1_000_000
 ONE_WAVE_LIMIT_BYTES = 256 << 20
 MAX_CONCURRENT_ACTIONS = 8
-_MAX_FILES_TO_MEASURE = 256
+_MAX_FILES_TO_MEASURE = 64
 
 T = TypeVar("T")
 
 
-def input_bytes(rows: DataFrame) -> float:
-    """The size of the files that ``rows`` comes from; infinite if they are too many to measure."""
-    paths = rows.inputFiles()
+def _measure(spark: SparkSession, paths: Sequence[str], of_file: Callable[[SparkSession, str], int]) -> float:
     if len(paths) > _MAX_FILES_TO_MEASURE:
         return math.inf
-    return sum(files.size_of(rows.sparkSession, path) for path in paths)
+    return sum(of_file(spark, path) for path in paths)
+
+
+def _is_large(rows: DataFrame) -> bool:
+    return _measure(rows.sparkSession, rows.inputFiles(), files.size_of) > ONE_WAVE_LIMIT_BYTES
+
+
+def is_known_small(rows: DataFrame, *, max_rows: int, max_bytes: int = ONE_WAVE_LIMIT_BYTES) -> bool:
+    """Whether ``rows`` comes from a few Parquet files that stay within both limits. Runs no job."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    return (
+        bool(paths)
+        and all(path.endswith(".parquet") for path in paths)
+        and _measure(spark, paths, files.size_of) <= max_bytes
+        and _measure(spark, paths, files.parquet_row_count) <= max_rows
+    )
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it comes from files and they are small.
+    """Mark a join side for broadcast if the files that it comes from are small.
 
     Otherwise the join is left to Spark, which shuffles it and splits skewed partitions. Use this
     only where the side is not much larger than its sources.
     """
-    return F.broadcast(lookup) if 0 < input_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+    is_small = is_known_small(lookup, max_rows=BROADCAST_LIMIT_ROWS, max_bytes=BROADCAST_LIMIT_BYTES)
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def only_matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -58,15 +73,14 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes partitions by the bytes that enter them, and would hand a small input
     to a single core however much it grows. Small inputs therefore get one partition per core.
     """
-    if input_bytes(rows) > ONE_WAVE_LIMIT_BYTES:
+    if _is_large(rows):
         return rows.repartition(*keys)
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def spread_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As ``spread``, keeping one row per key. In a large input, copies collapse on the map side."""
-    is_large = input_bytes(rows) > ONE_WAVE_LIMIT_BYTES
-    return (rows if is_large else spread(rows, keys)).dropDuplicates(list(keys))
+    return (rows if _is_large(rows) else spread(rows, keys)).dropDuplicates(list(keys))
 
 
 @contextmanager

@@ -11,7 +11,13 @@ from cropledger.operators.facts import facts
 from cropledger.operators.proportional import fill_by_joins, fill_by_release
 from cropledger.operators.series import interpolate
 from cropledger.operators.sheets import SHEET_POSITION, figures
-from cropledger.operators.structure import Skew, classify_stored_rows, measure_skew, split_off_oversized
+from cropledger.operators.structure import (
+    Skew,
+    classify_in_blocks,
+    classify_stored_rows,
+    measure_skew,
+    split_off_oversized,
+)
 
 
 def pooled_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,14 +96,10 @@ def proportional_gap_fill(spark: SparkSession, tables_dir: str, iterations: int
         raise ValueError("At least one iteration is needed")
     archive = Archive(spark, tables_dir)
     rows = archive.rows()
-
-    def facts_of(part: DataFrame, skew: Skew) -> DataFrame:
-        return facts(figures(classify_stored_rows(part, archive.layouts, skew=skew)))
-
     skew = measure_skew(rows)
     if skew is not Skew.OVERSIZED:
-        return fill_by_release(facts_of(rows, skew), iterations)
+        return fill_by_release(facts(figures(classify_stored_rows(rows, archive.layouts, skew=skew))), iterations)
     usual, oversized = split_off_oversized(rows)
-    return fill_by_release(facts_of(usual, Skew.REPLAYS), iterations).union(
-        fill_by_joins(facts_of(oversized, skew), iterations)
+    return fill_by_release(facts(figures(classify_stored_rows(usual, archive.layouts))), iterations).union(
+        fill_by_joins(facts(figures(classify_in_blocks(oversized, archive.layouts))), iterations)
     )

@@ -53,21 +53,20 @@ def lookup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     reported = materialize(country_rows.select("dataset", "label").distinct())
     importers = reported.filter(F.col("dataset").isin(*MEMBER_TRADE)).select("label")
     aliases, regions = lookups.country_aliases, lookups.country_regions.select("country")
+    members = lookups.composite_members.select("member_name")
     pair_names = lookups.combined_series.selectExpr("explode(array(combined_name, first_country, second_country))")
+    in_use = reported.select(alias_set_of(F.col("dataset")), "label")
+    repeated = population.groupBy("country", "year").count().filter("count > 1")
     findings = {
-        "alias_never_reported": aliases.select("alias_set", "country")
-        .subtract(reported.select(alias_set_of(F.col("dataset")), "label"))
-        .select("country"),
+        "alias_never_reported": aliases.select("alias_set", "country").subtract(in_use).select("country"),
         "alias_target_unknown": aliases.select("country_pop").subtract(population.select("country")),
-        "composite_member_unknown": lookups.composite_members.select("member_name").subtract(
-            archive.locations().select("country")
-        ),
+        "composite_member_unknown": members.subtract(archive.locations().select("country")),
         "importer_without_region": importers.subtract(regions),
         "region_never_reported": regions.subtract(importers),
         "pair_name_never_reported": pair_names.subtract(importers),
-        "population_name_ambiguous": population.groupBy("country", "year").count().filter("count > 1").select("country"),
+        "population_name_ambiguous": repeated.select("country"),
     }
-    labelled = [names.toDF("name").select(F.lit(finding).alias("finding"), "name") for finding, names in findings.items()]
+    labelled = [names.select(F.lit(finding), "*").toDF("finding", "name") for finding, names in findings.items()]
     return reduce(DataFrame.union, labelled).distinct()
 
 

@@ -15,17 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.datasets import INDICATOR_PRICES
-from cropledger.execution import broadcast_if_small, input_bytes, spread
+from cropledger.execution import broadcast_if_small, is_known_small, only_matching, spread
 from cropledger.functions.text import row_label, snake_name, year_of
 from cropledger.keys import RELEASE, REPORT, SHEET
+from cropledger.storage.scratch import materialize
 
 HEADER_ROW = 4
 
 # The most rows of one release that go to one task, and the pieces into which sheets are cut beyond.
 MAX_RELEASE_ROWS = 1 << 18
 BLOCK_ROWS = 1 << 14
-# Input files smaller than this aren't worth a count: all of them would fit in one task.
-UNCOUNTED_BYTES = 16 << 20
 
 _NO_LAYOUT = (
     "false AS has_layout",
@@ -184,13 +183,14 @@ def _release_sizes(rows: DataFrame) -> DataFrame:
 def split_off_oversized(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the releases that fit in a task once their replays are gone, and the others."""
     too_large = _release_sizes(rows).filter(F.col("at_most_distinct") > MAX_RELEASE_ROWS)
-    oversized = broadcast_if_small(materialize(too_large))
-    return rows.join(oversized, list(RELEASE), "left_anti"), rows.join(oversized, list(RELEASE), "left_semi")
+    oversized = materialize(too_large.select(*RELEASE))
+    usual = rows.join(broadcast_if_small(oversized), list(RELEASE), "left_anti")
+    return usual, rows.transform(only_matching(oversized))
 
 
 def measure_skew(rows: DataFrame) -> Skew:
     """Count the report rows of each release, unless all of them together are few."""
-    if input_bytes(rows) <= UNCOUNTED_BYTES:
+    if is_known_small(rows, max_rows=MAX_RELEASE_ROWS):
         return Skew.NONE
     largest = _release_sizes(rows).selectExpr("nvl(max(stored), 0)", "nvl(max(at_most_distinct), 0)")
     stored, distinct = largest.first()
@@ -212,7 +212,10 @@ def classify_stored_rows(
     """
     skew = skew or measure_skew(rows)
     if skew is Skew.OVERSIZED:
-        return classify_in_blocks(rows, layouts, keep_superseded=keep_superseded)
+        usual, oversized = split_off_oversized(rows)
+        return classify_stored_rows(usual, layouts, keep_superseded=keep_superseded).unionByName(
+            classify_in_blocks(oversized, layouts, keep_superseded=keep_superseded)
+        )
     if skew is Skew.REPLAYS:
         rows = rows.select(*SHEET, "row_no", "cells").distinct()
     return classify_rows(rows, layouts, keep_superseded=keep_superseded)

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whatever file system the session can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,14 @@ def size_of(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def parquet_row_count(spark: SparkSession, uri: str) -> int:
+    """The number of rows in a Parquet file named by ``DataFrame.inputFiles``, from its footer."""
+    file_system, hadoop_path = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader_class.open(file_system.getConf(), hadoop_path)) as reader:
+        return reader.getRecordCount()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it doesn't exist."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -40,11 +50,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _locate(spark, path)
-    stream = file_system.open(hadoop_path)
-    try:
+    with closing(file_system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str, *, draft: str) -> None:
@@ -54,10 +61,7 @@ def create_text(spark: SparkSession, path: str, text: str, *, draft: str) -> Non
     """
     file_system, target = _locate(spark, path)
     _, draft_path = _locate(spark, draft)
-    stream = file_system.create(draft_path, False)
-    try:
+    with closing(file_system.create(draft_path, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
     if file_system.exists(target) or not file_system.rename(draft_path, target):
         raise FileExistsError(path)

@@ -100,7 +100,7 @@ class _Maker:
             return [padded, *cells[: self.random.choice([None] * 7 + [4])]]
 
         body = [row("Stray")] if self.chance(0.4) else []
-        if dataset == datasets.CONSUMPTION and len(set(header)) < len(header) - 1:
+        if dataset == datasets.CONSUMPTION and header[-1] == "Remarks":
             markers = [*markers[:-1], markers[-1].upper()]
         for position, marker in enumerate(markers):
             body += [row(marker) if self.chance(0.7) else [marker]] if marker else []

@@ -18,8 +18,8 @@ def _crop_sheet(*amounts: str) -> dict:
 
 
 def _member_sheet(combined: str) -> dict:
-    body = [["European Union", "1"], ["Belgium/Luxembourg", combined], ["Belgium", None, "75"], ["Luxembourg", None, "25"]]
-    return _sheet(YEARS, *body) | {12: ["footer"]}
+    body = [["Belgium/Luxembourg", combined], ["Belgium", None, "75"], ["Luxembourg", None, "25"]]
+    return _sheet(YEARS, ["European Union", "1"], *body) | {12: ["footer"]}
 
 
 # The countries are real, but every number here is made up for the test.

@@ -14,7 +14,12 @@ def _apply(spark, function, values: list, kind: str = "string") -> list:
 
 # Made-up cell texts, many of them damaged on purpose.
 TEXT_CASES = {
-    text.strip: {"\t\xa0a b\N{IDEOGRAPHIC SPACE}\n": "a b", "\x1fa\N{ZERO WIDTH SPACE}": "\x1fa\N{ZERO WIDTH SPACE}", " ": "", None: None},
+    text.strip: {
+        "\t\xa0a b\N{IDEOGRAPHIC SPACE}\n": "a b",
+        "\x1fa\N{ZERO WIDTH SPACE}": "\x1fa\N{ZERO WIDTH SPACE}",
+        " ": "",
+        None: None,
+    },
     text.number_of: {
         **{"12": 12.0, "+7": 7.0, "-.5": -0.5, "5.": 5.0, "\xa01.5E+02\n": 150.0, "1" + "0" * 40: 1e40},
         **dict.fromkeys(["", ".", "NaN", "inf", "1,5", "12f", "12d", "0x1p3", "1e999", "1 2", "٣", None]),

@@ -61,7 +61,8 @@ def test_layout_is_read_off_sheets_that_have_none_or_break_theirs(spark, tmp_pat
 
 
 def test_proposals_recover_the_layouts_that_are_known(spark, sample_dir):
-    known = {name: lists for name, *lists in Sql(sample_dir).rows("SELECT dataset, markers, drop_labels FROM sheet_layouts")}
+    layouts = Sql(sample_dir).rows("SELECT dataset, markers, drop_labels FROM sheet_layouts")
+    known = {name: lists for name, *lists in layouts}
     misfits = recognition.infer_sheet_layouts(spark, sample_dir).filter("reason = 'misfit'").collect()
     verdicts = [
         label.lower() in map(str.lower, labels)

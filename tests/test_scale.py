@@ -28,10 +28,9 @@ def _shuffle_keys(plan: str) -> list[str]:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Treat every input as too large to broadcast or to skip the count of its releases."""
+    """Treat every input as too large to broadcast or to run in one wave of tasks."""
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(execution, "ONE_WAVE_LIMIT_BYTES", 0)
-    monkeypatch.setattr(structure, "UNCOUNTED_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -123,7 +122,6 @@ def test_gaps_of_oversized_releases_are_fitted_by_joins(spark, awkward, monkeypa
     ((median_rows,),) = Sql(awkward.folder).rows(
         "SELECT median(n) FROM (SELECT count(*) AS n FROM report_rows GROUP BY publisher_id, release_id)"
     )
-    monkeypatch.setattr(structure, "UNCOUNTED_BYTES", 0)
     monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", median_rows)
     assert not any(part.isEmpty() for part in structure.split_off_oversized(Archive(spark, awkward.folder).rows()))
     assert_same_rows(fill(spark, awkward.folder, iterations=3), expected)
