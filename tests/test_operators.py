@@ -95,7 +95,8 @@ def test_previous_release_is_found_across_all_block_borders(spark):
 
 def test_near_matches_miss_nothing(spark):
     names, known = _words(1, 150, 11), [word.upper() for word in _words(2, 100, 11)]
-    found = near_matches(spark.createDataFrame(zip(names), ["name"]), spark.createDataFrame(zip(known), ["known_name"]), 3)
+    known_names = spark.createDataFrame(zip(known), ["known_name"])
+    found = near_matches(spark.createDataFrame(zip(names), ["name"]), known_names, 3)
     pairs = [(name, other, edit_distance(name, other.lower())) for name in names for other in known]
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= 3])
 
