@@ -11,7 +11,7 @@ from cropledger.keys import SHEET
 from cropledger.operators.facts import facts, latest_facts
 from cropledger.operators.population import locations, with_composites
 from cropledger.operators.sheets import figures
-from cropledger.operators.structure import classify_stored_rows
+from cropledger.operators.structure import Skew, classify_stored_rows, measure_skew
 from cropledger.sources.tables import Lookups, read_table
 
 # Joins make Spark add these conditions to one branch of a plan but not to another. Stating them at
@@ -45,16 +45,26 @@ class Archive:
         rows = self.table("report_rows").filter(_HAS_KEYS)
         return rows.filter(F.col("dataset").isin(*datasets)) if datasets else rows
 
+    @cached_property
+    def _skew_of_all(self) -> Skew:
+        return measure_skew(self.rows())
+
+    def skew(self, *datasets: str) -> Skew:
+        """Whether a release has too many rows for one task. Mostly one count answers for all datasets."""
+        if not datasets or self._skew_of_all is Skew.NONE:
+            return self._skew_of_all
+        return measure_skew(self.rows(*datasets))
+
     def sheets(self, *datasets: str) -> DataFrame:
         """The classified rows of the current sheets."""
-        return classify_stored_rows(self.rows(*datasets), self.layouts)
+        return classify_stored_rows(self.rows(*datasets), self.layouts, skew=self.skew(*datasets))
 
     def indicator_sheets(self) -> DataFrame:
         return self.sheets(INDICATOR_PRICES)
 
     def retail_sheets(self) -> DataFrame:
         """The retail price sheets, which are always read without a layout."""
-        return classify_stored_rows(self.rows(RETAIL_PRICES), None)
+        return classify_stored_rows(self.rows(RETAIL_PRICES), None, skew=self.skew(RETAIL_PRICES))
 
     def figures(self, *datasets: str) -> DataFrame:
         return figures(self.sheets(*datasets))

@@ -22,9 +22,7 @@ def to_lb(thousand_bags: Column) -> Column:
     return to_kg(thousand_bags) * LB_PER_KG
 
 
-def mass_columns(
-    measure: str, thousand_bags: Column, units: Sequence[str] = MASS_UNITS
-) -> list[Column]:
+def mass_columns(measure: str, thousand_bags: Column, units: Sequence[str] = MASS_UNITS) -> list[Column]:
     """One column ``<measure>_<unit>`` for each of ``units``."""
     convert = {"1k_bags": lambda amount: amount, "kg": to_kg, "lb": to_lb}
     return [convert[unit](thousand_bags).alias(f"{measure}_{unit}") for unit in units]

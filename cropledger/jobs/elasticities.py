@@ -7,6 +7,7 @@ from cropledger import datasets
 from cropledger.archive import Archive
 from cropledger.functions.numbers import from_log, snap_to_zero
 from cropledger.keys import INDICATOR, RELEASE
+from cropledger.operators.measures import look_up
 from cropledger.operators.prices import annual_prices, attach_annual_price, retail_prices
 from cropledger.operators.regression import fit_lines, solve_two_slopes, within_group_moments
 
@@ -44,14 +45,10 @@ def import_demand_model(spark: SparkSession, tables_dir: str, min_observations:
     The fit allows for each country's size and for a trend common to all.
     """
     archive = Archive(spark, tables_dir)
-    observations = (
-        archive.facts(datasets.IMPORTS)
-        .filter("amount > 0")
-        .withColumnRenamed("period_year", "calendar_year")
-        .join(retail_prices(archive.retail_sheets()), [*RELEASE, "country", "calendar_year"])
-    )
+    imports = archive.facts(datasets.IMPORTS).filter("amount > 0").withColumnRenamed("period_year", "calendar_year")
+    observations = look_up(imports, retail_prices(archive.retail_sheets()), [*RELEASE, "country", "calendar_year"])
     moments = within_group_moments(
-        observations,
+        observations.filter("retail_dollars_per_lb IS NOT NULL"),
         RELEASE,
         "country",
         a=F.ln("retail_dollars_per_lb"),
@@ -68,9 +65,7 @@ def import_demand_model(spark: SparkSession, tables_dir: str, min_observations:
     )
 
 
-def impute_grower_prices(
-    spark: SparkSession, tables_dir: str, hide_every: int = 5, min_years: int = 4
-) -> DataFrame:
+def impute_grower_prices(spark: SparkSession, tables_dir: str, hide_every: int = 5, min_years: int = 4) -> DataFrame:
     """Estimate missing grower prices from the benchmark, and test that on hidden years.
 
     Years divisible by ``hide_every`` are kept out of the fit and estimated like any gap, so their
@@ -84,7 +79,7 @@ def impute_grower_prices(
     is_usual = F.abs(log_share - F.median(log_share).over(Window.partitionBy(*_GROWER))) <= _MAX_LOG_DEVIATION
     prior = _FULL_PASS_THROUGH_WEIGHT
     models = (
-        attach_annual_price(_positive_grower_prices(archive), annual, "left")
+        attach_annual_price(_positive_grower_prices(archive), annual)
         .withColumn("y", F.when(F.col("calendar_year") % hide_every != 0, F.ln("amount")))
         .withColumn("x", F.when(is_usual, F.ln("annual_cents")))
         .groupBy(*_GROWER)
@@ -99,12 +94,13 @@ def impute_grower_prices(
         .filter(F.col("known_years") >= min_years)
     )
     return (
-        models.join(annual, list(INDICATOR))
+        look_up(models, annual, INDICATOR)
+        .filter("annual_cents IS NOT NULL")
         .withColumn("actual", F.expr("try_element_at(reported, calendar_year)"))
         .filter(F.col("actual").isNull() | (F.col("calendar_year") % hide_every == 0))
         .select(
             *RELEASE,
-            *("section", "country", "calendar_year", "indicator_name", "actual", "baseline"),
+            "section", "country", "calendar_year", "indicator_name", "actual", "baseline",
             F.coalesce(
                 from_log(F.expr("mean_y + pass_through * (ln(annual_cents) - mean_x)")), "baseline"
             ).alias("estimate"),

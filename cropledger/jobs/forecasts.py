@@ -34,7 +34,7 @@ def production_trend(spark: SparkSession, tables_dir: str, min_years: int = 5) -
         *series,
         F.col("point_count").alias("year_count"),
         snap_to_zero(F.col("slope")).alias("slope"),
-        *("r_squared", "next_year"),
+        "r_squared", "next_year",
         snap_to_zero(F.expr("mean_y + slope * (next_year - mean_x)")).alias("projected_1k_bags"),
     )
 
@@ -109,16 +109,14 @@ def demand_smoothing_forecast(spark: SparkSession, tables_dir: str, min_years: i
         .selectExpr("*", f"inline_outer(slice({good_fits}, 1, 1))")
         .selectExpr(
             *SERIES,
-            *("year_count", "alpha"),
+            "year_count", "alpha",
             "sqrt(try_divide(squared_error, year_count - 1)) AS rmse",
-            *("next_year", "level AS forecast"),
+            "next_year", "level AS forecast",
         )
     )
 
 
-def price_forecast(
-    spark: SparkSession, tables_dir: str, months: int = 12, min_pairs: int = 24
-) -> DataFrame:
+def price_forecast(spark: SparkSession, tables_dir: str, months: int = 12, min_pairs: int = 24) -> DataFrame:
     """Fit how each indicator's log price follows the previous month's, and run that forward."""
     lines = fit_lines(
         with_previous_month(quotes(Archive(spark, tables_dir).indicator_sheets())),

@@ -11,13 +11,7 @@ from cropledger.operators.facts import facts
 from cropledger.operators.proportional import fill_by_joins, fill_by_release
 from cropledger.operators.series import interpolate
 from cropledger.operators.sheets import SHEET_POSITION, figures
-from cropledger.operators.structure import (
-    Skew,
-    classify_in_blocks,
-    classify_stored_rows,
-    measure_skew,
-    split_off_oversized,
-)
+from cropledger.operators.structure import Skew, classify_in_blocks, classify_stored_rows, split_off_oversized
 
 
 def pooled_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +47,7 @@ def split_combined_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(gaps, key, "left")
         .selectExpr(
             *REPORT,
-            *("row_no", "col_no", "side", "country", "period_year AS calendar_year", "estimate"),
+            "row_no", "col_no", "side", "country", "period_year AS calendar_year", "estimate",
             "estimate IS NOT NULL AND is_gap IS NOT NULL AS fills_gap",
         )
     )
@@ -64,9 +58,7 @@ def patch_missing_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The window is per fact key, which spreads a large publisher over thousands of groups.
     """
-    older_releases = (
-        Window.partitionBy(*FACT_KEY).orderBy("release_id").rangeBetween(Window.unboundedPreceding, -1)
-    )
+    older_releases = Window.partitionBy(*FACT_KEY).orderBy("release_id").rangeBetween(Window.unboundedPreceding, -1)
     reported = F.expr(f"if(amount IS NULL, NULL, struct(release_id, {SHEET_POSITION}, amount))")
     return (
         Archive(spark, tables_dir)
@@ -76,7 +68,7 @@ def patch_missing_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("source", F.coalesce(reported, F.max(reported).over(older_releases)))
         .selectExpr(
             *REPORT,
-            *("row_no", "col_no", "country", "period_year", "source.amount AS amount"),
+            "row_no", "col_no", "country", "period_year", "source.amount AS amount",
             "source.release_id AS source_release_id",
         )
     )
@@ -95,11 +87,9 @@ def proportional_gap_fill(spark: SparkSession, tables_dir: str, iterations: int
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     archive = Archive(spark, tables_dir)
-    rows = archive.rows()
-    skew = measure_skew(rows)
-    if skew is not Skew.OVERSIZED:
-        return fill_by_release(facts(figures(classify_stored_rows(rows, archive.layouts, skew=skew))), iterations)
-    usual, oversized = split_off_oversized(rows)
+    if archive.skew() is not Skew.OVERSIZED:
+        return fill_by_release(archive.facts(), iterations)
+    usual, oversized = split_off_oversized(archive.rows())
     return fill_by_release(facts(figures(classify_stored_rows(usual, archive.layouts))), iterations).union(
         fill_by_joins(facts(figures(classify_in_blocks(oversized, archive.layouts))), iterations)
     )

@@ -19,7 +19,7 @@ from cropledger.operators.facts import facts, latest_facts, newer_than_stored
 from cropledger.operators.population import COUNTS
 from cropledger.operators.releases import complete_releases
 from cropledger.operators.sheets import claimed, figures
-from cropledger.operators.structure import classify_rows, classify_stored_rows
+from cropledger.operators.structure import classify_stored_rows
 from cropledger.plans import published
 from cropledger.sources import workbooks
 from cropledger.sources.csv_files import parse_population_files, population_records
@@ -39,9 +39,7 @@ def arrived_before(day: date) -> Column:
     return F.col("arrived_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def _write_published(
-    archive: Archive, releases: DataFrame, write: Callable[[str, DataFrame], object]
-) -> None:
+def _write_published(archive: Archive, releases: DataFrame, write: Callable[[str, DataFrame], object]) -> None:
     """Call ``write`` with the name and rows of each published table for ``releases`` alone."""
     rows = archive.rows().transform(only_matching(releases.select(*RELEASE)))
     sheets = classify_stored_rows(rows, archive.layouts)
@@ -53,9 +51,7 @@ def _write_published(
     run_together(archive.spark, [partial(build, name) for name in published.TABLES])
 
 
-def publish_pending(
-    archive: Archive, store: TableStore, releases: DataFrame, run_no: int | None = None
-) -> bool:
+def publish_pending(archive: Archive, store: TableStore, releases: DataFrame, run_no: int | None = None) -> bool:
     """Add the tables of those ``releases`` that ``store`` hasn't finished; false if there are none.
 
     The rows and the record of finished releases are committed together. A run that stops earlier
@@ -83,9 +79,7 @@ def publication_log(store: TableStore) -> DataFrame:
     for name in sorted(published.TABLES.keys() & store.tables):
         stored = store.read(name).selectExpr(*RELEASE, f"'{name}' AS table_name", "1 AS stored")
         rows = rows.unionByName(stored, allowMissingColumns=True)
-    return rows.groupBy(*RELEASE, "table_name").agg(
-        F.sum("stored").alias("row_count"), F.max("run_no").alias("run_no")
-    )
+    return rows.groupBy(*RELEASE, "table_name").agg(F.sum("stored").alias("row_count"), F.max("run_no").alias("run_no"))
 
 
 def publish_releases(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,6 +128,13 @@ def replace_current_release(
     return store.read("exports_calyear")
 
 
+def _decode_landed(archive: Archive) -> DataFrame:
+    """The sheet rows of the landed workbooks that can hold figures."""
+    books = claimed(workbooks.workbooks_among(archive.table("workbook_files")), archive.layouts)
+    decoded = workbooks.decode_workbooks(books.filter(F.col("dataset") != datasets.INDICATOR_PRICES))
+    return materialize(workbooks.sheet_rows(decoded))
+
+
 def merge_latest_figures(store: TableStore, incoming: DataFrame) -> None:
     """Insert unknown fact keys and update those that ``incoming`` has from a newer release."""
     changes = newer_than_stored(incoming, store.read(LATEST_FIGURES), FACT_KEY).selectExpr(
@@ -150,13 +151,14 @@ def upsert_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str
     a back issue erases a newer value.
     """
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
-    if LATEST_FIGURES not in store.tables:
-        with store.transaction() as change:
-            change.replace(LATEST_FIGURES, archive.latest_facts().withColumn("action", F.lit("kept")))
-    books = claimed(workbooks.workbooks_among(archive.table("workbook_files")), archive.layouts)
-    decoded = workbooks.decode_workbooks(books.filter(F.col("dataset") != datasets.INDICATOR_PRICES))
-    sheets = classify_rows(workbooks.sheet_rows(decoded), archive.layouts)
-    merge_latest_figures(store, latest_facts(facts(figures(sheets))))
+
+    def start_table() -> None:
+        if LATEST_FIGURES not in store.tables:
+            with store.transaction() as change:
+                change.replace(LATEST_FIGURES, archive.latest_facts().withColumn("action", F.lit("kept")))
+
+    _, landed = run_together(spark, [start_table, partial(_decode_landed, archive)])
+    merge_latest_figures(store, latest_facts(facts(figures(classify_stored_rows(landed, archive.layouts)))))
     return store.read(LATEST_FIGURES)
 
 

@@ -76,7 +76,7 @@ def workbook_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(layouts, "dataset", "left")
         .selectExpr(
             *FILE,
-            *("dataset", "size_bytes"),
+            "dataset", "size_bytes",
             """CASE WHEN dataset IS NULL THEN 'ignored'
                     WHEN problem IS NOT NULL THEN 'unreadable'
                     WHEN file_name < current_file THEN 'superseded'

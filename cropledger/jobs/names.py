@@ -33,9 +33,9 @@ def unmatched_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .join(broadcast_if_small(known_names), "population_name", "left")
         .selectExpr(
-            *("alias_set", "country", "population_name"),
+            "alias_set", "country", "population_name",
             "if(is_known, 'missing_year', 'unknown_name') AS reason",
-            *("fact_count", "publisher_count", "first_year", "last_year"),
+            "fact_count", "publisher_count", "first_year", "last_year",
         )
     )
 
@@ -74,9 +74,7 @@ def _name_counts(archive: Archive) -> DataFrame:
     return archive.facts().groupBy(F.col("country").alias("name")).agg(F.expr("count(*) AS fact_count"))
 
 
-def alias_suggestions(
-    spark: SparkSession, tables_dir: str, max_distance: int = 3, per_name: int = 3
-) -> DataFrame:
+def alias_suggestions(spark: SparkSession, tables_dir: str, max_distance: int = 3, per_name: int = 3) -> DataFrame:
     """Suggest the nearest known names for each misspelt or footnoted country."""
     archive = Archive(spark, tables_dir)
     known = (
@@ -93,7 +91,7 @@ def alias_suggestions(
         .selectExpr(
             "name AS country",
             f"{rank} AS suggestion_rank",
-            *("known_name AS suggestion", "distance", "fact_count"),
+            "known_name AS suggestion", "distance", "fact_count",
         )
         .filter(F.col("suggestion_rank") <= per_name)
     )
@@ -132,6 +130,4 @@ def country_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("min_by(name, struct(-fact_count, name)) AS cluster_name"),
         F.count("*").alias("cluster_size"),
     )
-    return members.join(clusters, "cluster").selectExpr(
-        "name AS country", "fact_count", "cluster_name", "cluster_size"
-    )
+    return members.join(clusters, "cluster").selectExpr("name AS country", "fact_count", "cluster_name", "cluster_size")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.archive import Archive
 from cropledger.datasets import GROWER_PRICES
 from cropledger.keys import INDICATOR, RELEASE
+from cropledger.operators.measures import look_up
 from cropledger.operators.prices import (
     annual_prices,
     attach_annual_price,
@@ -36,17 +37,13 @@ def annual_indicator_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     is_close = "abs(monthly_mean_cents - annual_cents) <= 0.005D * annual_cents"
-    return (
-        annual_prices(sheets)
-        .join(months, list(_INDICATOR_YEAR), "left")
-        .selectExpr(
-            *_INDICATOR_YEAR,
-            "annual_cents",
-            "coalesce(months, 0L) AS month_count",
-            "monthly_mean_cents",
-            "first_month <=> 1 AS has_january",
-            f"if(months = 12, {is_close}, NULL) AS agrees",
-        )
+    return look_up(annual_prices(sheets), months, _INDICATOR_YEAR).selectExpr(
+        *_INDICATOR_YEAR,
+        "annual_cents",
+        "coalesce(months, 0L) AS month_count",
+        "monthly_mean_cents",
+        "first_month <=> 1 AS has_january",
+        f"if(months = 12, {is_close}, NULL) AS agrees",
     )
 
 
@@ -55,9 +52,10 @@ def grower_price_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     paid = attach_annual_price(archive.facts(GROWER_PRICES), annual_prices(archive.indicator_sheets()))
     best_paid_first = Window.partitionBy(*_INDICATOR_YEAR).orderBy(F.desc("paid_cents"))
-    return paid.selectExpr(
+    benchmarked = paid.filter("annual_cents IS NOT NULL")
+    return benchmarked.selectExpr(
         *RELEASE,
-        *("section", "country", "calendar_year", "indicator_name"),
+        "section", "country", "calendar_year", "indicator_name",
         "amount AS paid_cents",
         "annual_cents AS benchmark_cents",
         "annual_cents - amount AS spread_cents",
@@ -73,15 +71,11 @@ def retail_markup(spark: SparkSession, tables_dir: str, benchmark: str = COMPOSI
         .filter(F.col("indicator_name") == benchmark)
         .selectExpr(*RELEASE, "calendar_year", "annual_cents / 100 AS benchmark_dollars_per_lb")
     )
-    return (
-        retail_prices(archive.retail_sheets())
-        .join(benchmarks, [*RELEASE, "calendar_year"], "left")
-        .selectExpr(
-            *RELEASE,
-            *("country", "calendar_year", "retail_dollars_per_lb", "benchmark_dollars_per_lb"),
-            "retail_dollars_per_lb - benchmark_dollars_per_lb AS margin_dollars_per_lb",
-            "try_divide(retail_dollars_per_lb, benchmark_dollars_per_lb) AS markup",
-        )
+    return look_up(retail_prices(archive.retail_sheets()), benchmarks, [*RELEASE, "calendar_year"]).selectExpr(
+        *RELEASE,
+        "country", "calendar_year", "retail_dollars_per_lb", "benchmark_dollars_per_lb",
+        "retail_dollars_per_lb - benchmark_dollars_per_lb AS margin_dollars_per_lb",
+        "try_divide(retail_dollars_per_lb, benchmark_dollars_per_lb) AS markup",
     )
 
 
@@ -114,7 +108,7 @@ def price_volatility(spark: SparkSession, tables_dir: str, min_returns: int = 6)
     has_enough = F.count("log_return").over(last_year) >= min_returns
     return with_previous_month(_quotes(spark, tables_dir)).select(
         *_INDICATOR_YEAR,
-        *("month_no", "price_cents", "log_return"),
+        "month_no", "price_cents", "log_return",
         F.when(has_enough, F.stddev_samp("log_return").over(last_year)).alias("volatility_12m"),
         (1 - F.col("price_cents") / F.max("price_cents").over(by_month)).alias("drawdown"),
     )

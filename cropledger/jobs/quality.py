@@ -44,7 +44,7 @@ def release_completeness(spark: SparkSession, tables_dir: str, output_dir: str |
         "CAST(size(present) AS bigint) AS required_present",
         "array_join(missing, ',') AS missing_datasets",
         "size(missing) = 0 AS is_complete",
-        *("unclaimed_datasets", "superseded_sheets", "replayed_rows"),
+        "unclaimed_datasets", "superseded_sheets", "replayed_rows",
     )
     with TableStore(spark, output_dir).transaction() as change:
         written = change.replace("release_completeness", report)
@@ -117,7 +117,7 @@ def subtotal_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         unpivot_years(body)
         .groupBy(
             *REPORT,
-            *("col_no", "period_year", "marker_row"),
+            "col_no", "period_year", "marker_row",
             F.expr(f"if({is_total}, row_no, NULL) AS row_no"),
             F.expr(f"if({is_total}, label, NULL) AS label"),
         )
@@ -139,7 +139,7 @@ def subtotal_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter("row_no IS NOT NULL AND reported IS NOT NULL")
         .selectExpr(
             *REPORT,
-            *("row_no", "col_no", "label", "period_year", "reported", "entry_count", "computed"),
+            "row_no", "col_no", "label", "period_year", "reported", "entry_count", "computed",
             "abs(reported - computed) <= 0.01D + 0.001D * abs(reported) AS agrees",
         )
     )
@@ -176,7 +176,7 @@ def incomplete_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
         stock_ledger(Archive(spark, tables_dir).sheets(*datasets.CROP_YEAR))
         .selectExpr(
             *RELEASE,
-            *("country", "harvest_group", "crop_year"),
+            "country", "harvest_group", "crop_year",
             f"concat_ws(',', {missing}) AS missing_inputs",
             "stock_adj_1k_bags",
         )
@@ -221,9 +221,7 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def figure_outliers(
-    spark: SparkSession, tables_dir: str, min_facts: int = 8, max_score: float = 6.0
-) -> DataFrame:
+def figure_outliers(spark: SparkSession, tables_dir: str, min_facts: int = 8, max_score: float = 6.0) -> DataFrame:
     """Flag likely typing and unit slips: facts far from the median of their series.
 
     Distance is measured against the median distance, which the slips themselves don't inflate.
@@ -233,9 +231,7 @@ def figure_outliers(
     return (
         Archive(spark, tables_dir)
         .facts()
-        .withColumns(
-            {"facts": F.count("*").over(series), "series_median": F.median("amount").over(series)}
-        )
+        .withColumns({"facts": F.count("*").over(series), "series_median": F.median("amount").over(series)})
         .filter(F.col("facts") >= min_facts)
         .withColumn("spread", F.median(F.abs(deviation)).over(series))
         .withColumn("score", ratio(deviation, _MAD_TO_SIGMA * F.col("spread")))

@@ -26,9 +26,7 @@ def infer_sheet_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wanted = (
         unclaimed(current, archive.layouts)
         .withColumn("reason", F.lit("no_layout"))
-        .unionByName(
-            current.join(misfits, list(REPORT), "left_semi").withColumn("reason", F.lit("misfit"))
-        )
+        .unionByName(current.join(misfits, list(REPORT), "left_semi").withColumn("reason", F.lit("misfit")))
     )
     rows = archive.rows().join(wanted, list(SHEET)).select(*SHEET, "reason", "row_no", "cells")
     return propose_layouts(rows.distinct(), [*SHEET, "reason"]).withColumns(

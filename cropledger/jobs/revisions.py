@@ -75,11 +75,11 @@ def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter("old_amount IS DISTINCT FROM new_amount")
         .selectExpr(
             *SERIES,
-            *("period_year", "previous_release_id"),
+            "period_year", "previous_release_id",
             """CASE WHEN old_amount IS NULL THEN 'added'
                     WHEN new_amount IS NULL THEN 'removed'
                     ELSE 'revised' END AS change_kind""",
-            *("old_amount", "new_amount"),
+            "old_amount", "new_amount",
         )
     )
 
@@ -131,7 +131,7 @@ def changed_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return current.join(differences, list(REPORT), "left").selectExpr(
         *REPORT,
-        *("previous_release_id", "changed_cells"),
+        "previous_release_id", "changed_cells",
         """CASE WHEN changed_cells IS NULL THEN 'new'
                 WHEN changed_cells = 0 THEN 'unchanged'
                 ELSE 'changed' END AS status""",

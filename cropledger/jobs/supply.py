@@ -49,7 +49,7 @@ def per_capita_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("kg_per_person", ratio(to_kg(F.col("amount")), F.col("population_mid")))
         .select(
             *SERIES,
-            *("crop_year_beg", "population_mid", "kg_per_person"),
+            "crop_year_beg", "population_mid", "kg_per_person",
             F.when(per_person.isNotNull(), rank).alias("per_person_rank"),
         )
     )
@@ -83,7 +83,7 @@ def top_producers(spark: SparkSession, tables_dir: str, count: int = 10) -> Data
         .select(
             *_CROP_YEAR,
             F.row_number().over(largest_first).alias("producer_rank"),
-            *("country", "section"),
+            "country", "section",
             F.col("amount").alias("production_1k_bags"),
             (F.col("amount") / world_output).alias("world_share"),
             (F.sum("amount").over(so_far) / world_output).alias("running_share"),
@@ -100,7 +100,7 @@ def production_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     year_before = F.expr("if(previous_year = period_year - 1, previous_amount, NULL)")
     return with_previous_fact(Archive(spark, tables_dir).facts(datasets.PRODUCTION)).select(
         *RELEASE,
-        *("section", "country"),
+        "section", "country",
         F.col("period_year").alias("crop_year_beg"),
         F.col("amount").alias("production_1k_bags"),
         (ratio(F.col("amount"), year_before) - 1).alias("growth"),
@@ -119,9 +119,7 @@ def stock_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     def step(number: int, name: str) -> Column:
         return F.expr(f"struct({number} AS step_no, '{name}' AS step_name, {name} AS step_amount)")
 
-    earlier_steps = (
-        Window.partitionBy(*_CROP_YEAR).orderBy("step_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_steps = Window.partitionBy(*_CROP_YEAR).orderBy("step_no").rowsBetween(Window.unboundedPreceding, -1)
     steps = [step(number, name) for number, name in enumerate(WATERFALL_STEPS, start=1)]
     return (
         _ledger(spark, tables_dir)

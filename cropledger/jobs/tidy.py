@@ -79,8 +79,8 @@ def tidy_reports(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """
     long_table = Archive(spark, tables_dir).figures().select(
         *SHEET,
-        *("row_no", "col_no", "section", "country"),
-        *("header_text", "period_year", "cell_text", "amount"),
+        "row_no", "col_no", "section", "country",
+        "header_text", "period_year", "cell_text", "amount",
     )
     return publish(long_table, "figures", output_dir)
 

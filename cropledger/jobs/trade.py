@@ -10,7 +10,7 @@ from cropledger.functions.numbers import ratio, to_lb, total
 from cropledger.functions.text import harvest_group
 from cropledger.keys import RELEASE
 from cropledger.operators.graph import ancestors
-from cropledger.operators.measures import with_subtotal_labels
+from cropledger.operators.measures import look_up, with_subtotal_labels
 from cropledger.operators.population import PRODUCERS, resolve_aliases
 from cropledger.operators.prices import annual_prices, attach_annual_price
 from cropledger.operators.series import with_previous_fact
@@ -114,7 +114,7 @@ def export_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     annual = annual_prices(archive.indicator_sheets())
     prices = (
-        attach_annual_price(archive.facts(datasets.GROWER_PRICES), annual, "left")
+        attach_annual_price(archive.facts(datasets.GROWER_PRICES), annual)
         .groupBy(*_COUNTRY_YEAR)
         .agg(
             F.count("*").alias("types"),
@@ -122,18 +122,13 @@ def export_value(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.avg("annual_cents").alias("benchmark_cents"),
         )
     )
-    return (
-        _calendar_exports(archive)
-        .groupBy(*_COUNTRY_YEAR)
-        .agg(F.sum(to_lb(F.col("amount"))).alias("exports_lb"))
-        .join(prices, list(_COUNTRY_YEAR), "left")
-        .selectExpr(
-            *_COUNTRY_YEAR,
-            "exports_lb",
-            "coalesce(types, 0L) AS type_count",
-            "exports_lb * paid_cents / 100 AS grower_value_dollars",
-            "exports_lb * benchmark_cents / 100 AS benchmark_value_dollars",
-        )
+    exports = _calendar_exports(archive).groupBy(*_COUNTRY_YEAR).agg(F.sum(to_lb(F.col("amount"))).alias("exports_lb"))
+    return look_up(exports, prices, _COUNTRY_YEAR).selectExpr(
+        *_COUNTRY_YEAR,
+        "exports_lb",
+        "coalesce(types, 0L) AS type_count",
+        "exports_lb * paid_cents / 100 AS grower_value_dollars",
+        "exports_lb * benchmark_cents / 100 AS benchmark_value_dollars",
     )
 
 
@@ -143,21 +138,20 @@ def crop_to_calendar_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = F.map_from_arrays(F.lit(list(PART_IN_FIRST_YEAR)), F.lit(list(PART_IN_FIRST_YEAR.values())))
     reported = _calendar_exports(archive).groupBy(*_COUNTRY_YEAR).agg(F.expr("sum(amount) AS reported"))
     spread = F.expr("part * amount + (1 - part) * previous_amount")
-    return (
+    crop_years = (
         with_previous_fact(archive.facts(datasets.CROP_EXPORTS))
         .withColumn("part", F.try_element_at(parts, "section"))
         .filter("part IS NOT NULL AND previous_year = period_year - 1")
         .withColumnRenamed("period_year", "calendar_year")
-        .join(reported, list(_COUNTRY_YEAR), "left")
-        .select(
-            *RELEASE,
-            "country",
-            harvest_group("section").alias("harvest_group"),
-            "calendar_year",
-            spread.alias("spread_1k_bags"),
-            F.col("reported").alias("reported_1k_bags"),
-            ratio(spread, F.col("reported")).alias("ratio"),
-        )
+    )
+    return look_up(crop_years, reported, _COUNTRY_YEAR).select(
+        *RELEASE,
+        "country",
+        harvest_group("section").alias("harvest_group"),
+        "calendar_year",
+        spread.alias("spread_1k_bags"),
+        F.col("reported").alias("reported_1k_bags"),
+        ratio(spread, F.col("reported")).alias("ratio"),
     )
 
 
@@ -208,7 +202,7 @@ def location_tree_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count("*").alias("fact_count"), F.sum("amount").alias("exports_1k_bags"))
         .join(broadcast_if_small(names), ["period_year", "ancestor"])
         .selectExpr(
-            *("publisher_id", "period_year AS calendar_year", "ancestor AS loc_id"),
-            *("location_name", "fact_count", "exports_1k_bags"),
+            "publisher_id", "period_year AS calendar_year", "ancestor AS loc_id",
+            "location_name", "fact_count", "exports_1k_bags",
         )
     )

@@ -9,9 +9,7 @@ from cropledger.keys import FACT_KEY, REPORT
 from cropledger.operators.sheets import SHEET_POSITION
 
 
-def last_in_sheet_order(
-    cells: DataFrame, keys: Sequence[Column | str], value: str, usable: str
-) -> DataFrame:
+def last_in_sheet_order(cells: DataFrame, keys: Sequence[Column | str], value: str, usable: str) -> DataFrame:
     """Per ``keys``, the ``value`` of the last ``usable`` cell; keys without one give no row.
 
     The condition is part of the aggregate, because as a filter it would parse each cell twice.

@@ -38,9 +38,7 @@ def ancestors(nodes: DataFrame, node: str, parent: str, by: Sequence[str] = ())
 def _relink_larger(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the least node of its neighbourhood."""
     least = edges.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
-    return edges.join(least, F.expr("low = via"), "left").selectExpr(
-        "high", "coalesce(least, low) AS low"
-    )
+    return edges.join(least, F.expr("low = via"), "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _relink_smaller(edges: DataFrame) -> DataFrame:

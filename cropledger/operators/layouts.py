@@ -58,7 +58,7 @@ def _row_profiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .selectExpr(
             *keys,
-            *("row_no", "label", "periods"),
+            "row_no", "label", "periods",
             "if(size(numbers) > 0, aggregate(numbers, 0D, (sum, x) -> sum + x), NULL) AS row_sum",
         )
     )

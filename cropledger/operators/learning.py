@@ -23,9 +23,7 @@ _POINTS_PER_PARTITION = 500_000
 _HASHED_FEATURES = 1 << 15
 
 
-def cluster(
-    points: DataFrame, keys: Sequence[str], features: Sequence[str], count: int, seed: int = 0
-) -> DataFrame:
+def cluster(points: DataFrame, keys: Sequence[str], features: Sequence[str], count: int, seed: int = 0) -> DataFrame:
     """Add a k-means ``segment`` from 0 to ``count - 1``, with each feature scaled to variance 1.
 
     MLlib draws its starting centres partition by partition. The points are therefore arranged by

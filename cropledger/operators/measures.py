@@ -57,15 +57,24 @@ def pair_measures(rows: DataFrame, keys: Sequence[str], is_first: str, value: st
     )
 
 
+def look_up(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``other`` as ``attach_measures`` would, adding all its columns but the ``keys``.
+
+    Use this when both sides are partitioned by release. A join would shuffle both again, since it
+    insists on partitioning by all of its keys.
+    """
+    added = [column for column in other.columns if column not in keys]
+    both = rows.unionByName(other.select(*keys, F.struct(*added).alias("offered")), allowMissingColumns=True)
+    matched = attach_measures(both, keys, "offered IS NULL", {"found": "offered IS NOT NULL"}, "offered")
+    return matched.select(*rows.columns, "found.*")
+
+
 def patch_missing(amounts: DataFrame, estimates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` and ``amount``, with nulls filled from the ``estimate`` that has the same keys.
 
     No key is added, and 0 is a value like any other.
     """
-    both = amounts.selectExpr(*keys, "amount", "true AS is_reported").union(
-        estimates.selectExpr(*keys, "estimate", "false")
-    )
-    matched = attach_measures(both, keys, "is_reported", {"estimate": "NOT is_reported"}, "amount")
+    matched = look_up(amounts.select(*keys, "amount"), estimates.select(*keys, "estimate"), keys)
     return matched.selectExpr(*keys, "coalesce(amount, estimate) AS amount")
 
 

@@ -11,12 +11,12 @@ from cropledger.datasets import INDICATOR_PRICES, RETAIL_PRICES
 from cropledger.functions.text import snake_name, strip
 from cropledger.keys import INDICATOR, RELEASE, REPORT
 from cropledger.operators.facts import last_in_sheet_order
-from cropledger.operators.measures import attach_measures
+from cropledger.operators.measures import attach_measures, look_up
 from cropledger.operators.sheets import holds_number, unpivot, unpivot_years
 
 MONTHS = (
-    *("January", "February", "March", "April", "May", "June"),
-    *("July", "August", "September", "October", "November", "December"),
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
 )
 
 _INDICATOR_YEAR = (*INDICATOR, "calendar_year")
@@ -27,7 +27,7 @@ def indicator_cells(sheets: DataFrame) -> DataFrame:
     body = sheets.filter(f"dataset = '{INDICATOR_PRICES}' AND row_role IN ('year', 'month')")
     return unpivot(body.withColumn("first_cell", F.get("cells", 0)), "header_names", "indicator_name").selectExpr(
         *REPORT,
-        *("row_no", "col_no", "row_role", "label", "first_cell", "cell_text", "amount"),
+        "row_no", "col_no", "row_role", "label", "first_cell", "cell_text", "amount",
         "block_year AS calendar_year",
         "indicator_name",
     )
@@ -37,9 +37,7 @@ def months_with_annual_price(sheets: DataFrame) -> DataFrame:
     """Each month cell (``month_cents``) beside each cell of its year row (``annual_cents``)."""
     annual = {"annual_cents": "row_role = 'year'"}
     months = attach_measures(indicator_cells(sheets), _INDICATOR_YEAR, "row_role = 'month'", annual, "amount")
-    return months.selectExpr(
-        *_INDICATOR_YEAR, "first_cell AS calendar_month", "amount AS month_cents", "annual_cents"
-    )
+    return months.selectExpr(*_INDICATOR_YEAR, "first_cell AS calendar_month", "amount AS month_cents", "annual_cents")
 
 
 def _years_and_januaries(sheets: DataFrame) -> DataFrame:
@@ -51,9 +49,7 @@ def january_benchmarks(sheets: DataFrame) -> DataFrame:
 
     A year without January has no benchmark, and repeated rows or columns give several.
     """
-    return months_with_annual_price(_years_and_januaries(sheets)).select(
-        *_INDICATOR_YEAR, "annual_cents"
-    )
+    return months_with_annual_price(_years_and_januaries(sheets)).select(*_INDICATOR_YEAR, "annual_cents")
 
 
 def annual_prices(sheets: DataFrame, *, require_january: bool = False) -> DataFrame:
@@ -71,9 +67,7 @@ def quotes(sheets: DataFrame) -> DataFrame:
     """Per release, indicator, year and ``month_no``, the last positive number, as ``price_cents``."""
     month_rows = sheets.filter(F.col("label").isin(*MONTHS)).filter("block_year IS NOT NULL")
     month_no = F.array_position(F.lit(list(MONTHS)), F.col("label")).cast("int").alias("month_no")
-    last = last_in_sheet_order(
-        indicator_cells(month_rows), [*_INDICATOR_YEAR, month_no], "amount", "amount > 0"
-    )
+    last = last_in_sheet_order(indicator_cells(month_rows), [*_INDICATOR_YEAR, month_no], "amount", "amount > 0")
     return last.withColumnRenamed("amount", "price_cents")
 
 
@@ -91,12 +85,12 @@ def with_previous_month(quotes: DataFrame) -> DataFrame:
     )
 
 
-def attach_annual_price(grower_facts: DataFrame, annual: DataFrame, how: str = "inner") -> DataFrame:
-    """Join grower facts to the annual price of their coffee type, which their section names."""
+def attach_annual_price(grower_facts: DataFrame, annual: DataFrame) -> DataFrame:
+    """Add the ``annual_cents``, if any, of the coffee type that each fact's section names."""
     typed = grower_facts.withColumnRenamed("period_year", "calendar_year").withColumn(
         "indicator_name", snake_name("section")
     )
-    return typed.join(annual, list(_INDICATOR_YEAR), how)
+    return look_up(typed, annual, _INDICATOR_YEAR)
 
 
 def retail_cells(sheets: DataFrame) -> DataFrame:
@@ -108,9 +102,7 @@ def retail_cells(sheets: DataFrame) -> DataFrame:
     mark = F.when(F.col("priced"), F.regexp_extract("label", r" ([0-9])\z", 1)).otherwise(
         F.regexp_extract("label", r"\A([0-9]) ", 1)
     )
-    first_note = F.min_by(
-        strip(F.expr("substring(label, 3)")), F.expr("if(priced OR mark = '', NULL, row_no)")
-    )
+    first_note = F.min_by(strip(F.expr("substring(label, 3)")), F.expr("if(priced OR mark = '', NULL, row_no)"))
     rows = (
         sheets.filter(f"dataset = '{RETAIL_PRICES}' AND row_role = 'entry' AND label != ''")
         .withColumn("priced", holds_number(year_cells))
@@ -121,7 +113,7 @@ def retail_cells(sheets: DataFrame) -> DataFrame:
     )
     return unpivot_years(rows).selectExpr(
         *RELEASE,
-        *("row_no", "col_no", "country"),
+        "row_no", "col_no", "country",
         "period_year AS calendar_year",
         "amount AS retail_dollars_per_lb",
         "footnote",

@@ -49,9 +49,7 @@ def weighted_moments(*, a: str, b: str, y: str, weight: str) -> list[Column]:
     column = {"a": a, "b": b, "y": y}
     mean = {role: f"try_divide(sum({weight} * {name}), sum({weight}))" for role, name in column.items()}
     return [F.expr(f"{mean[role]} AS mean_{role}") for role in column] + [
-        F.expr(
-            f"sum({weight} * {column[p]} * {column[q]}) - sum({weight}) * {mean[p]} * {mean[q]}"
-        ).alias(p + q)
+        F.expr(f"sum({weight} * {column[p]} * {column[q]}) - sum({weight}) * {mean[p]} * {mean[q]}").alias(p + q)
         for p, q in MOMENTS
     ]
 

@@ -31,7 +31,7 @@ def interpolate(facts: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(year_before + 1, year_after - 1)) AS period_year")
         .selectExpr(
             *SERIES,
-            *("period_year", "year_before", "year_after"),
+            "period_year", "year_before", "year_after",
             """(previous_amount * (year_after - period_year) + amount * (period_year - year_before))
                / (year_after - year_before) AS estimate""",
         )

@@ -11,9 +11,7 @@ def _with_segments(texts: DataFrame, count: int) -> DataFrame:
     return texts.selectExpr("*", f"explode(sequence(0, {count - 1})) AS segment_no").withColumns(
         {
             "start": F.expr(f"segment_no * known_length DIV {count}"),
-            "size": F.expr(
-                f"(segment_no + 1) * known_length DIV {count} - segment_no * known_length DIV {count}"
-            ),
+            "size": F.expr(f"(segment_no + 1) * known_length DIV {count} - segment_no * known_length DIV {count}"),
         }
     )
 
@@ -66,9 +64,7 @@ def _may_have_neighbour(texts: DataFrame) -> DataFrame:
     One edit leaves one half of the shorter text whole, so nothing is lost. This spares a long,
     unique note the quadratic work of leaving out each of its characters in turn.
     """
-    halves = texts.selectExpr(
-        "text", "explode(array(length(text), length(text) - 1)) AS span"
-    ).selectExpr(
+    halves = texts.selectExpr("text", "explode(array(length(text), length(text) - 1)) AS span").selectExpr(
         "text",
         """explode(array(xxhash64(span, 'first', left(text, span DIV 2)),
                          xxhash64(span, 'last', right(text, span DIV 2)))) AS half""",

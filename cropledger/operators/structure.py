@@ -4,8 +4,8 @@ A sheet is a title, a header, a body in which marker rows head sections, and a f
 stays data, an array beside each row, so the schema is fixed and a new year only adds rows.
 
 Classifying takes one shuffle, of whole sheet rows. Every later step that keeps the release in its
-keys (choosing facts, lining up measures, windows over a series) runs where the rows then are, so the far
-more numerous cells never cross the network. A large publisher is just many releases; a single
+keys (choosing facts, lining up measures, windows over a series) runs where the rows then are, so
+the far more numerous cells stay off the network. A large publisher is just many releases; a single
 release that is too large for a task is found by a count and taken apart.
 """
 
@@ -102,9 +102,7 @@ def _read_downwards(described: DataFrame, group: tuple[str, ...]) -> DataFrame:
     )
 
 
-def classify_rows(
-    rows: DataFrame, layouts: DataFrame | None, *, keep_superseded: bool = False
-) -> DataFrame:
+def classify_rows(rows: DataFrame, layouts: DataFrame | None, *, keep_superseded: bool = False) -> DataFrame:
     """Give each distinct report row its role and what it inherits from the rows above it.
 
     The result has the sheet's keys, ``row_no``, ``cells`` and:
@@ -118,20 +116,19 @@ def classify_rows(
       and in snake form.
     - ``has_layout``: true if ``layouts`` claims the dataset.
 
-    Only the current sheet of each report is kept, unless ``keep_superseded`` is set. The result is
-    partitioned by release, and filters on ``dataset`` that are applied to it reach the scan.
+    Only the current sheet of each report is kept, and the result is partitioned by release. With
+    ``keep_superseded``, every sheet is kept and partitioned on its own. Filters on ``dataset`` that
+    are applied to the result reach the scan.
 
-    This is for rows fresh from workbooks, whose format bounds a sheet. Nothing bounds the rows of a
-    stored table; use ``classify_stored_rows`` for those.
+    Call this directly only where a partition is known to be small, as a sheet fresh from a workbook
+    is. ``classify_stored_rows`` takes rows of any size.
     """
-    group = SHEET if keep_superseded else REPORT
-    return _read_downwards(_describe(spread(rows, RELEASE), layouts), group)
+    together, group = (SHEET, SHEET) if keep_superseded else (RELEASE, REPORT)
+    return _read_downwards(_describe(spread(rows, together), layouts), group)
 
 
-def classify_in_blocks(
-    rows: DataFrame, layouts: DataFrame | None, *, keep_superseded: bool = False
-) -> DataFrame:
-    """As ``classify_rows``, but no task gets more than ``BLOCK_ROWS`` rows of a sheet.
+def classify_in_blocks(rows: DataFrame, layouts: DataFrame | None, *, keep_superseded: bool = False) -> DataFrame:
+    """As ``classify_rows``, but in blocks of ``BLOCK_ROWS`` rows that any task may take.
 
     Each block is given copies of the four rows elsewhere in its sheet that it depends on: the
     header, the last marker and the last year row before it, and the sheet's last row.
@@ -155,9 +152,7 @@ def classify_in_blocks(
         .filter("file_name = current_file")
     )
     own = described.selectExpr("*", f"{own_block} AS block").join(blocks, [*SHEET, "block"], "left_semi")
-    borrowed = described.join(
-        blocks.selectExpr(*SHEET, "block", "explode(needs) AS row_no"), [*SHEET, "row_no"]
-    )
+    borrowed = described.join(blocks.selectExpr(*SHEET, "block", "explode(needs) AS row_no"), [*SHEET, "row_no"])
     classified = _read_downwards(own.unionByName(borrowed), (*SHEET, "block"))
     return classified.filter(f"block = {own_block}").drop("block")
 

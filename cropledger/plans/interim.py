@@ -72,7 +72,7 @@ def indicator_prices(sheets: DataFrame) -> DataFrame:
     """Monthly indicator prices, each with the published price of its year."""
     return months_with_annual_price(sheets).select(
         *RELEASE,
-        *("calendar_year", "calendar_month", "indicator_name"),
+        "calendar_year", "calendar_month", "indicator_name",
         *price_columns("indicator_price", F.col("month_cents")),
         *price_columns("indicator_price", F.col("annual_cents"), "_ann"),
     )
@@ -100,9 +100,7 @@ def amount_names(measure: str) -> dict[str, str]:
     return {f"amount_{unit}": f"{measure}_{unit}" for unit in MASS_UNITS}
 
 
-def split_by_dataset(
-    amounts: DataFrame, measures: Iterable[tuple[str, str]]
-) -> dict[str, DataFrame]:
+def split_by_dataset(amounts: DataFrame, measures: Iterable[tuple[str, str]]) -> dict[str, DataFrame]:
     """One table per ``(dataset, measure)``, with its amount columns named after the measure."""
     return {
         dataset: amounts.filter(F.col("dataset") == dataset)

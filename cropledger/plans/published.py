@@ -9,7 +9,7 @@ from cropledger import datasets
 from cropledger.functions.numbers import MASS_UNITS, mass_columns, price_columns
 from cropledger.keys import INDICATOR, RELEASE
 from cropledger.operators import ledger
-from cropledger.operators.measures import attach_measures, pair_measures
+from cropledger.operators.measures import attach_measures, look_up, pair_measures
 from cropledger.operators.population import (
     COUNTS,
     IMPORTERS,
@@ -55,7 +55,7 @@ def stock_ledger(sheets: DataFrame, units: Sequence[str] = ("1k_bags",)) -> Data
     balanced = ledger.roll_forward(flows, by=RELEASE, entity="country", order=order, units=units)
     return balanced.select(
         *RELEASE,
-        *("country", "harvest_group", "crop_year", "crop_year_beg", "crop_year_end"),
+        "country", "harvest_group", "crop_year", "crop_year_beg", "crop_year_end",
         *[f"{name}_{unit}" for name in ledger.INPUTS + ledger.RESULTS for unit in units],
     )
 
@@ -70,9 +70,7 @@ def trade_flows(sheets: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
-def _with_calendar_population(
-    rows: DataFrame, population: DataFrame, lookups: Lookups, alias_set: str
-) -> DataFrame:
+def _with_calendar_population(rows: DataFrame, population: DataFrame, lookups: Lookups, alias_set: str) -> DataFrame:
     named = resolve_aliases(rows, lookups.country_aliases, alias_set)
     return attach_population(named, population, "calendar_year").select(*rows.columns, *COUNTS)
 
@@ -112,7 +110,7 @@ def imports_re_exports(sheets: DataFrame, population: DataFrame, lookups: Lookup
 def grower_vs_indicator(sheets: DataFrame) -> DataFrame:
     """Prices paid to growers beside the annual benchmark of the same coffee type and year."""
     paid = interim.grower_prices(sheets)
-    return paid.join(january_benchmarks(sheets), [*INDICATOR, "calendar_year"], "left").select(
+    return look_up(paid, january_benchmarks(sheets), [*INDICATOR, "calendar_year"]).select(
         *paid.columns, *price_columns("indicator_price", F.col("annual_cents"), "_ann")
     )
 

@@ -105,9 +105,7 @@ def coffee_lookups(spark: SparkSession) -> Lookups:
         "country_regions": [
             (country, region) for region, countries in MEMBER_IMPORTERS.items() for country in countries
         ],
-        "composite_members": [
-            (state, member) for state, members in FORMER_STATES.items() for member in members
-        ],
+        "composite_members": [(state, member) for state, members in FORMER_STATES.items() for member in members],
         "combined_series": COMBINED_SERIES,
     }
     return Lookups(**{name: _literal_table(spark, name, table) for name, table in rows.items()})

@@ -28,9 +28,7 @@ SCHEMAS = {
     "country_aliases": "alias_set string, country string, country_pop string",
     "country_regions": "country string, region_name string",
     "composite_members": "composite_name string, member_name string",
-    "combined_series": (
-        "combined_name string, first_country string, second_country string, since_year int"
-    ),
+    "combined_series": ("combined_name string, first_country string, second_country string, since_year int"),
 }
 
 

@@ -235,9 +235,7 @@ class Transaction:
         return written
 
 
-def publish(
-    rows: DataFrame, name: str, folder: str | None, file_format: str = "parquet"
-) -> DataFrame:
+def publish(rows: DataFrame, name: str, folder: str | None, file_format: str = "parquet") -> DataFrame:
     """Replace the table ``name`` in ``folder`` with ``rows`` and return it as it was written."""
     with TableStore(rows.sparkSession, folder, file_format).transaction() as change:
         return change.replace(name, rows)

@@ -36,7 +36,7 @@ def keep_daily_arrivals(sizes: DataFrame, store: TableStore, poll_every: str | N
     counts = (
         sizes.dropDuplicates(list(FILE))
         .selectExpr(
-            *("publisher_id", "size_bytes"),
+            "publisher_id", "size_bytes",
             f"CAST({event_at} AS date) AS event_day",
             f"CAST(CAST(landed_at - {event_at} AS decimal(19, 6)) AS double) AS delay_seconds",
         )
@@ -76,9 +76,7 @@ def _deliveries(rows: DataFrame) -> DataFrame:
 
 
 def _span(deliveries: DataFrame, *keys: str) -> DataFrame:
-    return deliveries.groupBy(*keys).agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    )
+    return deliveries.groupBy(*keys).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
 def _sessions(deliveries: DataFrame) -> DataFrame:

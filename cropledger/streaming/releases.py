@@ -73,9 +73,9 @@ def _price_workbooks(files: DataFrame) -> DataFrame:
 
 def _grower_benchmark(sheets: DataFrame) -> DataFrame:
     paid = facts(figures(sheets, datasets.GROWER_PRICES))
-    return attach_annual_price(paid, annual_prices(sheets, require_january=True), "left").selectExpr(
+    return attach_annual_price(paid, annual_prices(sheets, require_january=True)).selectExpr(
         *RELEASE,
-        *("section", "country", "calendar_year", "indicator_name"),
+        "section", "country", "calendar_year", "indicator_name",
         "amount AS paid_cents",
         "annual_cents AS benchmark_cents",
     )

@@ -86,9 +86,7 @@ def apply_batches(
     )
 
 
-def accumulate(
-    change: Transaction, name: str, rows: DataFrame, key: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def accumulate(change: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Append ``rows`` to a table. Returns the keys they touch, and all rows so far of those keys."""
     added = change.append(name, rows)
     touched = added.select(*key).distinct()

@@ -62,7 +62,7 @@ BODIES = {
 ODD_LABELS = [None, "", " ", "April Group", "ALDA", "Aldá", "Bravo 1", "Gu", "🌱ur", "Total", "note " * 60]
 ODD_CELLS = [
     *(None, None, None, "", " ", "n/a", "NaN", "inf", "1,5", "12f", "0x1p3", "1e999", "(3)", "٣"),
-    *("0", "-0", "-4.5", "+7", " 8.5\xa0", "1.5E+02", ".5", "5.", "0.125", "99999"),
+    "0", "-0", "-4.5", "+7", " 8.5\xa0", "1.5E+02", ".5", "5.", "0.125", "99999",
 ]
 
 

@@ -70,16 +70,12 @@ def package(tabs: Sequence[str], shared: str = "") -> bytes:
 
     parts = {
         "_rels/.rels": relationships(("rId1", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN_NS}" xmlns:r="{_LINK_NS}"><sheets>{listed}</sheets></workbook>'
-        ),
+        "xl/workbook.xml": (f'<workbook xmlns="{MAIN_NS}" xmlns:r="{_LINK_NS}"><sheets>{listed}</sheets></workbook>'),
         "xl/_rels/workbook.xml.rels": relationships(*links, ("rId0", "sharedStrings", "texts.xml")),
         "xl/texts.xml": f'<sst xmlns="{MAIN_NS}">{shared}</sst>',
     }
     for n, rows in zip(numbers, tabs):
-        parts[f"xl/worksheets/sheet{n}.xml"] = (
-            f'<worksheet xmlns="{MAIN_NS}"><sheetData>{rows}</sheetData></worksheet>'
-        )
+        parts[f"xl/worksheets/sheet{n}.xml"] = f'<worksheet xmlns="{MAIN_NS}"><sheetData>{rows}</sheetData></worksheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, text in parts.items():

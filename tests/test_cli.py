@@ -69,8 +69,8 @@ def test_build_from_plain_folders(spark, tmp_path, capsys):
     assert store.folders("producer_cropyear")[0] in capsys.readouterr().out
     assert_same_rows(
         store.read("producer_cropyear").select(
-            *("country", "harvest_group", "crop_year", "closestock_kg", "imports_1k_bags", "stock_adj_1k_bags"),
-            *("population_beg", "population_mid", "population_end"),
+            "country", "harvest_group", "crop_year", "closestock_kg", "imports_1k_bags", "stock_adj_1k_bags",
+            "population_beg", "population_mid", "population_end",
         ),
         [
             ("Tanzania", "July", "1998/99", 1_200_000.0, 0.0, 5.0, 25_000.0, 26_000.0, 27_000.0),

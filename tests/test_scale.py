@@ -100,8 +100,8 @@ def test_blocks_classify_as_whole_sheets_do(spark, awkward, monkeypatch, keep_su
 def test_oversized_sheet_is_shared_between_tasks(spark, monkeypatch):
     monkeypatch.setattr(structure, "BLOCK_ROWS", 1000)
     rows = spark.range(1, 200_001).selectExpr(
-        *("1L AS publisher_id", "1L AS release_id", "'a' AS dataset", "'a.xlsx' AS file_name"),
-        *("id AS row_no", "array(md5(string(id)), sha2(string(id), 256)) AS cells"),
+        "1L AS publisher_id", "1L AS release_id", "'a' AS dataset", "'a.xlsx' AS file_name",
+        "id AS row_no", "array(md5(string(id)), sha2(string(id), 256)) AS cells",
     )
     classified = structure.classify_in_blocks(rows, None).withColumn("task", F.spark_partition_id())
     sizes = [size for _, size in classified.groupBy("task").agg(F.count("label")).collect()]
