@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from cropledger.catalog import all_jobs
 from cropledger.jobs.build import build_tables
+from cropledger.jobs.ingest import load_workbooks
 from cropledger.presets import coffee_lookups
 from cropledger.session import get_session
 from cropledger.sources.tables import Lookups
@@ -28,6 +29,16 @@ def _build(arguments: argparse.Namespace) -> None:
         print(f"Rejected releases: {count}, such as {rejected.first().asDict()}", file=sys.stderr)
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    spark = get_session(arguments.master)
+    load_workbooks(spark, arguments.raw, arguments.archive)
+    store = TableStore(spark, arguments.archive)
+    missing = {name: table for name, table in vars(coffee_lookups(spark)).items() if name not in store.tables}
+    with store.transaction() as change:
+        change.replace_all(missing)
+    _describe(store)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     spark, job = get_session(arguments.master), all_jobs()[arguments.job]
     if not arguments.output:
@@ -66,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--lookups", help="folder of lookup tables; by default the built-in ones")
     build.set_defaults(command=_build)
 
+    ingest = commands.add_parser("ingest", help="decode workbooks into an archive with the built-in lookups")
+    ingest.add_argument("raw", help="folder of workbooks")
+    ingest.add_argument("archive", help="folder for the archive's tables")
+    ingest.set_defaults(command=_ingest)
+
     run = commands.add_parser("run", help="run one job on an archive of Parquet tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see the jobs command")
     run.add_argument("tables", help="folder of the archive's tables")

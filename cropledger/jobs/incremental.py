@@ -31,6 +31,7 @@ CURRENT_RELEASES = "current_releases"
 LATEST_FIGURES = "latest_figures"
 POPULATION = "population"
 
+_LOG_SCHEMA = "publisher_id bigint, release_id bigint, table_name string, row_count bigint, run_no int"
 _POPULATION_KEY = ("country", "calendar_year")
 
 
@@ -58,9 +59,9 @@ def publish_pending(archive: Archive, store: TableStore, releases: DataFrame, ru
     leaves nothing visible, and the next run builds its releases again. The record names the run by
     ``run_no``, which by default counts the runs that published something.
     """
-    offered = releases.select(*RELEASE, F.lit(run_no or store.commit_no + 1).alias("run_no"))
-    finished = store.read_or_empty(FINISHED_RELEASES, offered)
-    pending = materialize(offered.join(finished, list(RELEASE), "left_anti"))
+    if FINISHED_RELEASES in store.tables:
+        releases = releases.join(store.read(FINISHED_RELEASES), list(RELEASE), "left_anti")
+    pending = materialize(releases.select(*RELEASE, F.lit(run_no or store.commit_no + 1).alias("run_no")))
     if pending.isEmpty():
         return False
     with store.transaction() as change:
@@ -71,12 +72,11 @@ def publish_pending(archive: Archive, store: TableStore, releases: DataFrame, ru
 
 def publication_log(store: TableStore) -> DataFrame:
     """Per finished release and table, the number of stored rows and the run that published them."""
-    no_releases = store.spark.createDataFrame([], "publisher_id bigint, release_id bigint, run_no int")
+    if FINISHED_RELEASES not in store.tables:
+        return store.spark.createDataFrame([], _LOG_SCHEMA)
     table_name = F.explode(F.lit(list(published.TABLES))).alias("table_name")
-    rows = store.read_or_empty(FINISHED_RELEASES, no_releases).select(
-        *RELEASE, table_name, F.lit(0).alias("stored"), "run_no"
-    )
-    for name in sorted(published.TABLES.keys() & store.tables):
+    rows = store.read(FINISHED_RELEASES).select(*RELEASE, table_name, F.lit(0).alias("stored"), "run_no")
+    for name in published.TABLES:
         stored = store.read(name).selectExpr(*RELEASE, f"'{name}' AS table_name", "1 AS stored")
         rows = rows.unionByName(stored, allowMissingColumns=True)
     return rows.groupBy(*RELEASE, "table_name").agg(F.sum("stored").alias("row_count"), F.max("run_no").alias("run_no"))
@@ -98,9 +98,11 @@ def replace_with_newer(archive: Archive, store: TableStore, releases: DataFrame)
     Other publishers' rows are not rewritten. Returns false if nothing is newer.
     """
     newest = releases.groupBy("publisher_id").agg(F.max("release_id").alias("release_id"))
-    stored = store.read_or_empty(CURRENT_RELEASES, newest)
-    newer = materialize(newer_than_stored(newest, stored, ["publisher_id"]).select(*RELEASE))
-    if store.tables and newer.isEmpty():
+    is_first_load = CURRENT_RELEASES not in store.tables
+    if not is_first_load:
+        newest = newer_than_stored(newest, store.read(CURRENT_RELEASES), ["publisher_id"])
+    newer = materialize(newest.select(*RELEASE))
+    if not is_first_load and newer.isEmpty():
         return False
     with store.transaction() as change:
         replace_publishers = partial(change.replace_groups, groups=newer.select("publisher_id"))
@@ -137,7 +139,9 @@ def _decode_landed(archive: Archive) -> DataFrame:
 
 def merge_latest_figures(store: TableStore, incoming: DataFrame) -> None:
     """Insert unknown fact keys and update those that ``incoming`` has from a newer release."""
-    changes = newer_than_stored(incoming, store.read(LATEST_FIGURES), FACT_KEY).selectExpr(
+    incoming = materialize(incoming)
+    stored = store.read_related(LATEST_FIGURES, incoming, ["publisher_id"])
+    changes = newer_than_stored(incoming, stored, FACT_KEY).selectExpr(
         *incoming.columns, "if(is_stored, 'updated', 'inserted') AS action"
     )
     with store.transaction() as change:

@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their generated code, but more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember the key of every file, which outgrows the heap in a large archive.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,9 +1,12 @@
 """The Parquet tables of an archive folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.storage import files
+from cropledger.storage.store import TableStore
+
 SCHEMAS = {
     "report_rows": (
         "publisher_id bigint, release_id bigint, dataset string, file_name string, "
@@ -37,8 +40,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table. Stating the schema spares the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Scan ``<name>.parquet``, or else the table of that name which a job has committed there.
+
+    Stating the schema spares the job that would infer it.
+    """
+    path = table_path(folder, name)
+    if files.exists(spark, path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    store = TableStore(spark, str(folder))
+    if name not in store.tables:
+        raise FileNotFoundError(f"No table {name} in {folder}")
+    return store.read(name)
 
 
 @dataclass(frozen=True)
@@ -53,4 +65,4 @@ class Lookups:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Lookups":
-        return cls(**{name: read_table(spark, folder, name) for name in cls.__annotations__})
+        return cls(**{field.name: read_table(spark, folder, field.name) for field in fields(cls)})

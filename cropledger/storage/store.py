@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cropledger.execution import run_together
+from cropledger.execution import only_matching, run_together
 from cropledger.storage import files
 from cropledger.storage.scratch import scratch_folder
 
@@ -93,9 +93,15 @@ class TableStore:
         """The committed rows of a table. Later commits don't affect the result."""
         return self._rows(name, self._tables[name])
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """As ``read``, but a table that was never written is empty, with ``like``'s columns."""
-        return self.read(name) if name in self._tables else like.limit(0)
+    def read_related(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The committed rows that share their ``key`` with one of ``rows``, which should be a scan.
+
+        This is what an update compares itself with, so its cost follows the update and not the
+        table. A table that was never written is empty, with the columns of ``rows``.
+        """
+        if name not in self._tables:
+            return rows.limit(0)
+        return self.read(name).transform(only_matching(rows.select(*key).distinct()))
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie. A table written as a whole is one folder that any tool reads."""

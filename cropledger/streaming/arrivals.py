@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.archive import Archive
+from cropledger.execution import broadcast_if_small
 from cropledger.keys import FILE, SHEET
 from cropledger.operators.releases import row_block, row_mask
+from cropledger.storage.scratch import materialize
 from cropledger.storage.store import TableStore, Transaction
 from cropledger.streaming.runner import apply_batches, table_stream
 
@@ -107,9 +109,9 @@ def _update_sessions(batch: DataFrame, change: Transaction) -> None:
     if SESSIONS not in change.store.tables:
         change.replace(SESSIONS, _sessions(added))
         return
-    reached = (
+    reached = materialize(
         change.store.read(SESSIONS)
-        .join(_span(added, "publisher_id"), "publisher_id")
+        .join(broadcast_if_small(_span(added, "publisher_id")), "publisher_id")
         .filter(f"session_end >= first_at - {_GAP} AND session_start <= last_at + {_GAP}")
     )
     reopened = reached.groupBy("publisher_id").agg(
@@ -117,7 +119,7 @@ def _update_sessions(batch: DataFrame, change: Transaction) -> None:
     )
     earlier = (
         change.store.read(DELIVERIES)
-        .join(reopened, "publisher_id")
+        .join(broadcast_if_small(reopened), "publisher_id")
         .filter("first_at BETWEEN since AND until")
         .select(added.columns)
     )

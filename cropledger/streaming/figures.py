@@ -12,6 +12,7 @@ from cropledger.operators.facts import facts, newer_than_stored
 from cropledger.operators.sheets import claimed, figures
 from cropledger.operators.structure import classify_rows
 from cropledger.sources import workbooks
+from cropledger.storage.scratch import materialize
 from cropledger.storage.store import TableStore, Transaction
 from cropledger.streaming.runner import apply_batches, table_stream
 
@@ -64,13 +65,13 @@ def keep_latest_figures(
 
     def upsert_newer(batch: DataFrame, change: Transaction) -> None:
         books = claimed(workbooks.workbooks_among(batch), layouts).filter(f"dataset != '{INDICATOR_PRICES}'")
-        incoming = (
+        incoming = materialize(
             facts(_figures_of_each(workbooks.decode_workbooks(books), layouts), by=SHEET)
             .groupBy(*FACT_KEY)
             .agg(F.max(F.struct(*_PRECEDENCE, "amount")).alias("latest"))
             .select(*FACT_KEY, "latest.amount", "latest.release_id", "latest.file_name")
         )
-        stored = store.read_or_empty(LATEST_FIGURES, incoming)
+        stored = store.read_related(LATEST_FIGURES, incoming, ["publisher_id"])
         newer = newer_than_stored(incoming, stored, FACT_KEY, _PRECEDENCE)
         change.upsert(LATEST_FIGURES, newer.select(incoming.columns), FACT_KEY)
 

@@ -62,7 +62,7 @@ def keep_release_readiness(
         _, so_far = accumulate(change, LANDINGS, _landings(batch, layouts), RELEASE)
         updated = change.upsert(READINESS, _readiness(so_far, inputs_needed), RELEASE)
         ready = updated.filter("ready_at IS NOT NULL").select(*RELEASE, "ready_at")
-        announced = store.read_or_empty(ANNOUNCEMENTS, ready)
+        announced = store.read_related(ANNOUNCEMENTS, ready, RELEASE)
         change.append(ANNOUNCEMENTS, ready.join(announced, list(RELEASE), "left_anti"))
 
     files = workbook_files.unionByName(population_files, allowMissingColumns=True)

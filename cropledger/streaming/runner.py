@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.archive import Archive
-from cropledger.execution import only_matching
 from cropledger.sources.tables import table_path
 from cropledger.storage import files
 from cropledger.storage.store import TableStore, Transaction
@@ -89,7 +88,4 @@ def apply_batches(
 def accumulate(change: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Append ``rows`` to a table. Returns the keys they touch, and all rows so far of those keys."""
     added = change.append(name, rows)
-    touched = added.select(*key).distinct()
-    if name not in change.store.tables:
-        return touched, added
-    return touched, added.unionByName(change.store.read(name).transform(only_matching(touched)))
+    return added.select(*key).distinct(), added.unionByName(change.store.read_related(name, added, key))

@@ -12,10 +12,9 @@ from cropledger import plain_sql
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    floats = [float(f"{value:.6g}") if isinstance(value, float) else -math.inf for value in row]
-    return exact, [round(value, 6) for value in floats]
+def _sort_key(row: tuple) -> tuple:
+    floats = [round(value, 4) for value in row if isinstance(value, float)]
+    return repr([0.0 if isinstance(value, float) else value for value in row]), floats
 
 
 def _is_same(left: object, right: object) -> bool:
@@ -30,7 +29,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         for rows in (actual, expected)
     )
     for left, right in zip(got, wanted):
-        same = len(left) == len(right) and all(map(_is_same, left, right))
+        same = left == right or (len(left) == len(right) and all(map(_is_same, left, right)))
         assert same, f"{left} != {right} ({len(got)} rows against {len(wanted)})"
     assert len(got) == len(wanted)
 
@@ -55,4 +54,6 @@ class Sql:
         expected = self.connection.sql(statement)
         types = [str(kind).lower() for kind in expected.types]
         assert result.dtypes == [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+        assert rows, "the archive gives this job nothing to do"
+        assert_same_rows(result, rows)

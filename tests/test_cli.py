@@ -49,12 +49,17 @@ POPULATION = [
 ]
 
 
-def test_build_from_plain_folders(spark, tmp_path, capsys):
-    raw, external, interim, output = (tmp_path / name for name in ("raw", "external", "interim", "processed"))
-    raw.mkdir()
-    external.mkdir()
+@pytest.fixture
+def raw(tmp_path):
+    (tmp_path / "raw").mkdir()
     for name, grid in WORKBOOKS.items():
-        (raw / f"{name}.xlsx").write_bytes(workbook(grid))
+        (tmp_path / "raw" / f"{name}.xlsx").write_bytes(workbook(grid))
+    return tmp_path / "raw"
+
+
+def test_build_from_plain_folders(spark, raw, tmp_path, capsys):
+    external, interim, output = (tmp_path / name for name in ("external", "interim", "processed"))
+    external.mkdir()
     command = ["build", *map(str, (raw, external, interim, output))]
 
     cli.main(command)
@@ -110,9 +115,12 @@ def test_missing_input_is_a_usage_error(spark, tmp_path, capsys):
     assert "Input does not exist" in capsys.readouterr().err
 
 
-def test_report_is_written_where_asked(spark, awkward, tmp_path):
-    cli.main(["run", "top_producers", awkward.folder, "--output", str(tmp_path)])
-    assert not TableStore(spark, str(tmp_path)).read("top_producers").isEmpty()
+def test_ingested_workbooks_serve_as_an_archive(spark, raw, tmp_path):
+    archive, output = str(tmp_path / "archive"), str(tmp_path / "output")
+    cli.main(["ingest", str(raw), archive])
+    cli.main(["run", "top_producers", archive, "--output", output])
+    ranked = TableStore(spark, output).read("top_producers").select("crop_year_beg", "country", "production_1k_bags")
+    assert_same_rows(ranked, [(1998, "Tanzania", 100.0), (1999, "Tanzania", 10.0)])
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
