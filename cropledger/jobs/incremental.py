@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropledger import datasets
 from cropledger.archive import Archive
-from cropledger.execution import only_matching, run_together
+from cropledger.execution import cached, only_matching, run_together
 from cropledger.keys import FACT_KEY, RELEASE
 from cropledger.operators.facts import facts, latest_facts, newer_than_stored
 from cropledger.operators.population import COUNTS
@@ -41,15 +41,19 @@ def arrived_before(day: date) -> Column:
 
 
 def _write_published(archive: Archive, releases: DataFrame, write: Callable[[str, DataFrame], object]) -> None:
-    """Call ``write`` with the name and rows of each published table for ``releases`` alone."""
-    rows = archive.rows().transform(only_matching(releases.select(*RELEASE)))
+    """Call ``write`` with the name and rows of each published table for ``releases`` alone.
+
+    The tables share one scan and one shuffle of the report rows.
+    """
+    rows = claimed(archive.rows(), archive.layouts).transform(only_matching(releases.select(*RELEASE)))
     sheets = classify_stored_rows(rows, archive.layouts)
-    population, lookups = archive.population(), archive.lookups
+    population, lookups = materialize(archive.population()), archive.lookups
 
     def build(name: str) -> None:
         write(name, published.TABLES[name](sheets, population, lookups))
 
-    run_together(archive.spark, [partial(build, name) for name in published.TABLES])
+    with cached(sheets):
+        run_together(archive.spark, [partial(build, name) for name in published.TABLES])
 
 
 def publish_pending(archive: Archive, store: TableStore, releases: DataFrame, run_no: int | None = None) -> bool:

@@ -20,7 +20,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cropledger.execution import only_matching, run_together
 from cropledger.storage import files
@@ -51,39 +50,69 @@ _REPLACED = ".replaced"
 
 @dataclass(frozen=True)
 class _Table:
-    """What a commit records about a table.
+    """What a commit records about a table, and how to get at its files.
 
-    ``patches`` maps each version that supersedes older rows to the folder with the ``key`` values
-    that it supersedes.
+    ``patches`` maps each version that supersedes older rows to where the ``key`` values that it
+    supersedes are: in its own rows (``""``), or in a list beside the table (``".replaced"``).
     """
 
-    schema: dict | None
+    file_format: str
+    schema: str | None
     versions: list[str]
     key: list[str] = field(default_factory=list)
     patches: dict[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def write(cls, rows: DataFrame, path: str, version: str, file_format: str) -> "_Table":
+        rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(_folder(path, version))
+        return cls(file_format, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), [version])
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        if self.schema is None:
+            raise ValueError(f"{path} holds plain files, not a table")
+
+        def scan(base: str, versions: Sequence[str]) -> DataFrame:
+            reader = spark.read.format(self.file_format).schema(f"{self.schema}, {_VERSION} string")
+            reader = reader.options(basePath=base, **_READ_OPTIONS[self.file_format])
+            return reader.load([_folder(base, version) for version in versions])
+
+        rows = scan(path, self.versions)
+        key_lists = [
+            scan(path + suffix, [v for v in self.patches if self.patches[v] == suffix]).select(*self.key, _VERSION)
+            for suffix in sorted(set(self.patches.values()))
+        ]
+        if key_lists:
+            superseded = [f"old.{_VERSION} < new.{_VERSION}", *[f"old.{key} <=> new.{key}" for key in self.key]]
+            newer = reduce(DataFrame.union, key_lists).alias("new")
+            rows = rows.alias("old").join(newer, F.expr(" AND ".join(superseded)), "left_anti")
+        return rows.drop(_VERSION)
+
+
+def _folder(table_path: str, version: str) -> str:
+    return f"{table_path}/{_VERSION}={version}"
+
 
 class TableStore:
     """The tables below ``path``, as of the last commit. One job writes to a store at a time."""
 
     def __init__(self, spark: SparkSession, path: str | None = None, file_format: str = "parquet"):
-        """Open the store at ``path``, or a new one in the checkpoint folder if there is none."""
+        """Open the store at ``path``, or a new one in the checkpoint folder if there is none.
+
+        ``file_format``, ``parquet`` or ``csv``, applies to the tables that this object writes.
+        """
         self.spark = spark
-        self.path = path.rstrip("/") if path else scratch_folder(spark, "tables")
+        self.path = str(path).rstrip("/") if path else scratch_folder(spark, "tables")
         self.file_format = file_format
         self.commit_no = 0
-        self.last_batch = -1
+        self.last_batches: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
-        commits = [n for n in files.list_names(spark, self._commits) if n.endswith(".json")]
-        if commits:
-            record = json.loads(files.read_text(spark, f"{self._commits}/{max(commits)}"))
-            self.commit_no, self.last_batch = record["commit_no"], record["last_batch"]
-            self.file_format = record["file_format"]
-            self._tables = {name: _Table(**table) for name, table in record["tables"].items()}
+        self._commits = f"{self.path}/_commits"
+        if commits := [name for name in files.list_names(spark, self._commits) if name.endswith(".json")]:
+            self._load(json.loads(files.read_text(spark, f"{self._commits}/{max(commits)}")))
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/_commits"
+    def _load(self, commit: dict) -> None:
+        self.commit_no, self.last_batches = commit["commit_no"], commit["last_batches"]
+        self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
 
     @property
     def tables(self) -> list[str]:
@@ -91,7 +120,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table. Later commits don't affect the result."""
-        return self._rows(name, self._tables[name])
+        return self._tables[name].read(self.spark, f"{self.path}/{name}")
 
     def read_related(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The committed rows that share their ``key`` with one of ``rows``, which should be a scan.
@@ -105,80 +134,38 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie. A table written as a whole is one folder that any tool reads."""
-        return [self._folder(name, version) for version in self._tables[name].versions]
+        return [_folder(f"{self.path}/{name}", version) for version in self._tables[name].versions]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished output, which the last commit doesn't refer to."""
-        used = set()
-        for name, table in self._tables.items():
-            used.update(self.folders(name))
-            used.update(self._folder(keys, version) for version, keys in table.patches.items())
         found = {
             f"{self.path}/{name}/{child}"
             for name in files.list_names(self.spark, self.path)
             for child in files.list_names(self.spark, f"{self.path}/{name}")
             if child.startswith(f"{_VERSION}=")
         }
-        return sorted(found - used)
+        for name, table in self._tables.items():
+            found -= set(self.folders(name))
+            found -= {_folder(f"{self.path}/{name}{suffix}", version) for version, suffix in table.patches.items()}
+        return sorted(found)
 
     @contextmanager
-    def transaction(self, batch_id: int | None = None) -> Iterator["Transaction"]:
+    def transaction(self, batch: Mapping[str, int] | None = None) -> Iterator["Transaction"]:
         """Changes that are committed together if the block ends without an error.
 
-        A stream passes its ``batch_id``, which is kept as ``last_batch`` so that it can tell a
-        redelivered batch from a new one.
+        A stream passes its name and the id of its ``batch``. They are kept in ``last_batches``, so
+        that it can tell a redelivered batch from a new one.
         """
-        transaction = Transaction(self)
+        transaction = Transaction(self, dict(self._tables))
         yield transaction
-        tables = self._tables | transaction.changed
-        record = {
+        commit = {
             "commit_no": self.commit_no + 1,
-            "last_batch": self.last_batch if batch_id is None else batch_id,
-            "file_format": self.file_format,
-            "tables": {name: asdict(table) for name, table in tables.items()},
+            "last_batches": {**self.last_batches, **(batch or {})},
+            "tables": {name: asdict(table) for name, table in transaction.tables.items()},
         }
-        files.create_text(
-            self.spark,
-            f"{self._commits}/{record['commit_no']:08d}.json",
-            json.dumps(record),
-            draft=f"{self._commits}/{transaction.version}.draft",
-        )
-        self.commit_no, self.last_batch = record["commit_no"], record["last_batch"]
-        self._tables = tables
-
-    def _folder(self, name: str, version: str) -> str:
-        return f"{self.path}/{name}/{_VERSION}={version}"
-
-    def _write(self, name: str, version: str, rows: DataFrame) -> DataFrame:
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.save(self._folder(name, version))
-        return self._scan(name, [version], rows.schema.fields).drop(_VERSION)
-
-    def _scan(self, name: str, versions: Sequence[str], fields: Sequence[StructField]) -> DataFrame:
-        return (
-            self.spark.read.format(self.file_format)
-            .schema(StructType([*fields, StructField(_VERSION, StringType())]))
-            .options(basePath=f"{self.path}/{name}", **_READ_OPTIONS[self.file_format])
-            .load([self._folder(name, version) for version in versions])
-        )
-
-    def _rows(self, name: str, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(name, table.versions, schema.fields)
-        if not table.patches:
-            return rows.drop(_VERSION)
-        key_lists = [
-            self._scan(
-                source,
-                [version for version, keys in table.patches.items() if keys == source],
-                [schema[column] for column in table.key],
-            )
-            for source in sorted(set(table.patches.values()))
-        ]
-        superseded = [F.expr(f"old.{column} <=> new.{column}") for column in table.key]
-        superseded.append(F.expr(f"old.{_VERSION} < new.{_VERSION}"))
-        patches = reduce(DataFrame.union, key_lists).alias("new")
-        return rows.alias("old").join(patches, superseded, "left_anti").drop(_VERSION)
+        path = f"{self._commits}/{commit['commit_no']:08d}.json"
+        files.create_text(self.spark, path, json.dumps(commit), draft=f"{self._commits}/{transaction.version}.draft")
+        self._load(commit)
 
 
 class Transaction:
@@ -188,16 +175,15 @@ class Transaction:
     again. Different tables may be written from different threads.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, tables: dict[str, _Table]):
         self.store = store
+        self.tables = tables
         self.version = f"{store.commit_no + 1:08d}-{uuid.uuid4().hex[:8]}"
-        self.changed: dict[str, _Table] = {}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
-        written = self.store._write(name, self.version, rows)
-        self.changed[name] = _Table(rows.schema.jsonValue(), [self.version])
-        return written
+        self.tables[name] = _Table.write(rows, self._path(name), self.version, self.store.file_format)
+        return self.tables[name].read(self.store.spark, self._path(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, writing them side by side."""
@@ -206,8 +192,8 @@ class Transaction:
 
     def replace_folder(self, name: str) -> str:
         """A new folder that the caller fills and that then replaces the output ``name``."""
-        self.changed[name] = _Table(None, [self.version])
-        return self.store._folder(name, self.version)
+        self.tables[name] = _Table(self.store.file_format, None, [self.version])
+        return _folder(self._path(name), self.version)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table."""
@@ -215,29 +201,32 @@ class Transaction:
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same ``key``."""
-        return self._extend(name, rows, list(key), {self.version: name})
+        return self._extend(name, rows, list(key), {self.version: ""})
 
     def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Add ``rows`` in place of all stored rows that match a row of ``groups``.
 
         A group for which ``rows`` holds nothing becomes empty. Other groups are not rewritten.
         """
-        if name in self.store._tables:
-            self.store._write(name + _REPLACED, self.version, groups)
-        return self._extend(name, rows, groups.columns, {self.version: name + _REPLACED})
+        if name in self.tables:
+            _Table.write(groups, self._path(name) + _REPLACED, self.version, self.store.file_format)
+        return self._extend(name, rows, groups.columns, {self.version: _REPLACED})
+
+    def _path(self, name: str) -> str:
+        return f"{self.store.path}/{name}"
 
     def _extend(self, name: str, rows: DataFrame, key: list[str], patch: dict[str, str]) -> DataFrame:
-        old = self.store._tables.get(name)
-        if old and old.key and key and old.key != key:
-            raise ValueError(f"{name} is patched by {old.key}, not by {key}")
+        old = self.tables.get(name)
         written = self.replace(name, rows)
         if old:
-            table = _Table(old.schema, [*old.versions, self.version], old.key or key, old.patches | patch)
+            new, key = self.tables[name], key or old.key
+            if (new.file_format, new.schema, key) != (old.file_format, old.schema, old.key or key):
+                raise ValueError(f"The rows for {name} differ from the stored ones in format, columns or key")
+            table = _Table(old.file_format, old.schema, old.versions + new.versions, key, old.patches | patch)
             if len(table.patches) >= MAX_PATCHES or len(table.versions) >= MAX_VERSIONS:
-                whole = f"{self.version}-whole"
-                self.store._write(name, whole, self.store._rows(name, table))
-                table = _Table(old.schema, [whole])
-            self.changed[name] = table
+                whole = table.read(self.store.spark, self._path(name))
+                table = _Table.write(whole, self._path(name), f"{self.version}-whole", old.file_format)
+            self.tables[name] = table
         return written
 
 

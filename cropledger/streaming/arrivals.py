@@ -54,7 +54,7 @@ def keep_daily_arrivals(sizes: DataFrame, store: TableStore, poll_every: str | N
     def store_changed_days(days: DataFrame, change: Transaction) -> None:
         change.upsert(DAILY_ARRIVALS, days, _DAY)
 
-    return apply_batches(counts, store, store_changed_days, poll_every, output_mode="update")
+    return apply_batches(DAILY_ARRIVALS, counts, store, store_changed_days, poll_every, output_mode="update")
 
 
 def stream_daily_arrivals(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,6 +65,10 @@ def stream_daily_arrivals(spark: SparkSession, tables_dir: str, output_dir: str
     return store.read(DAILY_ARRIVALS)
 
 
+def _without_cells(rows: DataFrame) -> DataFrame:
+    return rows.drop("cells")
+
+
 def _deliveries(rows: DataFrame) -> DataFrame:
     """Reduce rows to the set of each sheet's row numbers that landed in each slot of time.
 
@@ -128,12 +132,12 @@ def _update_sessions(batch: DataFrame, change: Transaction) -> None:
 
 def keep_delivery_sessions(rows: DataFrame, store: TableStore, poll_every: str | None = None) -> StreamingQuery:
     """Keep each publisher's bursts of rows in ``delivery_sessions``; a late row may join two."""
-    return apply_batches(rows, store, _update_sessions, poll_every)
+    return apply_batches(SESSIONS, _without_cells(rows), store, _update_sessions, poll_every)
 
 
 def stream_delivery_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group a publisher's arriving rows into bursts, so that one rebuild can follow each burst."""
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
-    rows = table_stream(archive, "report_rows", store, lambda table: table.drop("cells"))
+    rows = table_stream(archive, "report_rows", store, _without_cells)
     keep_delivery_sessions(rows, store).awaitTermination()
     return store.read(SESSIONS)

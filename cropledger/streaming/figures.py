@@ -16,9 +16,9 @@ from cropledger.storage.scratch import materialize
 from cropledger.storage.store import TableStore, Transaction
 from cropledger.streaming.runner import apply_batches, table_stream
 
-FIGURES = "figures"
+FIGURES = "workbook_figures"
 QUARANTINE = "quarantined_workbooks"
-LATEST_FIGURES = "latest_figures"
+LATEST_FIGURES = "latest_landed_figures"
 
 _PRECEDENCE = ("release_id", "file_name")
 
@@ -30,7 +30,7 @@ def _figures_of_each(decoded: DataFrame, layouts: DataFrame) -> DataFrame:
 def keep_workbook_figures(
     files: DataFrame, layouts: DataFrame, store: TableStore, poll_every: str | None = None
 ) -> StreamingQuery:
-    """Append each workbook's figures to ``figures`` once, and quarantine unreadable workbooks.
+    """Append each workbook's figures to ``workbook_figures`` once, and quarantine unreadable workbooks.
 
     The query's state is the key of every workbook seen, so a redelivered one isn't even decoded.
     """
@@ -44,7 +44,7 @@ def keep_workbook_figures(
             change.append(QUARANTINE, workbooks.unreadable(decoded))
 
     unseen = workbooks.workbooks_among(files).dropDuplicates(list(FILE))
-    return apply_batches(unseen, store, append_figures, poll_every)
+    return apply_batches(FIGURES, unseen, store, append_figures, poll_every)
 
 
 def stream_workbook_figures(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_workbook_figures(spark: SparkSession, tables_dir: str, output_dir: st
 def keep_latest_figures(
     files: DataFrame, layouts: DataFrame, store: TableStore, poll_every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``latest_figures`` the fact of the newest release, then greatest file name, per key.
+    """Keep in ``latest_landed_figures`` each key's fact of the newest release, then file name.
 
     The time of arrival plays no part, so a late back issue only fills keys that were unknown.
     """
@@ -75,7 +75,7 @@ def keep_latest_figures(
         newer = newer_than_stored(incoming, stored, FACT_KEY, _PRECEDENCE)
         change.upsert(LATEST_FIGURES, newer.select(incoming.columns), FACT_KEY)
 
-    return apply_batches(files, store, upsert_newer, poll_every)
+    return apply_batches(LATEST_FIGURES, files, store, upsert_newer, poll_every)
 
 
 def stream_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def keep_release_readiness(
         change.append(ANNOUNCEMENTS, ready.join(announced, list(RELEASE), "left_anti"))
 
     files = workbook_files.unionByName(population_files, allowMissingColumns=True)
-    return apply_batches(files, store, update, poll_every)
+    return apply_batches(READINESS, files, store, update, poll_every)
 
 
 def stream_release_readiness(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

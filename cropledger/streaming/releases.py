@@ -23,7 +23,6 @@ from cropledger.sources import workbooks
 from cropledger.storage.store import TableStore, Transaction
 from cropledger.streaming.runner import accumulate, apply_batches, table_stream
 
-SHEET_ROWS = "sheet_rows"
 STOCK_LEDGER = "stock_ledger"
 GROWER_BENCHMARK = "grower_benchmark"
 
@@ -35,7 +34,7 @@ def _rebuild_touched(
     table: str,
     build: Callable[[DataFrame], DataFrame],
 ) -> None:
-    touched, so_far = accumulate(change, SHEET_ROWS, rows.select(*SHEET, "row_no", "cells"), RELEASE)
+    touched, so_far = accumulate(change, f"{table}_inputs", rows.select(*SHEET, "row_no", "cells"), RELEASE)
     change.replace_groups(table, build(classify_stored_rows(so_far, layouts)), touched)
 
 
@@ -55,7 +54,7 @@ def keep_stock_ledger(
     def rebuild(batch: DataFrame, change: Transaction) -> None:
         _rebuild_touched(change, batch, layouts, STOCK_LEDGER, _ledger)
 
-    return apply_batches(_crop_rows(rows), store, rebuild, poll_every)
+    return apply_batches(STOCK_LEDGER, _crop_rows(rows), store, rebuild, poll_every)
 
 
 def stream_stock_ledger(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,7 +89,7 @@ def keep_grower_benchmark(
         rows = workbooks.sheet_rows(workbooks.decode_workbooks(batch))
         _rebuild_touched(change, rows, layouts, GROWER_BENCHMARK, _grower_benchmark)
 
-    return apply_batches(_price_workbooks(files), store, rebuild, poll_every)
+    return apply_batches(GROWER_BENCHMARK, _price_workbooks(files), store, rebuild, poll_every)
 
 
 def stream_grower_benchmark(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ _SLICE_BYTES = 16 << 20
 _NO_AGE_LIMIT = "36500d"
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
+def _whole(rows: DataFrame) -> DataFrame:
     return rows
 
 
@@ -26,7 +26,7 @@ def table_stream(
     archive: Archive,
     name: str,
     store: TableStore,
-    narrow: Callable[[DataFrame], DataFrame] = _unchanged,
+    narrow: Callable[[DataFrame], DataFrame] = _whole,
 ) -> DataFrame:
     """Stream one of the archive's tables, reduced by the filter or projection ``narrow``.
 
@@ -46,7 +46,7 @@ def table_stream(
 
     rows, size = narrow(table), files.size_of(spark, *table.inputFiles())
     slice_count = BACKLOG_BATCHES * math.ceil(size / BACKLOG_BATCHES / _SLICE_BYTES)
-    inbox = f"{store.path}/stream/{name}"
+    inbox = f"{store.path}/slices/{name}-{narrow.__name__.strip('_<>')}"
     if not files.exists(spark, f"{inbox}/{size}/_SUCCESS"):
         slices = rows.repartitionByRange(slice_count, "landed_at")
         slices.write.mode("append").parquet(f"{inbox}/{size}")
@@ -54,13 +54,14 @@ def table_stream(
 
 
 def apply_batches(
+    name: str,
     stream: DataFrame,
     store: TableStore,
     apply: Callable[[DataFrame, Transaction], object],
     poll_every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that commits what ``apply`` makes of each batch.
+    """Start or resume the store's query ``name``, which commits what ``apply`` makes of each batch.
 
     It ends once it has caught up, unless ``poll_every`` names an interval such as ``1 minute``.
     The batch id is committed with the tables, so a batch that Spark delivers again after a stop is
@@ -68,8 +69,8 @@ def apply_batches(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.last_batch:
-            with store.transaction(batch_id) as change:
+        if batch_id > store.last_batches.get(name, -1):
+            with store.transaction({name: batch_id}) as change:
                 apply(batch, change)
         else:
             # Stateful operators only record a batch that has been run.
@@ -78,7 +79,7 @@ def apply_batches(
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/stream/checkpoint")
+        .option("checkpointLocation", f"{store.path}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()

@@ -1,7 +1,7 @@
 """Comparing results as multisets of rows, with a tolerance for the order of float sums."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb

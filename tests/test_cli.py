@@ -1,5 +1,8 @@
 """The command line, on a plain folder of workbooks with the built-in lookups."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from cropledger import cli
@@ -123,7 +126,8 @@ def test_ingested_workbooks_serve_as_an_archive(spark, raw, tmp_path):
     assert_same_rows(ranked, [(1998, "Tanzania", 100.0), (1999, "Tanzania", 10.0)])
 
 
-def test_every_job_is_listed_with_what_it_does(capsys):
+def test_every_job_is_listed_and_documented(capsys):
     cli.main(["jobs"])
-    lines = capsys.readouterr().out.splitlines()
-    assert len(lines) > 80 and all(line.endswith(".") for line in lines)
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")]
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == sorted(documented)

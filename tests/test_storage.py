@@ -67,6 +67,23 @@ def test_replaced_group_may_become_empty(store, pairs):
     assert store.unused_folders() == []
 
 
+def test_each_table_keeps_its_own_format(spark, store, pairs):
+    for file_format in ("parquet", "csv"):
+        publish(pairs(("x", 1)), file_format, store.path, file_format)
+    for file_format in ("parquet", "csv"):
+        rows = TableStore(spark, store.path).read(file_format)
+        assert rows.inputFiles()[0].endswith(file_format)
+        assert_same_rows(rows, [("x", 1)])
+
+
+def test_rows_with_other_columns_cannot_be_added(spark, store, pairs):
+    with store.transaction() as change:
+        change.append("a", pairs(("x", 1)))
+    with pytest.raises(ValueError, match="differ"), store.transaction() as change:
+        change.append("a", pairs(("x", 2)).drop("value"))
+    assert_same_rows(TableStore(spark, store.path).read("a"), [("x", 1)])
+
+
 def test_csv_keeps_any_text_and_every_digit(spark, store):
     source = random.Random(0)
     letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "é", "🌱", "\0", "\N{BYTE ORDER MARK}"]

@@ -1,5 +1,6 @@
 """Streams end up with the batch answer, whatever the order, the repeats and the stops."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -7,10 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cropledger.archive import Archive
 from cropledger.catalog import all_jobs
 from cropledger.storage import files as storage_files
 from cropledger.storage.store import TableStore
 from cropledger.streaming import arrivals, figures, readiness, releases
+from cropledger.streaming.runner import table_stream
 from tests.support.awkward import LOOKUPS
 from tests.support.compare import Sql, assert_same_rows
 from tests.support.files import LANDED, sheet, workbook, write_table
@@ -96,7 +99,7 @@ def test_stream_survives_disorder_repeats_and_stops(spark, awkward, tmp_path, mo
     assert_same_rows(inbox.run(spark, job), _expected(awkward, name))
 
     store = TableStore(spark, inbox.output)
-    assert (store.commit_no, store.last_batch) == (3, 2)
+    assert (store.commit_no, *store.last_batches.values()) == (3, 2)
     if name == "stream_workbook_figures":
         quarantined = store.read(figures.QUARANTINE).select("file_name")
         assert_same_rows(quarantined, [("9z - imports.xlsx",), ("~$a.xlsx",)])
@@ -105,6 +108,30 @@ def test_stream_survives_disorder_repeats_and_stops(spark, awkward, tmp_path, mo
         assert_same_rows(announced, [(7, 2**51), (7, 1), (9, 1)])
 
 
+def test_streams_can_take_turns_on_one_output_folder(spark, awkward, tmp_path):
+    for name in ("stream_grower_benchmark", "stream_daily_arrivals", "stream_grower_benchmark"):
+        assert_same_rows(all_jobs()[name](spark, awkward.folder, str(tmp_path)), _expected(awkward, name))
+
+
+def test_running_stream_picks_up_files_however_old(spark, tmp_path):
+    inbox = Inbox(tmp_path)
+    store = TableStore(spark, inbox.output)
+    inbox.deliver("workbook_files", [(1, 1, "a.txt", None, LANDED, b"12")])
+    sizes = table_stream(Archive(spark, str(inbox.folder)), "workbook_files", store, arrivals.file_sizes)
+    query = arrivals.keep_daily_arrivals(sizes, store, poll_every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "old.parquet", "workbook_files", [(1, 1, "b.txt", None, LANDED, b"345")])
+        os.utime(tmp_path / "old.parquet", (10**9, 10**9))
+        os.link(tmp_path / "old.parquet", inbox.folder / "workbook_files.parquet" / "old.parquet")
+        # The first wait may be answered by a poll that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store.read(arrivals.DAILY_ARRIVALS), [(1, LANDED.date(), 2, 5, 0, 0.0)])
+
+
 def test_ready_release_is_not_announced_again(spark, awkward, tmp_path):
     inbox = Inbox(tmp_path)
     for _ in range(2):
