@@ -30,10 +30,6 @@ def _measure(spark: SparkSession, paths: Sequence[str], of_file: Callable[[Spark
     return sum(of_file(spark, path) for path in paths)
 
 
-def _is_large(rows: DataFrame) -> bool:
-    return _measure(rows.sparkSession, rows.inputFiles(), files.size_of) > ONE_WAVE_LIMIT_BYTES
-
-
 def is_known_small(rows: DataFrame, *, max_rows: int, max_bytes: int = ONE_WAVE_LIMIT_BYTES) -> bool:
     """Whether ``rows`` comes from a few Parquet files that stay within both limits. Runs no job."""
     spark, paths = rows.sparkSession, rows.inputFiles()
@@ -67,20 +63,16 @@ def only_matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.filter(in_range).join(wanted, keys.columns, "left_semi")
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that makes many rows of each, such as an unpivot.
+def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Partition, by ``keys`` if any, ahead of a step that makes many rows of each, such as an unpivot.
 
     Adaptive execution sizes partitions by the bytes that enter them, and would hand a small input
     to a single core however much it grows. Small inputs therefore get one partition per core.
     """
-    if _is_large(rows):
-        return rows.repartition(*keys)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def spread_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As ``spread``, keeping one row per key. In a large input, copies collapse on the map side."""
-    return (rows if _is_large(rows) else spread(rows, keys)).dropDuplicates(list(keys))
+    spark = rows.sparkSession
+    if _measure(spark, rows.inputFiles(), files.size_of) <= ONE_WAVE_LIMIT_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(*keys) if keys else rows
 
 
 @contextmanager

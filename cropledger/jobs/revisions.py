@@ -61,7 +61,7 @@ def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     archive = Archive(spark, tables_dir)
     links = previous_releases(archive.rows().select(*REPORT).distinct())
-    paired = spread(beside_previous_release(entries(archive.sheets()), links), REPORT)
+    paired = spread(beside_previous_release(entries(archive.sheets()), links), [*REPORT, "label"])
     old_amount, new_amount = (
         F.expr(f"max_by(amount, if({side} AND amount IS NOT NULL, {SHEET_POSITION}, NULL))")
         for side in ("NOT is_new", "is_new")

@@ -103,11 +103,12 @@ def retail_cells(sheets: DataFrame) -> DataFrame:
         F.regexp_extract("label", r"\A([0-9]) ", 1)
     )
     first_note = F.min_by(strip(F.expr("substring(label, 3)")), F.expr("if(priced OR mark = '', NULL, row_no)"))
+    same_mark = Window.partitionBy(*REPORT, "mark", F.expr("if(mark = '', row_no, NULL)"))
     rows = (
         sheets.filter(f"dataset = '{RETAIL_PRICES}' AND row_role = 'entry' AND label != ''")
         .withColumn("priced", holds_number(year_cells))
         .withColumn("mark", mark)
-        .withColumn("footnote", first_note.over(Window.partitionBy(*REPORT, "mark")))
+        .withColumn("footnote", first_note.over(same_mark))
         .filter("priced")
         .withColumn("country", strip(F.expr("left(label, length(label) - length(mark))")))
     )
