@@ -1,0 +1,53 @@
+"""Files that tasks stream to and from a folder which all executors reach.
+
+The folder may lie on a shared mount or in any store that PyArrow opens, such as HDFS, S3 or GCS.
+"""
+
+import io
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from cropledger.storage import files
+
+_BUFFER_BYTES = 1 << 20
+# Hadoop's names for stores that PyArrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make ``folder`` and return its full name. Raises ``FileExistsError`` if it holds anything."""
+    uri = files.qualified(spark, folder)
+    if files.list_names(spark, uri):
+        raise FileExistsError(f"{folder} is not empty")
+    file_system, path = _locate(uri)
+    file_system.create_dir(path)
+    return uri
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[BinaryIO]:
+    """Write under a hidden name and rename at the end.
+
+    A task that is lost leaves no half file in view, and one that runs twice leaves a single copy.
+    """
+    file_system, path = _locate(uri)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        yield stream
+    file_system.move(draft, path)
+
+
+def open_file(uri: str, buffer_bytes: int = _BUFFER_BYTES) -> BinaryIO:
+    file_system, path = _locate(uri)
+    return io.BufferedReader(file_system.open_input_file(path), buffer_bytes)
