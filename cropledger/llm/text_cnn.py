@@ -118,19 +118,25 @@ class TextCnn:
 def _telling_features(groups: list[list[bytes]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that get an embedding, and how surely each marks label 1 on its own.
 
-    That evidence is a cautious (Wilson) bound on the share of label 1 among the texts with the feature,
-    above the share among all. Telling features come first, then frequent ones, which phrases are made of.
+    A feature is counted once for each distinct word of a text that has it. Its evidence is a cautious (Wilson)
+    bound on the share of those counts that come with label 1, above that share for all features. Telling
+    features come first, then frequent ones, which phrases are made of.
     """
-    present = [sorted_distinct(features.ravel()) for group in groups for features in word_features(group)]
-    features, texts = np.unique(np.concatenate(present), return_counts=True)
-    features, texts = features[texts > 2], texts[texts > 2]
+    texts = (features for group in groups for features in word_features(group))
+    present = [features[np.unique(features[:, 0], return_index=True)[1]].ravel() for features in texts]
     in_positives = np.sort(np.concatenate([found for found, label in zip(present, labels) if label]))
-    positives = np.searchsorted(in_positives, features, side="right") - np.searchsorted(in_positives, features)
-    z, base = 3.0, labels.mean()
-    bound = (positives + z * z / 2 - z * np.sqrt(positives * (1 - positives / texts) + z * z / 4)) / (texts + z * z)
+    present = np.concatenate(present)
+    present.sort()
+    features = sorted_distinct(present[2:][present[2:] == present[:-2]])
+    total, positives = (
+        np.searchsorted(among, features, side="right") - np.searchsorted(among, features)
+        for among in (present, in_positives)
+    )
+    z, base = 2.0, len(in_positives) / (len(present) + 1)
+    bound = (positives + z * z / 2 - z * np.sqrt(positives * (1 - positives / total) + z * z / 4)) / (total + z * z)
     evidence = ((bound - base) / (1 - base)).clip(0)
-    order = np.lexsort((-texts, -evidence))[:MAX_EMBEDDINGS]
-    return features[order], evidence[order] ** 2
+    order = np.lexsort((-total, -evidence))[:MAX_EMBEDDINGS]
+    return features[order], (evidence[order] / evidence.max(initial=0.25)) ** 2
 
 
 def train_cnn(groups: list[list[bytes]], labels: np.ndarray, *, epochs: int, seed: int) -> TextCnn:
