@@ -4,6 +4,9 @@ import json
 import re
 from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_REMEMBERED_WORDS = 600_000
@@ -32,8 +35,9 @@ _WORDWISE_STEPS = {
         ],
     },
 }
-# Those steps make one piece of a run of Latin-1 letters, and another of the marks after it.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# What those steps come to for printable ASCII and Latin-1 letters. Special tokens start with "<".
+_PLAIN_WORD = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
+_PLAIN_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+")
 # Byte-level vocabularies show the bytes that don't print as the code points from 256 on.
 _SHOWN_AS = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -60,10 +64,10 @@ class _WordMemory(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
+        if not _PLAIN_WORD.fullmatch(text):
             ids = _packed_ids(self._tokenizer, text)
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
+        elif (pieces := _PLAIN_PIECE.findall(text.lower())) != [text]:
+            ids = b"".join([self[piece.encode()] for piece in pieces])
         else:
             piece = text if text.isascii() else word.decode("latin-1").translate(_SHOWN_AS)
             ids = array("I", [token.id for token in self._split_piece(piece)]).tobytes()
@@ -88,13 +92,17 @@ class TextEncoder:
         self._tokenizer: Tokenizer | None = None
         self._words: _WordMemory | None = None
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, packed as unsigned 32-bit integers."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, packed as unsigned 32-bit integers."""
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._json)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
             self._words = _WordMemory(self._tokenizer)
-        if self._is_wordwise:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return _packed_ids(self._tokenizer, text.decode(errors="replace"))
+        if not self._is_wordwise:
+            return [_packed_ids(self._tokenizer, text.decode(errors="replace")) for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.values.view(pa.binary()).dictionary_encode()
+        distinct_ids = pa.array(list(map(self._words.__getitem__, np.asarray(coded.dictionary))), pa.binary())
+        ids_by_word = pa.ListArray.from_arrays(words.offsets, distinct_ids.take(coded.indices))
+        return pc.binary_join(ids_by_word, b"").to_pylist()

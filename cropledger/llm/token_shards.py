@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from cropledger.llm.encoding import TextEncoder
 from cropledger.llm.rows import shuffle_partitions, with_offset
 from cropledger.llm.shared_files import create_file, new_folder, open_file
-from cropledger.llm.tasks import arrow_schema, share, utf8
+from cropledger.llm.tasks import arrow_schema, share, text_groups, utf8
 from cropledger.llm.wavelet import WaveletMatrix, write_matrix
 from cropledger.storage import files
 from cropledger.storage.scratch import materialize
 
 _WRITTEN = "file string, task int, part int, n_documents bigint, n_tokens bigint"
 _READ_AHEAD_BYTES = 64 << 10
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def _fill_shards(
@@ -32,8 +33,9 @@ def _fill_shards(
     end = np.uint32(end_id).tobytes()
     doc_ids, ends, tokens = [], [], bytearray()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            tokens += encoder.encode(text.as_py()) + end
+        encoded = (ids for group in text_groups(batch["text"], _TEXT_BYTES_AT_ONCE) for ids in encoder.encode(group))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+            tokens += ids + end
             doc_ids.append(doc_id)
             ends.append(len(tokens) // len(end))
             if ends[-1] >= shard_tokens:
