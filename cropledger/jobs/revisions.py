@@ -89,6 +89,7 @@ def revision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     This tells how much to trust a figure that is new. ``mean_log_change`` is the bias of first
     reports and ``mean_abs_log_change`` their error, over restated figures that are positive both times.
+    A figure counts as revised even if a later release undid the revision.
     """
     change = "if(first_amount > 0 AND last_amount > 0, ln(last_amount) - ln(first_amount), NULL)"
     return (
@@ -99,12 +100,13 @@ def revision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count("*").alias("reports"),
             F.min_by("amount", "release_id").alias("first_amount"),
             F.max_by("amount", "release_id").alias("last_amount"),
+            F.expr("min(amount) < max(amount) AS was_revised"),
         )
         .filter("reports > 1")
         .groupBy("publisher_id", "dataset")
         .agg(
             F.count("*").alias("restated_figures"),
-            F.expr("count_if(first_amount != last_amount) AS revised_figures"),
+            F.expr("count_if(was_revised) AS revised_figures"),
             F.expr(f"avg({change}) AS mean_log_change"),
             F.expr(f"avg(abs({change})) AS mean_abs_log_change"),
         )
