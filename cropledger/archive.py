@@ -1,6 +1,6 @@
 """A folder of stored tables, and the views of it that most jobs start from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ class Archive:
 
     spark: SparkSession
     folder: str
+    _skews: dict[tuple[str, ...], Skew] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -45,15 +46,11 @@ class Archive:
         rows = self.table("report_rows").filter(_HAS_KEYS)
         return rows.filter(F.col("dataset").isin(*datasets)) if datasets else rows
 
-    @cached_property
-    def _skew_of_all(self) -> Skew:
-        return measure_skew(self.rows())
-
     def skew(self, *datasets: str) -> Skew:
-        """Whether a release has too many rows for one task. Mostly one count answers for all datasets."""
-        if not datasets or self._skew_of_all is Skew.NONE:
-            return self._skew_of_all
-        return measure_skew(self.rows(*datasets))
+        """Whether a release has too much of these datasets for one task. Only they are measured, and once."""
+        if datasets not in self._skews:
+            self._skews[datasets] = measure_skew(self.rows(*datasets))
+        return self._skews[datasets]
 
     def sheets(self, *datasets: str) -> DataFrame:
         """The classified rows of the current sheets."""

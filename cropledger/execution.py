@@ -10,7 +10,7 @@ from operator import and_
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.storage import files
@@ -19,26 +19,45 @@ BROADCAST_LIMIT_BYTES = 8 << 20
 BROADCAST_LIMIT_ROWS = 1_000_000
 ONE_WAVE_LIMIT_BYTES = 256 << 20
 MAX_CONCURRENT_ACTIONS = 8
+MAX_LISTED_KEYS = 256
 _MAX_FILES_TO_MEASURE = 64
 
 T = TypeVar("T")
 
 
-def _measure(spark: SparkSession, paths: Sequence[str], of_file: Callable[[SparkSession, str], int]) -> float:
-    if len(paths) > _MAX_FILES_TO_MEASURE:
-        return math.inf
-    return sum(of_file(spark, path) for path in paths)
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is read from, by the statistics that its plan already has."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
 
 
-def is_known_small(rows: DataFrame, *, max_rows: int, max_bytes: int = ONE_WAVE_LIMIT_BYTES) -> bool:
-    """Whether ``rows`` comes from a few Parquet files that stay within both limits. Runs no job."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    return (
-        bool(paths)
-        and all(path.endswith(".parquet") for path in paths)
-        and _measure(spark, paths, files.size_of) <= max_bytes
-        and _measure(spark, paths, files.parquet_row_count) <= max_rows
-    )
+def input_file_count(rows: DataFrame) -> int:
+    """As ``len(rows.inputFiles())``, without bringing the names into Python."""
+    return len(rows._jdf.inputFiles())
+
+
+def fits_one_wave(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= ONE_WAVE_LIMIT_BYTES
+
+
+def is_known_small(
+    rows: DataFrame, *, max_rows: int, max_bytes: int = ONE_WAVE_LIMIT_BYTES, max_values: float = math.inf
+) -> bool:
+    """Whether ``rows`` comes from a few Parquet files that stay within the limits. Runs no job.
+
+    ``max_values`` is for the fullest column, and counts the elements of arrays.
+    """
+    if input_bytes(rows) > max_bytes or not 0 < input_file_count(rows) <= _MAX_FILES_TO_MEASURE:
+        return False
+    paths = rows.inputFiles()
+    if not all(path.endswith(".parquet") for path in paths):
+        return False
+    row_counts, value_counts = zip(*(files.parquet_counts(rows.sparkSession, path) for path in paths))
+    return sum(row_counts) <= max_rows and sum(value_counts) <= max_values
+
+
+def can_broadcast(lookup: DataFrame) -> bool:
+    return is_known_small(lookup, max_rows=BROADCAST_LIMIT_ROWS, max_bytes=BROADCAST_LIMIT_BYTES)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -47,34 +66,58 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Otherwise the join is left to Spark, which shuffles it and splits skewed partitions. Use this
     only where the side is not much larger than its sources.
     """
-    is_small = is_known_small(lookup, max_rows=BROADCAST_LIMIT_ROWS, max_bytes=BROADCAST_LIMIT_BYTES)
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if can_broadcast(lookup) else lookup
+
+
+def scan_filters(keys: DataFrame) -> dict[str, Column]:
+    """For each column of ``keys``, a condition that its values meet and that a scan can skip data by.
+
+    That is the list of the values if ``keys`` has few rows, and their range otherwise.
+    """
+    listed = keys.limit(MAX_LISTED_KEYS + 1).collect()
+    if len(listed) <= MAX_LISTED_KEYS:
+        return {key: F.col(key).isin(list({row[key] for row in listed})) for key in keys.columns}
+    bounds = keys.selectExpr(*[f"array(min({key}), max({key}))" for key in keys.columns]).first()
+    return {key: F.col(key).between(*bound) for key, bound in zip(keys.columns, bounds)}
 
 
 def only_matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that keeps the rows which agree with a row of ``keys`` in all its columns.
 
-    The range of each key column is looked up now and pushed to the scan. When the keys are the few
-    recent releases of a long history, Parquet's statistics then skip nearly all of that history.
+    The keys are looked up now and pushed to the scan. When they are the few recent releases of a long
+    history, Parquet's statistics then skip nearly all of that history.
     """
-    bounds = keys.selectExpr(*[f"array(min({key}), max({key}))" for key in keys.columns]).first()
-    in_range = reduce(and_, [F.col(key).between(*bound) for key, bound in zip(keys.columns, bounds)])
-    wanted = broadcast_if_small(keys)
-    return lambda rows: rows.filter(in_range).join(wanted, keys.columns, "left_semi")
+    may_match, wanted = reduce(and_, scan_filters(keys).values()), broadcast_if_small(keys)
+    return lambda rows: rows.filter(may_match).join(wanted, keys.columns, "left_semi")
+
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Repartitioning to this stated number keeps Spark from merging small rows that mean much work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+
+def spread(rows: DataFrame, keys: Sequence[str] = (), *, like: DataFrame | None = None) -> DataFrame:
     """Partition, by ``keys`` if any, ahead of a step that makes many rows of each, such as an unpivot.
 
     Adaptive execution sizes partitions by the bytes that enter them, and would hand a small input
-    to a single core however much it grows. Small inputs therefore get one partition per core.
+    to a single core however much it grows. Small inputs therefore get one partition per core. With
+    ``like``, the rows get the partitions that those rows were given.
     """
-    spark = rows.sparkSession
-    if _measure(spark, rows.inputFiles(), files.size_of) <= ONE_WAVE_LIMIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    if fits_one_wave(rows if like is None else like):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return rows.repartition(*keys) if keys else rows
 
 
+def union_in_place(first: DataFrame, second: DataFrame) -> DataFrame:
+    """A union by name, with nulls for missing columns, for sides that may be partitioned alike.
+
+    Spark 4.1 then plans no shuffle after the union. But if the first side turns out to reuse another
+    branch's shuffle, its keys no longer compare as equal at run time, the partitions aren't merged, and
+    later groups come out split. Fresh aliases on that side keep the comparison the same throughout.
+    """
+    return first.toDF(*first.columns).unionByName(second, allowMissingColumns=True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in the block; lost blocks are recomputed."""

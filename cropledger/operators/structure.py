@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.datasets import INDICATOR_PRICES
-from cropledger.execution import broadcast_if_small, is_known_small, only_matching, spread
+from cropledger.execution import broadcast_if_small, is_known_small, only_matching, spread, union_in_place
 from cropledger.functions.text import row_label, snake_name, year_of
 from cropledger.keys import RELEASE, REPORT, SHEET
 from cropledger.storage.scratch import materialize
@@ -23,7 +23,9 @@ from cropledger.storage.scratch import materialize
 HEADER_ROW = 4
 
 # The most rows of one release that go to one task, and the pieces into which sheets are cut beyond.
+# A wide row counts once for every ``ROW_CELLS`` cells.
 MAX_RELEASE_ROWS = 1 << 18
+ROW_CELLS = 64
 BLOCK_ROWS = 1 << 14
 
 _NO_LAYOUT = (
@@ -153,7 +155,7 @@ def classify_in_blocks(rows: DataFrame, layouts: DataFrame | None, *, keep_super
     )
     own = described.selectExpr("*", f"{own_block} AS block").join(blocks, [*SHEET, "block"], "left_semi")
     borrowed = described.join(blocks.selectExpr(*SHEET, "block", "explode(needs) AS row_no"), [*SHEET, "row_no"])
-    classified = _read_downwards(own.unionByName(borrowed), (*SHEET, "block"))
+    classified = _read_downwards(union_in_place(own, borrowed), (*SHEET, "block"))
     return classified.filter(f"block = {own_block}").drop("block")
 
 
@@ -166,10 +168,11 @@ class Skew(Enum):
 
 
 def _release_sizes(rows: DataFrame) -> DataFrame:
-    """Per release, its ``stored`` rows and a bound on the distinct ones. This never reads a cell."""
+    """Per release, its ``stored`` rows and a bound on the distinct ones, wide rows counting as several."""
+    load = f"greatest(1, ceil(size(cells) / {ROW_CELLS}))"
     return (
         rows.groupBy(*SHEET)
-        .agg(F.expr("count(*) AS stored"), F.expr("max(row_no) - min(row_no) + 1 AS span"))
+        .agg(F.expr(f"sum({load}) AS stored"), F.expr(f"(max(row_no) - min(row_no) + 1D) * max({load}) AS span"))
         .groupBy(*RELEASE)
         .agg(F.expr("sum(stored) AS stored"), F.expr("sum(least(stored, span)) AS at_most_distinct"))
     )
@@ -184,8 +187,8 @@ def split_off_oversized(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def measure_skew(rows: DataFrame) -> Skew:
-    """Count the report rows of each release, unless all of them together are few."""
-    if is_known_small(rows, max_rows=MAX_RELEASE_ROWS):
+    """Measure each release, unless all the report rows together have few rows and cells."""
+    if is_known_small(rows, max_rows=MAX_RELEASE_ROWS, max_values=MAX_RELEASE_ROWS * ROW_CELLS):
         return Skew.NONE
     largest = _release_sizes(rows).selectExpr("nvl(max(stored), 0)", "nvl(max(at_most_distinct), 0)")
     stored, distinct = largest.first()

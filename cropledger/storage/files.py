@@ -2,6 +2,8 @@
 
 from contextlib import closing
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +19,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _locate(spark, path)
-    return file_system.getFileStatus(hadoop_path).isDirectory()
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isDirectory()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -26,18 +28,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
+def parquet_counts(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The rows of a Parquet file named by ``DataFrame.inputFiles``, and the values of its fullest column."""
     file_system, hadoop_path = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return file_system.getFileStatus(hadoop_path).getLen()
-
-
-def parquet_row_count(spark: SparkSession, uri: str) -> int:
-    """The number of rows in a Parquet file named by ``DataFrame.inputFiles``, from its footer."""
-    file_system, hadoop_path = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(reader_class.open(file_system.getConf(), hadoop_path)) as reader:
-        return reader.getRecordCount()
+    with closing(file_system.open(hadoop_path)) as stream:
+        end = file_system.getFileStatus(hadoop_path).getLen() - 8
+        stream.seek(end)
+        stream.seek(end - int.from_bytes(stream.readNBytes(4), "little"))
+        footer = pq.read_metadata(pa.BufferReader(bytes(stream.readAllBytes())))
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    values = sum(max(group.column(at).num_values for at in range(footer.num_columns)) for group in groups)
+    return footer.num_rows, values
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

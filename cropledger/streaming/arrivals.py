@@ -61,7 +61,7 @@ def stream_daily_arrivals(spark: SparkSession, tables_dir: str, output_dir: str
     """Count landed files per publisher and day of publication, with how many came late."""
     store = TableStore(spark, output_dir)
     sizes = table_stream(Archive(spark, tables_dir), "workbook_files", store, file_sizes)
-    keep_daily_arrivals(sizes, store).awaitTermination()
+    keep_daily_arrivals(sizes, store)
     return store.read(DAILY_ARRIVALS)
 
 
@@ -107,27 +107,37 @@ def _sessions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _overlapping(store: TableStore, name: str, start: str, end: str, spans: DataFrame) -> DataFrame:
+    """The stored rows whose time from ``start`` to ``end`` meets their publisher's from ``since`` to ``until``.
+
+    The publishers and the bounds of all spans reach the scan, and the tables are written in that order.
+    """
+    spans = materialize(spans)
+    bounds = spans.selectExpr("string(min(since))", "string(max(until))").first()
+    since, until = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+    nearby = store.read_related(name, spans, ["publisher_id"]).filter((F.col(end) >= since) & (F.col(start) <= until))
+    return (
+        nearby.join(broadcast_if_small(spans), "publisher_id")
+        .filter(f"{end} >= since AND {start} <= until")
+        .select(nearby.columns)
+    )
+
+
 def _update_sessions(batch: DataFrame, change: Transaction) -> None:
     """Work out again just the sessions that the batch's span of time can reach."""
-    added = change.append(DELIVERIES, _deliveries(batch))
+    added = change.append(DELIVERIES, _deliveries(batch).orderBy("publisher_id", "slot", "release_id"))
     if SESSIONS not in change.store.tables:
-        change.replace(SESSIONS, _sessions(added))
+        change.replace(SESSIONS, _sessions(added).orderBy(*_SESSION))
         return
-    reached = materialize(
-        change.store.read(SESSIONS)
-        .join(broadcast_if_small(_span(added, "publisher_id")), "publisher_id")
-        .filter(f"session_end >= first_at - {_GAP} AND session_start <= last_at + {_GAP}")
+    reach = added.groupBy("publisher_id").agg(
+        F.expr(f"min(first_at) - {_GAP} AS since"), F.expr(f"max(last_at) + {_GAP} AS until")
     )
+    reached = materialize(_overlapping(change.store, SESSIONS, "session_start", "session_end", reach))
     reopened = reached.groupBy("publisher_id").agg(
         F.min("session_start").alias("since"), F.max("session_end").alias("until")
     )
-    earlier = (
-        change.store.read(DELIVERIES)
-        .join(broadcast_if_small(reopened), "publisher_id")
-        .filter("first_at BETWEEN since AND until")
-        .select(added.columns)
-    )
-    change.replace_groups(SESSIONS, _sessions(added.union(earlier)), reached.select(*_SESSION))
+    earlier = _overlapping(change.store, DELIVERIES, "first_at", "last_at", reopened)
+    change.replace_groups(SESSIONS, _sessions(added.union(earlier)).orderBy(*_SESSION), reached.select(*_SESSION))
 
 
 def keep_delivery_sessions(rows: DataFrame, store: TableStore, poll_every: str | None = None) -> StreamingQuery:
@@ -139,5 +149,5 @@ def stream_delivery_sessions(spark: SparkSession, tables_dir: str, output_dir: s
     """Group a publisher's arriving rows into bursts, so that one rebuild can follow each burst."""
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
     rows = table_stream(archive, "report_rows", store, _without_cells)
-    keep_delivery_sessions(rows, store).awaitTermination()
+    keep_delivery_sessions(rows, store)
     return store.read(SESSIONS)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.archive import Archive
 from cropledger.datasets import INDICATOR_PRICES
-from cropledger.execution import cached
+from cropledger.execution import broadcast_if_small, cached
 from cropledger.keys import FACT_KEY, FILE, SHEET
 from cropledger.operators.facts import facts, newer_than_stored
 from cropledger.operators.sheets import claimed, figures
@@ -17,6 +17,7 @@ from cropledger.storage.store import TableStore, Transaction
 from cropledger.streaming.runner import apply_batches, table_stream
 
 FIGURES = "workbook_figures"
+SEEN = "seen_workbooks"
 QUARANTINE = "quarantined_workbooks"
 LATEST_FIGURES = "latest_landed_figures"
 
@@ -32,26 +33,27 @@ def keep_workbook_figures(
 ) -> StreamingQuery:
     """Append each workbook's figures to ``workbook_figures`` once, and quarantine unreadable workbooks.
 
-    The query's state is the key of every workbook seen, so a redelivered one isn't even decoded.
+    The table ``seen_workbooks`` has the key of every workbook, so a redelivered one isn't even decoded.
     """
 
     def append_figures(batch: DataFrame, change: Transaction) -> None:
-        with cached(workbooks.decode_workbooks(batch)) as decoded:
+        seen = materialize(store.read_related(SEEN, change.append(SEEN, batch.select(*FILE).distinct()), FILE))
+        unseen = batch.join(broadcast_if_small(seen), list(FILE), "left_anti")
+        with cached(workbooks.decode_workbooks(unseen)) as decoded:
             tidy = _figures_of_each(decoded, layouts).select(
                 *FILE, "dataset", "row_no", "col_no", "section", "country", "period_year", "amount"
             )
             change.append(FIGURES, tidy)
             change.append(QUARANTINE, workbooks.unreadable(decoded))
 
-    unseen = workbooks.workbooks_among(files).dropDuplicates(list(FILE))
-    return apply_batches(FIGURES, unseen, store, append_figures, poll_every)
+    return apply_batches(FIGURES, workbooks.workbooks_among(files), store, append_figures, poll_every)
 
 
 def stream_workbook_figures(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode and tidy workbooks as they land, appending their figures exactly once."""
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
     files = table_stream(archive, "workbook_files", store)
-    keep_workbook_figures(files, archive.layouts, store).awaitTermination()
+    keep_workbook_figures(files, archive.layouts, store)
     return store.read(FIGURES)
 
 
@@ -73,7 +75,7 @@ def keep_latest_figures(
         )
         stored = store.read_related(LATEST_FIGURES, incoming, ["publisher_id"])
         newer = newer_than_stored(incoming, stored, FACT_KEY, _PRECEDENCE)
-        change.upsert(LATEST_FIGURES, newer.select(incoming.columns), FACT_KEY)
+        change.upsert(LATEST_FIGURES, newer.select(incoming.columns).orderBy(*FACT_KEY), FACT_KEY)
 
     return apply_batches(LATEST_FIGURES, files, store, upsert_newer, poll_every)
 
@@ -82,5 +84,5 @@ def stream_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str
     """Keep each publisher's latest figures up to date as workbooks land in any order."""
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
     files = table_stream(archive, "workbook_files", store)
-    keep_latest_figures(files, archive.layouts, store).awaitTermination()
+    keep_latest_figures(files, archive.layouts, store)
     return store.read(LATEST_FIGURES)

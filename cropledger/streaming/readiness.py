@@ -73,5 +73,5 @@ def stream_release_readiness(spark: SparkSession, tables_dir: str, output_dir: s
     """Watch workbooks and population files land, and announce each release that can be built."""
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
     streams = [table_stream(archive, name, store) for name in ("workbook_files", "population_files")]
-    keep_release_readiness(*streams, archive.layouts, store).awaitTermination()
+    keep_release_readiness(*streams, archive.layouts, store)
     return store.read(READINESS)

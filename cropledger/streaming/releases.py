@@ -61,7 +61,7 @@ def stream_stock_ledger(spark: SparkSession, tables_dir: str, output_dir: str |
     """Keep the stock ledger current while sheets arrive late, in pieces or as replacements."""
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
     rows = table_stream(archive, "report_rows", store, _crop_rows)
-    keep_stock_ledger(rows, archive.layouts, store).awaitTermination()
+    keep_stock_ledger(rows, archive.layouts, store)
     return store.read(STOCK_LEDGER)
 
 
@@ -96,5 +96,5 @@ def stream_grower_benchmark(spark: SparkSession, tables_dir: str, output_dir: st
     """Match grower prices with their release's benchmark as the two workbooks land, in any order."""
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
     files = table_stream(archive, "workbook_files", store, _price_workbooks)
-    keep_grower_benchmark(files, archive.layouts, store).awaitTermination()
+    keep_grower_benchmark(files, archive.layouts, store)
     return store.read(GROWER_BENCHMARK)

@@ -4,9 +4,12 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.archive import Archive
+from cropledger.execution import input_bytes, input_file_count
+from cropledger.keys import FILE
 from cropledger.sources.tables import table_path
 from cropledger.storage import files
 from cropledger.storage.store import TableStore, Transaction
@@ -22,6 +25,12 @@ def _whole(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose content no row of the same file in ``others`` has."""
+    content = F.struct(*FILE, F.xxhash64(*rows.columns).alias("hash"))
+    return rows.join(others.select(content.alias("seen")), content == F.col("seen"), "left_anti")
+
+
 def table_stream(
     archive: Archive,
     name: str,
@@ -30,9 +39,10 @@ def table_stream(
 ) -> DataFrame:
     """Stream one of the archive's tables, reduced by the filter or projection ``narrow``.
 
-    A backlog is worked off in several batches, so that a stop loses little. A table that is a
-    folder is read in place as files are added. A file is the least that a batch can take, so a table
-    that is one file is first cut by ``landed_at`` into slices, kept beside the store's checkpoint.
+    A backlog is worked off in several batches, so that a stop loses little. A table that is a folder is
+    read in place as files are added. Any other, a single file or a table that ``ingest`` has committed,
+    changes as a whole. At each start, its rows that the stream hasn't had are told by their content and
+    cut by ``landed_at`` into slices, kept beside the store's checkpoint.
     """
     spark, table, path = archive.spark, archive.table(name), table_path(archive.folder, name)
 
@@ -42,15 +52,15 @@ def table_stream(
         return reader.option("maxFileAge", _NO_AGE_LIMIT).parquet(folder)
 
     if files.is_folder(spark, path):
-        return narrow(read(table, path, len(table.inputFiles())))
+        return narrow(read(table, path, input_file_count(table)))
 
-    rows, size = narrow(table), files.size_of(spark, *table.inputFiles())
-    slice_count = BACKLOG_BATCHES * math.ceil(size / BACKLOG_BATCHES / _SLICE_BYTES)
-    inbox = f"{store.path}/slices/{name}-{narrow.__name__.strip('_<>')}"
-    if not files.exists(spark, f"{inbox}/{size}/_SUCCESS"):
-        slices = rows.repartitionByRange(slice_count, "landed_at")
-        slices.write.mode("append").parquet(f"{inbox}/{size}")
-    return read(rows, f"{inbox}/*", slice_count)
+    rows, inbox = narrow(table), f"{store.path}/slices/{name}-{narrow.__name__.strip('_<>')}"
+    slice_count = BACKLOG_BATCHES * math.ceil(input_bytes(table) / BACKLOG_BATCHES / _SLICE_BYTES)
+    if has_run := files.exists(spark, inbox):
+        rows = _not_among(rows, spark.read.schema(rows.schema).parquet(inbox))
+    if not (has_run and rows.isEmpty()):
+        rows.repartitionByRange(slice_count, "landed_at").write.mode("append").parquet(inbox)
+    return read(rows, inbox, slice_count)
 
 
 def apply_batches(
@@ -63,7 +73,9 @@ def apply_batches(
 ) -> StreamingQuery:
     """Start or resume the store's query ``name``, which commits what ``apply`` makes of each batch.
 
-    It ends once it has caught up, unless ``poll_every`` names an interval such as ``1 minute``.
+    Unless ``poll_every`` names an interval such as ``1 minute``, this returns once the query has caught
+    up, and its tables then exist even if there was no input.
+
     The batch id is committed with the tables, so a batch that Spark delivers again after a stop is
     skipped if, and only if, its changes are in the store.
     """
@@ -77,13 +89,19 @@ def apply_batches(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()
     )
+    if not poll_every:
+        query.awaitTermination()
+        if name not in store.last_batches:
+            with store.transaction({name: -1}) as change:
+                apply(store.spark.createDataFrame([], stream.schema), change)
+    return query
 
 
 def accumulate(change: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -169,3 +169,23 @@ def test_late_row_joins_two_sessions(spark, tmp_path):
 
     assert land(0, 60, 90.001).count() == 3
     assert_same_rows(land(30), [(1, at[0], at[60], 3, 1), (1, at[90.001], at[90.001], 1, 1)])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path, name):
+    inbox = Inbox(tmp_path)
+    for table in ("report_rows", "workbook_files", "population_files"):
+        (inbox.folder / f"{table}.parquet").mkdir()
+    result = inbox.run(spark, all_jobs()[name])
+    assert result.isEmpty() and "publisher_id" in result.columns
+
+
+def test_a_file_replaced_by_one_of_equal_size_is_read_and_known_rows_are_not(spark, tmp_path):
+    path, output, sizes = tmp_path / "workbook_files.parquet", tmp_path / "out", set()
+    for names in ("ab", "bc", "bc"):
+        write_table(path, "workbook_files", [(1, 1, name, None, LANDED, b"12") for name in names])
+        sizes.add(path.stat().st_size)
+        counted = arrivals.stream_daily_arrivals(spark, str(tmp_path), str(output))
+    assert len(sizes) == 1
+    assert_same_rows(counted.select("file_count"), [(3,)])
+    assert spark.read.parquet(f"{output}/slices/*").count() == 3
