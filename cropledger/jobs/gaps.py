@@ -7,11 +7,9 @@ from cropledger.archive import Archive
 from cropledger.datasets import MEMBER_TRADE
 from cropledger.keys import FACT_KEY, REPORT
 from cropledger.operators import apportion
-from cropledger.operators.facts import facts
-from cropledger.operators.proportional import fill_by_joins, fill_by_release
+from cropledger.operators.proportional import fill_gaps
 from cropledger.operators.series import interpolate
-from cropledger.operators.sheets import SHEET_POSITION, figures
-from cropledger.operators.structure import Skew, classify_in_blocks, classify_stored_rows, split_off_oversized
+from cropledger.operators.sheets import SHEET_POSITION
 
 
 def pooled_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,16 +78,7 @@ def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def proportional_gap_fill(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
-    """Estimate every gap of a sheet from the country's size and the year's level.
-
-    Each release is fitted inside one task, except those that are too large for it.
-    """
+    """Estimate every gap of a sheet from the country's size and the year's level."""
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    archive = Archive(spark, tables_dir)
-    if archive.skew() is not Skew.OVERSIZED:
-        return fill_by_release(archive.facts(), iterations)
-    usual, oversized = split_off_oversized(archive.rows())
-    return fill_by_release(facts(figures(classify_stored_rows(usual, archive.layouts))), iterations).union(
-        fill_by_joins(facts(figures(classify_in_blocks(oversized, archive.layouts))), iterations)
-    )
+    return fill_gaps(Archive(spark, tables_dir).facts(), iterations)

@@ -2,78 +2,89 @@
 
 Sizes and levels are fitted in turn to a report's positive facts, starting from levels of 1
 (iterative proportional fitting). A gap is a series and a year that both have a factor, but no fact
-of any sign. Both functions here give the same rows: ``period_year`` and ``estimate`` per gap.
+of any sign.
+
+A series is one row, and a report's series are dealt over as many blocks as its facts fill. A pass sends
+each block the report's levels and gets a sum per year back. Years have four digits, which bounds every
+array here, so a report may be of any length and width.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.execution import broadcast_if_small, ship_with_tasks
-from cropledger.keys import RELEASE, REPORT, SERIES
+from cropledger.keys import REPORT, SERIES
 from cropledger.storage.scratch import materialize
 
-_YEAR = (*REPORT, "period_year")
-
-
-def _fit_report(
-    series: np.ndarray, years: np.ndarray, amounts: np.ndarray, iterations: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each gap: the position of some fact of its series, its year and its estimate."""
-    _, some_fact, row = np.unique(series, return_index=True, return_inverse=True)
-    years, column = np.unique(years, return_inverse=True)
-    reported = np.full((len(some_fact), len(years)), np.nan)
-    reported[row, column] = amounts
-    rows, columns = (reported > 0).any(axis=1), (reported > 0).any(axis=0)
-    reported = reported[rows][:, columns]
-
-    counted = (reported > 0).astype(float)
-    positive = np.where(reported > 0, reported, 0.0)
-    series_totals, year_totals = positive.sum(axis=1), positive.sum(axis=0)
-    sizes, levels = np.ones_like(series_totals), np.ones_like(year_totals)
-    for _ in range(iterations):
-        sizes = series_totals / counted.dot(levels)
-        levels = year_totals / sizes.dot(counted)
-    gap_row, gap_column = np.nonzero(np.isnan(reported))
-    return some_fact[rows][gap_row], years[columns][gap_column], sizes[gap_row] * levels[gap_column]
-
-
-def _fit_release(facts: pa.Table, iterations: int) -> pa.Table:
-    dataset, section, country = (
-        facts[name].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-        for name in ("dataset", "section", "country")
+FACTS_PER_BLOCK = 1 << 18
+_PASSES_PER_PLAN = 5
+
+
+def _years(facts: DataFrame) -> DataFrame:
+    """Each report's years that get a factor: their ``place`` from 0, their ``total``, and the report's ``blocks``."""
+    report = Window.partitionBy(*REPORT)
+    return (
+        facts.filter("amount > 0")
+        .groupBy(*REPORT, "period_year")
+        .agg(F.sum("amount").alias("total"), F.count("*").alias("facts"))
+        .withColumn("place", F.row_number().over(report.orderBy("period_year")) - 1)
+        .withColumn("blocks", F.ceil(F.sum("facts").over(report) / FACTS_PER_BLOCK))
     )
-    series = section * len(facts) + country
-    years, amounts = facts["period_year"].to_numpy(), facts["amount"].to_numpy()
-    gaps = []
-    for report in (np.flatnonzero(dataset == code) for code in np.unique(dataset)):
-        some_fact, year, estimate = _fit_report(series[report], years[report], amounts[report], iterations)
-        gaps.append((report[some_fact], year, estimate))
-    some_fact, year, estimate = map(np.concatenate, zip(*gaps))
-    keys = facts.select(SERIES).take(some_fact)
-    return keys.append_column("period_year", pa.array(year)).append_column("estimate", pa.array(estimate))
-
-
-def fill_by_release(facts: DataFrame, iterations: int) -> DataFrame:
-    """Fit each release in the task that holds its facts. No release may be too large for that."""
-    schema = facts.selectExpr(*SERIES, "period_year", "amount AS estimate").schema
-    ship_with_tasks(_fit_release)
-    return facts.groupBy(*RELEASE).applyInArrow(lambda release: _fit_release(release, iterations), schema)
-
-
-def fill_by_joins(facts: DataFrame, iterations: int) -> DataFrame:
-    """Fit reports of any size, at the price of two passes over all facts per iteration."""
-    facts = materialize(facts)
-    positive = facts.filter("amount > 0")
-    weighted = positive.withColumn("level", F.lit(1.0))
-    for _ in range(iterations):
-        sizes = materialize(weighted.groupBy(*SERIES).agg(F.expr("sum(amount) / sum(level) AS size")))
-        weighted = positive.join(broadcast_if_small(sizes), list(SERIES))
-        levels = materialize(weighted.groupBy(*_YEAR).agg(F.expr("sum(amount) / sum(size) AS level")))
-        weighted = positive.join(broadcast_if_small(levels), list(_YEAR))
+
+
+def _series(facts: DataFrame, years: DataFrame) -> DataFrame:
+    """The series that get a factor, with the places of their ``reported`` years and of those ``counted``."""
     return (
-        sizes.join(levels, list(REPORT))
-        .join(facts, [*SERIES, "period_year"], "left_anti")
-        .selectExpr(*SERIES, "period_year", "size * level AS estimate")
+        facts.join(years.drop("total", "facts"), [*REPORT, "period_year"])
+        .groupBy(*SERIES, F.expr("pmod(xxhash64(section, country), blocks) AS block"))
+        .agg(
+            F.expr("sum(if(amount > 0, amount, NULL)) AS total"),
+            F.expr("sort_array(collect_list(if(amount > 0, place, NULL))) AS counted"),
+            F.collect_list("place").alias("reported"),
+        )
+        .filter("total IS NOT NULL")
+    )
+
+
+def _by_place(value: str) -> str:
+    return f"sort_array(collect_list(struct(place, {value} AS value))).value"
+
+
+def _with_sizes(series: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each series beside its report, with the ``size`` that fits the report's ``levels``."""
+    by_block = reports.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    size = F.expr("try_divide(total, aggregate(counted, 0D, (sum, place) -> sum + levels[place]))")
+    return series.join(by_block.hint("merge"), [*REPORT, "block"]).withColumn("size", size)
+
+
+def _with_levels(reports: DataFrame, sized: DataFrame) -> DataFrame:
+    """Each report with the ``levels`` that fit the sizes of its series."""
+    weights = (
+        sized.select(*REPORT, "size", F.explode("counted").alias("place"))
+        .groupBy(*REPORT, "place")
+        .agg(F.sum("size").alias("weight"))
+        .groupBy(*REPORT)
+        .agg(F.expr(f"{_by_place('weight')} AS weights"))
+    )
+    levels = F.zip_with("totals", "weights", F.try_divide)
+    return reports.join(weights.hint("merge"), list(REPORT)).withColumn("levels", levels).drop("weights")
+
+
+def fill_gaps(facts: DataFrame, iterations: int) -> DataFrame:
+    """One row per gap, with its series, ``period_year`` and ``estimate``."""
+    facts = materialize(facts)
+    years = materialize(_years(facts))
+    series = materialize(_series(facts, years))
+    reports = materialize(
+        years.groupBy(*REPORT, "blocks").agg(
+            F.expr(f"{_by_place('period_year')} AS years"), F.expr(f"{_by_place('total')} AS totals")
+        )
     )
+    fitted = reports.withColumn("levels", F.expr("array_repeat(1D, size(years))"))
+    for left in reversed(range(iterations - 1)):
+        fitted = _with_levels(reports, _with_sizes(series, fitted))
+        if left % _PASSES_PER_PLAN == 0:
+            fitted = materialize(fitted)
+    last = _with_levels(reports, _with_sizes(series, fitted)).selectExpr(*REPORT, "levels AS last")
+    gaps = "array_except(sequence(0, size(years) - 1), reported)"
+    estimates = f"transform({gaps}, place -> struct(years[place] AS period_year, size * last[place] AS estimate))"
+    return _with_sizes(series, fitted.join(last, list(REPORT))).selectExpr(*SERIES, f"inline({estimates})")
