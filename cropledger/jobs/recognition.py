@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.archive import Archive
+from cropledger.execution import union_in_place
 from cropledger.functions.text import row_label
 from cropledger.keys import FILE, REPORT, SHEET
 from cropledger.operators.layouts import audit_layouts, propose_layouts
@@ -23,10 +24,9 @@ def infer_sheet_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     current = current_sheets(archive.rows())
     misfits = audit_layouts(archive.sheets()).filter("NOT is_valid")
-    wanted = (
-        unclaimed(current, archive.layouts)
-        .withColumn("reason", F.lit("no_layout"))
-        .unionByName(current.join(misfits, list(REPORT), "left_semi").withColumn("reason", F.lit("misfit")))
+    wanted = union_in_place(
+        unclaimed(current, archive.layouts).withColumn("reason", F.lit("no_layout")),
+        current.join(misfits, list(REPORT), "left_semi").withColumn("reason", F.lit("misfit")),
     )
     rows = archive.rows().join(wanted, list(SHEET)).select(*SHEET, "reason", "row_no", "cells")
     return propose_layouts(rows.distinct(), [*SHEET, "reason"]).withColumns(
@@ -37,16 +37,18 @@ def infer_sheet_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _sheet_tokens(rows: DataFrame) -> DataFrame:
     """One row per ``token`` that describes a sheet.
 
-    These are the words of its titles, the shape of its first headers, and its row labels. Digits
-    are masked, so that the years a sheet covers say nothing.
+    These are the words of its titles, its row labels, and the shape of every other cell. Digits are masked,
+    so that the years a sheet covers say nothing. A shape counts with its place: in a heading or the body,
+    next to the label or further right.
     """
     label = F.lower(row_label())
     words = F.regexp_extract_all(label, F.lit(r"\p{L}+"), 0)
-    shapes = F.expr("transform(slice(cells, 2, 2), (cell, at) -> at || ':' || mask(cell, 'x', 'x', '9'))")
     whole_label = F.array(F.translate(label, "012345678", "999999999"))
     # A header that has slipped down one row still counts as one.
-    is_heading = F.col("row_no") <= HEADER_ROW + 1
-    tokens = F.when(is_heading, F.flatten(F.array_compact(F.array(words, shapes)))).otherwise(whole_label)
+    is_heading = f"row_no <= {HEADER_ROW + 1}"
+    shape = f"concat({is_heading}, ':', at = 0, ':', mask(cell, 'x', 'x', '9'))"
+    shapes = F.expr(f"array_distinct(transform(slice(cells, 2, size(cells)), (cell, at) -> {shape}))")
+    tokens = F.flatten(F.array_compact(F.array(F.when(F.expr(is_heading), words).otherwise(whole_label), shapes)))
     return rows.select(*SHEET, F.explode_outer(tokens).alias("token"))
 
 

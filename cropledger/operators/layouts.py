@@ -1,22 +1,21 @@
 """Testing sheets against their layout, and reading a layout off a sheet."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.functions.text import number_of, row_label
 from cropledger.keys import REPORT
+from cropledger.operators.running import with_offset
 from cropledger.operators.sheets import holds_number, year_by_country
 from cropledger.storage.scratch import materialize
 
 _PERIOD_HEADER = r"\A(19|20)[0-9]{2}(\.0|/[0-9]{2,4})?\*?\z"
 _TOTAL_LABEL = r"(?i)\A(grand |sub-?|world )?totals?\z"
-# How many rows an aggregate inside a section may cover, and how far a sum may be off.
-_AGGREGATE_SIZES = range(2, 6)
+# How far, as a share of a row's own sum, the sum of its parts may be off.
 _SUM_TOLERANCE = 1e-4
+ROWS_PER_TASK = 1 << 14
 
 
 def audit_layouts(sheets: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def audit_layouts(sheets: DataFrame) -> DataFrame:
             in_header(f"size({years}) - size(array_distinct({years}))").alias("repeated_years"),
             in_header(f"size({headers}) - size({years})").alias("text_columns"),
             F.expr("count_if(row_role = 'entry') AS entry_rows"),
-            F.expr(f"if(count(marker_row) > 0, {unsectioned}, 0L) AS unsectioned_rows"),
+            F.expr(f"if(count_if(row_role = 'marker') > 0, {unsectioned}, 0L) AS unsectioned_rows"),
             F.count_if((F.col("row_role") == "footer") & holds_number()).alias("lost_rows"),
         )
         .withColumn("is_valid", F.expr(f"year_columns > 0 AND entry_rows > 0 AND {faults} = 0"))
@@ -64,73 +63,116 @@ def _row_profiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_body(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Find each sheet's header and body, and number the body's blocks, which blank rows divide.
+def _frames(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each sheet's header, the first row with the most cells that look like periods, and its last row with a number."""
+    header = "max(if(periods > 0, struct(periods, -row_no AS above), NULL))"
+    return profiles.groupBy(*keys).agg(
+        F.expr(f"-{header}.above AS header_row"),
+        F.expr(f"coalesce({header}.periods, 0) AS year_columns"),
+        F.expr("max(if(row_sum IS NULL, NULL, row_no)) AS last_body_row"),
+    )
+
+
+def _down_the_rows(rows: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
+    return with_offset(rows, group=group, cell=F.expr(f"row_no div {ROWS_PER_TASK}"), order=["row_no"], weight=weight)
 
-    The header is the first row with the most cells that look like periods. The body ends at the
-    last row with a number. Rows outside it have a null ``block_no``.
+
+def _body(profiles: DataFrame, frames: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The labelled rows of each body in their blocks, which blank rows divide, with the block's ``sum_so_far``."""
+    rows = profiles.join(frames, list(keys)).filter("row_no > header_row AND row_no <= last_body_row AND label != ''")
+    blocked = _down_the_rows(rows, keys, F.lit(1)).selectExpr(
+        *keys, "row_no - offset AS block_no", "row_no", "label", "row_sum"
+    )
+    summed = _down_the_rows(materialize(blocked), [*keys, "block_no"], F.col("row_sum"))
+    return summed.withColumn("sum_so_far", F.expr("offset + coalesce(row_sum, 0)")).drop("offset")
+
+
+def _aggregates(body: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The rows that are the sum of the two or more rows that follow them, however many those are.
+
+    For such a row, the running sum later reaches its own plus the row's. Running sums and these goals are
+    sorted together, in as many ranges as the block needs tasks, and a goal looks at the sum just below it.
     """
-    sheet = Window.partitionBy(*keys)
-    header = F.expr("max(if(periods > 0, struct(periods, -row_no AS above), NULL))").over(sheet)
-    in_body = F.expr("row_no > header_row AND row_no <= last_body_row AND label != ''")
-    rows_outside = F.col("row_no") - F.count_if(in_body).over(sheet.orderBy("row_no"))
-    return profiles.withColumns(
-        {
-            "header_row": -header["above"],
-            "year_columns": F.coalesce(header["periods"], F.lit(0)),
-            "last_body_row": F.expr("max(if(row_sum IS NULL, NULL, row_no))").over(sheet),
-        }
-    ).withColumn("block_no", F.when(in_body, rows_outside))
 
+    def in_range(value: str) -> str:
+        return f"coalesce(floor(try_divide({value}, largest_sum) * (block_rows div {ROWS_PER_TASK})), 0)"
 
-def _is_sum_of(parts: Column) -> Column:
-    row_sum = F.col("row_sum")
-    return F.coalesce(F.abs(row_sum - parts) < _SUM_TOLERANCE * F.abs(row_sum), F.lit(False))
+    sums = body.selectExpr(
+        *block, "row_no", "sum_so_far AS value", f"{in_range('sum_so_far')} AS range_no", "double(NULL) AS at_least"
+    )
+    goals = (
+        body.filter("row_sum != 0 AND row_no > first_row")
+        .selectExpr("*", "sum_so_far + row_sum AS goal", f"{_SUM_TOLERANCE} * abs(row_sum) AS slack")
+        .selectExpr(
+            *block,
+            "row_no",
+            "goal + slack",
+            f"explode(array_distinct(array({in_range('goal - slack')}, {in_range('goal + slack')})))",
+            "goal - slack",
+        )
+    )
+    by_value = Window.partitionBy(*block, "range_no").orderBy("value", "at_least", "row_no")
+    below = F.last(F.expr("if(at_least IS NULL, struct(value, row_no), NULL)"), True).over(by_value)
+    return (
+        sums.union(goals)
+        .withColumn("below", below)
+        .filter("below.value > at_least AND below.row_no > row_no + 1")
+        .selectExpr(*block, "row_no", "true AS is_aggregate")
+        .distinct()
+    )
 
 
 def _with_apparent_roles(body: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``looks_like``: a ``marker``, a ``total`` or, for a plain row, null.
 
-    A total says that it is one, or stands inside a block and is the sum of the few rows below it. A
+    A total says that it is one, or stands inside a block and is the sum of the rows right below it. A
     row heads its block if it comes first and has either no numbers or the sum of the block's plain
     rows. Several heads are markers; a lone one divides nothing, so it is just another total.
     """
-    block = Window.partitionBy(*keys, "block_no").orderBy("row_no")
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_first = F.row_number().over(block) == 1
-    sums_next_rows = reduce(
-        or_, [_is_sum_of(F.sum("row_sum").over(block.rowsBetween(1, count))) for count in _AGGREGATE_SIZES]
+    block = [*keys, "block_no"]
+    extents = body.groupBy(*block).agg(
+        F.min("row_no").alias("first_row"),
+        F.count("*").alias("block_rows"),
+        F.max(F.abs("sum_so_far")).alias("largest_sum"),
     )
-    rest = F.expr("sum(if(is_total, NULL, row_sum))").over(whole_block) - F.col("row_sum")
-    heads = is_first & (F.count("*").over(whole_block) > 1) & (F.col("row_sum").isNull() | _is_sum_of(rest))
-    return (
-        body.withColumn("is_total", F.col("label").rlike(_TOTAL_LABEL) | (~is_first & sums_next_rows))
-        .withColumn("heads", F.expr("block_no IS NOT NULL AND NOT is_total") & heads)
-        .withColumn("head_count", F.count_if("heads").over(Window.partitionBy(*keys)))
-        .withColumn(
-            "looks_like",
-            F.expr("CASE WHEN heads AND head_count > 1 THEN 'marker' WHEN heads OR is_total THEN 'total' END"),
+    body = materialize(body.join(extents, block))
+    is_total = F.col("label").rlike(_TOTAL_LABEL) | F.col("is_aggregate").isNotNull()
+    rows = materialize(body.join(_aggregates(body, block), [*block, "row_no"], "left").withColumn("is_total", is_total))
+    heads = (
+        rows.groupBy(*block, "first_row", "block_rows")
+        .agg(
+            F.expr("bool_or(row_no = first_row AND is_total) AS opens_with_total"),
+            F.expr("max(if(row_no = first_row, row_sum, NULL)) AS own"),
+            F.expr("sum(if(row_no = first_row OR is_total, NULL, row_sum)) AS rest"),
         )
+        .filter("block_rows > 1 AND NOT opens_with_total")
+        .filter(f"own IS NULL OR abs(own - rest) < {_SUM_TOLERANCE} * abs(own)")
+        .selectExpr(*keys, "first_row AS row_no")
     )
+    counted = heads.join(heads.groupBy(*keys).agg(F.count("*").alias("head_count")), list(keys))
+    looks_like = "CASE WHEN head_count > 1 THEN 'marker' WHEN head_count = 1 OR is_total THEN 'total' END"
+    return rows.join(counted, [*keys, "row_no"], "left").withColumn("looks_like", F.expr(looks_like))
 
 
 def propose_layouts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per sheet, named by ``keys``: header row, end of the body, section markers and totals to drop.
 
     A typo can keep a subtotal from adding up and a chance sum can make a country look like one, so
-    a label gets the role that it shows in at least a third of its dataset's sheets.
+    a label gets the role that it shows in at least a third of its dataset's sheets. No step needs a
+    whole sheet in one task.
     """
-    evidence = _with_apparent_roles(_with_body(_row_profiles(rows, keys), keys), keys)
-    layout = [*keys, "header_row", "year_columns", "last_body_row"]
-    labels = materialize(evidence.selectExpr(*layout, "if(block_no IS NULL, NULL, label) AS label", "looks_like"))
+    profiles = materialize(_row_profiles(rows, keys))
+    frames = _frames(profiles, keys)
+    evidence = _with_apparent_roles(materialize(_body(profiles, frames, keys)), keys)
+    labels = materialize(evidence.select(*keys, "label", "looks_like"))
     roles = (
         labels.groupBy("dataset", "label")
         .agg(F.expr("if(3 * count(looks_like) >= count(*), mode(looks_like, true), NULL) AS role"))
         .filter("role IS NOT NULL")
     )
     return (
-        labels.join(roles, ["dataset", "label"], "left")
-        .groupBy(*layout)
+        frames.join(labels.join(roles, ["dataset", "label"]), list(keys), "left")
+        .groupBy(*frames.columns)
         .agg(
             F.expr("sort_array(collect_set(if(role = 'marker', label, NULL))) AS markers"),
             F.expr("sort_array(collect_set(if(role = 'total', label, NULL))) AS drop_labels"),
