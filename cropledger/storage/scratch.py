@@ -1,11 +1,17 @@
 """Working folders that outlive any executor."""
 
+import atexit
 import functools
+import re
 import tempfile
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.storage import files
+from cropledger.storage.shared_files import temporary_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -20,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", context.master):
         return f"file:{_process_folder().name}"
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
 
@@ -33,6 +39,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@functools.cache
+def _stages_folder(shared: str) -> str:
+    """This process's own folder for intermediate results, removed when the process ends."""
+    lifetime = ExitStack()
+    atexit.register(lifetime.close)
+    return lifetime.enter_context(temporary_folder(shared, "stages"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result.
 
@@ -40,6 +54,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     a cache, the written table survives the loss of executors and tells Spark its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = f"{_stages_folder(files.qualified(spark, _shared_folder(spark)))}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
