@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cropledger import datasets
 from cropledger.archive import Archive
-from cropledger.execution import broadcast_if_small
+from cropledger.execution import broadcast_if_small, union_in_place
 from cropledger.functions.numbers import ratio, to_lb, total
 from cropledger.functions.text import harvest_group
 from cropledger.keys import RELEASE
@@ -74,7 +74,7 @@ def world_trade_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     flows = ("exports_1k_bags", "re_exports_1k_bags", "imports_1k_bags")
     shipped = F.expr("exports_1k_bags + re_exports_1k_bags")
     return (
-        exports.unionByName(_trade_flows(archive), allowMissingColumns=True)
+        union_in_place(exports, _trade_flows(archive))
         .groupBy(*_YEAR)
         .agg(*[total(flow).alias(flow) for flow in flows])
         .withColumn("received_ratio", ratio(F.col("imports_1k_bags"), shipped))

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.execution import union_in_place
+
 
 def _window(keys: Sequence[str], base: str, until: str) -> str:
     """A window over each key in which the rows that meet ``base`` come last."""
@@ -64,7 +66,7 @@ def look_up(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     insists on partitioning by all of its keys.
     """
     added = [column for column in other.columns if column not in keys]
-    both = rows.unionByName(other.select(*keys, F.struct(*added).alias("offered")), allowMissingColumns=True)
+    both = union_in_place(rows, other.select(*keys, F.struct(*added).alias("offered")))
     matched = attach_measures(both, keys, "offered IS NULL", {"found": "offered IS NOT NULL"}, "offered")
     return matched.select(*rows.columns, "found.*")
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.datasets import TRADE
-from cropledger.execution import broadcast_if_small
+from cropledger.execution import broadcast_if_small, can_broadcast, spread
 from cropledger.functions.numbers import to_persons, total
 from cropledger.functions.text import finite
 from cropledger.keys import RELEASE
+from cropledger.operators.measures import look_up
 
 COUNTS = ("population_boy", "population_mid")
 PRODUCERS = "producer"
@@ -61,8 +62,8 @@ def attach_population(
     """Add population counts by ``population_name`` and the column ``year``; null if unknown.
 
     ``counts`` maps each wanted count to its name in the result; by default both keep theirs. A
-    population that has release columns applies to its own release only. Locations that share a
-    name multiply the row.
+    population that has release columns applies to its own release only. As it grows with the
+    releases, it is then brought to where their rows lie. Locations that share a name multiply the row.
     """
     counts = counts or {count: count for count in COUNTS}
     scope = [key for key in RELEASE if key in population.columns]
@@ -72,4 +73,7 @@ def attach_population(
         f"year AS {year}",
         *[f"{count} AS {name}" for count, name in counts.items()],
     )
-    return rows.join(broadcast_if_small(yearly), [*scope, "population_name", year], "left")
+    keys = [*scope, "population_name", year]
+    if can_broadcast(yearly):
+        return rows.join(F.broadcast(yearly), keys, "left")
+    return look_up(rows, spread(yearly, scope, like=rows), keys) if scope else rows.join(yearly, keys, "left")

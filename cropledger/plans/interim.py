@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger import datasets
-from cropledger.execution import broadcast_if_small
+from cropledger.execution import broadcast_if_small, union_in_place
 from cropledger.functions.numbers import MASS_UNITS, mass_columns, price_columns
 from cropledger.functions.text import harvest_group, snake_name
 from cropledger.keys import RELEASE, REPORT
-from cropledger.operators.apportion import apportion_combined
+from cropledger.operators.apportion import apportion_combined, split_off_pairs
 from cropledger.operators.prices import months_with_annual_price
 from cropledger.operators.sheets import figures
 from cropledger.sources.tables import Lookups
@@ -58,7 +58,10 @@ def _trade(trade_figures: DataFrame, region: str, membership: str) -> DataFrame:
 
 def member_trade(sheets: DataFrame, lookups: Lookups) -> DataFrame:
     """Members' imports and re-exports, with regions looked up and combined series split."""
-    separate = apportion_combined(figures(sheets, *datasets.MEMBER_TRADE), lookups.combined_series)
+    combined = lookups.combined_series
+    paired, others = (figures(rows, *datasets.MEMBER_TRADE) for rows in split_off_pairs(sheets, combined))
+    apportioned = apportion_combined(paired, combined)
+    separate = union_in_place(others.select(apportioned.columns), apportioned)
     located = separate.join(broadcast_if_small(lookups.country_regions), "country", "left")
     return _trade(located, "region_name", "member")
 

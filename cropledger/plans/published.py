@@ -1,11 +1,13 @@
 """The tables that the dashboard reads. Releases never mix."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger import datasets
+from cropledger.execution import run_together, spread, union_in_place
 from cropledger.functions.numbers import MASS_UNITS, mass_columns, price_columns
 from cropledger.keys import INDICATOR, RELEASE
 from cropledger.operators import ledger
@@ -62,7 +64,7 @@ def stock_ledger(sheets: DataFrame, units: Sequence[str] = ("1k_bags",)) -> Data
 
 def trade_flows(sheets: DataFrame, lookups: Lookups) -> DataFrame:
     """Imports beside re-exports for members and non-members; a side that is absent is null."""
-    amounts = interim.member_trade(sheets, lookups).unionByName(interim.non_member_trade(sheets))
+    amounts = union_in_place(interim.member_trade(sheets, lookups), interim.non_member_trade(sheets))
     is_import = f"dataset IN ('{datasets.IMPORTS}', '{datasets.NON_MEMBER_IMPORTS}')"
     keys = [*RELEASE, *interim.TRADE_KEYS]
     return pair_measures(amounts, keys, is_import, "amount_1k_bags").select(
@@ -95,7 +97,7 @@ def in_ledger_order(table: DataFrame, skew: Skew) -> DataFrame:
     order = [*RELEASE, F.asc_nulls_last("country"), "crop_year_beg"]
     if skew is Skew.OVERSIZED:
         return table.orderBy(*order)
-    return table.repartition(*RELEASE).sortWithinPartitions(*order)
+    return spread(table, RELEASE).sortWithinPartitions(*order)
 
 
 def exports_calyear(sheets: DataFrame, population: DataFrame, lookups: Lookups) -> DataFrame:
@@ -126,3 +128,13 @@ TABLES: dict[str, Callable[[DataFrame, DataFrame, Lookups], DataFrame]] = {
     "imports_re_exports": imports_re_exports,
     "grower_vs_indicator": lambda sheets, _population, _lookups: grower_vs_indicator(sheets),
 }
+
+
+def all_tables(
+    sheets: DataFrame, population: DataFrame, lookups: Lookups, releases: DataFrame, skew: Skew
+) -> dict[str, DataFrame]:
+    """The five tables of ``releases`` as they are written, from the sheets of just those."""
+    plans = [partial(table, sheets, population, lookups) for table in TABLES.values()]
+    tables = dict(zip(TABLES, run_together(sheets.sparkSession, plans)))
+    ledger_table = in_ledger_order(tables["producer_cropyear"], skew)
+    return tables | {"producer_cropyear": ledger_table, "tableau_waterfall": waterfall_points(releases)}
