@@ -8,15 +8,23 @@ from collections.abc import Sequence
 from cropledger.catalog import all_jobs
 from cropledger.jobs.build import build_tables
 from cropledger.jobs.ingest import load_workbooks
+from cropledger.jobs.publish import BY_RELEASE, export_release_tables
 from cropledger.presets import coffee_lookups
 from cropledger.session import get_session
 from cropledger.sources.tables import Lookups
+from cropledger.storage import files
+from cropledger.storage.exports import FIRST_PART, READ_OPTIONS
+from cropledger.storage.raw_sheets import UNCLAIMED_SHEETS
 from cropledger.storage.store import TableStore, publish
 
 
 def _describe(store: TableStore) -> None:
-    for name in store.tables:
-        print(name, *store.folders(name), sep="\t")
+    """Print where the committed tables of a folder lie, and the CSV output beside them."""
+    for name in sorted(files.list_names(store.spark, store.path)):
+        if name in store.tables:
+            print(name, *store.folders(name), sep="\t")
+        elif name in (BY_RELEASE, UNCLAIMED_SHEETS) or files.exists(store.spark, f"{store.path}/{name}/{FIRST_PART}"):
+            print(name, f"{store.path}/{name}", sep="\t")
 
 
 def _build(arguments: argparse.Namespace) -> None:
@@ -24,9 +32,10 @@ def _build(arguments: argparse.Namespace) -> None:
     lookups = Lookups.read(spark, arguments.lookups) if arguments.lookups else coffee_lookups(spark)
     build_tables(spark, arguments.raw, arguments.external, arguments.interim, arguments.output, lookups)
     _describe(TableStore(spark, arguments.output))
-    rejected = TableStore(spark, arguments.interim).read("rejected_releases")
-    if count := rejected.count():
-        print(f"Rejected releases: {count}, such as {rejected.first().asDict()}", file=sys.stderr)
+    for name in ("rejected_releases", "quarantined_workbooks", "cut_rows"):
+        left_out = spark.read.options(**READ_OPTIONS).csv(f"{arguments.interim}/{name}")
+        if count := left_out.count():
+            print(f"{name}: {count}, such as {left_out.first().asDict()}", file=sys.stderr)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -39,6 +48,12 @@ def _ingest(arguments: argparse.Namespace) -> None:
     _describe(store)
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    spark = get_session(arguments.master)
+    export_release_tables(spark, arguments.tables, arguments.output, arguments.release)
+    _describe(TableStore(spark, arguments.output))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     spark, job = get_session(arguments.master), all_jobs()[arguments.job]
     if not arguments.output:
@@ -82,6 +97,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("archive", help="folder for the archive's tables")
     ingest.set_defaults(command=_ingest)
 
+    export = commands.add_parser("export", help="write each release's published tables as CSV of their own")
+    export.add_argument("tables", help="folder of the archive's tables")
+    export.add_argument("output", help="folder to write to")
+    export.add_argument("--release", nargs=2, type=int, metavar=("PUBLISHER", "RELEASE"), help="write only this one")
+    export.set_defaults(command=_export)
+
     run = commands.add_parser("run", help="run one job on an archive of Parquet tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see the jobs command")
     run.add_argument("tables", help="folder of the archive's tables")

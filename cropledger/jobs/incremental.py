@@ -142,14 +142,17 @@ def _decode_landed(archive: Archive) -> DataFrame:
 
 
 def merge_latest_figures(store: TableStore, incoming: DataFrame) -> None:
-    """Insert unknown fact keys and update those that ``incoming`` has from a newer release."""
+    """Insert unknown fact keys and update those that ``incoming`` has from a newer release.
+
+    Rows are written in the order of their keys, so a merge reads little but its own publishers' figures.
+    """
     incoming = materialize(incoming)
     stored = store.read_related(LATEST_FIGURES, incoming, ["publisher_id"])
     changes = newer_than_stored(incoming, stored, FACT_KEY).selectExpr(
         *incoming.columns, "if(is_stored, 'updated', 'inserted') AS action"
     )
     with store.transaction() as change:
-        change.upsert(LATEST_FIGURES, changes, FACT_KEY)
+        change.upsert(LATEST_FIGURES, changes.orderBy(*FACT_KEY), FACT_KEY)
 
 
 def upsert_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -162,8 +165,9 @@ def upsert_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str
 
     def start_table() -> None:
         if LATEST_FIGURES not in store.tables:
+            kept = archive.latest_facts().withColumn("action", F.lit("kept"))
             with store.transaction() as change:
-                change.replace(LATEST_FIGURES, archive.latest_facts().withColumn("action", F.lit("kept")))
+                change.replace(LATEST_FIGURES, kept.orderBy(*FACT_KEY))
 
     _, landed = run_together(spark, [start_table, partial(_decode_landed, archive)])
     merge_latest_figures(store, latest_facts(facts(figures(classify_stored_rows(landed, archive.layouts)))))

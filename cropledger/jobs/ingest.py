@@ -1,50 +1,59 @@
 """Taking in landed files, and passing on the sheets that nothing tidies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropledger.archive import Archive
-from cropledger.execution import broadcast_if_small, cached
+from cropledger.execution import broadcast_if_small, cached, run_together
 from cropledger.functions.text import dataset_name, is_workbook_name
-from cropledger.keys import FILE, REPORT
+from cropledger.keys import FILE, RELEASE, REPORT
 from cropledger.operators.sheets import positioned_cells, unclaimed
 from cropledger.operators.structure import classify_stored_rows
 from cropledger.sources import workbooks
 from cropledger.sources.csv_files import parse_population_files, population_records
 from cropledger.sources.landing import read_population_files, read_workbook_files
 from cropledger.sources.tables import table_path
-from cropledger.storage.raw_sheets import read_raw_sheets, write_raw_sheets
+from cropledger.storage.exports import csv_export
+from cropledger.storage.raw_sheets import UNCLAIMED_SHEETS, read_raw_sheets, write_raw_sheets
 from cropledger.storage.store import TableStore
 
 
+def _store_by_file(output_dir: str | None, files: DataFrame, tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Put each table's rows in place of what earlier loads stored for the same ``files``, and keep the rest."""
+    spark = files.sparkSession
+    with TableStore(spark, output_dir).transaction() as change:
+        return run_together(spark, [partial(change.replace_groups, name, rows, files) for name, rows in tables.items()])
+
+
 def load_workbooks(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Decode the workbooks of a folder or a table and return their rows.
 
-    Writes the tables ``report_rows`` and ``quarantined_workbooks``.
+    Adds them to the tables ``report_rows`` and ``quarantined_workbooks``. A file that was loaded before
+    replaces its earlier rows.
     """
     decoded = workbooks.decode_workbooks(workbooks.workbooks_among(read_workbook_files(spark, source)))
-    with cached(decoded), TableStore(spark, output_dir).transaction() as change:
-        rows = change.replace("report_rows", workbooks.sheet_rows(decoded))
-        change.replace("quarantined_workbooks", workbooks.unreadable(decoded))
-    return rows
+    tables = {"report_rows": workbooks.sheet_rows(decoded), "quarantined_workbooks": workbooks.unreadable(decoded)}
+    with cached(decoded):
+        return _store_by_file(output_dir, decoded.filter("row_no = 1").select(*FILE), tables)[0]
 
 
 def load_population(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Parse the population CSV files of a folder or a table and return their records.
 
-    Writes the tables ``population_records``, ``quarantined_files`` and ``quarantined_lines``.
+    Adds them to the tables ``population_records``, ``quarantined_files`` and ``quarantined_lines``. A
+    release that was loaded before replaces its earlier rows.
     """
     lines = parse_population_files(read_population_files(spark, source))
     rejected = lines.filter("problem IS NOT NULL").withColumnRenamed("problem", "reason")
-    with cached(lines), TableStore(spark, output_dir).transaction() as change:
-        written = change.replace_all(
-            {
-                "population_records": population_records(lines),
-                "quarantined_files": rejected.filter("line_no = 0").select(*FILE, "reason"),
-                "quarantined_lines": rejected.filter("line_no > 0").drop("calendar_year"),
-            }
-        )
-    return written["population_records"]
+    tables = {
+        "population_records": population_records(lines),
+        "quarantined_files": rejected.filter("line_no = 0").select(*FILE, "reason"),
+        "quarantined_lines": rejected.filter("line_no > 0").drop("calendar_year"),
+    }
+    with cached(lines):
+        return _store_by_file(output_dir, lines.filter("line_no = 0").select(*RELEASE), tables)[0]
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,7 +98,7 @@ def workbook_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_unclaimed_sheets(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each sheet without a layout to CSV untouched, and list the cells that the files hold."""
     archive = Archive(spark, tables_dir)
-    with TableStore(spark, output_dir, "csv").transaction() as change:
-        folder = change.replace_folder("unclaimed_sheets")
-        write_raw_sheets(classify_stored_rows(unclaimed(archive.rows(), archive.layouts), None), folder)
-    return positioned_cells(read_raw_sheets(spark, folder), *REPORT)
+    sheets = classify_stored_rows(unclaimed(archive.rows(), archive.layouts), None)
+    with csv_export(spark, output_dir) as export:
+        write_raw_sheets(sheets, export)
+    return positioned_cells(read_raw_sheets(spark, f"{export.folder}/{UNCLAIMED_SHEETS}"), *REPORT)

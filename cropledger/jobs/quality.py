@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from cropledger import datasets
 from cropledger.archive import Archive
+from cropledger.execution import broadcast_if_small
 from cropledger.functions.numbers import ratio
-from cropledger.functions.text import strip, year_of
+from cropledger.functions.text import number_of, strip, year_of
 from cropledger.keys import RELEASE, REPORT, SERIES, SHEET
 from cropledger.operators.layouts import audit_layouts
 from cropledger.operators.releases import row_block, row_mask, with_missing_datasets
 from cropledger.operators.series import with_previous_fact
-from cropledger.operators.sheets import entries, unpivot, unpivot_years, year_by_country
+from cropledger.operators.sheets import cut_rows, entries, holds_number, unpivot, unpivot_years, year_by_country
+from cropledger.operators.structure import HEADER_ROW, classify_stored_rows
 from cropledger.plans.published import stock_ledger
 from cropledger.storage.store import TableStore, publish
 
@@ -193,6 +195,7 @@ def harvest_group_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sections = (
         entries(Archive(spark, tables_dir).sheets(*datasets.CROP_YEAR))
         .filter("label != ''")
+        .filter(holds_number())
         .selectExpr(*REPORT, "label AS country", "coalesce(section, '') AS section")
         .distinct()
     )
@@ -204,6 +207,54 @@ def harvest_group_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _number_fates(sheets: DataFrame, combined: DataFrame) -> DataFrame:
+    """Each row's ``numbers`` three times: all under ``superseded``, and split by their ``fate`` in a current sheet."""
+    combined_names = combined.selectExpr("combined_name AS label", "true AS is_combined").distinct()
+    numbers = F.transform("cells", lambda cell, at: F.when((at > 0) & (F.col("row_no") > HEADER_ROW), number_of(cell)))
+    has_heading = f"if(dataset = '{datasets.INDICATOR_PRICES}', get(header, at), string(get(header_years, at)))"
+    is_unused = f"has_layout IS TRUE AND row_role != 'footer' AND {has_heading} IS NULL"
+    fate_of_row = f"""CASE WHEN has_layout IS NOT TRUE THEN 'unclaimed'
+                           WHEN row_role = 'footer' THEN 'cut'
+                           WHEN row_role IN ('marker', 'dropped') THEN 'subtotal'
+                           WHEN is_combined AND dataset IN {datasets.MEMBER_TRADE} THEN 'combined'
+                           ELSE 'kept' END"""
+    return (
+        sheets.join(broadcast_if_small(combined_names), "label", "left")
+        .withColumn("parsed", numbers)
+        .selectExpr(
+            *SHEET,
+            f"""stack(3, 'superseded', filter(parsed, x -> x IS NOT NULL),
+                         'unused_column', filter(parsed, (x, at) -> x IS NOT NULL AND {is_unused}),
+                         {fate_of_row}, filter(parsed, (x, at) -> x IS NOT NULL AND NOT ({is_unused})))
+                AS (fate, numbers)""",
+        )
+    )
+
+
+def source_number_reconciliation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Account for every number below the header of every sheet: kept by tidying, or left out and why.
+
+    A number's ``fate`` is the first that applies of ``superseded``, ``unclaimed``, ``cut`` (past the body),
+    ``unused_column``, ``subtotal``, ``combined`` and ``kept``. Rows with a cut number go to ``cut_rows``.
+    """
+    archive = Archive(spark, tables_dir)
+    publish(cut_rows(archive.sheets()), "cut_rows", output_dir)
+    sheets = classify_stored_rows(archive.rows(), archive.layouts, keep_superseded=True, skew=archive.skew())
+    is_superseded = F.col("file_name") < F.max("file_name").over(Window.partitionBy(*REPORT))
+    return (
+        _number_fates(sheets, archive.table("combined_series"))
+        .groupBy(*SHEET, "fate")
+        .agg(
+            F.expr("sum(size(numbers)) AS cell_count"),
+            F.expr("count_if(size(numbers) > 0) AS row_count"),
+            F.expr("sum(aggregate(numbers, 0D, (sum, x) -> sum + abs(x))) AS value_sum"),
+        )
+        .withColumn("applies", is_superseded == (F.col("fate") == "superseded"))
+        .filter("applies AND cell_count > 0")
+        .drop("applies")
+    )
+
+
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile how completely each country's series is reported."""
     return (

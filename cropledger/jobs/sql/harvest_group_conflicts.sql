@@ -2,7 +2,7 @@
 WITH placed AS (
     SELECT DISTINCT publisher_id, release_id, dataset, label AS country,
                     coalesce(section, '') AS section
-    FROM sheet_rows WHERE has_layout AND row_role = 'entry' AND label <> ''
+    FROM sheet_rows WHERE has_layout AND row_role = 'entry' AND label <> '' AND list_count(numbers[2:]) > 0
 )
 SELECT f.*, min(s.section) AS stock_section
 FROM placed f JOIN placed s USING (publisher_id, release_id, country)

@@ -12,7 +12,8 @@ from cropledger.execution import cached
 from cropledger.keys import REPORT, SHEET
 from cropledger.operators.prices import retail_cells
 from cropledger.plans import interim
-from cropledger.storage.store import TableStore, publish
+from cropledger.storage.exports import csv_export, export_csv
+from cropledger.storage.store import publish
 
 
 def _publish_by_dataset(
@@ -20,10 +21,10 @@ def _publish_by_dataset(
 ) -> DataFrame:
     """Write one CSV table per dataset from a single pass, and return them as one long table."""
     measures = interim.measure_names(archive.layouts, names)
-    with cached(amounts), TableStore(archive.spark, output_dir, "csv").transaction() as change:
-        tables = change.replace_all(interim.split_by_dataset(amounts, measures.items()))
+    with cached(amounts), csv_export(archive.spark, output_dir) as export:
+        export.write_all(interim.split_by_dataset(amounts, measures.items()))
     shared_names = [column for column in amounts.columns if column != "dataset"]
-    written = [tables[name].toDF(*shared_names).withColumn("dataset", F.lit(name)) for name in names]
+    written = [export.read(name).toDF(*shared_names).withColumn("dataset", F.lit(name)) for name in names]
     return reduce(DataFrame.union, written).select(amounts.columns)
 
 
@@ -38,7 +39,7 @@ def tidy_producer_calendar_year(spark: SparkSession, tables_dir: str, output_dir
     """Tidy the calendar-year export sheet into rows of country and year."""
     sheets = Archive(spark, tables_dir).sheets(datasets.CALENDAR_EXPORTS)
     exports = interim.calendar_year_exports(sheets)
-    return publish(exports, datasets.CALENDAR_EXPORTS, output_dir, "csv")
+    return export_csv(exports, datasets.CALENDAR_EXPORTS, output_dir)
 
 
 def tidy_member_trade(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,13 +59,13 @@ def tidy_nonmember_trade(spark: SparkSession, tables_dir: str, output_dir: str |
 def tidy_indicator_prices(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tidy interleaved year and month rows into monthly prices that carry their annual price."""
     prices = interim.indicator_prices(Archive(spark, tables_dir).indicator_sheets())
-    return publish(prices, datasets.INDICATOR_PRICES, output_dir, "csv")
+    return export_csv(prices, datasets.INDICATOR_PRICES, output_dir)
 
 
 def tidy_grower_prices(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tidy prices paid to growers into rows of country, coffee type and year."""
     prices = interim.grower_prices(Archive(spark, tables_dir).sheets(datasets.GROWER_PRICES))
-    return publish(prices, datasets.GROWER_PRICES, output_dir, "csv")
+    return export_csv(prices, datasets.GROWER_PRICES, output_dir)
 
 
 def tidy_retail_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,4 +95,4 @@ def classify_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def population_dimension(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the population by country and year, with former states as sums of their members."""
-    return publish(Archive(spark, tables_dir).population(), "population_data", output_dir, "csv")
+    return export_csv(Archive(spark, tables_dir).population(), "population_data", output_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.datasets import INDICATOR_PRICES
 from cropledger.execution import broadcast_if_small
 from cropledger.functions.text import number_of
-from cropledger.keys import REPORT
+from cropledger.keys import REPORT, SHEET
 
 # A cell's place in sheet order, down each column from the left, as one sortable number.
 SHEET_POSITION = "shiftleft(CAST(col_no AS bigint), 40) + row_no"
@@ -33,6 +33,11 @@ def holds_number(cells: Column | None = None) -> Column:
     return F.exists(cells, lambda cell: number_of(cell).isNotNull())
 
 
+def cut_rows(sheets: DataFrame) -> DataFrame:
+    """The rows that tidying leaves out for lying past the body, although they hold a number."""
+    return sheets.filter("has_layout AND row_role = 'footer'").filter(holds_number()).select(*SHEET, "row_no", "cells")
+
+
 def unpivot(sheets: DataFrame, headings: str, name: str) -> DataFrame:
     """One row per sheet row and value column whose entry in the array ``headings`` isn't null.
 

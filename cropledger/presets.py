@@ -25,19 +25,20 @@ REGIONS = [
     "South America",
 ]
 
-# Per dataset: measure name, last row of the body, section markers, totals and aggregates to drop.
+# Per dataset: measure name, section markers, totals and aggregates to drop. No body has a fixed last
+# row, since sheets grow from release to release.
 SHEET_LAYOUTS = [
-    (datasets.PRODUCTION, "production", None, HARVEST_GROUPS, ["Total"]),
-    (datasets.CONSUMPTION, "consumption", None, HARVEST_GROUPS, ["Total"]),
-    (datasets.OPENING_STOCKS, "openstock", None, HARVEST_GROUPS, ["Total"]),
-    (datasets.CROP_EXPORTS, "exports", None, HARVEST_GROUPS, ["Total"]),
-    (datasets.CALENDAR_EXPORTS, "exports", None, HARVEST_GROUPS, ["Total"]),
-    (datasets.IMPORTS, "imports", None, [], ["European Union", "Total"]),
-    (datasets.RE_EXPORTS, "re_exports", None, [], ["European Union", "Total"]),
-    (datasets.GROWER_PRICES, "price_paid", 77, COFFEE_TYPES, ["Total", ""]),
-    (datasets.INDICATOR_PRICES, "indicator_price", 425, [], []),
-    (datasets.NON_MEMBER_IMPORTS, "imports", 130, REGIONS, ["China, People's Republic of", "Total"]),
-    (datasets.NON_MEMBER_RE_EXPORTS, "re_exports", 130, REGIONS, ["China, People's Republic of", "Total"]),
+    (datasets.PRODUCTION, "production", HARVEST_GROUPS, ["Total"]),
+    (datasets.CONSUMPTION, "consumption", HARVEST_GROUPS, ["Total"]),
+    (datasets.OPENING_STOCKS, "openstock", HARVEST_GROUPS, ["Total"]),
+    (datasets.CROP_EXPORTS, "exports", HARVEST_GROUPS, ["Total"]),
+    (datasets.CALENDAR_EXPORTS, "exports", HARVEST_GROUPS, ["Total"]),
+    (datasets.IMPORTS, "imports", [], ["European Union", "Total"]),
+    (datasets.RE_EXPORTS, "re_exports", [], ["European Union", "Total"]),
+    (datasets.GROWER_PRICES, "price_paid", COFFEE_TYPES, ["Total", ""]),
+    (datasets.INDICATOR_PRICES, "indicator_price", [], []),
+    (datasets.NON_MEMBER_IMPORTS, "imports", REGIONS, ["China, People's Republic of", "Total"]),
+    (datasets.NON_MEMBER_RE_EXPORTS, "re_exports", REGIONS, ["China, People's Republic of", "Total"]),
 ]
 
 # Names in the reports, and the names under which the population source lists the same places.
@@ -98,7 +99,7 @@ def _literal_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFra
 
 def coffee_lookups(spark: SparkSession) -> Lookups:
     rows = {
-        "sheet_layouts": SHEET_LAYOUTS,
+        "sheet_layouts": [(dataset, measure, None, *labels) for dataset, measure, *labels in SHEET_LAYOUTS],
         "country_aliases": [
             (alias_set, *alias) for alias_set, aliases in COUNTRY_ALIASES.items() for alias in aliases.items()
         ],

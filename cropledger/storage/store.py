@@ -1,4 +1,4 @@
-"""Folders of tables that change all at once or not at all.
+"""Folders of Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode removes the old files before it has written the new ones, so a failed job
 leaves readers with nothing. Here every write goes to a new folder, and one small commit file then
@@ -15,31 +15,16 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.execution import only_matching, run_together
+from cropledger.execution import broadcast_if_small, run_together, scan_filters
 from cropledger.storage import files
 from cropledger.storage.scratch import scratch_folder
 
-# RFC 4180, with white space kept. Null is an empty field and empty text is a quoted one.
-CSV_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "header": True}}
-# The reader tells null from empty text only if its null marker is a text that never occurs.
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "nullValue": "\0null\0"},
-}
-
 # A table that has been patched or added to this often is rewritten, so that reading stays cheap.
 MAX_PATCHES = 64
 MAX_VERSIONS = 1024
@@ -56,29 +41,27 @@ class _Table:
     supersedes are: in its own rows (``""``), or in a list beside the table (``".replaced"``).
     """
 
-    file_format: str
-    schema: str | None
+    schema: str
     versions: list[str]
     key: list[str] = field(default_factory=list)
     patches: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, version: str, file_format: str) -> "_Table":
-        rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(_folder(path, version))
-        return cls(file_format, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), [version])
+    def write(cls, rows: DataFrame, path: str, version: str) -> "_Table":
+        rows.write.parquet(_folder(path, version))
+        return cls(", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), [version])
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        if self.schema is None:
-            raise ValueError(f"{path} holds plain files, not a table")
+    def read(self, spark: SparkSession, path: str, filters: Mapping[str, Column] | None = None) -> DataFrame:
+        """``filters`` has conditions by column. Those on the key also narrow the lists of superseded rows."""
 
-        def scan(base: str, versions: Sequence[str]) -> DataFrame:
-            reader = spark.read.format(self.file_format).schema(f"{self.schema}, {_VERSION} string")
-            reader = reader.options(basePath=base, **_READ_OPTIONS[self.file_format])
-            return reader.load([_folder(base, version) for version in versions])
+        def scan(base: str, versions: Sequence[str], columns: Sequence[str]) -> DataFrame:
+            reader = spark.read.schema(f"{self.schema}, {_VERSION} string").option("basePath", base)
+            rows = reader.parquet(*[_folder(base, version) for version in versions]).select(*columns)
+            return reduce(DataFrame.filter, [filters[name] for name in filters or () if name in rows.columns], rows)
 
-        rows = scan(path, self.versions)
+        rows = scan(path, self.versions, ["*"])
         key_lists = [
-            scan(path + suffix, [v for v in self.patches if self.patches[v] == suffix]).select(*self.key, _VERSION)
+            scan(path + suffix, [v for v in self.patches if self.patches[v] == suffix], [*self.key, _VERSION])
             for suffix in sorted(set(self.patches.values()))
         ]
         if key_lists:
@@ -95,14 +78,10 @@ def _folder(table_path: str, version: str) -> str:
 class TableStore:
     """The tables below ``path``, as of the last commit. One job writes to a store at a time."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None, file_format: str = "parquet"):
-        """Open the store at ``path``, or a new one in the checkpoint folder if there is none.
-
-        ``file_format``, ``parquet`` or ``csv``, applies to the tables that this object writes.
-        """
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        """Open the store at ``path``, or a new one in the checkpoint folder if there is none."""
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark, "tables")
-        self.file_format = file_format
         self.commit_no = 0
         self.last_batches: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
@@ -112,7 +91,9 @@ class TableStore:
 
     def _load(self, commit: dict) -> None:
         self.commit_no, self.last_batches = commit["commit_no"], commit["last_batches"]
-        self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
+        self._tables = {
+            name: _Table(*(table[part.name] for part in fields(_Table))) for name, table in commit["tables"].items()
+        }
 
     @property
     def tables(self) -> list[str]:
@@ -125,12 +106,15 @@ class TableStore:
     def read_related(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The committed rows that share their ``key`` with one of ``rows``, which should be a scan.
 
-        This is what an update compares itself with, so its cost follows the update and not the
-        table. A table that was never written is empty, with the columns of ``rows``.
+        This is what an update compares itself with. If the table was written in the order of the key,
+        the cost follows the update and not the table. A table that was never written is empty, with
+        the columns of ``rows``.
         """
         if name not in self._tables:
             return rows.limit(0)
-        return self.read(name).transform(only_matching(rows.select(*key).distinct()))
+        keys = rows.select(*key).distinct()
+        nearby = self._tables[name].read(self.spark, f"{self.path}/{name}", scan_filters(keys))
+        return nearby.join(broadcast_if_small(keys), list(key), "left_semi")
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie. A table written as a whole is one folder that any tool reads."""
@@ -182,7 +166,7 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
-        self.tables[name] = _Table.write(rows, self._path(name), self.version, self.store.file_format)
+        self.tables[name] = _Table.write(rows, self._path(name), self.version)
         return self.tables[name].read(self.store.spark, self._path(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -190,11 +174,6 @@ class Transaction:
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.store.spark, writes)))
 
-    def replace_folder(self, name: str) -> str:
-        """A new folder that the caller fills and that then replaces the output ``name``."""
-        self.tables[name] = _Table(self.store.file_format, None, [self.version])
-        return _folder(self._path(name), self.version)
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table."""
         return self._extend(name, rows, [], {})
@@ -209,7 +188,7 @@ class Transaction:
         A group for which ``rows`` holds nothing becomes empty. Other groups are not rewritten.
         """
         if name in self.tables:
-            _Table.write(groups, self._path(name) + _REPLACED, self.version, self.store.file_format)
+            _Table.write(groups, self._path(name) + _REPLACED, self.version)
         return self._extend(name, rows, groups.columns, {self.version: _REPLACED})
 
     def _path(self, name: str) -> str:
@@ -220,17 +199,17 @@ class Transaction:
         written = self.replace(name, rows)
         if old:
             new, key = self.tables[name], key or old.key
-            if (new.file_format, new.schema, key) != (old.file_format, old.schema, old.key or key):
-                raise ValueError(f"The rows for {name} differ from the stored ones in format, columns or key")
-            table = _Table(old.file_format, old.schema, old.versions + new.versions, key, old.patches | patch)
+            if (new.schema, key) != (old.schema, old.key or key):
+                raise ValueError(f"The rows for {name} differ from the stored ones in columns or key")
+            table = _Table(old.schema, old.versions + new.versions, key, old.patches | patch)
             if len(table.patches) >= MAX_PATCHES or len(table.versions) >= MAX_VERSIONS:
                 whole = table.read(self.store.spark, self._path(name))
-                table = _Table.write(whole, self._path(name), f"{self.version}-whole", old.file_format)
+                table = _Table.write(whole, self._path(name), f"{self.version}-whole")
             self.tables[name] = table
         return written
 
 
-def publish(rows: DataFrame, name: str, folder: str | None, file_format: str = "parquet") -> DataFrame:
+def publish(rows: DataFrame, name: str, folder: str | None) -> DataFrame:
     """Replace the table ``name`` in ``folder`` with ``rows`` and return it as it was written."""
-    with TableStore(rows.sparkSession, folder, file_format).transaction() as change:
+    with TableStore(rows.sparkSession, folder).transaction() as change:
         return change.replace(name, rows)

@@ -34,6 +34,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(got) == len(wanted)
 
 
+def _columns(relation) -> list[tuple[str, str]]:
+    types = [str(kind).lower() for kind in relation.types]
+    return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, types)]
+
+
 class Sql:
     """DuckDB over the tables of an archive folder, with the library's shared definitions."""
 
@@ -49,11 +54,13 @@ class Sql:
     def job(self, name: str) -> list[tuple]:
         return self.rows(f"FROM {name}", uses=name)
 
+    def columns(self, name: str) -> list[tuple[str, str]]:
+        return _columns(self.connection.sql(plain_sql.statements()[name]))
+
     def assert_matches(self, result: DataFrame, statement: str) -> None:
         """``result`` has the columns, types and rows of ``statement``."""
         expected = self.connection.sql(statement)
-        types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
+        assert result.dtypes == _columns(expected)
         rows = expected.fetchall()
         assert rows, "the archive gives this job nothing to do"
         assert_same_rows(result, rows)

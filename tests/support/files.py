@@ -10,6 +10,7 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.sources.tables import SCHEMAS
 
@@ -112,7 +113,12 @@ def csv_text(lines: Iterable[Sequence], line_end: str = "\n") -> str:
     return text.getvalue()
 
 
-def read_csv_parts(folder: str) -> list[list[list[str]]]:
+def read_csv_parts(folder: Path) -> list[list[list[str]]]:
     """The lines of each CSV file below a local folder."""
-    paths = sorted(Path(folder.removeprefix("file:")).rglob("*.csv"))
+    paths = sorted(folder.rglob("*.csv"))
     return [list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in paths]
+
+
+def read_csv_table(spark: SparkSession, folder: Path) -> DataFrame:
+    """A folder of CSV parts, as a reader sees it that knows nothing of the library."""
+    return spark.read.csv(str(folder), header=True, inferSchema=True, multiLine=True, escape='"', nullValue="\0")

@@ -7,8 +7,8 @@ import pytest
 
 from cropledger import cli
 from cropledger.storage.store import TableStore
-from tests.support.compare import assert_same_rows
-from tests.support.files import csv_text, workbook
+from tests.support.compare import Sql, assert_same_rows
+from tests.support.files import csv_text, read_csv_table, workbook
 
 
 def _sheet(header: list, *body: list) -> dict:
@@ -28,6 +28,7 @@ def _member_sheet(combined: str) -> dict:
 # The countries are real, but every number here is made up for the test.
 YEARS = ["Calendar years", "1998.0", "1999.0"]
 NON_MEMBERS = _sheet(YEARS[:2], ["Asia & Oceania"], ["Dubai", "3"], ["Europe", "4"], ["Yugoslavia SFR", "4"])
+INDICATORS = {4: [None, "Other \nMilds"], 6: ["1998", "90"], 7: ["January"], 8: ["1999", "85"]}
 WORKBOOKS = {
     "1a - Total production": _crop_sheet("100", "10"),
     "1b - Domestic consumption": _crop_sheet("20", "20"),
@@ -36,9 +37,9 @@ WORKBOOKS = {
     "2a - Exports - calendar year": _sheet(YEARS, ["Tanzania", "1", "n/a"]),
     "2b - Imports": _member_sheet("200"),
     "2c - Re-exports": _member_sheet("40"),
-    "3a - Prices paid to growers": _sheet(YEARS, ["Other Milds"], ["Tanzania", "70", "65"], ["  "]) | {78: ["Late"]},
-    "3c - Indicator prices": {4: [None, "Other \nMilds"], 6: ["1998", "90"], 7: ["January"], 8: ["1999", "85"]},
-    "5a - Non-member imports": NON_MEMBERS | {131: ["Late", "1"]},
+    "3a - Prices paid to growers": _sheet(YEARS, ["Other Milds"], ["Tanzania", "70", "65"], ["  "]),
+    "3c - Indicator prices": INDICATORS | {468: ["2023", "200"], 480: ["December", "210"], 482: ["footer"]},
+    "5a - Non-member imports": NON_MEMBERS | {131: ["Montenegro", "1"], 132: ["Last row", "2"]},
     "5b - Non-member re-exports": _sheet(YEARS[:2]),
 }
 POPULATION = [
@@ -67,16 +68,20 @@ def test_build_from_plain_folders(spark, raw, tmp_path, capsys):
 
     cli.main(command)
     assert "no usable population file" in capsys.readouterr().err
-    assert TableStore(spark, str(output)).read("producer_cropyear").isEmpty()
+    assert read_csv_table(spark, output / "producer_cropyear").isEmpty()
 
     (external / "population.csv").write_text(csv_text(POPULATION))
     (external / "unrelated.csv").write_text("a,b\n1,2\n")
     cli.main(command)
 
-    store = TableStore(spark, str(output))
-    assert store.folders("producer_cropyear")[0] in capsys.readouterr().out
+    printed = capsys.readouterr()
+    assert f"{output}/producer_cropyear\n" in printed.out and "cut_rows: 4" in printed.err
+    cut = read_csv_table(spark, interim / "cut_rows").groupBy("cells").count()
+    assert_same_rows(cut, [('["Last row","2"]', 1), ('["Total","999"]', 3)])
+    latest = read_csv_table(spark, interim / "indicator_prices").filter("calendar_year = 2023")
+    assert_same_rows(latest.select("calendar_month", "indicator_price_cents_per_lb"), [("December", 210.0)])
     assert_same_rows(
-        store.read("producer_cropyear").select(
+        read_csv_table(spark, output / "producer_cropyear").select(
             "country", "harvest_group", "crop_year", "closestock_kg", "imports_1k_bags", "stock_adj_1k_bags",
             "population_beg", "population_mid", "population_end",
         ),
@@ -86,25 +91,26 @@ def test_build_from_plain_folders(spark, raw, tmp_path, capsys):
         ],
     )
     assert_same_rows(
-        store.read("exports_calyear"),
+        read_csv_table(spark, output / "exports_calyear"),
         [
             (0, 0, "Tanzania", 1998, 1.0, 60_000.0, 132_277.357311, 25_000.0, 26_000.0),
             (0, 0, "Tanzania", 1999, None, None, None, 27_000.0, 28_000.0),
         ],
     )
     assert_same_rows(
-        store.read("imports_re_exports")
+        read_csv_table(spark, output / "imports_re_exports")
         .filter("calendar_year = 1998")
         .select("region", "country", "ico_member", "imports_1k_bags", "re_exports_1k_bags", "population_boy"),
         [
             ("Europe", "Belgium", "member", 150.0, 30.0, None),
             ("Europe", "Luxembourg", "member", 50.0, 10.0, None),
             ("Asia & Oceania", "Dubai", "non-member", 3.0, None, 2_000.0),
+            ("Europe", "Montenegro", "non-member", 1.0, None, 1_000.0),
             ("Europe", "Yugoslavia SFR", "non-member", 4.0, None, 14_000.0),
         ],
     )
     assert_same_rows(
-        store.read("grower_vs_indicator"),
+        read_csv_table(spark, output / "grower_vs_indicator"),
         [
             (0, 0, "Tanzania", "other_milds", 1998, 70.0, 0.7, 90.0, 0.9),
             (0, 0, "Tanzania", "other_milds", 1999, 65.0, 0.65, None, None),
@@ -126,6 +132,33 @@ def test_ingested_workbooks_serve_as_an_archive(spark, raw, tmp_path):
     assert_same_rows(ranked, [(1998, "Tanzania", 100.0), (1999, "Tanzania", 10.0)])
 
 
+def test_a_second_ingest_adds_its_release_and_streams_follow(spark, tmp_path):
+    archive, output = str(tmp_path / "archive"), str(tmp_path / "output")
+
+    def ingest(delivery: str, release: int, grid: dict) -> None:
+        (tmp_path / delivery / "7" / str(release)).mkdir(parents=True)
+        (tmp_path / delivery / "7" / str(release) / "Gross opening stocks.xlsx").write_bytes(workbook(grid))
+        cli.main(["ingest", str(tmp_path / delivery), archive])
+
+    ingest("first", 1, _crop_sheet("9") | {20: ["withdrawn later"]})
+    ingest("corrected", 1, _crop_sheet("1"))
+    cli.main(["run", "stream_stock_ledger", archive, "--output", output])
+    ingest("second", 2, _crop_sheet("2"))
+    cli.main(["run", "stream_stock_ledger", archive, "--output", output])
+
+    assert_same_rows(TableStore(spark, archive).read("report_rows").groupBy("release_id").count(), [(1, 6), (2, 6)])
+    ledger = TableStore(spark, output).read("stock_ledger").select("release_id", "openstock_1k_bags")
+    assert_same_rows(ledger.dropna(), [(1, 1.0), (2, 2.0)])
+
+
+def test_one_release_is_exported_without_its_ids(spark, awkward, tmp_path):
+    publisher, release, _ = min(Sql(awkward.folder).job("complete_releases"))
+    cli.main(["export", awkward.folder, str(tmp_path), "--release", str(publisher), str(release)])
+    (folder,) = (tmp_path / "by_release" / "exports_calyear").glob("*/*")
+    assert folder.parts[-2:] == (f"publisher_id={publisher}", f"release_id={release}")
+    assert read_csv_table(spark, folder).columns[:3] == ["country", "calendar_year", "exports_1k_bags"]
+
+
 def test_every_job_is_listed_and_documented(capsys):
     cli.main(["jobs"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")]

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from cropledger.jobs import quality, recognition
+from cropledger.operators import layouts
 from cropledger.storage.store import TableStore
 from tests.support.compare import Sql, assert_same_rows
 from tests.support.files import sheet, write_archive
@@ -31,6 +32,24 @@ def test_strict_mode_passes_clean_sheets(spark, tmp_path):
     assert quality.bad_cell_quarantine(spark, folder, strict=True).isEmpty()
 
 
+def test_rows_with_cut_numbers_are_quarantined(spark, tmp_path):
+    rows = sheet("imports", CLEAN | {6: ["Brava", "2"], 7: ["note"]}) * 2
+    folder = write_archive(tmp_path / "in", report_rows=rows, sheet_layouts=[("imports", "imports", 5, [], [])])
+    quality.source_number_reconciliation(spark, folder, str(tmp_path / "out"))
+    cut = TableStore(spark, str(tmp_path / "out")).read("cut_rows")
+    assert_same_rows(cut, [(1, 1, "imports", "imports.xlsx", 6, ["Brava", "2"])])
+
+
+@pytest.mark.parametrize("rows_per_task", [4, 1 << 14])
+def test_an_aggregate_is_found_however_many_members_it_has(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(layouts, "ROWS_PER_TASK", rows_per_task)
+    members = [[f"Member {no}", str(100 + no)] for no in range(27)]
+    body = [["Alda", "7"], ["Union", str(sum(range(100, 127)))], *members, ["Brava", "3"]]
+    grid = {4: ["Years", "1990"]} | dict(enumerate(body, start=6))
+    proposed = recognition.infer_sheet_layouts(spark, write_archive(tmp_path, report_rows=sheet("stocks", grid)))
+    assert_same_rows(proposed.select("markers", "drop_labels"), [("[]", '["Union"]')])
+
+
 def test_layout_is_read_off_sheets_that_have_none_or_break_theirs(spark, tmp_path):
     unknown = {
         1: ["Warehouse stocks"],
@@ -61,8 +80,8 @@ def test_layout_is_read_off_sheets_that_have_none_or_break_theirs(spark, tmp_pat
 
 
 def test_proposals_recover_the_layouts_that_are_known(spark, sample_dir):
-    layouts = Sql(sample_dir).rows("SELECT dataset, markers, drop_labels FROM sheet_layouts")
-    known = {name: lists for name, *lists in layouts}
+    sql = Sql(sample_dir)
+    known = {name: lists for name, *lists in sql.rows("SELECT dataset, markers, drop_labels FROM sheet_layouts")}
     misfits = recognition.infer_sheet_layouts(spark, sample_dir).filter("reason = 'misfit'").collect()
     verdicts = [
         label.lower() in map(str.lower, labels)
@@ -71,3 +90,8 @@ def test_proposals_recover_the_layouts_that_are_known(spark, sample_dir):
         for label in json.loads(proposed)
     ]
     assert len(verdicts) > 50 and sum(verdicts) >= 0.95 * len(verdicts)
+
+    proposals = {row[:3]: json.loads(row.markers) + json.loads(row.drop_labels) for row in misfits}
+    listed = "SELECT publisher_id, release_id, dataset, label FROM sheet_rows WHERE row_role IN ('marker', 'dropped')"
+    found = [row[3] in proposals[row[:3]] for row in sql.rows(listed, "sheet_rows") if row[:3] in proposals and row[3]]
+    assert sum(found) >= 0.8 * len(found)

@@ -1,6 +1,8 @@
 """The plans are the intended ones, and the paths for large or skewed input give the same rows."""
 
 import re
+from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,11 +11,15 @@ from pyspark.sql import functions as F
 from cropledger import datasets, execution, plain_sql
 from cropledger.archive import Archive
 from cropledger.catalog import all_jobs
-from cropledger.operators import structure
+from cropledger.jobs.incremental import merge_latest_figures
+from cropledger.operators import population, proportional, structure
 from cropledger.operators.structure import Skew
 from cropledger.plans import published
+from cropledger.sources import decoding, workbooks
+from cropledger.storage.exports import CsvExport
+from cropledger.storage.store import TableStore
 from tests.support.compare import Sql, assert_same_rows
-from tests.support.files import sheet, write_archive
+from tests.support.files import LANDED, sheet, workbook, write_archive, write_table
 
 
 def _final_plan(rows: DataFrame) -> str:
@@ -116,12 +122,109 @@ def test_paths_for_large_input_give_the_same_rows(spark, awkward, as_if_large, m
     Sql(awkward.folder).assert_matches(all_jobs()[name](spark, awkward.folder), plain_sql.statements()[name])
 
 
-def test_gaps_of_oversized_releases_are_fitted_by_joins(spark, awkward, monkeypatch):
-    fill = all_jobs()["proportional_gap_fill"]
-    expected = fill(spark, awkward.folder, iterations=3).collect()
-    ((median_rows,),) = Sql(awkward.folder).rows(
-        "SELECT median(n) FROM (SELECT count(*) AS n FROM report_rows GROUP BY publisher_id, release_id)"
+def test_a_wide_release_is_oversized_and_other_datasets_are_not_measured(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", 100)
+    rows = sheet("wide", dict.fromkeys(range(1, 11), ["1"] * 700)) + sheet("narrow", {1: ["1"]})
+    archive = Archive(spark, write_archive(tmp_path, report_rows=rows))
+    assert (archive.skew("wide"), archive.skew("narrow")) == (Skew.OVERSIZED, Skew.NONE)
+
+
+def test_gaps_of_a_wide_and_of_a_long_release_are_filled_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", 100)
+    monkeypatch.setattr(proportional, "FACTS_PER_BLOCK", 1000)
+    rows, expected = [], []
+    for release, (countries, years) in enumerate([(6, 2000), (3000, 5)]):
+        grid = {4: ["Years", *(str(1000 + year) for year in range(years))], 5 + countries: ["footer"]}
+        for country in range(countries):
+            amounts = {year: (country + 1) * (year + 2.0) for year in range(years)}
+            gaps = {year for year in amounts if (country + year) % 11 == 0}
+            grid[5 + country] = [str(country), *(None if year in gaps else str(amounts[year]) for year in amounts)]
+            expected += [(release, str(country), 1000 + year, amounts[year]) for year in gaps]
+        rows += sheet("imports", grid, (1, release))
+    folder = write_archive(tmp_path, report_rows=rows, sheet_layouts=[("imports", "imports", None, [], [])])
+    filled = all_jobs()["proportional_gap_fill"](spark, folder)
+    assert_same_rows(filled.select("release_id", "country", "period_year", "estimate"), expected)
+
+
+@pytest.mark.parametrize("slots", [decoding.REPEAT_SLOTS, 3])
+def test_only_repeated_files_of_a_large_input_are_sorted_or_shuffled(spark, tmp_path, as_if_large, monkeypatch, slots):
+    monkeypatch.setattr(decoding, "REPEAT_SLOTS", slots)
+    files = [(1, release, "a.xlsx", None, LANDED, workbook({1: ["title"]})) for release in range(12)]
+
+    def decode(landed: list[tuple]) -> DataFrame:
+        archive = Archive(spark, write_archive(tmp_path / str(len(landed)), workbook_files=landed))
+        return workbooks.decode_workbooks(workbooks.workbooks_among(archive.table("workbook_files")))
+
+    assert not re.search("Sort|Exchange", _final_plan(decode(files)))
+    with_repeats = decode(files + files[:1] * 5)
+    assert not re.search("Sort|Exchange", _final_plan(with_repeats).partition("FileScan")[0])
+    assert_same_rows(with_repeats, decode(files))
+
+
+@pytest.mark.parametrize("one_wave_bytes", [0, execution.ONE_WAVE_LIMIT_BYTES])
+def test_the_build_brings_population_to_the_ledger(spark, awkward, tmp_path, monkeypatch, one_wave_bytes):
+    monkeypatch.setattr(execution, "ONE_WAVE_LIMIT_BYTES", one_wave_bytes)
+    monkeypatch.setattr(population, "can_broadcast", lambda _: False)
+    write, seen = CsvExport.write, {}
+
+    def watch(export: CsvExport, name: str, rows: DataFrame) -> None:
+        if name == "producer_cropyear":
+            seen.update(plan=_final_plan(rows), rows=rows.collect())
+        write(export, name, rows.limit(0))
+
+    monkeypatch.setattr(CsvExport, "write", watch)
+    all_jobs()["build_all_tables"](spark, awkward.folder, str(tmp_path))
+
+    after_unpivot, unpivot, _ = seen["plan"].partition("Generate posexplode")
+    assert unpivot and not _shuffle_keys(after_unpivot)
+    built = {row[:2] for row in seen["rows"]}
+    assert_same_rows(seen["rows"], [row for row in Sql(awkward.decoded).job("producer_cropyear") if row[:2] in built])
+
+
+@pytest.fixture
+def stored_rows_read(spark, monkeypatch):
+    """Counts the rows that Parquet yields to the stored reads of updates. Small files stand in for large ones."""
+    read_related, reads = TableStore.read_related, []
+
+    def watch(*arguments) -> DataFrame:
+        reads.append(read_related(*arguments))
+        return reads[-1]
+
+    def count() -> int:
+        spark.conf.set("spark.sql.adaptive.enabled", False)
+        total = 0
+        for rows in (read.select("*") for read in reads):
+            rows.collect()
+            scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+            total += sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+        return total
+
+    monkeypatch.setattr(TableStore, "read_related", watch)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 200)
+    yield SimpleNamespace(count=count, reset=reads.clear)
+    for setting in ("spark.sql.files.maxRecordsPerFile", "spark.sql.adaptive.enabled"):
+        spark.conf.unset(setting)
+
+
+def test_a_merge_for_two_publishers_reads_a_small_part_of_the_store(spark, tmp_path, stored_rows_read):
+    store = TableStore(spark, str(tmp_path))
+    facts = spark.range(5000).selectExpr(
+        "id % 100 AS publisher_id", "'a' AS dataset", "'' AS section", "string(id) AS country", "1990 AS period_year"
     )
-    monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", median_rows)
-    assert not any(part.isEmpty() for part in structure.split_off_oversized(Archive(spark, awkward.folder).rows()))
-    assert_same_rows(fill(spark, awkward.folder, iterations=3), expected)
+    for release, incoming in enumerate([facts, facts, facts.filter("publisher_id IN (3, 96)")]):
+        stored_rows_read.reset()
+        merge_latest_figures(store, incoming.selectExpr("*", "1D AS amount", f"{release}L AS release_id"))
+    assert 0 < stored_rows_read.count() < 2000
+    assert_same_rows(store.read("latest_figures").groupBy("release_id").count(), [(1, 4900), (2, 100)])
+
+
+def test_a_delivery_of_one_publisher_reads_a_small_part_of_the_sessions(spark, tmp_path, stored_rows_read):
+    def deliver(name: str, publishers: range, days: range) -> DataFrame:
+        rows = [(who, day, "a", name, 1, [], LANDED + timedelta(day)) for day in days for who in publishers]
+        write_table(tmp_path / "report_rows.parquet" / f"{name}.parquet", "report_rows", rows)
+        return all_jobs()["stream_delivery_sessions"](spark, str(tmp_path), str(tmp_path / "out"))
+
+    deliver("history", range(100), range(50))
+    sessions = deliver("late", range(42, 43), range(20, 21))
+    assert 0 < stored_rows_read.count() < 1000
+    assert_same_rows(sessions.groupBy("row_count").count(), [(1, 4999), (2, 1)])

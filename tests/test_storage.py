@@ -1,4 +1,3 @@
-import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +7,6 @@ from cropledger.storage import scratch
 from cropledger.storage import store as store_module
 from cropledger.storage.store import TableStore, publish
 from tests.support.compare import assert_same_rows
-from tests.support.files import read_csv_parts
 
 
 @pytest.fixture
@@ -67,15 +65,6 @@ def test_replaced_group_may_become_empty(store, pairs):
     assert store.unused_folders() == []
 
 
-def test_each_table_keeps_its_own_format(spark, store, pairs):
-    for file_format in ("parquet", "csv"):
-        publish(pairs(("x", 1)), file_format, store.path, file_format)
-    for file_format in ("parquet", "csv"):
-        rows = TableStore(spark, store.path).read(file_format)
-        assert rows.inputFiles()[0].endswith(file_format)
-        assert_same_rows(rows, [("x", 1)])
-
-
 def test_rows_with_other_columns_cannot_be_added(spark, store, pairs):
     with store.transaction() as change:
         change.append("a", pairs(("x", 1)))
@@ -84,20 +73,6 @@ def test_rows_with_other_columns_cannot_be_added(spark, store, pairs):
     assert_same_rows(TableStore(spark, store.path).read("a"), [("x", 1)])
 
 
-def test_csv_keeps_any_text_and_every_digit(spark, store):
-    source = random.Random(0)
-    letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "é", "🌱", "\0", "\N{BYTE ORDER MARK}"]
-    texts = {None, "", "null", "NaN", "text", "x" * 100_000}
-    texts |= {"".join(source.choices(letters, k=source.randint(1, 5))) for _ in range(5000)}
-    rows = [(text, source.random() * 10.0 ** source.randint(-20, 20), text) for text in texts]
-
-    written = publish(spark.createDataFrame(rows, "text string, x double, last string"), "a", store.path, "csv")
-
-    assert set(map(tuple, written.collect())) == set(rows)
-    parts = read_csv_parts(*TableStore(spark, store.path).folders("a"))
-    assert sorted(line[0] for part in parts for line in part[1:]) == sorted(text or "" for text in texts)
-
-
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, pairs):
     (path,) = scratch.materialize(pairs(("x", 1))).inputFiles()
     assert spark.conf.get(scratch.CHECKPOINT_DIR) in path
@@ -110,5 +85,6 @@ def _session_without_checkpoint_folder(master: str) -> SimpleNamespace:
 def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
     folder = scratch.scratch_folder(_session_without_checkpoint_folder("local[2]"), "a")
     assert Path(folder.removeprefix("file:")).parent.is_dir()
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
-        scratch.scratch_folder(_session_without_checkpoint_folder("yarn"), "a")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
+            scratch.scratch_folder(_session_without_checkpoint_folder(master), "a")
