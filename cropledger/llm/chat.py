@@ -8,7 +8,7 @@ here is built-in Spark functions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.rows import shuffle_partitions
+from cropledger.execution import shuffle_partitions
 
 TURN_START, ROLE_END, TURN_END = "<turn><role>", "</role>", "</turn>\n"
 EXAMPLES_PER_TASK = 128

@@ -16,12 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.llm.rows import packed, shuffle_partitions, unpack
-from cropledger.llm.shared_files import create_file, new_folder, open_file
+from cropledger.execution import shuffle_partitions
+from cropledger.llm.rows import packed, unpack
 from cropledger.llm.suffix_automaton import SuffixAutomaton
 from cropledger.llm.tasks import map_texts, utf8
 from cropledger.llm.words import fold_ascii
 from cropledger.storage.scratch import scratch_folder
+from cropledger.storage.shared_files import create_file, new_folder, open_file
 
 ITEM_BYTES_PER_AUTOMATON = 768 << 10
 _TEXT_BYTES_PER_PASS = 32 << 20

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.rows import cell_of_draw, draw, fetch_rows, packed, row_key, shuffle_partitions, unpack, with_offset
+from cropledger.execution import shuffle_partitions
+from cropledger.llm.rows import cell_of_draw, draw, fetch_rows, packed, row_key, unpack
+from cropledger.operators.running import with_offset
 from cropledger.storage.scratch import materialize
 
 MAX_SOURCES = 100_000

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropledger.execution import shuffle_partitions
 from cropledger.llm.minhash import SIGNATURE_TYPE, MinHashFilter, least_connected, shingle_sets, similar_pairs
-from cropledger.llm.rows import fetch_rows, packed, row_key, shuffle_partitions, unpack
+from cropledger.llm.rows import fetch_rows, packed, row_key, unpack
 from cropledger.llm.tasks import arrow_schema, map_texts, text_groups, utf8
 from cropledger.operators.graph import connected_components
 from cropledger.storage.scratch import materialize

@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropledger.execution import shuffle_partitions
 from cropledger.llm.cross_polytope import CrossPolytopeHash, Search, Shard
-from cropledger.llm.rows import shuffle_partitions
-from cropledger.llm.shared_files import create_file, new_folder, open_file
 from cropledger.storage.scratch import materialize, scratch_folder
+from cropledger.storage.shared_files import create_file, new_folder, open_file
 
 SHARD_CELLS = 1 << 21
 SHARDS_PER_TASK = 64

@@ -1,8 +1,6 @@
-"""Identifying, carrying and numbering the rows of a corpus, in built-in Spark functions only."""
+"""Identifying, carrying and shuffling the rows of a corpus, in built-in Spark functions only."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType
 
@@ -14,11 +12,6 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Repartitioning to this stated number keeps Spark from merging small rows that mean much work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def draw(seed: int, *values: Column | str) -> Column:
     """A repeatable random number from 0 to ``MAX_DRAW`` that the values decide."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 1)
@@ -64,23 +57,3 @@ def fetch_rows(docs: DataFrame, wanted: DataFrame, *columns: Column) -> DataFram
 def cell_of_draw(draw_name: str, group_rows: str) -> Column:
     """Cuts a group, in the order of its draws, into cells: about as many as each has rows."""
     return F.expr(f"{draw_name} div ({MAX_DRAW} div ceil(4 * sqrt({group_rows})))")
-
-
-def with_offset(
-    rows: DataFrame, *, group: Sequence[str], cell: Column, order: Sequence[str], weight: Column
-) -> DataFrame:
-    """Add ``offset``: the total weight of the rows that come earlier in the group by ``order``.
-
-    ``cell`` must not fall along that order. Rows are summed within their cell, and only the cells'
-    totals are summed along the group, so no task sees a whole group. Groups must not be null.
-    """
-    keys = [*group, "cell"]
-    rows = rows.withColumn("cell", cell)
-    along_group = Window.partitionBy(*group).orderBy("cell")
-    along_cell = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    cell_offsets = (
-        rows.groupBy(*keys)
-        .agg(F.sum(weight).alias("total"))
-        .select(*keys, (F.sum("total").over(along_group) - F.col("total")).alias("offset"))
-    )
-    return rows.join(cell_offsets, keys).withColumn("offset", F.col("offset") + F.sum(weight).over(along_cell) - weight)

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.rows import MAX_DRAW, cell_of_draw, column, content_hash, draw, packed, unpack, with_offset
+from cropledger.llm.rows import MAX_DRAW, cell_of_draw, column, content_hash, draw, packed, unpack
+from cropledger.operators.running import with_offset
 
 MAX_RING_POINTS = 1 << 18
 _RUN_TYPE = "struct<first_offset: bigint, shard: int, first_slot: bigint>"

@@ -13,13 +13,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropledger.execution import shuffle_partitions
 from cropledger.llm.encoding import TextEncoder
-from cropledger.llm.rows import shuffle_partitions, with_offset
-from cropledger.llm.shared_files import create_file, new_folder, open_file
 from cropledger.llm.tasks import arrow_schema, share, text_groups, utf8
 from cropledger.llm.wavelet import WaveletMatrix, write_matrix
+from cropledger.operators.running import with_offset
 from cropledger.storage import files
 from cropledger.storage.scratch import materialize
+from cropledger.storage.shared_files import create_file, new_folder, open_file
 
 _WRITTEN = "file string, task int, part int, n_documents bigint, n_tokens bigint"
 _READ_AHEAD_BYTES = 64 << 10

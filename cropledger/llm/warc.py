@@ -14,10 +14,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.shared_files import create_file, new_folder, open_file
 from cropledger.llm.tasks import arrow_schema, utf8
 from cropledger.llm.warc_records import DamagedRecord, Record, encode_record, parse_fields, read_records
 from cropledger.storage.scratch import materialize
+from cropledger.storage.shared_files import create_file, new_folder, open_file
 
 NO_URL = "about:blank"
 RECORD_COLUMNS = (
