@@ -35,6 +35,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def reference_sql(name: str) -> str:
+    """A result stated in plain DuckDB SQL over the same tables, which the tests hold the operators to."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -124,5 +129,4 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
-        "longest_match",
     )

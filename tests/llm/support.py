@@ -4,13 +4,10 @@ import random
 import re
 import string
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger import llm
-
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
@@ -20,10 +17,6 @@ CLASHING_NAMES = (
 )
 
 
-def reference_sql(name: str) -> str:
-    return (Path(llm.__file__).parent / "sql" / f"{name}.sql").read_text()
-
-
 def prose(seed: object, words: int, letters: str = string.ascii_lowercase) -> str:
     """Made-up words; two seeds share no passage."""
     rng = random.Random(str(seed))

@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import functions as F
 
 from cropledger.llm import chat
-from cropledger.llm.queries import read_table
-from tests.llm.support import assert_runs_no_python, reference_sql, with_clashing_columns
+from cropledger.llm.queries import read_table, reference_sql
+from tests.llm.support import assert_runs_no_python, with_clashing_columns
 from tests.support.compare import Sql
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"

@@ -7,9 +7,9 @@ import pytest
 
 from cropledger.llm import decontamination
 from cropledger.llm.decontamination import decontaminate, find_contamination, index_benchmark
-from cropledger.llm.queries import contamination_report
+from cropledger.llm.queries import contamination_report, reference_sql
 from cropledger.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.support import ascii_words, documents, odd_rows, plan_of, prose, reference_sql, with_clashing_columns
+from tests.llm.support import ascii_words, documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support.compare import Sql, assert_same_rows
 
 ITEMS = "item_id bigint, text string"
@@ -45,7 +45,7 @@ def test_automaton_finds_what_trying_every_window_finds(coverage):
 def test_sample_matches_sql_without_a_shuffle(spark, sample_dir):
     report = contamination_report(spark, sample_dir)
     assert "Exchange" not in plan_of(report) and not report.filter("contaminated").isEmpty()
-    Sql(sample_dir).assert_matches(report.drop("longest_match"), reference_sql("contamination_report"))
+    Sql(sample_dir).assert_matches(report, reference_sql("contamination_report"))
 
 
 def test_odd_rows_and_several_automata_match_sql(spark, tmp_path, monkeypatch):
@@ -55,7 +55,7 @@ def test_odd_rows_and_several_automata_match_sql(spark, tmp_path, monkeypatch):
     rows = [(1, COUNTING.upper()), (2, COUNTING[:-18]), (3, f"x_{COUNTING}-{COUNTING}é"), *odd_rows()]
     spark.createDataFrame(items, ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    report = contamination_report(spark, str(tmp_path)).drop("longest_match")
+    report = contamination_report(spark, str(tmp_path))
     Sql(tmp_path).assert_matches(report, reference_sql("contamination_report"))
 
 

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from cropledger.llm.mixing import mix_sources, mixed_documents, repeating_weights
-from cropledger.llm.queries import source_mix
-from tests.llm.support import assert_runs_no_python, documents, odd_rows, prose, reference_sql, with_clashing_columns
+from cropledger.llm.queries import reference_sql, source_mix
+from tests.llm.support import assert_runs_no_python, documents, odd_rows, prose, with_clashing_columns
 from tests.support.compare import Sql, assert_same_rows
 
 BLOCK_WORDS = 16

@@ -9,10 +9,10 @@ import random
 import pytest
 from pyspark.errors import PythonException
 
-from cropledger.llm.queries import archived_pages
+from cropledger.llm.queries import archived_pages, reference_sql
 from cropledger.llm.warc import read_warc, write_warc
 from cropledger.llm.warc_records import encode_record, read_records
-from tests.llm.support import reference_sql, with_clashing_columns
+from tests.llm.support import with_clashing_columns
 from tests.support.compare import Sql, assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
