@@ -29,9 +29,9 @@ def content_hash(rows: DataFrame) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """Tells apart all rows but exact repeats, even under null or repeated ids. Sorts by ``doc_id``, nulls last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"), F.col("doc_id"), content_hash(docs).alias("content")
-    ).alias("row_key")
+    # Fields are nullable, as they are when read from Parquet. A join would otherwise cast the key and shuffle again.
+    key_type = f"struct<lacks_id: boolean, doc_id: {docs.select('doc_id').dtypes[0][1]}, content: bigint>"
+    return F.struct(F.isnull("doc_id"), "doc_id", content_hash(docs)).cast(key_type).alias("row_key")
 
 
 def packed() -> Column:
