@@ -115,15 +115,16 @@ class TextCnn:
         return [to_embeddings, to_filters, errors @ pooled, errors.sum(keepdims=True)]
 
 
-def _telling_features(groups: list[list[bytes]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that get an embedding, and how surely each marks label 1 on its own.
+def _evidence(groups: list[list[bytes]], labels: np.ndarray, stem_bytes: int | None) -> tuple[np.ndarray, ...]:
+    """The words, or stems of one length, that count 3 or more; how surely each marks label 1; and its count.
 
-    A feature is counted once for each distinct word of a text that has it. Its evidence is a cautious (Wilson)
-    bound on the share of those counts that come with label 1, above that share for all features. Telling
-    features come first, then frequent ones, which phrases are made of.
+    A feature counts once for each distinct word of a text that has it. Its evidence is a cautious (Wilson)
+    bound on the share of its counts that come with label 1, above that share for all features.
     """
-    texts = (features for group in groups for features in word_features(group))
-    present = [features[np.unique(features[:, 0], return_index=True)[1]].ravel() for features in texts]
+    present = []
+    for words in map(Words, groups):
+        wholes, stems = (np.split(words.hashes(length), words.bounds[1:-1]) for length in (None, stem_bytes))
+        present += [stem[np.unique(whole, return_index=True)[1]] for whole, stem in zip(wholes, stems)]
     in_positives = np.sort(np.concatenate([found for found, label in zip(present, labels) if label]))
     present = np.concatenate(present)
     present.sort()
@@ -134,8 +135,14 @@ def _telling_features(groups: list[list[bytes]], labels: np.ndarray) -> tuple[np
     )
     z, base = 2.0, len(in_positives) / (len(present) + 1)
     bound = (positives + z * z / 2 - z * np.sqrt(positives * (1 - positives / total) + z * z / 4)) / (total + z * z)
-    evidence = ((bound - base) / (1 - base)).clip(0)
-    order = np.lexsort((-total, -evidence))[:MAX_EMBEDDINGS]
+    return features, ((bound - base) / (1 - base)).clip(0), total
+
+
+def _telling_features(groups: list[list[bytes]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that get an embedding: telling ones first, then frequent ones, which phrases are made of."""
+    by_length = [_evidence(groups, labels, length) for length in (None, *STEM_BYTES)]
+    features, evidence, counts = map(np.concatenate, zip(*by_length))
+    order = np.lexsort((-counts, -evidence))[:MAX_EMBEDDINGS]
     return features[order], (evidence[order] / evidence.max(initial=0.25)) ** 2
 
 
