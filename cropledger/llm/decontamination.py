@@ -59,7 +59,8 @@ def _merge(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """``text`` without the given ranges of words. What stands before and after each range stays."""
-    places = [word.span() for word in _WORD.finditer(fold_ascii(text))]
+    outermost = {place for start, stop in spans for place in (start, stop - 1)}
+    places = {place: word.span() for place, word in enumerate(_WORD.finditer(fold_ascii(text))) if place in outermost}
     edges = [0, *(edge for start, stop in spans for edge in (places[start][0], places[stop - 1][1])), len(text)]
     return b"".join(text[start:stop] for start, stop in zip(edges[0::2], edges[1::2]))
 

@@ -6,6 +6,7 @@ and Cahill (2014). Ridge regression, one language against the rest, is solved in
 landmark texts (the Nyström method), so fitting is a sum over texts and scoring is a matrix product.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,20 +24,29 @@ from cropledger.storage.scratch import materialize
 UNDETERMINED = "und"
 NGRAM_BITS = 20
 FITTING_TASKS = 16
+CHARACTERS_AT_ONCE = 1 << 18
 _TEXTS_PER_PRODUCT = 32
 _FACTOR = np.uint32(0x9E3779B1)
+_SPACES = re.compile(b"  +")
 _LETTER = r"\p{L}"
 
 
-def ngram_set(text: bytes, longest: int) -> np.ndarray:
-    """The distinct hashes of all runs of 1 to ``longest`` characters in the folded, single-spaced text."""
-    spaced = b" ".join([b"", *fold(text).split(), b""]).decode()
-    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+def _ngram_hashes(characters: np.ndarray, longest: int) -> np.ndarray:
     runs = [characters * _FACTOR]
     for length in range(1, longest):
         shorter = runs[-1][:-1]
         runs.append((shorter ^ (shorter >> 15) ^ characters[length:]) * _FACTOR)
-    return sorted_distinct(np.concatenate(runs) >> (32 - NGRAM_BITS))
+    return np.concatenate(runs) >> (32 - NGRAM_BITS)
+
+
+def ngram_set(text: bytes, longest: int) -> np.ndarray:
+    """The distinct hashes of all runs of 1 to ``longest`` characters in the folded, single-spaced text."""
+    spaced = _SPACES.sub(b" ", b" " + fold(text) + b" ").decode()
+    found = np.zeros(0, np.uint32)
+    for start in range(0, len(spaced), CHARACTERS_AT_ONCE):
+        window = spaced[start : start + CHARACTERS_AT_ONCE + longest - 1].encode("utf-32-le")
+        found = sorted_distinct(np.append(found, _ngram_hashes(np.frombuffer(window, "<u4"), longest)))
+    return found
 
 
 def _presence(sets: list[np.ndarray], ngrams: np.ndarray) -> np.ndarray:

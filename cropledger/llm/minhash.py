@@ -10,7 +10,7 @@ from itertools import accumulate
 import numpy as np
 
 from cropledger.llm.arrays import flatten, ranges, scramble, sorted_distinct
-from cropledger.llm.words import Words
+from cropledger.llm.words import word_hashes
 
 HASHES = 160
 HASHES_PER_STEP = 32
@@ -30,14 +30,14 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 
     A text of fewer words is one shingle. A text without words is one too, of its bytes as they are.
     """
-    words = Words(texts)
-    hashes = words.hashes()
+    words, bounds = word_hashes(texts)
+    hashes = words.ravel()
     runs = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for place in range(width):
         runs = runs * _STEP + hashes[place : place + len(runs)]
     runs = scramble(runs)
     sets = []
-    for text, start, stop in zip(texts, words.bounds.tolist(), words.bounds[1:].tolist()):
+    for text, start, stop in zip(texts, bounds.tolist(), bounds[1:].tolist()):
         if stop - start >= width:
             sets.append(sorted_distinct(runs[start : stop - width + 1]))
         else:

@@ -6,10 +6,12 @@ logistic unit weighs those. A word's embedding is the sum of those of its hash a
 stems, so unseen endings still count.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from cropledger.llm.arrays import sorted_distinct
-from cropledger.llm.words import Words
+from cropledger.llm.words import word_hashes
 
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
@@ -24,11 +26,10 @@ _TEXTS_PER_STEP = 32
 _MIN_STEPS = 400
 
 
-def word_features(texts: list[bytes]) -> list[np.ndarray]:
+def word_features(texts: list[bytes], stem_bytes: Sequence[int | None] = STEM_BYTES) -> list[np.ndarray]:
     """Per text a row per word, with the hashes of the word and its stems."""
-    words = Words(texts)
-    hashes = np.stack([words.hashes(length) for length in (None, *STEM_BYTES)], axis=1)
-    return np.split(hashes, words.bounds[1:-1])
+    hashes, bounds = word_hashes(texts, (None, *stem_bytes))
+    return np.split(hashes, bounds[1:-1])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -77,8 +78,10 @@ class TextCnn:
     def embedding_rows(self, features: np.ndarray) -> np.ndarray:
         """The rows of a text's features, with blank words around it so that every filter has a window."""
         rows = np.zeros((len(features) + 2 * (_SPAN - 1), features.shape[1]), np.uint16)
-        found = self._slots.take((features & (HASH_SLOTS - 1)).view(np.int64))
-        np.multiply(found, self._owners.take(found) == features, out=rows[_SPAN - 1 : len(features) + _SPAN - 1])
+        for start in range(0, len(features), _WORDS_AT_ONCE):
+            some = features[start : start + _WORDS_AT_ONCE]
+            found = self._slots.take((some & (HASH_SLOTS - 1)).view(np.int64))
+            rows[start + _SPAN - 1 :][: len(some)] = found * (self._owners.take(found) == some)
         return rows
 
     def _strongest_windows(self, rows: np.ndarray) -> np.ndarray:
@@ -121,10 +124,8 @@ def _evidence(groups: list[list[bytes]], labels: np.ndarray, stem_bytes: int | N
     A feature counts once for each distinct word of a text that has it. Its evidence is a cautious (Wilson)
     bound on the share of its counts that come with label 1, above that share for all features.
     """
-    present = []
-    for words in map(Words, groups):
-        wholes, stems = (np.split(words.hashes(length), words.bounds[1:-1]) for length in (None, stem_bytes))
-        present += [stem[np.unique(whole, return_index=True)[1]] for whole, stem in zip(wholes, stems)]
+    texts = (words for group in groups for words in word_features(group, [stem_bytes]))
+    present = [words[np.unique(words[:, 0], return_index=True)[1], 1] for words in texts]
     in_positives = np.sort(np.concatenate([found for found, label in zip(present, labels) if label]))
     present = np.concatenate(present)
     present.sort()

@@ -1,11 +1,15 @@
 """Splitting texts into words and hashing them, many texts at a time."""
 
+import hashlib
 import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from cropledger.llm.arrays import scramble
 
+PIECE_BYTES = 64 << 10
+
 _SPACE = ord(" ")
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
 # The blocks of Latin-1 signs, general punctuation and CJK punctuation, which include the wide spaces.
@@ -25,25 +29,49 @@ def fold(text: bytes) -> bytes:
     return fold_ascii(text)
 
 
-class Words:
-    """The words of some folded texts, end to end. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
-
-    def __init__(self, texts: list[bytes]):
-        folded = [fold(text) for text in texts]
-        data = np.frombuffer(b" ".join([b"", *folded, b""]), np.uint8)
-        in_word = data != _SPACE
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-        self._before, self._last = edges[0::2].copy(), edges[1::2].copy()
-        self.bounds = np.searchsorted(self._before, np.cumsum([0] + [len(text) + 1 for text in folded]))
-
-        # Running sums of byte times power give the polynomial hash of any span by one subtraction,
-        # which a further factor makes independent of where the span starts.
-        powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
-        self._sums = np.cumsum(powers * data)
-        self._sum_before = self._sums[self._before]
-        self._shift = powers[len(data) - 1 - self._before] * np.uint64(pow(_BASE, -len(data), 1 << 64))
-
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of as much of it as fits into ``first_bytes``."""
-        last = self._last if first_bytes is None else np.minimum(self._last, self._before + first_bytes)
-        return scramble((self._sums[last] - self._sum_before) * self._shift + np.uint64(first_bytes or 0))
+def _pieces(spaced: bytes) -> Iterator[tuple[int, bytes]]:
+    """Cut between words into short pieces that start and end with a space, and say where each starts.
+
+    A word too long for any piece is replaced by its start and a digest of the whole.
+    """
+    start = 0
+    while start < len(spaced) - 1:
+        if (stop := spaced.rfind(b" ", start + 1, start + PIECE_BYTES)) >= 0:
+            yield start, spaced[start : stop + 1]
+        else:
+            stop = spaced.index(b" ", start + 1)
+            yield start, spaced[start : start + 16] + hashlib.sha256(spaced[start:stop]).hexdigest().encode() + b" "
+        start = stop
+
+
+def _hash_piece(piece: bytes, first_bytes: Sequence[int | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the space before each word, and the word's hashes."""
+    data = np.frombuffer(piece, np.uint8)
+    in_word = data != _SPACE
+    before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T.copy()
+
+    # Running sums of byte times power give the polynomial hash of any span by one subtraction,
+    # which a further factor makes independent of where the span starts.
+    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
+    sums = np.cumsum(powers * data)
+    sum_before, shift = sums[before], powers[len(data) - 1 - before] * np.uint64(pow(_BASE, -len(data), 1 << 64))
+    hashes = np.empty((len(before), len(first_bytes)), np.uint64)
+    for column, limit in enumerate(first_bytes):
+        end = np.minimum(last, before + limit) if limit else last
+        hashes[:, column] = scramble((sums[end] - sum_before) * shift + np.uint64(limit or 0))
+    return before, hashes
+
+
+def word_hashes(texts: list[bytes], first_bytes: Sequence[int | None] = (None,)) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of the folded texts, a row per word, and the ``bounds`` of each text's rows.
+
+    Each column hashes as many of a word's first bytes as its entry of ``first_bytes`` says; ``None`` is all.
+    """
+    folded = [fold(text) for text in texts]
+    starts = np.cumsum([0] + [len(text) + 1 for text in folded])
+    found, bounds = [], np.zeros(len(starts), np.int64)
+    for offset, piece in _pieces(b" ".join([b"", *folded, b""])):
+        before, hashes = _hash_piece(piece, first_bytes)
+        bounds += np.searchsorted(before, starts - offset)
+        found.append(hashes)
+    return np.concatenate(found), bounds
