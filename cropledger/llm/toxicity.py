@@ -120,12 +120,14 @@ def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit, score and calibrate, and return the rows of ``docs`` that aren't rejected, as they were.
+    """Fit, calibrate and score, and return the rows of ``docs`` that aren't rejected, as they were.
 
     Each row is judged by its text and language alone, so repeats and null ids need no care. Without a
-    toxic label nothing is rejected. The scored rows are written once, and the corpus is never shuffled.
+    toxic label nothing is rejected. The corpus is shuffled only if the labels are too many to broadcast.
     """
     fitting, calibration = split_labels(labels)
-    carried = docs.select(packed(), "doc_id", "lang", "text")
-    scored = materialize(score_toxicity(carried, fit_toxicity_model(docs, fitting)).drop("text"))
-    return unpack(_judged(scored, calibrate_thresholds(scored, calibration)).filter("NOT rejected"))
+    model, calibration = fit_toxicity_model(docs, fitting), materialize(_by_document(calibration))
+    labelled = docs.select("doc_id", "lang", "text").join(broadcast_if_small(calibration), "doc_id", "left_semi")
+    thresholds = calibrate_thresholds(materialize(score_toxicity(labelled, model).drop("text")), calibration)
+    scored = score_toxicity(docs.select(packed(), "lang", "text"), model)
+    return unpack(_judged(scored, thresholds).filter("NOT rejected"))
