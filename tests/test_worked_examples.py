@@ -1,5 +1,6 @@
 """Jobs on sheets small enough to work out by hand. All names and numbers are made up."""
 
+import calendar
 import math
 
 import pytest
@@ -13,10 +14,21 @@ GROUPS = ["April group", "July group"]
 LOOKUPS = {
     "sheet_layouts": [
         *[(name, measure, None, GROUPS, ["Total"]) for measure, name in datasets.LEDGER_INPUTS.items()],
+        (datasets.CALENDAR_EXPORTS, "exports", None, GROUPS, ["Total"]),
+        (datasets.GROWER_PRICES, "price_paid", None, ["Robustas", "Other Milds"], []),
+        (datasets.INDICATOR_PRICES, "indicator_price", None, [], []),
         (datasets.IMPORTS, "imports", None, [], ["Total"]),
+        (datasets.RE_EXPORTS, "re_exports", None, [], ["Total"]),
         (datasets.NON_MEMBER_IMPORTS, "imports", 6, ["Europe"], ["Total"]),
     ],
     "combined_series": [("Nor/Sud", "Nor", "Sud", 1991)],
+    "composite_members": [("Old Union", "Alda"), ("Old Union", "Ost")],
+    "country_aliases": [("producer", "Brava", "Republic of Brava")],
+    "country_regions": [("Alda", "Europe")],
+    "population_rows": [
+        (1, None, "Country", "Alda", 1990, 59.0, 60.0, None),
+        (2, None, "Country", "Republic of Brava", 1990, 9.0, 10.0, None),
+    ],
 }
 YEARS = ["Years", "1990", "1991", "1992"]
 
@@ -205,3 +217,203 @@ def test_every_number_has_the_first_fate_that_applies(run):
             ("memo.xlsx", "unclaimed", 1, 1, 13.0),
         ],
     )
+
+
+def indicators(*years: tuple[str, str, list[float]]) -> list[tuple]:
+    """Two indicators with the same prices, from each year's label, annual price and quotes from January on."""
+    body = []
+    for year, annual, quotes in years:
+        months = [[month, str(quote), str(quote)] for month, quote in zip(calendar.month_name[1:], quotes)]
+        body += [[year, annual, annual], *months]
+    return table(datasets.INDICATOR_PRICES, *body, header=[None, "Robustas", "Composite indicator"])
+
+
+def by_year(dataset: str, *body: list) -> list[tuple]:
+    """A sheet with as many years from 1990 on as its longest row needs."""
+    header = ["Years", *map(str, range(1990, 1989 + max(map(len, body))))]
+    return table(dataset, *[[None if cell is None else str(cell) for cell in row] for row in body], header=header)
+
+
+POUNDS = 60_000 * 2.20462262185
+TRADE_SHEETS = [
+    by_year(datasets.IMPORTS, ["Alda", 6], ["Isles", 1]),
+    by_year(datasets.RE_EXPORTS, ["Alda", 2]),
+    by_year(datasets.NON_MEMBER_IMPORTS, ["Europe"], ["Ost", 3]),
+    by_year(datasets.CALENDAR_EXPORTS, ["Brava", 18]),
+]
+GROWERS = by_year(datasets.GROWER_PRICES, ["Robustas"], ["Alda", 40], ["Brava", 60], ["Other Milds"], ["Brava", 80])
+ONE_PRICE = indicators(("1990", "50", []))
+
+# Per job on a single release: its sheets, and its rows without the release's ids.
+EXAMPLES = {
+    "annual_indicator_prices": (
+        [indicators(("1990", "100", [99, 101.5] * 6), ("1991", "90", []))],
+        [
+            (name, *row)
+            for name in ("robustas", "composite_indicator")
+            for row in [(1990, 100.0, 12, 100.25, True, True), (1991, 90.0, 0, None, False, None)]
+        ],
+    ),
+    "composite_trade_totals": (
+        TRADE_SHEETS,
+        [("imports", "Old Union", 1990, 2, 9.0, None), ("re_exports", "Old Union", 1990, 1, 2.0, None)],
+    ),
+    "crop_to_calendar_exports": (
+        [
+            by_year(datasets.CROP_EXPORTS, ["April group"], ["Alda", 4, 8], ["July group"], ["Brava", 4, 8]),
+            by_year(datasets.CALENDAR_EXPORTS, ["Alda", 1, 14]),
+        ],
+        [("Alda", "April", 1991, 7.0, 14.0, 0.5), ("Brava", "July", 1991, 6.0, None, None)],
+    ),
+    "export_concentration": (
+        [by_year(datasets.CALENDAR_EXPORTS, ["Brava", 4], ["Alda", 4], ["Ost", 1], ["Isles", 1], ["Nor", -5])],
+        [(1990, 4, 0.34, 0.9, "Alda")],
+    ),
+    "export_value": (
+        [by_year(datasets.CALENDAR_EXPORTS, ["Brava", 1], ["Ost", 2]), GROWERS, ONE_PRICE],
+        [("Brava", 1990, POUNDS, 2, 0.7 * POUNDS, 0.5 * POUNDS), ("Ost", 1990, 2 * POUNDS, 0, None, None)],
+    ),
+    "grower_price_share": (
+        [GROWERS, ONE_PRICE],
+        [
+            ("Robustas", "Alda", 1990, "robustas", 40.0, 50.0, 10.0, 0.8, 2),
+            ("Robustas", "Brava", 1990, "robustas", 60.0, 50.0, -10.0, 1.2, 1),
+        ],
+    ),
+    "interpolate_gaps": (
+        [by_year("imports", ["Alda", None, 3, "n/a", None, 9, None])],
+        [("imports", "", "Alda", 1992, 1991, 1994, 5.0), ("imports", "", "Alda", 1993, 1991, 1994, 7.0)],
+    ),
+    "net_imports_per_capita": (
+        TRADE_SHEETS,
+        [
+            ("Europe", "Alda", "member", 1990, 240_000.0, 1 / 3, 4.0),
+            (None, "Isles", "member", 1990, 60_000.0, None, None),
+            ("Europe", "Ost", "non-member", 1990, 180_000.0, None, None),
+        ],
+    ),
+    "per_capita_supply": (
+        [by_year(datasets.PRODUCTION, ["Alda", 3], ["Brava", 1], ["Ost", 9])],
+        [
+            (datasets.PRODUCTION, "", "Alda", 1990, 60_000.0, 3.0, 2),
+            (datasets.PRODUCTION, "", "Brava", 1990, 10_000.0, 6.0, 1),
+            (datasets.PRODUCTION, "", "Ost", 1990, None, None, None),
+        ],
+    ),
+    "price_pass_through": (
+        [
+            by_year(datasets.GROWER_PRICES, ["Robustas"], ["Alda", 2, 4, 6, 8, 10], ["Brava", 1, 2, 3, 4]),
+            indicators(*[(str(1989 + n), str(n * n), []) for n in range(1, 6)]),
+        ],
+        [("Robustas", "Alda", "robustas", 5, 0.5, 1.0)],
+    ),
+    "price_forecast": (
+        [indicators(("1990", "1", [2, 8] * 6), ("1991", "1", [2, 8] * 6), ("1992", "1", [2]))],
+        [
+            (name, ahead, 1992 + ahead // 12, ahead % 12 + 1, 24, -1.0, 8.0 if ahead % 2 else 2.0)
+            for name in ("robustas", "composite_indicator")
+            for ahead in range(1, 13)
+        ],
+    ),
+    "price_seasonality": (
+        [indicators(("1990", "1", [1, 3] * 6), ("1991", "1", [5] * 12), ("1992", "1", [99]))],
+        [
+            (name, month, 2, *((0.75, 0.5, 1.0) if month % 2 else (1.25, 1.0, 1.5)))
+            for name in ("robustas", "composite_indicator")
+            for month in range(1, 13)
+        ],
+    ),
+    "price_volatility": (
+        [indicators(("1990", "1", [80, 60]))],
+        [
+            (name, 1990, *row)
+            for name in ("robustas", "composite_indicator")
+            for row in [(1, 80.0, None, None, 0.0), (2, 60.0, math.log(0.75), None, 0.25)]
+        ],
+    ),
+    "production_growth": (
+        [by_year(datasets.PRODUCTION, ["Alda", 10, 15, None, None, None, 5])],
+        [
+            ("", "Alda", 1990, 10.0, None, 10.0, 1, False),
+            ("", "Alda", 1991, 15.0, 0.5, 12.5, 2, True),
+            ("", "Alda", 1995, 5.0, None, 10.0, 2, False),
+        ],
+    ),
+    "production_trend": (
+        [by_year(datasets.PRODUCTION, ["Alda", 1, 3, 2, 5, 4], ["Brava", *[7] * 5], ["Ost", 1, 2, 3, 4])],
+        [("", "Alda", 5, 0.8, 0.64, 1995, 5.4), ("", "Brava", 5, 0.0, None, 1995, 7.0)],
+    ),
+    "regional_trade_cube": (
+        TRADE_SHEETS,
+        [
+            (1990, "Europe", "member", 1, 6.0, 2.0, 0.6),
+            (1990, "Europe", "non-member", 1, 3.0, 0.0, 0.3),
+            (1990, "none", "member", 1, 1.0, 0.0, 0.1),
+            (1990, "Europe", "all", 2, 9.0, 2.0, 0.9),
+            (1990, "none", "all", 1, 1.0, 0.0, 0.1),
+            (1990, "all", "member", 2, 7.0, 2.0, 0.7),
+            (1990, "all", "non-member", 1, 3.0, 0.0, 0.3),
+            (1990, "all", "all", 3, 10.0, 2.0, 1.0),
+        ],
+    ),
+    "repeated_key_report": (
+        [by_year("imports", ["Alda", 2], ["Alda", "2.0"], ["Alda"], ["Alda", 5], ["Brava", 1]) * 2],
+        [("imports", "", "Alda", 1990, 4, 2, 2.0, 5.0)],
+    ),
+    "retail_markup": (
+        [by_year("retail_prices", ["Alda 1", 2, 3]), ONE_PRICE],
+        [("Alda", 1990, 2.0, 0.5, 1.5, 4.0), ("Alda", 1991, 3.0, None, None, None)],
+    ),
+    "shortfall_spells": (
+        [
+            *[by_year(name, ["Alda", 1, 1, 1, 1]) for name in datasets.CROP_YEAR if name != datasets.CROP_EXPORTS],
+            by_year(datasets.CROP_EXPORTS, ["Alda", 3, 4, 1, 2]),
+        ],
+        [("Alda", 1990, 1991, 2, 5.0, 3.0), ("Alda", 1993, 1993, 1, 1.0, 1.0)],
+    ),
+    "world_trade_balance": (TRADE_SHEETS, [(1990, 18.0, 2.0, 10.0, 0.5)]),
+    "unmatched_countries": (
+        [by_year(datasets.PRODUCTION, ["Brava", 1, 1, 1], ["alda", 1])],
+        [
+            ("producer", "Brava", "Republic of Brava", "missing_year", 2, 1, 1991, 1992),
+            ("producer", "alda", "alda", "unknown_name", 1, 1, 1990, 1990),
+        ],
+    ),
+    "alias_suggestions": (
+        [by_year("imports", ["Alda", 1], ["ALDA", 1, 1], ["Bravaa", 1], ["Far away land", 1])],
+        [("ALDA", 1, "Alda", 0, 2), ("Bravaa", 1, "Brava", 1, 1)],
+    ),
+    "frequent_labels": (
+        [by_year("imports", ["Alda"], [" Alda"], [""]) * 2, ONE_PRICE],
+        [("Alda", 2, 3), ("Footer", 1, 3)],
+    ),
+    "lookup_audit": (
+        [by_year("imports", ["Alda", 1], ["Nor", 1], ["Sud"])],
+        [
+            ("alias_never_reported", "Brava"),
+            ("composite_member_unknown", "Ost"),
+            ("importer_without_region", "Nor"),
+            ("pair_name_never_reported", "Nor/Sud"),
+            ("pair_name_never_reported", "Sud"),
+        ],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", EXAMPLES)
+def test_job_gives_the_rows_worked_out_by_hand(run, name):
+    sheets, expected = EXAMPLES[name]
+    assert_same_rows(run(name, *sheets).drop("publisher_id", "release_id"), expected)
+
+
+def test_a_sheet_changes_with_the_spelling_of_a_number(run):
+    assert_same_rows(
+        run("changed_sheets", *restated("5", "5", "5.0")).drop("publisher_id", "dataset"),
+        [(1, None, None, "new"), (2, 1, 0, "unchanged"), (3, 2, 1, "changed")],
+    )
+
+
+def test_each_publisher_has_one_voice_in_the_consensus(run):
+    other = table("imports", ["Alda", "9"], release=(2, 0), header=YEARS[:2])
+    consensus = run("publisher_consensus", *restated("1", "1", "4", None), other)
+    assert_same_rows(consensus, [("imports", "", "Alda", 1990, 2, 6.5, 4.0, 9.0)])
