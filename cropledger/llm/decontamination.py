@@ -136,8 +136,7 @@ def index_benchmark(benchmark: DataFrame, *, window_words: int = 10, item_covera
 def _examined(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     result_type = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
     findings = map_texts("text", index.examine, result_type, _TEXT_BYTES_PER_PASS)
-    # Under a plain projection, Spark would search each text once more for every filter on the findings.
-    examined = docs.select(packed(), F.inline(F.array(findings)))
+    examined = docs.select(packed(), findings.alias("found")).select("row", "found.*")
     return examined.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), F.col("row.text")))
 
 

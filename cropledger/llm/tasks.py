@@ -56,7 +56,8 @@ def map_texts(
 ) -> Column:
     """One result per text, from a function that takes a few whole texts at a time as UTF-8.
 
-    Null is passed as the empty text. Working memory follows the longest text, not the batch.
+    Null is passed as the empty text. Working memory follows the longest text, not the batch. The result is
+    a generator column: under a plain projection, Spark would compute it again for every filter on it.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
@@ -64,4 +65,4 @@ def map_texts(
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.array([result for group in text_groups(texts, group_bytes) for result in compute(group)], arrow_type)
 
-    return over_texts(utf8(text))
+    return F.explode(F.array(over_texts(utf8(text))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cropledger.llm import toxicity
 from cropledger.llm.queries import read_table, toxicity_scores
 from cropledger.llm.text_cnn import TextCnn, train_cnn, word_features
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 LABELS = "doc_id bigint, toxic int"
@@ -96,7 +96,9 @@ def test_toxic_rows_go_and_odd_rows_stay_as_they_were(spark):
     labels += [(None, 1), (1, None), (0, 0), (77_777, 1), (9001, 0)]
     docs = with_clashing_columns(documents(spark, [*labelled, (None, insult(500)), (9005, insult(501)), *odd_rows()]))
     expected = documents(spark, [*(row for row in labelled if row[0] % 4), *odd_rows()])
-    assert_same_rows(toxicity.drop_toxic(docs, spark.createDataFrame(labels, LABELS)), with_clashing_columns(expected))
+    kept = toxicity.drop_toxic(docs, spark.createDataFrame(labels, LABELS))
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert_same_rows(kept, with_clashing_columns(expected))
 
 
 @pytest.mark.parametrize("bounds", [{"max_training_rows": 30}, {"max_training_bytes": 4000}])
