@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 8 << 20
 GROUP_BYTES = 256 << 10
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WithItsCode:
@@ -28,6 +30,15 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most ``BATCH_BYTES`` at a time, unless it states a limit of its own.
+
+    Spark's default is eight times that, and both sides hold a batch outside the memory that Spark manages.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(columns))
 
@@ -38,12 +49,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
-def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[list[bytes]]:
-    """The values of a binary array in order, as lists that end once they hold ``group_bytes``."""
+def grouped(texts: Iterable[bytes], group_bytes: int = GROUP_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order, as lists that end once they hold ``group_bytes``."""
     group, size = [], 0
-    for value in texts:
-        group.append(value.as_py())
-        size += len(group[-1]) + 1
+    for text in texts:
+        group.append(text)
+        size += len(text) + 1
         if size >= group_bytes:
             yield group
             group, size = [], 0
@@ -51,6 +62,10 @@ def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[lis
         yield group
 
 
+def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[list[bytes]]:
+    return grouped((text.as_py() for text in texts), group_bytes)
+
+
 def map_texts(
     text: Column | str, compute: Callable[[list[bytes]], Iterable], result_type: str, group_bytes: int = GROUP_BYTES
 ) -> Column:
@@ -59,6 +74,7 @@ def map_texts(
     Null is passed as the empty text. Working memory follows the longest text, not the batch. The result is
     a generator column: under a plain projection, Spark would compute it again for every filter on it.
     """
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)

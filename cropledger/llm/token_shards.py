@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cropledger.execution import shuffle_partitions
 from cropledger.llm.encoding import TextEncoder
-from cropledger.llm.tasks import arrow_schema, share, text_groups, utf8
+from cropledger.llm.tasks import arrow_schema, limit_batches, share, text_groups, utf8
 from cropledger.llm.wavelet import WaveletMatrix, write_matrix
 from cropledger.operators.running import with_offset
 from cropledger.storage import files
@@ -126,6 +126,7 @@ def write_token_shards(
     Texts are shuffled once, into ranges of ids.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     folder = new_folder(spark, folder)
     encoder = share(spark, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     schema = arrow_schema(_WRITTEN)

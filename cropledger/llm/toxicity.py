@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cropledger.execution import broadcast_if_small
 from cropledger.llm.rows import MAX_DRAW, draw, packed, unpack
-from cropledger.llm.tasks import map_texts, share, text_groups, utf8
+from cropledger.llm.tasks import grouped, map_texts, share, utf8
 from cropledger.llm.text_cnn import TextCnn, train_cnn
 from cropledger.storage.scratch import materialize
 
@@ -65,9 +65,10 @@ def fit_toxicity_model(
     are corrected to their true share. Null labels and ids are ignored, and where labels disagree, toxic wins.
     """
     labels = materialize(_by_document(labels))
-    sample = _training_sample(docs, labels, max_training_rows, max_training_bytes, seed).toArrow().sort_by("turn")
-    is_toxic = np.array(sample["toxic"].to_pylist(), bool)
-    network = train_cnn(list(text_groups(sample["text"])), is_toxic, epochs=epochs, seed=seed)
+    sample = _training_sample(docs, labels, max_training_rows, max_training_bytes, seed)
+    rows = sorted(sample.select("turn", "toxic", "text").toLocalIterator())
+    is_toxic = np.array([row.toxic for row in rows], bool)
+    network = train_cnn(list(grouped(bytes(row.text) for row in rows)), is_toxic, epochs=epochs, seed=seed)
     if 0 < is_toxic.sum() < len(is_toxic):
         true_odds = labels.selectExpr("count_if(toxic) / count_if(NOT toxic)").first()[0]
         network.bias += math.log(true_odds * (~is_toxic).sum() / is_toxic.sum())
