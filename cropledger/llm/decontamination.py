@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from cropledger.execution import shuffle_partitions
 from cropledger.llm.rows import packed, unpack
 from cropledger.llm.suffix_automaton import SuffixAutomaton
-from cropledger.llm.tasks import map_texts, utf8
+from cropledger.llm.tasks import BATCH_BYTES, map_texts, utf8
 from cropledger.llm.words import fold_ascii
 from cropledger.storage.scratch import scratch_folder
 from cropledger.storage.shared_files import create_file, new_folder, open_file
 
 ITEM_BYTES_PER_AUTOMATON = 768 << 10
-_TEXT_BYTES_PER_PASS = 32 << 20
 _FINDINGS = {
     "n_words": "bigint",
     "n_hit": "bigint",
@@ -135,7 +134,7 @@ def index_benchmark(benchmark: DataFrame, *, window_words: int = 10, item_covera
 
 def _examined(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     result_type = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
-    findings = map_texts("text", index.examine, result_type, _TEXT_BYTES_PER_PASS)
+    findings = map_texts("text", index.examine, result_type, BATCH_BYTES)
     examined = docs.select(packed(), findings.alias("found")).select("row", "found.*")
     return examined.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), F.col("row.text")))
 
