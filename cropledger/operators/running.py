@@ -22,6 +22,7 @@ def with_offset(
     in_cell = [*group, "cell"]
     rows = rows.withColumn("cell", cell)
     totals = rows.groupBy(*in_cell).agg(F.sum(weight).alias("total"))
-    starts = totals.select(*in_cell, before("total", group, ["cell"]).alias("offset"))
-    offset = F.col("offset") + before(weight, in_cell, order)
-    return rows.join(starts, in_cell).withColumn("offset", offset).drop("cell")
+    starts = totals.select(*in_cell, before("total", group, ["cell"]).alias("cell_start"))
+    # A merge join reuses the window's shuffle and sort. Broadcast rows would come out a whole group to a task.
+    summed = rows.withColumn("offset", before(weight, in_cell, order)).join(starts.hint("merge"), in_cell)
+    return summed.withColumn("offset", F.col("cell_start") + F.col("offset")).drop("cell", "cell_start")
