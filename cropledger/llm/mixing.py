@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.execution import shuffle_partitions
-from cropledger.llm.rows import cell_of_draw, draw, fetch_rows, packed, row_key, unpack
+from cropledger.llm.rows import cell_of_draw, draw, each_copy, fetch_rows, packed, row_key, unpack
 from cropledger.operators.running import with_offset
 from cropledger.storage.scratch import materialize
 
@@ -130,7 +130,7 @@ def _block_pieces(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     visits = (
         sized.filter("size > 0 AND quota > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) div source_size)))"))
-        .withColumn("turn", draw(seed, "epoch", "row_key"))
+        .withColumn("turn", draw(seed, "epoch", "row_key", "copy"))
     )
     streamed = with_offset(
         visits,
@@ -178,13 +178,13 @@ def mix_sources(
     rows with null or repeated ids are documents of their own. Other columns only add to the shuffle's
     randomness, and no rows give empty tables. Reruns agree, however the input is partitioned.
 
-    Texts are read once and never shuffled, and no task holds a whole source.
+    Texts are read once and never shuffled, and no task holds a whole source or all repeats of a common row.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    measured = docs.select(row_key(docs), "source", size.alias("size"))
+    counted = measured.groupBy(*measured.columns).agg(F.count("*").alias("copies"))
     # Row numbers hold across lost executors because they are written before anything reads them.
-    sized = materialize(
-        docs.select(row_key(docs), "source", size.alias("size"), F.monotonically_increasing_id().alias("row_no"))
-    )
+    sized = materialize(each_copy(counted).withColumn("row_no", F.monotonically_increasing_id()))
     sources = _plan_sources(sized, weights, total_share, max_epochs, block_words)
     planned = sized.join(F.broadcast(sources.withColumnRenamed("source", "planned")), F.expr("source <=> planned"))
     schedule = _schedule(sources)
@@ -203,10 +203,10 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, each as often as its mix takes it. One that is taken in part counts from half on."""
-    times = (
+    counted = materialize(
         mix.documents.filter("taken > 0")
         .groupBy("row_key")
-        .agg(F.expr("bigint(round(sum(taken) / max(size))) AS times"))
-        .filter("times > 0")
+        .agg(F.expr("bigint(round(sum(taken) / max(size))) AS copies"))
+        .filter("copies > 0")
     )
-    return unpack(fetch_rows(docs, times, packed()).selectExpr("row", "explode(sequence(1, times))"))
+    return unpack(each_copy(fetch_rows(docs, counted.hint("merge"), packed())))

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType
 
+from cropledger.execution import shuffle_partitions, union_in_place
+
 MAX_DRAW = (1 << 63) - 1
+BUNDLE_COPIES = 256
 
 
 def column(name: str) -> Column:
@@ -17,9 +20,9 @@ def draw(seed: int, *values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 1)
 
 
-def content_hash(rows: DataFrame) -> Column:
-    """A hash over all columns of a row."""
-    parts = []
+def content_hash(rows: DataFrame, *salt: Column) -> Column:
+    """A hash over all columns of a row. Each ``salt`` gives another one."""
+    parts = list(salt)
     for field in rows.schema:
         value = column(field.name)
         is_plain = isinstance(field.dataType, (NumericType, BinaryType))
@@ -54,6 +57,29 @@ def fetch_rows(docs: DataFrame, wanted: DataFrame, *columns: Column) -> DataFram
     return docs.select(row_key(docs), *columns).dropDuplicates(["row_key"]).join(wanted, "row_key")
 
 
+def in_bundles(counted: DataFrame) -> DataFrame:
+    """Cut rows that stand for many ``copies`` into bundles: rows that stand for fewer, from ``first_copy`` on.
+
+    A bundle holds the square root of the copies, or ``BUNDLE_COPIES`` if that is more. So neither a row's
+    bundles nor a bundle's copies are too many for a task.
+    """
+    size = f"greatest({BUNDLE_COPIES}, ceil(sqrt(copies)))"
+    bundles = counted.withColumn("first_copy", F.expr(f"explode(sequence(0L, copies - 1, {size}))"))
+    return bundles.withColumn("copies", F.expr(f"least(copies - first_copy, {size})"))
+
+
+def each_copy(counted: DataFrame) -> DataFrame:
+    """For rows with a ``row_key`` and one or more ``copies``, that many rows each, numbered as ``copy`` from 0.
+
+    Only rows with more than a bundle of copies are shuffled, which deals their copies over tasks.
+    """
+    is_many, tasks = F.col("copies") > BUNDLE_COPIES, shuffle_partitions(counted.sparkSession)
+    dealt = in_bundles(counted.filter(is_many)).repartition(tasks, "row_key", "first_copy")
+    bundles = union_in_place(counted.filter(~is_many).withColumn("first_copy", F.lit(0)), dealt)
+    copy = F.expr("explode(sequence(first_copy, first_copy + copies - 1))")
+    return bundles.withColumn("copy", copy).drop("first_copy", "copies")
+
+
 def cell_of_draw(draw_name: str, group_rows: str) -> Column:
     """Cuts a group, in the order of its draws, into cells: about as many as each has rows."""
     return F.expr(f"{draw_name} div ({MAX_DRAW} div ceil(4 * sqrt({group_rows})))")

@@ -14,8 +14,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.rows import MAX_DRAW, cell_of_draw, column, content_hash, draw, packed, unpack
+from cropledger.execution import broadcast_if_small, union_in_place
+from cropledger.llm.rows import (
+    BUNDLE_COPIES,
+    MAX_DRAW,
+    cell_of_draw,
+    column,
+    content_hash,
+    draw,
+    in_bundles,
+    packed,
+    unpack,
+)
 from cropledger.operators.running import with_offset
+from cropledger.storage.scratch import materialize
 
 MAX_RING_POINTS = 1 << 18
 _RUN_TYPE = "struct<first_offset: bigint, shard: int, first_slot: bigint>"
@@ -95,6 +107,23 @@ def _plan(arcs: DataFrame, located: DataFrame, shards: int, slack: float) -> Dat
     return arcs.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), _PLAN_TYPE)))
 
 
+def _bundled(hashed: DataFrame) -> DataFrame:
+    """Rows that each stand for ``copies`` identical ones, from ``first_copy`` on.
+
+    No hash can part identical rows, so they are counted and cut into bundles. That is done only under keys
+    that have more rows than a bundle, which the key column alone tells; all other rows stay as they lie.
+    """
+    counts = hashed.groupBy("position").count()
+    crowded = broadcast_if_small(materialize(counts.filter(F.col("count") > BUNDLE_COPIES)))
+    single = hashed.join(crowded, "position", "left_anti").selectExpr("*", "1L AS copies", "0L AS first_copy")
+    counted = (
+        hashed.join(crowded, "position", "left_semi")
+        .groupBy("position", "content", "second_content")
+        .agg(F.any_value("row").alias("row"), F.count("*").alias("copies"))
+    )
+    return union_in_place(single, in_bundles(counted)).drop("second_content")
+
+
 def assign_shards(
     rows: DataFrame, shards: int, *, key: str = "doc_id", virtual_nodes: int = 256, slack: float = 0.0, seed: int = 0
 ) -> DataFrame:
@@ -106,18 +135,29 @@ def assign_shards(
     virtual nodes reduce.
 
     Null is a key like any other. Rows that share a key are kept and overflow like any others, so a hot key
-    is spread over shards, and over tasks by the rest of its rows' content. Reruns agree, up to swapping
-    identical rows. Input columns with the added names are replaced, and no rows give no rows. ``rows`` is
-    scanned three times and shuffled once; only the ring is collected or broadcast.
+    is spread over shards and over tasks, even if its rows are identical. Reruns agree. Input columns with
+    the added names are replaced, and no rows give no rows. Whole rows are scanned twice and shuffled once,
+    and as often again for hot keys. Only the ring is collected.
     """
     if shards < 1 or slack < 0 or not 1 <= virtual_nodes <= MAX_RING_POINTS // shards:
         raise ValueError(f"A ring needs 1 to {MAX_RING_POINTS} points in all, and slack can't be negative")
     arcs = ring_arcs(rows.sparkSession, shards, virtual_nodes, seed)
-    position, turn = draw(seed, column(key)), draw(seed, content_hash(rows))
-    hashed = rows.select(packed(), position.alias("position"), turn.alias("turn"))
-    located = _locate(hashed, arcs, shards * virtual_nodes)
-    planned = located.join(F.broadcast(_plan(arcs, located, shards, slack)), "arc")
-    queued = with_offset(planned, group=["arc"], cell=cell_of_draw("turn", "arc_rows"), order=["turn"], weight=F.lit(1))
-    placed = queued.withColumn("run", F.expr("element_at(filter(runs, run -> run.first_offset <= offset), -1)"))
-    slotted = placed.selectExpr("row", "home_shard", "run.shard", "run.first_slot + offset - run.first_offset AS slot")
+    hashed = rows.select(
+        packed(),
+        draw(seed, column(key)).alias("position"),
+        content_hash(rows).alias("content"),
+        # Among the billions of rows of a hot key, 64 bits would take some different rows for identical.
+        content_hash(rows, F.lit("second")).alias("second_content"),
+    )
+    points = shards * virtual_nodes
+    plan = _plan(arcs, _locate(hashed, arcs, points), shards, slack)
+    bundles = _bundled(hashed).select("row", "position", "copies", draw(seed, "content", "first_copy").alias("turn"))
+    planned = _locate(bundles, arcs, points).join(F.broadcast(plan), "arc")
+    cell = cell_of_draw("turn", "arc_rows")
+    slotted = (
+        with_offset(planned, group=["arc"], cell=cell, order=["turn"], weight=F.col("copies"))
+        .selectExpr("row", "home_shard", "runs", "explode(sequence(offset, offset + copies - 1)) AS offset")
+        .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_offset <= offset), -1)"))
+        .selectExpr("row", "home_shard", "run.shard", "run.first_slot + offset - run.first_offset AS slot")
+    )
     return unpack(slotted, "shard", "slot", "home_shard")

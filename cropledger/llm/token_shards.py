@@ -123,7 +123,7 @@ def write_token_shards(
 
     A null or empty text gives just the end id. Null ids come last. Rows that share an id are all
     written, in an order that their texts decide. Other columns are ignored, and no rows give no shards.
-    Texts are shuffled once, into ranges of ids.
+    Texts are shuffled once, into ranges of ids; a hot id is split over several.
     """
     spark = docs.sparkSession
     limit_batches(spark)
@@ -146,7 +146,9 @@ def write_token_shards(
             yield pa.record_batch([[file], [task], [part], [len(ends)], [len(tokens)]], schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    in_order = texts.withColumn("content", F.xxhash64("text")).orderBy(F.asc_nulls_last("doc_id"), "content")
+    # Identical rows may stand in any order. Telling them by where they were read lets a flood of them span ranges.
+    told_apart = texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    in_order = told_apart.orderBy(F.asc_nulls_last("doc_id"), "content", "origin")
     written = materialize(in_order.mapInArrow(write, _WRITTEN))
     cell, tokens = F.expr("task div 1024"), F.col("n_tokens")
     placed = with_offset(written, group=[], cell=cell, order=["task", "part"], weight=tokens)

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,12 @@ def assert_runs_no_python(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan_of(rows))
 
 
+def fullest_task_share(rows: DataFrame) -> float:
+    """The largest share of ``rows`` that comes out of one task."""
+    counts = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    return max(counts.values()) / counts.total()
+
+
 def ascii_words(text: str | None) -> list[str]:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)

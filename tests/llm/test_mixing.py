@@ -8,7 +8,14 @@ import pytest
 
 from cropledger.llm.mixing import mix_sources, mixed_documents, repeating_weights
 from cropledger.llm.queries import reference_sql, source_mix
-from tests.llm.support import assert_runs_no_python, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_runs_no_python,
+    documents,
+    fullest_task_share,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import Sql, assert_same_rows
 
 BLOCK_WORDS = 16
@@ -80,6 +87,22 @@ def test_a_worked_example_with_a_short_source_and_unusable_weights(spark):
     assert Counter(row.source for row in mixed_documents(docs, mix).collect()) == {"small": 3, "mid": 2}
 
 
+def test_repeats_of_a_row_are_shuffled_among_the_others(spark):
+    docs = documents(spark, [(0, "w")] * 600 + [(no, "w") for no in range(1, 601)])
+    pieces = mix_sources(docs, repeating_weights(docs, (1,))).pieces.orderBy("slot", "block_offset")
+    stream = [piece.doc_id for piece in pieces.collect()]
+    assert sorted(stream) == [0] * 600 + list(range(1, 601))
+    assert max(len(list(run)) for _, run in itertools.groupby(stream)) < 30
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_a_flood_of_one_row_is_dealt_over_tasks(spark):
+    docs = spark.range(30_000).selectExpr("if(id < 20001, 7, id) AS doc_id", "'w w' AS text", "'web' AS source")
+    mixed = mixed_documents(docs, mix_sources(docs, repeating_weights(docs, (1,))))
+    assert fullest_task_share(mixed) < 0.3
+    assert Counter(mixed.collect()) == Counter(docs.collect())
+
+
 def test_odd_rows(spark, tmp_path):
     plain = documents(spark, odd_rows() + ROWS[:40])
     plain.write.parquet(str(tmp_path / "documents.parquet"))

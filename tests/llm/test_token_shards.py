@@ -90,5 +90,14 @@ def test_odd_rows_and_lookups_across_shards(spark, tokenizer_file, tmp_path):
     assert_same_rows(shards.find_token(the), places)
 
 
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_a_flood_of_one_row_is_dealt_over_shards(spark, tokenizer_file, tmp_path):
+    docs = spark.range(0, 3000, 1, 16).selectExpr("if(id % 3 = 0, id, 1000) AS doc_id", "'the' AS text")
+    shards = write_token_shards(docs, str(tmp_path), tokenizer_file, end_id=2)
+    assert max(shard.n_documents for shard in shards.manifest.collect()) < 900
+    expected = [(doc.doc_id, 2 * place) for place, doc in enumerate(sorted(docs.collect()))]
+    assert_same_rows(shards.documents().select("doc_id", "start"), expected)
+
+
 def test_no_documents(spark, tokenizer_file, tmp_path):
     assert write_token_shards(documents(spark, []), str(tmp_path), tokenizer_file, end_id=2).documents().isEmpty()
