@@ -40,6 +40,10 @@ _PLAIN_WORD = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 _PLAIN_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+")
 # Byte-level vocabularies show the bytes that don't print as the code points from 256 on.
 _SHOWN_AS = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+# Special tokens are matched, and combining accents (UTF-8 from CC or CD) composed, before letters are lowered.
+_CASE_MATTERS = (b"<|", b"\xcc", b"\xcd")
+_STOP_AFTER_LETTER = re.compile(rb"\.(?<=[a-z]\.)")
+_COMMA_AFTER_LETTER = re.compile(rb",(?<=[a-z],)")
 
 
 def _encodes_words_alone(settings: dict) -> bool:
@@ -54,6 +58,13 @@ def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
     return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
+def _with_fewer_forms(text: bytes) -> bytes:
+    """A text with the same ids, in which capitals, stops and commas don't make new words of known ones."""
+    if not any(sign in text for sign in _CASE_MATTERS):
+        text = text.lower()
+    return _COMMA_AFTER_LETTER.sub(b" ,", _STOP_AFTER_LETTER.sub(b" .", text))
+
+
 class _WordMemory(dict):
     """The packed ids of words. When it is full the newer half goes, since frequent words turn up early."""
 
@@ -101,7 +112,8 @@ class TextEncoder:
             self._words = _WordMemory(self._tokenizer)
         if not self._is_wordwise:
             return [_packed_ids(self._tokenizer, text.decode(errors="replace")) for text in texts]
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        plain = pa.array([_with_fewer_forms(text) for text in texts], pa.binary())
+        words = pc.ascii_split_whitespace(plain.view(pa.string()))
         coded = words.values.view(pa.binary()).dictionary_encode()
         distinct_ids = pa.array(list(map(self._words.__getitem__, np.asarray(coded.dictionary))), pa.binary())
         ids_by_word = pa.ListArray.from_arrays(words.offsets, distinct_ids.take(coded.indices))

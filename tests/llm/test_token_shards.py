@@ -33,6 +33,8 @@ def test_remembering_words_changes_no_id(tokenizer_file, monkeypatch, name):
     monkeypatch.setattr(encoding, "MAX_REMEMBERED_WORDS", 50)
     pieces = [*map(chr, range(0x100)), *"İΣς\u0301\u2003\u3000日😀ﬁ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
     pieces += ["The", "straße", "Été", ".", ",", "?!", " ", " ", " "] * 30
+    # These letters take their accent into one code point only in lower case.
+    pieces += ["J\u030c", "T\u0344", "W\u030a"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(pieces, k=30)) for _ in range(3000)] + [f"a{piece}b." for piece in pieces] + [""]
     encoder = encoding.TextEncoder(tokenizer_file.with_name(name).read_text(encoding="utf-8"))
