@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.execution import shuffle_partitions
@@ -103,13 +103,18 @@ def _candidates(sets: DataFrame, minhash: MinHashFilter) -> DataFrame:
     )
 
 
+def _with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add totals per ``key``. They are written first: Spark can't split a hot key in a join with an aggregate."""
+    return rows.join(materialize(rows.groupBy(key).agg(*totals)), key)
+
+
 def _blocked(sets: DataFrame, minhash: MinHashFilter) -> DataFrame:
     """The candidates with their ``block``. The sets of an anchor are dealt over as many blocks as they fill."""
     candidates = materialize(sets.drop("fingerprint").join(_candidates(sets, minhash), "set_id"))
     fill = F.col("text_bytes") / BLOCK_BYTES + 1 / BLOCK_SETS
-    slices = candidates.groupBy("anchor").agg(F.ceil(F.sum(fill)).alias("slices"))
+    sliced = _with_totals(candidates, "anchor", F.ceil(F.sum(fill)).alias("slices"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("slices")))
-    return materialize(candidates.join(slices, "anchor").withColumn("block", block).drop("anchor", "slices"))
+    return materialize(sliced.withColumn("block", block).drop("anchor", "slices"))
 
 
 def _signature_sides(blocked: DataFrame) -> DataFrame:
@@ -206,8 +211,8 @@ def _linked_sets(blocked: DataFrame, links: DataFrame) -> DataFrame:
         .join(components, "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
-    classes = members.groupBy("root").agg(F.min("row_key").alias("leader"), F.sum("copies").alias("class_size"))
-    return members.join(classes, "root").select("set_id", "n_links", "leader", "class_size")
+    classed = _with_totals(members, "root", F.min("row_key").alias("leader"), F.sum("copies").alias("class_size"))
+    return classed.select("set_id", "n_links", "leader", "class_size")
 
 
 def jaccard_join(
