@@ -20,6 +20,7 @@ ACROSS_RELEASES = "publisher_id, dataset, section, country"
 SIZED_SHUFFLES = {
     "annual_indicator_prices": [BY_RELEASE],
     "figures_as_of": [BY_SHEET, ACROSS_RELEASES],
+    "crop_to_calendar_exports": [BY_RELEASE],
 }
 
 
