@@ -21,6 +21,7 @@ SIZED_SHUFFLES = {
     "annual_indicator_prices": [BY_RELEASE],
     "figures_as_of": [BY_SHEET, ACROSS_RELEASES],
     "crop_to_calendar_exports": [BY_RELEASE],
+    "repeated_key_report": [BY_RELEASE],
 }
 
 
