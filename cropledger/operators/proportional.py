@@ -4,19 +4,30 @@ Sizes and levels are fitted in turn to a report's positive facts, starting from
 (iterative proportional fitting). A gap is a series and a year that both have a factor, but no fact
 of any sign.
 
-A series is one row, and a report's series are dealt over as many blocks as its facts fill. A pass sends
-each block the report's levels and gets a sum per year back. Years have four digits, which bounds every
-array here, so a report may be of any length and width.
+A report's series are dealt over as many blocks as its facts fill. Most reports fill one, which has nothing
+to exchange with others and so makes all its passes where it lies. Otherwise a pass sends each block the
+report's levels and gets a sum per year back. Years have four digits, which bounds every array here, so a
+report may be of any length and width.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropledger.execution import broadcast_if_small, only_matching, ship_with_tasks, spread
 from cropledger.keys import REPORT, SERIES
 from cropledger.storage.scratch import materialize
 
 FACTS_PER_BLOCK = 1 << 18
 _PASSES_PER_PLAN = 5
+_YEAR_COUNT = 10_000
+_FITTED = (
+    "publisher_id bigint, release_id bigint, dataset string, names array<struct<section: string, country: string>>, "
+    "places array<array<int>>, sizes array<double>, years array<int>, last array<double>"
+)
 
 
 def _years(facts: DataFrame) -> DataFrame:
@@ -69,9 +80,16 @@ def _with_levels(reports: DataFrame, sized: DataFrame) -> DataFrame:
     return reports.join(weights.hint("merge"), list(REPORT)).withColumn("levels", levels).drop("weights")
 
 
-def fill_gaps(facts: DataFrame, iterations: int) -> DataFrame:
-    """One row per gap, with its series, ``period_year`` and ``estimate``."""
-    facts = materialize(facts)
+def _estimates(sized: DataFrame) -> DataFrame:
+    """Per series and place that it has not ``reported``, its ``size`` times the ``last`` level there."""
+    gaps = "explode(array_except(sequence(0, size(years) - 1), reported)) AS place"
+    return sized.selectExpr("*", gaps).selectExpr(
+        *SERIES, "years[place] AS period_year", "size * last[place] AS estimate"
+    )
+
+
+def _fit_across_blocks(facts: DataFrame, iterations: int) -> DataFrame:
+    """The fitted series of reports of any size, with a shuffle in every pass."""
     years = materialize(_years(facts))
     series = materialize(_series(facts, years))
     reports = materialize(
@@ -85,6 +103,88 @@ def fill_gaps(facts: DataFrame, iterations: int) -> DataFrame:
         if left % _PASSES_PER_PLAN == 0:
             fitted = materialize(fitted)
     last = _with_levels(reports, _with_sizes(series, fitted)).selectExpr(*REPORT, "levels AS last")
-    gaps = "array_except(sequence(0, size(years) - 1), reported)"
-    estimates = f"transform({gaps}, place -> struct(years[place] AS period_year, size * last[place] AS estimate))"
-    return _with_sizes(series, fitted.join(last, list(REPORT))).selectExpr(*SERIES, f"inline({estimates})")
+    return _with_sizes(series, fitted.join(last, list(REPORT)))
+
+
+def _factors(series: np.ndarray, years: np.ndarray, amounts: np.ndarray, iterations: int) -> tuple[pa.Array, pa.Array]:
+    """The sizes and levels of facts whose series and years are numbered from 0. Dividing by 0 gives null."""
+    series_totals, year_totals = np.bincount(series, amounts), np.bincount(years, amounts)
+    levels, no_level = np.ones(len(year_totals)), np.zeros(len(year_totals), bool)
+    with np.errstate(all="ignore"):
+        for _ in range(iterations):
+            sums = np.bincount(series, levels[years])
+            no_size = sums == 0
+            no_size[series[no_level[years]]] = True
+            sizes = np.where(no_size, 0, series_totals / sums)
+            weights = np.bincount(years, sizes[series])
+            levels, no_level = year_totals / weights, weights == 0
+    return pa.array(sizes, mask=no_size), pa.array(levels, mask=no_level)
+
+
+def _fit_batch(reports: pa.RecordBatch, iterations: int) -> pa.RecordBatch:
+    """Fit many reports at once. Each has series and years of its own, so none affects another."""
+    series_years = reports["years"].flatten()
+    amounts = reports["amounts"].flatten().flatten().to_numpy()
+    series_counts, fact_counts = (lists.value_lengths().to_numpy() for lists in (reports["years"], series_years))
+    series = np.repeat(np.arange(len(fact_counts)), fact_counts)
+    report = np.repeat(np.arange(len(reports)), series_counts)[series]
+    report_year = report * _YEAR_COUNT + series_years.flatten().to_numpy()
+
+    counted = amounts > 0
+    fitted_years = np.unique(report_year[counted])
+    year = np.searchsorted(fitted_years, report_year)
+    sizes, levels = _factors(series[counted], year[counted], amounts[counted], iterations)
+
+    year_starts = np.searchsorted(fitted_years, np.arange(len(reports) + 1) * _YEAR_COUNT)
+    places = np.where(fitted_years.take(year, mode="clip") == report_year, year - year_starts[report], -1)
+    series_starts, fact_starts = (np.append(0, counts.cumsum()) for counts in (series_counts, fact_counts))
+    split = pa.ListArray.from_arrays
+    return (
+        reports.select([*REPORT, "names"])
+        .append_column("places", split(series_starts, split(fact_starts, places.astype(np.int32))))
+        .append_column("sizes", split(series_starts, sizes))
+        .append_column("years", split(year_starts, (fitted_years % _YEAR_COUNT).astype(np.int32)))
+        .append_column("last", split(year_starts, levels))
+    )
+
+
+def _fit_in_place(series: DataFrame, iterations: int) -> DataFrame:
+    """The fitted series of reports that fill one block each, with one shuffle for all passes."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_fit_batch(batch, iterations) for batch in batches if len(batch))
+
+    ship_with_tasks(fit)
+    reports = (
+        spread(series.filter("counted > 0"), REPORT)
+        .groupBy(*REPORT)
+        .agg(F.expr("sort_array(collect_list(struct(struct(section, country) AS name, years, amounts))) AS series"))
+        .selectExpr(*REPORT, "series.name AS names", "series.years AS years", "series.amounts AS amounts")
+    )
+    return (
+        reports.mapInArrow(fit, _FITTED)
+        .selectExpr("*", "posexplode(names) AS (offset, name)")
+        .selectExpr(*REPORT, "name.*", "places[offset] AS reported", "sizes[offset] AS size", "years", "last")
+    )
+
+
+def fill_gaps(facts: DataFrame, iterations: int) -> DataFrame:
+    """One row per gap, with its series, ``period_year`` and ``estimate``."""
+    series = materialize(
+        facts.groupBy(*SERIES)
+        .agg(
+            F.expr("sort_array(collect_list(struct(period_year, amount))) AS facts"),
+            F.expr("count_if(amount > 0) AS counted"),
+        )
+        .selectExpr(*SERIES, "facts.period_year AS years", "facts.amount AS amounts", "counted")
+    )
+    fact_counts = series.groupBy(*REPORT).agg(F.sum(F.size("years")).alias("facts"))
+    large = materialize(fact_counts.filter(F.col("facts") > FACTS_PER_BLOCK).select(*REPORT))
+    if large.isEmpty():
+        return _estimates(_fit_in_place(series, iterations))
+    usual = series.join(broadcast_if_small(large), list(REPORT), "left_anti")
+    of_large = only_matching(large)(series).selectExpr(
+        *SERIES, "inline(arrays_zip(years, amounts)) AS (period_year, amount)"
+    )
+    in_blocks = _fit_across_blocks(materialize(of_large), iterations)
+    return _estimates(_fit_in_place(usual, iterations)).union(_estimates(in_blocks))
