@@ -13,7 +13,8 @@ from cropledger.presets import coffee_lookups
 from cropledger.session import get_session
 from cropledger.sources.tables import Lookups
 from cropledger.storage import files
-from cropledger.storage.exports import FIRST_PART, READ_OPTIONS
+from cropledger.storage.csv_parts import FIRST_PART
+from cropledger.storage.exports import READ_OPTIONS
 from cropledger.storage.raw_sheets import UNCLAIMED_SHEETS
 from cropledger.storage.store import TableStore, publish
 
