@@ -22,6 +22,7 @@ SIZED_SHUFFLES = {
     "figures_as_of": [BY_SHEET, ACROSS_RELEASES],
     "crop_to_calendar_exports": [BY_RELEASE],
     "repeated_key_report": [BY_RELEASE],
+    "per_capita_supply": [BY_RELEASE],
 }
 
 
