@@ -23,6 +23,7 @@ SIZED_SHUFFLES = {
     "crop_to_calendar_exports": [BY_RELEASE],
     "repeated_key_report": [BY_RELEASE],
     "per_capita_supply": [BY_RELEASE],
+    "chained_stock_ledger": [BY_RELEASE],
 }
 
 
