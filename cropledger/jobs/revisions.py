@@ -10,7 +10,7 @@ from cropledger.archive import Archive
 from cropledger.execution import spread
 from cropledger.keys import FACT_KEY, REPORT, SERIES, SHEET
 from cropledger.operators.consensus import source_weights
-from cropledger.operators.facts import facts, latest_facts
+from cropledger.operators.facts import across_releases, facts, latest_facts
 from cropledger.operators.releases import beside_previous_release, previous_releases
 from cropledger.operators.sheets import SHEET_POSITION, current_sheets, entries, figures
 from cropledger.operators.structure import classify_stored_rows
@@ -95,6 +95,7 @@ def revision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         Archive(spark, tables_dir)
         .facts()
+        .transform(across_releases)
         .groupBy(*FACT_KEY)
         .agg(
             F.count("*").alias("reports"),

@@ -24,6 +24,7 @@ SIZED_SHUFFLES = {
     "repeated_key_report": [BY_RELEASE],
     "per_capita_supply": [BY_RELEASE],
     "chained_stock_ledger": [BY_RELEASE],
+    "revision_profile": [BY_RELEASE, ACROSS_RELEASES],
 }
 
 
