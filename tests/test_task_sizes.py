@@ -25,6 +25,7 @@ SIZED_SHUFFLES = {
     "per_capita_supply": [BY_RELEASE],
     "chained_stock_ledger": [BY_RELEASE],
     "revision_profile": [BY_RELEASE, ACROSS_RELEASES],
+    "audit_sample": [BY_RELEASE, ACROSS_RELEASES],
 }
 
 
