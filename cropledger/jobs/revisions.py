@@ -167,6 +167,7 @@ def publisher_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         Archive(spark, tables_dir)
         .latest_facts()
+        .transform(spread, _ITEM)
         .groupBy(*_ITEM)
         .agg(
             F.count("*").alias("publisher_count"),

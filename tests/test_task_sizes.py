@@ -26,6 +26,7 @@ SIZED_SHUFFLES = {
     "chained_stock_ledger": [BY_RELEASE],
     "revision_profile": [BY_RELEASE, ACROSS_RELEASES],
     "audit_sample": [BY_RELEASE, ACROSS_RELEASES],
+    "publisher_consensus": [BY_RELEASE, ACROSS_RELEASES, "dataset, section, country, period_year"],
 }
 
 
