@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.execution import cached
+from cropledger.execution import cached, spread
 from cropledger.storage.scratch import materialize
 
 # Up to this many sources, the weights are a few megabytes and so are the values of any one item.
@@ -40,6 +40,8 @@ def source_weights(
     """
     stored = materialize(claims.select(source, F.struct(*item).alias("item"), F.col(value).alias("x")))
     few_sources = stored.select(source).distinct().count() <= max_broadcast_sources
+    if few_sources:
+        stored = spread(stored, ["item"])
     contested = (
         _with_item_total(stored, "count(*) {over} AS sources", few_sources)
         .filter("sources > 1")

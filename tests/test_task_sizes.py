@@ -27,6 +27,7 @@ SIZED_SHUFFLES = {
     "revision_profile": [BY_RELEASE, ACROSS_RELEASES],
     "audit_sample": [BY_RELEASE, ACROSS_RELEASES],
     "publisher_consensus": [BY_RELEASE, ACROSS_RELEASES, "dataset, section, country, period_year"],
+    "publisher_reliability": [BY_RELEASE, ACROSS_RELEASES],
 }
 
 
