@@ -28,6 +28,7 @@ SIZED_SHUFFLES = {
     "audit_sample": [BY_RELEASE, ACROSS_RELEASES],
     "publisher_consensus": [BY_RELEASE, ACROSS_RELEASES, "dataset, section, country, period_year"],
     "publisher_reliability": [BY_RELEASE, ACROSS_RELEASES],
+    "upsert_latest_figures": [BY_RELEASE, ACROSS_RELEASES],
 }
 
 
