@@ -29,6 +29,7 @@ SIZED_SHUFFLES = {
     "publisher_consensus": [BY_RELEASE, ACROSS_RELEASES, "dataset, section, country, period_year"],
     "publisher_reliability": [BY_RELEASE, ACROSS_RELEASES],
     "upsert_latest_figures": [BY_RELEASE, ACROSS_RELEASES],
+    "figure_outliers": [BY_RELEASE],
 }
 
 
