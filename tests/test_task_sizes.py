@@ -30,6 +30,7 @@ SIZED_SHUFFLES = {
     "publisher_reliability": [BY_RELEASE, ACROSS_RELEASES],
     "upsert_latest_figures": [BY_RELEASE, ACROSS_RELEASES],
     "figure_outliers": [BY_RELEASE],
+    "interpolate_gaps": [BY_RELEASE],
 }
 
 
