@@ -31,6 +31,7 @@ SIZED_SHUFFLES = {
     "upsert_latest_figures": [BY_RELEASE, ACROSS_RELEASES],
     "figure_outliers": [BY_RELEASE],
     "interpolate_gaps": [BY_RELEASE],
+    "series_coverage": [BY_RELEASE],
 }
 
 
