@@ -32,6 +32,7 @@ SIZED_SHUFFLES = {
     "figure_outliers": [BY_RELEASE],
     "interpolate_gaps": [BY_RELEASE],
     "series_coverage": [BY_RELEASE],
+    "price_volatility": [BY_RELEASE],
 }
 
 
