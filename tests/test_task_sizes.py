@@ -33,6 +33,7 @@ SIZED_SHUFFLES = {
     "interpolate_gaps": [BY_RELEASE],
     "series_coverage": [BY_RELEASE],
     "price_volatility": [BY_RELEASE],
+    "world_supply_rollup": [BY_RELEASE],
 }
 
 
