@@ -34,6 +34,7 @@ SIZED_SHUFFLES = {
     "series_coverage": [BY_RELEASE],
     "price_volatility": [BY_RELEASE],
     "world_supply_rollup": [BY_RELEASE],
+    "producer_segments": [BY_RELEASE, ACROSS_RELEASES],
 }
 
 
