@@ -35,6 +35,7 @@ SIZED_SHUFFLES = {
     "price_volatility": [BY_RELEASE],
     "world_supply_rollup": [BY_RELEASE],
     "producer_segments": [BY_RELEASE, ACROSS_RELEASES],
+    "price_seasonality": [BY_RELEASE],
 }
 
 
