@@ -1,10 +1,13 @@
 """Summaries of the whole archive that stay small however large it grows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropledger.archive import Archive
 from cropledger.datasets import INDICATOR_PRICES
+from cropledger.execution import shuffle_partitions, spread, task_count
 from cropledger.functions.text import row_label
 from cropledger.keys import FACT_KEY, FILE
 from cropledger.operators.structure import HEADER_ROW
@@ -94,21 +97,36 @@ def frequent_labels(spark: SparkSession, tables_dir: str, min_share: float = 0.0
     )
 
 
+def _draw(candidates: DataFrame, pool: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The ``size`` facts of each ``pool`` with the smallest hash, with their ``lot`` from 1.
+
+    ``pool_size`` adds up how many facts each of the candidates ``stands_for``.
+    """
+    lots = Window.partitionBy(*pool).orderBy("key_hash", *FACT_KEY)
+    whole = lots.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        spread(candidates, pool)
+        .withColumn("key_hash", F.xxhash64(F.lit(seed), *FACT_KEY))
+        .withColumns({"lot": F.row_number().over(lots), "pool_size": F.sum("stands_for").over(whole)})
+        .filter(F.col("lot") <= size)
+    )
+
+
 def audit_sample(spark: SparkSession, tables_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of the latest figures per publisher and dataset.
 
-    The facts with the smallest hash of their key are drawn. Each task passes on only its own
-    ``size`` smallest, so a large stratum never gathers in one place.
+    The facts with the smallest hash of their key are drawn. A stratum is dealt into as many parts as
+    there are tasks. Each passes on only its own ``size`` smallest and its count, so a large stratum
+    never gathers in one place.
     """
     stratum = ["publisher_id", "dataset"]
     latest = Archive(spark, tables_dir).latest_facts()
-    lots = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *FACT_KEY), *FACT_KEY)
-    drawn = latest.withColumn("lot", F.row_number().over(lots)).filter(F.col("lot") <= size)
-    # Counting both value columns keeps this branch identical to the other, so that the two share
-    # the work of finding the latest facts.
-    sizes = latest.groupBy(*stratum).agg(F.expr("count(amount, release_id) AS stratum_size"))
-    return drawn.join(sizes, stratum).select(
+    part = F.pmod(F.xxhash64("section", "country"), F.lit(task_count(latest) or shuffle_partitions(spark)))
+    dealt = latest.withColumns({"part": part, "stands_for": F.lit(1)})
+    shortlist = _draw(dealt, [*stratum, "part"], size, seed)
+    drawn = _draw(shortlist.withColumn("stands_for", F.expr("if(lot = 1, pool_size, 0)")), stratum, size, seed)
+    return drawn.select(
         *latest.columns,
-        "stratum_size",
-        (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight"),
+        F.col("pool_size").alias("stratum_size"),
+        (F.col("pool_size") / F.least("pool_size", F.lit(size))).alias("weight"),
     )

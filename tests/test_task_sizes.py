@@ -3,13 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger import execution
 from cropledger.archive import Archive
 from cropledger.catalog import all_jobs
-from cropledger.keys import RELEASE
+from cropledger.keys import FACT_KEY, RELEASE
+from tests.support.compare import assert_same_rows
 from tests.support.files import sheet, write_archive
 
 TASKS = 12
@@ -78,3 +79,43 @@ def test_partitions_follow_the_size_of_the_input(spark, awkward, monkeypatch, na
     result = all_jobs()[name](spark, awkward.folder)
     shuffles = set().union(*map(_stated_shuffles, [*written, result]))
     assert {(keys, TASKS) for keys in SIZED_SHUFFLES[name]} <= shuffles
+
+
+def _plan(rows: DataFrame) -> str:
+    return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def _session_sized_shuffles(plan: str) -> set[str]:
+    return set(re.findall(r"partitioning\((.*), \d+\), ENSURE_REQUIREMENTS", plan))
+
+
+@pytest.fixture
+def run_in_many_tasks(spark, awkward, monkeypatch):
+    """Runs a job as if its archive took ``TASKS`` tasks. Gives its result and the plans of that and its writes."""
+
+    def run(name: str, **options) -> tuple[DataFrame, str]:
+        rows = Archive(spark, awkward.folder).rows()
+        writer_of, plans = type(rows).write.fget, []
+
+        def watch(stage: DataFrame):
+            plans.append(_plan(stage))
+            return writer_of(stage)
+
+        monkeypatch.setattr(execution, "TASK_INPUT_BYTES", execution.input_bytes(rows) // TASKS + 1)
+        monkeypatch.setattr(type(rows), "write", property(watch))
+        result = all_jobs()[name](spark, awkward.folder, **options)
+        return result, "\n".join([*plans, _plan(result)])
+
+    return run
+
+
+def test_a_sample_drawn_in_sized_parts_is_that_of_whole_strata(spark, awkward, run_in_many_tasks):
+    sample, plan = run_in_many_tasks("audit_sample", size=3, seed=5)
+    assert not _session_sized_shuffles(plan)
+    assert ("publisher_id, dataset, part", TASKS) in _stated_shuffles(sample)
+
+    latest, stratum = Archive(spark, awkward.folder).latest_facts(), Window.partitionBy("publisher_id", "dataset")
+    lot = F.row_number().over(stratum.orderBy(F.xxhash64(F.lit(5), *FACT_KEY)))
+    drawn = latest.withColumns({"lot": lot, "stratum_size": F.count("*").over(stratum)}).filter("lot <= 3")
+    weight = "stratum_size / least(stratum_size, 3) AS weight"
+    assert_same_rows(sample, drawn.selectExpr(*latest.columns, "stratum_size", weight))
