@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropledger import datasets
 from cropledger.archive import Archive
-from cropledger.execution import cached, only_matching, run_together
+from cropledger.execution import cached, in_key_order, only_matching, run_together
 from cropledger.keys import FACT_KEY, RELEASE
 from cropledger.operators.facts import facts, latest_facts, newer_than_stored
 from cropledger.operators.population import COUNTS
@@ -152,7 +152,7 @@ def merge_latest_figures(store: TableStore, incoming: DataFrame) -> None:
         *incoming.columns, "if(is_stored, 'updated', 'inserted') AS action"
     )
     with store.transaction() as change:
-        change.upsert(LATEST_FIGURES, changes.orderBy(*FACT_KEY), FACT_KEY)
+        change.upsert(LATEST_FIGURES, in_key_order(changes, FACT_KEY, like=incoming), FACT_KEY)
 
 
 def upsert_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -167,7 +167,7 @@ def upsert_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str
         if LATEST_FIGURES not in store.tables:
             kept = archive.latest_facts().withColumn("action", F.lit("kept"))
             with store.transaction() as change:
-                change.replace(LATEST_FIGURES, kept.orderBy(*FACT_KEY))
+                change.replace(LATEST_FIGURES, in_key_order(kept, FACT_KEY))
 
     _, landed = run_together(spark, [start_table, partial(_decode_landed, archive)])
     merge_latest_figures(store, latest_facts(facts(figures(classify_stored_rows(landed, archive.layouts)))))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.archive import Archive
 from cropledger.datasets import INDICATOR_PRICES
-from cropledger.execution import broadcast_if_small, cached
+from cropledger.execution import broadcast_if_small, cached, in_key_order
 from cropledger.keys import FACT_KEY, FILE, SHEET
 from cropledger.operators.facts import facts, newer_than_stored
 from cropledger.operators.sheets import claimed, figures
@@ -75,7 +75,7 @@ def keep_latest_figures(
         )
         stored = store.read_related(LATEST_FIGURES, incoming, ["publisher_id"])
         newer = newer_than_stored(incoming, stored, FACT_KEY, _PRECEDENCE)
-        change.upsert(LATEST_FIGURES, newer.select(incoming.columns).orderBy(*FACT_KEY), FACT_KEY)
+        change.upsert(LATEST_FIGURES, in_key_order(newer.select(incoming.columns), FACT_KEY, like=incoming), FACT_KEY)
 
     return apply_batches(LATEST_FIGURES, files, store, upsert_newer, poll_every)
 

@@ -10,6 +10,7 @@ from cropledger import execution
 from cropledger.archive import Archive
 from cropledger.catalog import all_jobs
 from cropledger.keys import FACT_KEY, RELEASE
+from cropledger.storage.store import TableStore
 from tests.support.compare import assert_same_rows
 from tests.support.files import sheet, write_archive
 
@@ -119,3 +120,32 @@ def test_a_sample_drawn_in_sized_parts_is_that_of_whole_strata(spark, awkward, r
     drawn = latest.withColumns({"lot": lot, "stratum_size": F.count("*").over(stratum)}).filter("lot <= 3")
     weight = "stratum_size / least(stratum_size, 3) AS weight"
     assert_same_rows(sample, drawn.selectExpr(*latest.columns, "stratum_size", weight))
+
+
+def test_figures_are_ordered_merged_and_read_back_in_sized_tasks(spark, awkward, run_in_many_tasks):
+    expected = all_jobs()["upsert_latest_figures"](spark, awkward.folder)
+    table, plans = run_in_many_tasks("upsert_latest_figures")
+    assert _session_sized_shuffles(plans) == {"publisher_id"}
+    assert len(re.findall(r"rangepartitioning.*REPARTITION_BY_NUM", plans)) == 2
+    assert len(re.findall(r"SortMergeJoin .*period_year", plans)) == 2
+    assert_same_rows(table, expected)
+
+
+@pytest.mark.parametrize(("task_bytes", "join"), [(256, "SortMergeJoin"), (1 << 22, "BroadcastHashJoin")])
+def test_only_large_updates_make_a_read_shuffle_and_null_keys_match(spark, tmp_path, monkeypatch, task_bytes, join):
+    monkeypatch.setattr(execution, "TASK_INPUT_BYTES", task_bytes)
+    store = TableStore(spark, str(tmp_path))
+    loads = [
+        [(1, "a"), (1, None), (None, None), (0, ""), (2, "b"), (2, "b")],
+        [(1, None), (None, None), (None, "")],
+        [(None, None), (1, "a")],
+    ]
+    for load_no, keys in enumerate(loads):
+        rows = spark.createDataFrame([(*key, load_no) for key in keys], "id bigint, name string, load_no int")
+        with store.transaction() as change:
+            change.upsert("table", rows.coalesce(1), ["id", "name"])
+    table = store.read("table")
+    assert join in _plan(table) and not _session_sized_shuffles(_plan(table))
+    assert ("hashpartitioning" in _plan(table)) == (join == "SortMergeJoin")
+    untouched = [(0, "", 0), (2, "b", 0), (2, "b", 0)]
+    assert_same_rows(table, [*untouched, (1, None, 1), (None, "", 1), (None, None, 2), (1, "a", 2)])
