@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cropledger import datasets
 from cropledger.archive import Archive
+from cropledger.execution import spread
 from cropledger.functions.numbers import ratio, to_kg, total
 from cropledger.keys import RELEASE, REPORT, SERIES
 from cropledger.operators.learning import cluster
@@ -181,10 +182,9 @@ def producer_segments(spark: SparkSession, tables_dir: str, segments: int = 5) -
         "log_export_ratio": F.expr("ln(exports / production)"),
     }
     producer = ["publisher_id", "country"]
+    positive = Archive(spark, tables_dir).latest_facts(*flows.values()).filter("amount > 0")
     producers = (
-        Archive(spark, tables_dir)
-        .latest_facts(*flows.values())
-        .filter("amount > 0")
+        spread(positive, producer)
         .groupBy(*producer)
         .agg(
             *[

@@ -149,3 +149,11 @@ def test_only_large_updates_make_a_read_shuffle_and_null_keys_match(spark, tmp_p
     assert ("hashpartitioning" in _plan(table)) == (join == "SortMergeJoin")
     untouched = [(0, "", 0), (2, "b", 0), (2, "b", 0)]
     assert_same_rows(table, [*untouched, (1, None, 1), (None, "", 1), (None, None, 2), (1, "a", 2)])
+
+
+def test_medians_of_producers_are_taken_in_sized_tasks(spark, awkward, run_in_many_tasks):
+    expected = all_jobs()["producer_segments"](spark, awkward.folder)
+    segments, plans = run_in_many_tasks("producer_segments")
+    assert not _session_sized_shuffles(plans)
+    assert f"hashpartitioning(publisher_id, country, {TASKS})" in plans
+    assert_same_rows(segments, expected)
