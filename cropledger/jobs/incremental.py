@@ -15,11 +15,11 @@ from cropledger import datasets
 from cropledger.archive import Archive
 from cropledger.execution import cached, in_key_order, only_matching, run_together
 from cropledger.keys import FACT_KEY, RELEASE
-from cropledger.operators.facts import facts, latest_facts, newer_than_stored
+from cropledger.operators.facts import latest_facts, newer_than_stored, sheet_facts
 from cropledger.operators.population import COUNTS
 from cropledger.operators.releases import complete_releases
-from cropledger.operators.sheets import claimed, figures
-from cropledger.operators.structure import classify_stored_rows
+from cropledger.operators.sheets import claimed
+from cropledger.operators.structure import classify_stored_rows, measure_skew
 from cropledger.plans import published
 from cropledger.sources import workbooks
 from cropledger.sources.csv_files import parse_population_files, population_records
@@ -170,7 +170,9 @@ def upsert_latest_figures(spark: SparkSession, tables_dir: str, output_dir: str
                 change.replace(LATEST_FIGURES, in_key_order(kept, FACT_KEY))
 
     _, landed = run_together(spark, [start_table, partial(_decode_landed, archive)])
-    merge_latest_figures(store, latest_facts(facts(figures(classify_stored_rows(landed, archive.layouts)))))
+    skew = measure_skew(landed)
+    sheets = classify_stored_rows(landed, archive.layouts, skew=skew)
+    merge_latest_figures(store, latest_facts(sheet_facts(sheets, skew)))
     return store.read(LATEST_FIGURES)
 
 

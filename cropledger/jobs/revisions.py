@@ -10,7 +10,7 @@ from cropledger.archive import Archive
 from cropledger.execution import spread
 from cropledger.keys import FACT_KEY, REPORT, SERIES, SHEET
 from cropledger.operators.consensus import source_weights
-from cropledger.operators.facts import across_releases, facts, latest_facts
+from cropledger.operators.facts import across_releases, latest_facts, sheet_facts
 from cropledger.operators.releases import beside_previous_release, previous_releases
 from cropledger.operators.sheets import SHEET_POSITION, current_sheets, entries, figures
 from cropledger.operators.structure import classify_stored_rows
@@ -157,8 +157,8 @@ def figures_as_of(spark: SparkSession, tables_dir: str, dates: Sequence[date] =
         .groupBy("as_of", *REPORT)
         .agg(F.max("file_name").alias("file_name"))
     )
-    sheets = classify_stored_rows(rows, archive.layouts, keep_superseded=True)
-    known = facts(figures(sheets), by=SHEET).join(current_then, list(SHEET))
+    sheets = classify_stored_rows(rows, archive.layouts, keep_superseded=True, skew=archive.skew())
+    known = sheet_facts(sheets, archive.skew(), by=SHEET).join(current_then, list(SHEET))
     return latest_facts(known, by=["as_of"])
 
 

@@ -10,6 +10,7 @@ from cropledger import execution
 from cropledger.archive import Archive
 from cropledger.catalog import all_jobs
 from cropledger.keys import FACT_KEY, RELEASE
+from cropledger.operators import structure
 from cropledger.storage.store import TableStore
 from tests.support.compare import assert_same_rows
 from tests.support.files import sheet, write_archive
@@ -157,3 +158,52 @@ def test_medians_of_producers_are_taken_in_sized_tasks(spark, awkward, run_in_ma
     assert not _session_sized_shuffles(plans)
     assert f"hashpartitioning(publisher_id, country, {TASKS})" in plans
     assert_same_rows(segments, expected)
+
+
+@pytest.fixture
+def oversized(spark, tmp_path, monkeypatch) -> Archive:
+    """An archive of ``TASKS`` tasks. Release 1 is usual; release 2 is oversized and repeats a country across blocks."""
+    top = {
+        4: ["Years", *map(str, range(1990, 2001)), "1990"],
+        5: ["Chad", "1", "11", "12", None, "n/a", "15", "16", "17", "18", "19", "20", "10"],
+    }
+    repeats = {
+        6: ["Chad", "2", "3"],
+        7: ["Chad", None, "1000"],
+        8: ["Chad", None, "n/a"],
+        9: ["Chad", "4", None, "9"],
+        10: ["", "5"],
+        11: ["Asia"],
+        12: ["Chad", "6", None, "8"],
+    }
+    rows = sheet("imports", top | {6: ["footer"]}) + sheet("imports", top | repeats | {13: ["footer"]}, (1, 2))
+    layouts = [("imports", "imports", None, ["Asia"], [])]
+    archive = Archive(spark, write_archive(tmp_path, report_rows=rows, sheet_layouts=layouts))
+    monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", 5)
+    monkeypatch.setattr(structure, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(execution, "TASK_INPUT_BYTES", execution.input_bytes(archive.rows()) // TASKS + 1)
+    return archive
+
+
+def _assert_series_are_in_sized_tasks(rows: DataFrame, by: str = f"{BY_RELEASE}, dataset") -> None:
+    assert not [keys for keys in _session_sized_shuffles(_plan(rows)) if "country" in keys]
+    assert (f"{by}, section, country", TASKS) in _stated_shuffles(rows)
+
+
+def test_outliers_are_found_in_sized_tasks_beside_an_oversized_release(spark, oversized):
+    outliers = all_jobs()["figure_outliers"](spark, oversized.folder)
+    _assert_series_are_in_sized_tasks(outliers)
+    assert_same_rows(outliers, [(1, 2, "imports", "", "Chad", 1991, 1000.0, 17.0, 983 / (1.4826 * 2))])
+
+
+def test_blocks_give_the_facts_of_whole_releases(spark, awkward, monkeypatch):
+    expected = Archive(spark, awkward.folder).facts()
+    monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", 10)
+    monkeypatch.setattr(structure, "BLOCK_ROWS", 3)
+    in_blocks = Archive(spark, awkward.folder).facts()
+    assert in_blocks.schema == expected.schema
+    assert_same_rows(in_blocks, expected)
+
+
+def test_facts_of_every_sheet_are_chosen_in_sized_tasks_beside_an_oversized_release(spark, oversized):
+    _assert_series_are_in_sized_tasks(all_jobs()["figures_as_of"](spark, oversized.folder), BY_SHEET)
