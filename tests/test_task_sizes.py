@@ -207,3 +207,16 @@ def test_blocks_give_the_facts_of_whole_releases(spark, awkward, monkeypatch):
 
 def test_facts_of_every_sheet_are_chosen_in_sized_tasks_beside_an_oversized_release(spark, oversized):
     _assert_series_are_in_sized_tasks(all_jobs()["figures_as_of"](spark, oversized.folder), BY_SHEET)
+
+
+def test_gaps_are_interpolated_in_sized_tasks_beside_an_oversized_release(spark, oversized):
+    estimates = all_jobs()["interpolate_gaps"](spark, oversized.folder)
+    _assert_series_are_in_sized_tasks(estimates)
+    expected = [
+        (1, 1, "imports", "", "Chad", 1993, 1992, 1995, 13.0),
+        (1, 1, "imports", "", "Chad", 1994, 1992, 1995, 14.0),
+        (1, 2, "imports", "", "Chad", 1993, 1992, 1995, 11.0),
+        (1, 2, "imports", "", "Chad", 1994, 1992, 1995, 13.0),
+        (1, 2, "imports", "Asia", "Chad", 1991, 1990, 1992, 7.0),
+    ]
+    assert_same_rows(estimates, expected)
