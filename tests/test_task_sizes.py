@@ -220,3 +220,14 @@ def test_gaps_are_interpolated_in_sized_tasks_beside_an_oversized_release(spark,
         (1, 2, "imports", "Asia", "Chad", 1991, 1990, 1992, 7.0),
     ]
     assert_same_rows(estimates, expected)
+
+
+def test_coverage_is_counted_in_sized_tasks_beside_an_oversized_release(spark, oversized):
+    coverage = all_jobs()["series_coverage"](spark, oversized.folder)
+    _assert_series_are_in_sized_tasks(coverage)
+    expected = [
+        (1, 1, "imports", "", "Chad", 1990, 2000, 9, 2, 1, 2),
+        (1, 2, "imports", "", "Chad", 1990, 2000, 9, 2, 1, 2),
+        (1, 2, "imports", "Asia", "Chad", 1990, 1992, 2, 1, 1, 1),
+    ]
+    assert_same_rows(coverage, expected)
