@@ -231,3 +231,18 @@ def test_coverage_is_counted_in_sized_tasks_beside_an_oversized_release(spark, o
         (1, 2, "imports", "Asia", "Chad", 1990, 1992, 2, 1, 1, 1),
     ]
     assert_same_rows(coverage, expected)
+
+
+def test_gaps_are_interpolated_in_sized_tasks_beside_a_flood_of_replays(spark, tmp_path, monkeypatch):
+    grid = {4: ["Years", "1990", "1991", "1992"], 5: ["Chad", "1", None, "3"], 6: ["footer"]}
+    rows = sheet("imports", grid) * 2 + sheet("imports", grid, (1, 2)) * 50
+    folder = write_archive(tmp_path, report_rows=rows, sheet_layouts=[("imports", "imports", None, [], [])])
+    archive = Archive(spark, folder)
+    monkeypatch.setattr(structure, "MAX_RELEASE_ROWS", 10)
+    monkeypatch.setattr(execution, "TASK_INPUT_BYTES", execution.input_bytes(archive.rows()) // TASKS + 1)
+    assert archive.skew() is structure.Skew.REPLAYS
+
+    estimates = all_jobs()["interpolate_gaps"](spark, folder)
+    assert not _session_sized_shuffles(_plan(estimates))
+    assert {count for _, count in _stated_shuffles(estimates)} == {TASKS}
+    assert_same_rows(estimates, [(1, release, "imports", "", "Chad", 1991, 1990, 1992, 2.0) for release in (1, 2)])
