@@ -246,3 +246,32 @@ def test_gaps_are_interpolated_in_sized_tasks_beside_a_flood_of_replays(spark, t
     assert not _session_sized_shuffles(_plan(estimates))
     assert {count for _, count in _stated_shuffles(estimates)} == {TASKS}
     assert_same_rows(estimates, [(1, release, "imports", "", "Chad", 1991, 1990, 1992, 2.0) for release in (1, 2)])
+
+
+def _columns_in_session_sized_shuffles(rows: DataFrame) -> set[str]:
+    steps, columns = [rows._jdf.queryExecution().executedPlan().initialPlan()], set()
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Exchange" and step.shuffleOrigin().toString() != "REPARTITION_BY_NUM":
+            columns.update(step.schema().fieldNames())
+    return columns
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast joins", "merge joins"])
+def each_kind_of_join(spark, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_rows_of_an_oversized_release_are_classified_in_sized_tasks(spark, oversized, each_kind_of_join):
+    coverage = all_jobs()["series_coverage"](spark, oversized.folder)
+    assert "cells" not in _columns_in_session_sized_shuffles(coverage)
+    assert (f"{BY_SHEET}, block", TASKS) in _stated_shuffles(coverage)
+    expected = [
+        (1, 1, "imports", "", "Chad", 1990, 2000, 9, 2, 1, 2),
+        (1, 2, "imports", "", "Chad", 1990, 2000, 9, 2, 1, 2),
+        (1, 2, "imports", "Asia", "Chad", 1990, 1992, 2, 1, 1, 1),
+    ]
+    assert_same_rows(coverage, expected)
