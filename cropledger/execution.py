stream_latest_figures: merge each batch in one shuffle

Symptom: 43 MB of workbooks caused 355 MB of shuffle writes and 425 MB of shuffle reads.
Evidence: Per-stage counters show each batch's figures shuffled three times (to pick the newest, to join the stored ones, to order the write), stored rows shuffled again to drop superseded ones, and the join run twice to sample ranges.
Fix: Put the batch and its publishers' stored rows in key order once, and pick, compare and write there. Superseded rows cannot win the comparison, so they are no longer removed first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1134 -> 961 s, shuffle 4.35 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 303 -> 228 MB; at 6 GB of input CPU 4473 -> 3458 s, shuffle 24.22 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 10.46 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 369 -> 228 MB; with hot keys, at 1 GB of input CPU 998 -> 972 s, shuffle 4.36 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.89 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 303 -> 228 MB.

@@ -127,8 +127,8 @@ def spread(rows: DataFrame, keys: Sequence[Column | str] = (), *, like: DataFram
     return rows.repartition(tasks, *keys)
 
 
-def in_key_order(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
-    """As ``orderBy``, in as many ranges as ``spread`` would make partitions.
+def in_key_order(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None, sides: int = 1) -> DataFrame:
+    """As ``orderBy``, in as many ranges as ``spread`` would make partitions, for each of a union's ``sides``.
 
     Input that suits one task is left to Spark, which merges the ranges, so a small update makes few files.
     """
@@ -136,7 +136,7 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None
     tasks = task_count(source)
     if tasks is None or input_bytes(source) <= TASK_INPUT_BYTES:
         return rows.orderBy(*keys)
-    return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(tasks * sides, *keys).sortWithinPartitions(*keys)
 
 
 def join_sides(rows: DataFrame, other: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.execution import join_sides, spread
+from cropledger.execution import in_key_order, join_sides, spread
 from cropledger.keys import FACT_KEY, REPORT
 from cropledger.operators.sheets import SHEET_POSITION, figures
 from cropledger.operators.structure import Skew, spread_blocks
@@ -66,21 +66,50 @@ def latest_facts(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _newest_in_key_order(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The ``incoming`` rows that no row of either side outdates, with their key's greatest ``stored_version``."""
+    known = stored.select(*key, *version, F.lit(True).alias("is_stored"))
+    both = incoming.withColumn("is_stored", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    own_version, same_key = F.struct(*version), Window.partitionBy(*key)
+    return (
+        in_key_order(both, key, sides=2)
+        .withColumns(
+            {
+                "is_newest": own_version == F.max(own_version).over(same_key),
+                "stored_version": F.max(F.when(F.col("is_stored"), own_version)).over(same_key),
+            }
+        )
+        .filter("is_newest AND NOT is_stored")
+        .select(*incoming.columns, "stored_version")
+    )
+
+
 def newer_than_stored(
     incoming: DataFrame,
     stored: DataFrame,
     key: Sequence[str],
     version: Sequence[str] = ("release_id",),
+    *,
+    ordered: bool = False,
 ) -> DataFrame:
     """The ``incoming`` rows whose key is unknown or whose ``version`` exceeds the stored one.
 
-    ``is_stored`` tells the two cases apart. Both sides have at most one row per key.
+    ``is_stored`` tells the two cases apart. Both sides have at most one row per key, unless ``ordered``.
+
+    With ``ordered``, a key may have several versions on either side, of which the greatest counts, and the
+    result is in key order. One shuffle then serves for choosing, comparing and ordering. Both sides should
+    be scans, since Spark reads them once more to find the ranges. Null keys match each other there.
     """
-    known = stored.select(*key, F.struct(*version).alias("stored_version"))
-    incoming, known = join_sides(incoming, known, key)
+    if ordered:
+        matched = _newest_in_key_order(incoming, stored, key, version)
+    else:
+        known = stored.select(*key, F.struct(*version).alias("stored_version"))
+        incoming, known = join_sides(incoming, known, key)
+        matched = incoming.join(known, list(key), "left")
     return (
-        incoming.join(known, list(key), "left")
-        .withColumn("is_stored", F.col("stored_version").isNotNull())
+        matched.withColumn("is_stored", F.col("stored_version").isNotNull())
         .filter(~F.col("is_stored") | (F.struct(*version) > F.col("stored_version")))
         .drop("stored_version")
     )

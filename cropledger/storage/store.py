@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cropledger.execution import broadcast_if_small, join_sides, run_together, scan_filters
 from cropledger.storage import files
-from cropledger.storage.scratch import scratch_folder
+from cropledger.storage.scratch import materialize, scratch_folder
 
 # A table that has been patched or added to this often is rewritten, so that reading stays cheap.
 MAX_PATCHES = 64
@@ -115,17 +115,22 @@ class TableStore:
         """The committed rows of a table. Later commits don't affect the result."""
         return self._tables[name].read(self.spark, f"{self.path}/{name}")
 
-    def read_related(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def read_related(self, name: str, rows: DataFrame, key: Sequence[str], keep_superseded: bool = False) -> DataFrame:
         """The committed rows that share their ``key`` with one of ``rows``, which should be a scan.
 
         This is what an update compares itself with. If the table was written in the order of the key,
         the cost follows the update and not the table. A table that was never written is empty, with
         the columns of ``rows``.
+
+        With ``keep_superseded``, rows that were since replaced may come along, and the table need not be
+        shuffled. The keys are then written out, so that their own size decides whether they are broadcast.
         """
         if name not in self._tables:
             return rows.limit(0)
-        keys = rows.select(*key).distinct()
-        nearby = self._tables[name].read(self.spark, f"{self.path}/{name}", scan_filters(keys))
+        table, keys = self._tables[name], rows.select(*key).distinct()
+        if keep_superseded:
+            table, keys = _Table(table.schema, table.versions), materialize(keys)
+        nearby = table.read(self.spark, f"{self.path}/{name}", scan_filters(keys))
         return nearby.join(broadcast_if_small(keys), list(key), "left_semi")
 
     def folders(self, name: str) -> list[str]:

@@ -1,12 +1,11 @@
 """Tidying workbooks as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropledger.archive import Archive
 from cropledger.datasets import INDICATOR_PRICES
-from cropledger.execution import broadcast_if_small, cached, in_key_order
+from cropledger.execution import broadcast_if_small, cached
 from cropledger.keys import FACT_KEY, FILE, SHEET
 from cropledger.operators.facts import facts, newer_than_stored
 from cropledger.operators.sheets import claimed, figures
@@ -67,15 +66,12 @@ def keep_latest_figures(
 
     def upsert_newer(batch: DataFrame, change: Transaction) -> None:
         books = claimed(workbooks.workbooks_among(batch), layouts).filter(f"dataset != '{INDICATOR_PRICES}'")
-        incoming = materialize(
-            facts(_figures_of_each(workbooks.decode_workbooks(books), layouts), by=SHEET)
-            .groupBy(*FACT_KEY)
-            .agg(F.max(F.struct(*_PRECEDENCE, "amount")).alias("latest"))
-            .select(*FACT_KEY, "latest.amount", "latest.release_id", "latest.file_name")
-        )
-        stored = store.read_related(LATEST_FIGURES, incoming, ["publisher_id"])
-        newer = newer_than_stored(incoming, stored, FACT_KEY, _PRECEDENCE)
-        change.upsert(LATEST_FIGURES, in_key_order(newer.select(incoming.columns), FACT_KEY, like=incoming), FACT_KEY)
+        landed = facts(_figures_of_each(workbooks.decode_workbooks(books), layouts), by=SHEET)
+        incoming = materialize(landed.select(*FACT_KEY, "amount", *_PRECEDENCE))
+        # A figure is only ever replaced by a newer one, so superseded rows don't affect the comparison.
+        stored = store.read_related(LATEST_FIGURES, incoming, ["publisher_id"], keep_superseded=True)
+        newer = newer_than_stored(incoming, stored, FACT_KEY, _PRECEDENCE, ordered=True)
+        change.upsert(LATEST_FIGURES, newer.select(incoming.columns), FACT_KEY)
 
     return apply_batches(LATEST_FIGURES, files, store, upsert_newer, poll_every)
 
