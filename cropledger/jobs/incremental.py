@@ -45,9 +45,14 @@ def _write_published(archive: Archive, releases: DataFrame, write: Callable[[str
 
     The tables share one scan and one shuffle of the report rows.
     """
-    rows = claimed(archive.rows(), archive.layouts).transform(only_matching(releases.select(*RELEASE)))
-    sheets = classify_stored_rows(rows, archive.layouts)
-    population, lookups = materialize(archive.population()), archive.lookups
+    of_releases = only_matching(releases.select(*RELEASE))
+
+    def wanted(table: DataFrame) -> DataFrame:
+        return claimed(table, archive.layouts).transform(of_releases)
+
+    rows = wanted(archive.rows())
+    sheets = classify_stored_rows(rows, archive.layouts, skew=archive.skew_of(rows, wanted))
+    population, lookups = archive.shared_population, archive.lookups
 
     def build(name: str) -> None:
         write(name, published.TABLES[name](sheets, population, lookups))
