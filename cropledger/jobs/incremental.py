@@ -132,7 +132,9 @@ def replace_current_release(
     ``exports_calyear``.
     """
     archive, store = Archive(spark, tables_dir), TableStore(spark, output_dir)
-    complete = materialize(complete_releases(archive.rows(), archive.layouts))
+    # A first run loads from all over the archive. A later one loads little, and finds that without reading cells.
+    landed = archive.rows() if CURRENT_RELEASES in store.tables else archive.inventory
+    complete = materialize(complete_releases(landed, archive.layouts))
     in_backlog = arrived_before(backlog_before)
     for load in (complete.filter(in_backlog), complete.filter(~in_backlog)):
         replace_with_newer(archive, store, load)

@@ -12,6 +12,7 @@ from cropledger.plans import published
 from cropledger.storage.store import TableStore
 from tests.support.compare import Sql, assert_same_rows
 from tests.support.files import LANDED, write_archive
+from tests.support.scans import count_passes
 
 CUT_OFF = date(2009, 1, 1)
 
@@ -64,6 +65,14 @@ def test_current_release_does_not_depend_on_load_order(spark, awkward, tmp_path)
         assert_same_rows(store.read(table), _rows_of(awkward.folder, table, newest))
 
 
+def test_both_loads_share_one_pass_and_a_rerun_sizes_nothing(spark, awkward, tmp_path, monkeypatch):
+    passes, expected = count_passes(monkeypatch), Sql(awkward.folder).job("replace_current_release")
+    for _ in range(2):
+        assert_same_rows(incremental.replace_current_release(spark, awkward.folder, str(tmp_path)), expected)
+        assert TableStore(spark, str(tmp_path)).commit_no == 2
+        assert passes == {"sheet_sizes": 1, "population": 1}
+
+
 def test_latest_figures_take_only_newer_releases(spark, awkward, tmp_path):
     def latest(folder: str) -> dict[tuple, tuple]:
         facts = Sql(folder).rows("FROM latest_facts", uses="latest_facts")
